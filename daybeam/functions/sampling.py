@@ -15,6 +15,9 @@ _MANTISSA_BITS = 53
 # P(X <= k) for a Poisson variable of mean 1, as far as a double can tell it from 1.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
 
+# The share of the rows that a bootstrap sample leaves out.
+NEVER_DRAWN = _POISSON_CDF[0]
+
 
 def keyed_uniform(keys: Sequence[str], seed: int, purpose: str) -> Column:
     """A draw from [0, 1). Draws with another key, seed or purpose are independent of it."""
@@ -28,4 +31,7 @@ def bootstrap_count(uniform: Column) -> Column:
     In a large sample drawn with replacement the counts are Poisson with mean 1, so every row
     can decide for itself (Oza and Russell, 2001).
     """
-    return sum(((uniform >= bound).cast("double") for bound in _POISSON_CDF), F.lit(0.0))
+    count = F.when(uniform < _POISSON_CDF[0], 0)
+    for draws, bound in enumerate(_POISSON_CDF[1:], start=1):
+        count = count.when(uniform < bound, draws)
+    return count.otherwise(len(_POISSON_CDF))

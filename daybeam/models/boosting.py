@@ -64,7 +64,7 @@ class Labels(NamedTuple):
 
 def feature_vector() -> Column:
     """The 19 features, in their fixed order, as the vector MLlib expects."""
-    return array_to_vector(F.array(*(F.col(name).cast("double") for name in FEATURES)))
+    return array_to_vector(F.array(*FEATURES))
 
 
 @dataclass(frozen=True)

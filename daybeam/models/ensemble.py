@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.functions.sampling import bootstrap_count, keyed_uniform
+from daybeam.functions.sampling import NEVER_DRAWN, bootstrap_count, keyed_uniform
 from daybeam.models.boosting import (
     VECTOR,
     BoostedModel,
@@ -83,9 +83,13 @@ def _member_path(path: str, index: int) -> str:
 
 
 def bootstrap_sample(rows: DataFrame, member: int, seed: int) -> DataFrame:
-    """A member's sample with replacement: the drawn rows, each once, with its number of `draws`."""
-    draws = bootstrap_count(keyed_uniform(STATION_HOUR, seed, f"bootstrap-{member}"))
-    return rows.withColumn("draws", draws).where(F.col("draws") > 0)
+    """A member's sample with replacement: each drawn row once, with its number of `draws`."""
+    luck = F.col("draws")
+    return (
+        rows.withColumn("draws", keyed_uniform(STATION_HOUR, seed, f"bootstrap-{member}"))
+        .where(luck >= NEVER_DRAWN)
+        .withColumn("draws", bootstrap_count(luck))
+    )
 
 
 def fit_bagged(rows: DataFrame, params: EnsembleParams = EnsembleParams()) -> Ensemble:

@@ -56,18 +56,22 @@ def apply_limits(
 ) -> DataFrame:
     """Add `cap`, `was_gap` and the publishable `value` to scoring rows with a raw prediction.
 
-    The order matters: uplift, ceilings, floor, interpolation of suspect zeros within the
-    station's horizon, and the cap once more.
+    The order matters, and each step leaves its result in a column: `uplifted`, `clamped` to the
+    ceilings, `floored` at 0, suspect zeros `masked`, those gaps `filled` from the station's
+    neighbouring hours, and the cap once more.
     """
-    value, cap, capacity = F.col("value"), F.col("cap"), F.col("def_power")
-    bounded = floor_at_zero(clamp_upper(apply_uplift(F.col(raw), rules.uplift), cap, capacity))
-    filled = value if rules.leading_gap == "cap" else F.zeroifnull(value)
+    cap, capacity, filled = F.col("cap"), F.col("def_power"), F.col("filled")
+    if rules.leading_gap == "zero":
+        filled = F.zeroifnull(filled)
     return (
         join_caps(scored, caps)
-        .withColumn("cap", cap_fallback(cap, capacity))
-        .withColumn("value", mask_suspect_zero(bounded, cap))
-        .withColumn("was_gap", value.isNull())
-        .transform(interpolate_gaps, "value", ["gtp"], "datetime_msc")
+        .withColumns({"recent_max": cap, "cap": cap_fallback(cap, capacity)})
+        .withColumn("uplifted", apply_uplift(F.col(raw), rules.uplift))
+        .withColumn("clamped", clamp_upper(F.col("uplifted"), cap, capacity))
+        .withColumn("floored", floor_at_zero(F.col("clamped")))
+        .withColumn("masked", mask_suspect_zero(F.col("floored"), cap))
+        .withColumns({"was_gap": F.isnull("masked"), "filled": F.col("masked")})
+        .transform(interpolate_gaps, "filled", ["gtp"], "datetime_msc")
         .withColumn("value", reapply_cap(filled, cap))
     )
 

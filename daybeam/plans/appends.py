@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from daybeam.operators.weather_quality import load_audit
 from daybeam.schemas import WRITE_LOG
 from daybeam.session import small_frame
+from daybeam.sources.batch_table import BatchTable
 from daybeam.sources.scans import AppendableTable
 from daybeam.sources.site import Site
 
@@ -25,8 +26,12 @@ def is_appended(site: Site, target: str, batch: str) -> bool:
     return site.write_log.has(f"{target}-{batch}")
 
 
-def _append(site: Site, target: str, table: AppendableTable, rows: DataFrame, batch: str) -> DataFrame:
-    stored = table.append(rows, batch)
+def _append(
+    site: Site, target: str, table: AppendableTable, rows: DataFrame, batch: str
+) -> DataFrame:
+    table.append(rows, batch)
+    # A database does not know its rows by batch, so there the rows sent stand for those stored.
+    stored = table.read_batch(batch) if isinstance(table, BatchTable) else rows
     audit = load_audit(stored).first()
     entry = small_frame(site.spark, [(target, batch, *audit)], WRITE_LOG)
     site.write_log.append(entry, f"{target}-{batch}")

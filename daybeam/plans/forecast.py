@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from daybeam.models.ensemble import EnsembleParams, fit_bagged, score
 from daybeam.operators.datasets import fitting_rows, select_features
 from daybeam.operators.limits import apply_limits, hourly_caps, shape_output
+from daybeam.operators.published import newest_forecasts
 from daybeam.operators.series import union_batches
 from daybeam.plans.appends import append_forecast
 from daybeam.plans.run import Run
+from daybeam.schemas import STATION_HOUR
 from daybeam.session import checkpointed, map_concurrently
+from daybeam.sources.scans import Days
 
 
 def build_datasets(run: Run) -> tuple[DataFrame, DataFrame]:
@@ -37,6 +40,16 @@ def forecast_generation(run: Run, params: EnsembleParams = EnsembleParams()) ->
     return forecast
 
 
+def limit_outside_model(run: Run, model_id: str) -> DataFrame:
+    """Apply our limits to another model's newest `raw_value`; an hour that it lacks counts as 0."""
+    horizon = run.site.published_forecasts.read(Days("dt", *run.rules.horizon_days(run.as_of)))
+    raw = newest_forecasts(horizon.where(F.col("id_foreca") == model_id)).select(
+        "gtp", F.col("dt").alias("datetime_msc"), F.col("value").alias("raw_value")
+    )
+    scored = run.scoring_set().join(raw, list(STATION_HOUR), "left").fillna(0, ["raw_value"])
+    return apply_limits(scored, run.caps(), "raw_value", run.rules)
+
+
 def backtest(
     run: Run, run_dates: Sequence[date], params: EnsembleParams, parallel_runs: int = 2
 ) -> DataFrame:

@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybeam.functions.output import round_hundreds
 from daybeam.operators.meters import hourly_rollup, join_meter_tables
-from daybeam.operators.series import keep_last, precedence, union_batches
+from daybeam.operators.series import keep_last, precedence
 from daybeam.session import cached
 from daybeam.sources.keyed_table import DELETED, INSERTED, KEPT, UPDATED, KeyedTable
 
@@ -20,7 +21,7 @@ def merge_newest(
     batch: str,
     stamp: str,
     break_ties: bool = True,
-    complete: Callable[[DataFrame], DataFrame] | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda winners: winners,
 ) -> None:
     """Keep each key's row with the greatest `stamp`, so that a late, older row overwrites nothing.
 
@@ -31,9 +32,13 @@ def merge_newest(
     """
     if table.has(batch):
         return
+    incoming = keep_last(rows, table.keys, [stamp])
+    if table.is_new():
+        table.apply(complete(incoming), batch)
+        return
     rank = F.struct(*(precedence(rows.columns, table.keys, [stamp]) if break_ties else [stamp]))
     stored_rank = F.col("stored_rank")
-    with cached(keep_last(rows, table.keys, [stamp])) as incoming:
+    with cached(incoming):
         stored = table.lookup(incoming).select(*table.keys, rank.alias("stored_rank"))
         winners = (
             incoming.join(stored, list(table.keys), "left")
@@ -41,25 +46,37 @@ def merge_newest(
             .withColumn("action", F.when(stored_rank.isNull(), INSERTED).otherwise(UPDATED))
             .drop("stored_rank")
         )
-        table.apply(complete(winners) if complete else winners, batch)
+        table.apply(complete(winners), batch)
 
 
 def merge_readings(table: KeyedTable, channels: DataFrame, readings: DataFrame, batch: str) -> None:
-    """Add readings to the hours they touch. Hours keep their exact total, and only it is rounded."""
+    """Add readings to the hours they touch. An hour keeps its exact total, and rounds only that."""
     if table.has(batch):
         return
+    incoming = hourly_rollup(join_meter_tables(channels, readings))
+    if table.is_new():
+        table.apply(incoming, batch)
+        return
     before = F.col("before")
+    sums = {
+        "dt": F.least("dt", before["dt"]),
+        "total": F.coalesce(F.col("total") + before["total"], "total", before["total"]),
+        "n_readings": F.col("n_readings") + F.zeroifnull(before["n_readings"]),
+    }
     action = (
         F.when(before.isNull(), INSERTED)
         .when(before["fact"].eqNullSafe(F.col("fact")), KEPT)
         .otherwise(UPDATED)
     )
-    with cached(hourly_rollup(join_meter_tables(channels, readings))) as incoming:
-        stored = table.lookup(incoming)
-        merged = hourly_rollup(union_batches(stored, incoming)).join(
-            stored.select(*table.keys, F.struct("fact").alias("before")), list(table.keys), "left"
+    with cached(incoming):
+        stored = table.lookup(incoming).select(*table.keys, F.struct("fact", *sums).alias("before"))
+        merged = (
+            incoming.join(stored, list(table.keys), "left")
+            .withColumns(sums)
+            .withColumn("fact", round_hundreds(F.col("total")))
+            .withColumn("action", action)
         )
-        table.apply(merged.withColumn("action", action), batch)
+        table.apply(merged, batch)
 
 
 def differences(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

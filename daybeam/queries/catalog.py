@@ -17,12 +17,14 @@ from daybeam.queries import (
     tuning,
     weather,
 )
+from daybeam.queries.steps import ingestion, inputs, preparation, publication
 
-_AREAS = (forecast, weather, meters, stations, datasets, models, tuning, published, accuracy, streams)
+_JOBS = (forecast, weather, meters, stations, datasets, models, tuning, published, accuracy)
+_STEPS = (inputs, ingestion, preparation, publication)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for area in _AREAS
+    for area in (*_JOBS, streams, *_STEPS)
     for name, function in vars(area).items()
     if inspect.isfunction(function) and function.__module__ == area.__name__ and name[0] != "_"
 }

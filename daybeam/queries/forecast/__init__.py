@@ -1,21 +1,19 @@
 """Queries that run the forecast job, in whole or in part, and look at its limits."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybeam.operators import dataset_quality, limits
-from daybeam.operators.published import newest_forecasts
 from daybeam.operators.series import union_batches
 from daybeam.plans import forecast
 from daybeam.plans.daily import run_daily
 from daybeam.plans.run import Run
-from daybeam.queries.snapshot import AS_OF, SMALL_ENSEMBLE, open_run
+from daybeam.queries.snapshot import AS_OF, SMALL_ENSEMBLE, UNLIMITED_MODEL, open_run
 from daybeam.schemas import PUBLISHED
-from daybeam.sources.scans import Days
-from daybeam.sources.site import Site
 
 
 def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -29,7 +27,7 @@ def resume_daily_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     """Per station, what a run added that stopped after storing the weather and was restarted."""
     first_start = open_run(spark, data_dir, as_of)
     run_daily(first_start, stages=["weather"])
-    site = Site(spark, first_start.site.data_dir, first_start.site.store)
+    site = replace(open_run(spark, data_dir).site, store=first_start.site.store)
     run_daily(Run(site, as_of), params=SMALL_ENSEMBLE)
     added = union_batches(site.weather_history.stored_rows(), site.published_forecasts.stored_rows())
     return added.groupBy("gtp").agg(
@@ -61,16 +59,10 @@ def hourly_caps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 
 def limit_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, raw_model: str = "23"
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, raw_model: str = UNLIMITED_MODEL
 ) -> DataFrame:
     """An outside model's unlimited values made publishable; an hour it lacks counts as 0."""
-    run = open_run(spark, data_dir, as_of)
-    horizon = run.site.published_forecasts.read(Days("dt", *run.rules.horizon_days(as_of)))
-    raw = newest_forecasts(horizon.where(F.col("id_foreca") == raw_model)).select(
-        "gtp", F.col("dt").alias("datetime_msc"), F.col("value").alias("raw_value")
-    )
-    scored = run.scoring_set().join(raw, ["gtp", "datetime_msc"], "left").fillna(0, ["raw_value"])
-    return limits.apply_limits(scored, run.caps(), raw="raw_value").select(
+    return forecast.limit_outside_model(open_run(spark, data_dir, as_of), raw_model).select(
         "gtp", F.col("datetime_msc").alias("dt"), "raw_value", "cap", "was_gap", "value"
     )
 

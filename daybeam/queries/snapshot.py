@@ -10,15 +10,24 @@ from daybeam.plans.run import Run
 from daybeam.session import scratch_folder
 from daybeam.sources.site import Site
 
+STORE_SETTING = "spark.daybeam.store"
+
 # The run instant of a query that is not given one.
 AS_OF = datetime(2024, 3, 30, 10, 0)
 
+# The outside model whose values are published without any physical limits.
+UNLIMITED_MODEL = "23"
+
 # Queries are interactive, so they fit small models. With few rounds, a tree cannot afford to
 # choose among a tenth of the features as the production model's trees do.
-SMALL_MODEL = BoostingParams(rounds=8, depth=5, feature_share=1.0)
+SMALL_MODEL = BoostingParams(rounds=5, depth=6, feature_share=1.0)
 SMALL_ENSEMBLE = EnsembleParams(members=2, boosting=SMALL_MODEL, min_rows=0)
 
 
 def open_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Run:
-    """A run on the tables in `data_dir` whose writes go to a new scratch store."""
-    return Run(Site(spark, str(data_dir), scratch_folder(spark)), as_of)
+    """A run on a scratch copy of the tables in `data_dir`.
+
+    If `spark.daybeam.store` names a deployment's store, the copy includes what its jobs appended.
+    """
+    store = spark.conf.get(STORE_SETTING, None) or scratch_folder(spark)
+    return Run(Site(spark, str(data_dir), store).scratch_copy(), as_of)

@@ -40,7 +40,8 @@ def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that cannot be used, why, and whether the station got a good one that day."""
     run = open_run(spark, data_dir)
     usable, failed = route_responses(run.responses())
-    return failure_report(run.site.quarantine.append(failed, run.name), usable)
+    run.site.quarantine.append(failed, run.name)
+    return failure_report(run.site.quarantine.read(), usable)
 
 
 def latest_weather(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

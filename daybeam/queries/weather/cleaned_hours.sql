@@ -1,30 +1,13 @@
--- uses: response_hours
-SELECT gtp,
-       try_strptime(day || ' ' || (entry ->> '$.datetime'), '%Y-%m-%d %H:%M:%S') AS datetime,
-       tzoffset,
-       datetime - to_microseconds(((tzoffset - 3) * 3600e6)::BIGINT) AS datetime_msc,
-       loadtime,
-       coalesce(sunrise, '0') AS sunrise,
-       coalesce(sunset, '0') AS sunset,
-       coalesce(try_cast(entry ->> '$.temp' AS DOUBLE), 0) AS temp,
-       coalesce(try_cast(entry ->> '$.dew' AS DOUBLE), 0) AS dew,
-       coalesce(try_cast(entry ->> '$.humidity' AS DOUBLE), 0) AS humidity,
-       coalesce(try_cast(entry ->> '$.precip' AS DOUBLE), 0) AS precip,
-       coalesce(try_cast(entry ->> '$.precipprob' AS DOUBLE), 0) AS precipprob,
-       CASE WHEN json_array_length(entry, '$.preciptype') > 0
-            THEN array_to_string(entry ->> '$.preciptype[*]', ',') ELSE 'None' END AS preciptype,
-       coalesce(try_cast(entry ->> '$.snow' AS DOUBLE), 0) AS snow,
-       coalesce(try_cast(entry ->> '$.snowdepth' AS DOUBLE), 0) AS snowdepth,
-       coalesce(try_cast(entry ->> '$.windgust' AS DOUBLE), 0) AS windgust,
-       coalesce(try_cast(entry ->> '$.windspeed' AS DOUBLE), 0) AS windspeed,
-       coalesce(try_cast(entry ->> '$.pressure' AS DOUBLE), 0) AS pressure,
-       coalesce(try_cast(entry ->> '$.cloudcover' AS DOUBLE), 0) AS cloudcover,
-       coalesce(try_cast(entry ->> '$.visibility' AS DOUBLE), 0) AS visibility,
-       coalesce(try_cast(entry ->> '$.solarradiation' AS DOUBLE), 0) AS solarradiation,
-       coalesce(try_cast(entry ->> '$.solarenergy' AS DOUBLE), 0) AS solarenergy,
-       coalesce(try_cast(entry ->> '$.uvindex' AS DOUBLE), 0) AS uvindex,
-       coalesce(try_cast(entry ->> '$.severerisk' AS DOUBLE), 0) AS severerisk,
-       coalesce(entry ->> '$.conditions', '0') AS conditions,
+-- uses: typed_hours
+SELECT gtp, datetime, tzoffset, datetime_msc, loadtime,
+       coalesce(COLUMNS(['sunrise', 'sunset']), '0'),
+       coalesce(COLUMNS(['temp', 'dew', 'humidity', 'precip', 'precipprob']), 0),
+       preciptype,
+       coalesce(COLUMNS([
+           'snow', 'snowdepth', 'windgust', 'windspeed', 'pressure', 'cloudcover', 'visibility',
+           'solarradiation', 'solarenergy', 'uvindex', 'severerisk'
+       ]), 0),
+       coalesce(conditions, '0') AS conditions,
        copy_number
-FROM response_hours
+FROM typed_hours
 WHERE datetime_msc >= loadtime::DATE + 1

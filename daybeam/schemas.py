@@ -6,7 +6,6 @@ capacity. Timestamps are zone-less and in market time, except the local `datetim
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -35,10 +34,10 @@ def schema_of(base: Iterable[StructField] = (), /, **columns: DataType) -> Struc
     return StructType([*base, *(StructField(name, kind) for name, kind in columns.items())])
 
 
-def require_columns(df: DataFrame, names: Iterable[str], owner: str) -> None:
-    """Stop with a readable error if `df` lacks one of the columns."""
-    present = {name.lower() for name in df.columns}
-    missing = [name for name in names if name.lower() not in present]
+def require_columns(columns: Iterable[str], schema: StructType, owner: str) -> None:
+    """Stop with a readable error unless `columns` covers the schema."""
+    present = {name.lower() for name in columns}
+    missing = [name for name in schema.names if name.lower() not in present]
     if missing:
         raise ValueError(f"{owner} lacks the column(s) {', '.join(missing)}")
 

@@ -24,6 +24,11 @@ _APPEND = "append"
 _REWRITE = "rewrite"
 
 
+def _is_among(column: str, dates: Collection[date]) -> Column:
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
+
+
 class _Batch(NamedTuple):
     number: int
     kind: str
@@ -63,15 +68,15 @@ class BatchTable:
 
     def has(self, batch: str) -> bool:
         """Whether a write under this name has finished."""
-        return self.label_of(batch) is not None
+        return any(found.name == batch for found in self._finished())
 
-    def label_of(self, batch: str) -> str | None:
-        """The `stored_batch` value of a finished write; later writes have greater labels."""
-        return next((found.label for found in self._finished() if found.name == batch), None)
+    def labels(self) -> dict[str, str]:
+        """By name, the `stored_batch` value of each batch that is read; later ones are greater."""
+        return {batch.name: batch.label for batch in self._live()}
 
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add `rows` unless `batch` was stored before, and read the batch back."""
-        return self._scan([self._write(rows, _APPEND, batch)]).select(*self.schema.names)
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add `rows`, unless `batch` was stored before."""
+        self._write(rows, _APPEND, batch)
 
     def rewrite(self, rows: DataFrame, batch: str) -> None:
         """Make `rows`, which may be computed from the table, its whole content in one step."""
@@ -79,11 +84,18 @@ class BatchTable:
 
     def read(self, *spans: Days) -> DataFrame:
         live = self._live()
+        if self.origin is not None and not live:
+            return self.origin.read(*spans)
         stored = self._select(live, spans).select(*self.schema.names)
         if self.origin is None or any(batch.kind == _REWRITE for batch in live):
             return stored
         return union_batches(self.origin.read(*spans), stored)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that were written under one name."""
+        written = [found for found in self._finished() if found.name == batch]
+        return self._scan(written).select(*self.schema.names)
+
     def stored_rows(self, *spans: Days, on: Collection[date] | None = None) -> DataFrame:
         """The rows written to this table, without `origin`, each with its `stored_batch`.
 
@@ -92,7 +104,7 @@ class BatchTable:
         rows = self._select(self._live(), spans)
         if on is not None:
             months = {day.replace(day=1) for day in on}
-            rows = rows.where(F.col(MONTH_COLUMN).isin(months) & self._day(0).isin(set(on)))
+            rows = rows.where(_is_among(MONTH_COLUMN, months) & _is_among(self._day_columns[0], on))
         return rows.select(*self.schema.names, BATCH_COLUMN)
 
     def superseded_folders(self) -> list[str]:
@@ -132,7 +144,7 @@ class BatchTable:
         return reader.parquet(*map(self._folder, batches))
 
     def _select(self, batches: Sequence[_Batch], spans: Sequence[Days]) -> DataFrame:
-        rows = self._scan(batches).where(within(spans))
+        rows = within(self._scan(batches), spans)
         for span in spans:
             if span.column not in self.time_columns:
                 continue
@@ -142,15 +154,14 @@ class BatchTable:
                 rows = rows.where(F.col(MONTH_COLUMN).between(span.first.replace(day=1), last))
         return rows
 
-    def _write(self, rows: DataFrame, kind: str, name: str) -> _Batch:
+    def _write(self, rows: DataFrame, kind: str, name: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
             raise ValueError(f"the batch name {name!r} cannot be part of a folder name")
-        for batch in self._finished():
-            if batch.name == name:
-                return batch
+        if self.has(name):
+            return
 
-        require_columns(rows, self.schema.names, f"the batch {name} for {self.path}")
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        require_columns(rows.columns, self.schema, f"the batch {name} for {self.path}")
+        rows = rows.to(self.schema)
         partitions = []
         if self.time_columns:
             partitions = [MONTH_COLUMN]
@@ -162,4 +173,3 @@ class BatchTable:
         batch = _Batch(1 + max((found.number for found in self._started()), default=0), kind, name)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partitions).parquet(self._folder(batch))
-        return batch

@@ -17,15 +17,25 @@ from daybeam.session import runs_in_one_process, scratch_folder
 from daybeam.sources.scans import Days, within
 
 SETTINGS_PREFIX = "spark.daybeam.jdbc"
-ROWS_PER_INSERT = 5000
+ROWS_PER_BATCH = 5000
+
+# Larger pages and log buffers than Derby's defaults, which make parallel inserts queue up.
+_DERBY_BULK_SETTINGS = {
+    "derby.storage.pageSize": 32 * 2**10,
+    "derby.storage.logBufferSize": 2**20,
+    "derby.storage.logSwitchInterval": 2**27,
+    "derby.storage.checkpointInterval": 2**27,
+}
 
 
 def connection_settings(spark: SparkSession, name: str) -> dict[str, str]:
-    """The JDBC options set as `spark.daybeam.jdbc.<name>.<option>`; empty if there are none.
+    """The JDBC options set as `spark.daybeam.jdbc.<name>.<option>`; empty without a `url`.
 
     Spark hides options named `url` and `password` in plans and logs.
     """
     prefix = f"{SETTINGS_PREFIX}.{name}."
+    if spark.conf.get(f"{prefix}url", None) is None:
+        return {}
     settings = spark.conf.getAll
     return {key.removeprefix(prefix): settings[key] for key in settings if key.startswith(prefix)}
 
@@ -35,7 +45,9 @@ def embedded_database(spark: SparkSession) -> dict[str, str]:
     folder = urlparse(scratch_folder(spark))
     if not runs_in_one_process(spark) or folder.scheme not in ("", "file"):
         raise ValueError(f"executors cannot share an embedded database; set {SETTINGS_PREFIX}.*")
-    spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
+    settings = _DERBY_BULK_SETTINGS | {"derby.stream.error.file": f"{folder.path}.log"}
+    for name, value in settings.items():
+        spark.sparkContext.setSystemProperty(name, str(value))
     return {"url": f"jdbc:derby:{folder.path};create=true"}
 
 
@@ -59,26 +71,25 @@ class DatabaseTable:
         Spark cannot partition a read on a zone-less timestamp, so the first span is cut into
         slices of days, and each slice is fetched by its own task.
         """
-        defaults = {"preferTimestampNTZ": "true", "fetchsize": str(ROWS_PER_INSERT)}
+        defaults = {"preferTimestampNTZ": "true", "fetchsize": ROWS_PER_BATCH}
         table = self.spark.read.format("jdbc").options(**(defaults | dict(self.options))).load()
-        require_columns(table, self.schema.names, f"the database table {self.options['dbtable']}")
-        typed = (F.col(column.name).cast(column.dataType).alias(column.name) for column in self.schema)
-        rows = table.select(*typed).where(within(spans))
+        require_columns(table.columns, self.schema, f"the database table {self.options['dbtable']}")
+        typed = (F.col(each.name).cast(each.dataType).alias(each.name) for each in self.schema)
+        rows = within(table.select(*typed), spans)
         if not spans:
             return rows
         return union_batches(*(rows.where(part.condition()) for part in self._slices(spans[0])))
 
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Insert `rows`, creating the table if need be, and return them.
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Insert `rows`, creating the table if need be.
 
         Each task commits once, so a task that fails leaves nothing behind. One that is lost
         just after its commit inserts its rows again, which readers resolve like any rerun.
         """
-        require_columns(rows, self.schema.names, f"the batch {batch}")
-        rows = rows.select(*self.schema.names)
-        writer = rows.repartition(self.connections).write.format("jdbc").mode("append")
-        writer.options(**({"batchsize": str(ROWS_PER_INSERT)} | dict(self.options))).save()
-        return rows
+        require_columns(rows.columns, self.schema, f"the batch {batch}")
+        defaults = {"batchsize": ROWS_PER_BATCH, "numPartitions": self.connections}
+        writer = rows.to(self.schema).write.format("jdbc").mode("append")
+        writer.options(**(defaults | dict(self.options))).save()
 
     def _slices(self, span: Days) -> list[Days]:
         days = (span.last - span.first).days + 1 if span.last else RULES.history_days

@@ -1,12 +1,15 @@
-"""The two things Spark's DataFrame API cannot do on a shared file system."""
+"""The few things on a shared file system that Spark's DataFrame API does not offer."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark.sparkContext._jvm, name)
 
 
 def _locate(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    located = context._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(context._jsc.hadoopConfiguration()), located
+    located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -22,3 +25,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def stored_columns(scan: DataFrame) -> list[str] | None:
+    """The columns that the first file of a Parquet scan has, in its footer or its folder names.
+
+    Unlike schema inference this starts no job. None if the scan has no files.
+    """
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if len(files) == 0:
+        return None
+    file_system, file = _locate(spark, _java_class(spark, "java.net.URI")(files[0]))
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(file_system.getConf(), file).getFileMetaData().getSchema()
+    in_footer = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    return in_footer + [folder.split("=")[0] for folder in files[0].split("/") if "=" in folder]

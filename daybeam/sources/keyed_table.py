@@ -45,51 +45,66 @@ class KeyedTable:
         """Whether the merge of this name has been applied."""
         return self.batches.has(batch)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been applied yet."""
+        return not self.batches.labels()
+
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Store at most one row per key. An `action` column, if any, may mark it `deleted`."""
         if "action" not in changes.columns:
             changes = changes.withColumn("action", F.lit(INSERTED))
         self.batches.append(changes, batch)
 
+    def changes(self, batch: str) -> DataFrame:
+        """The rows that the merge named `batch` wrote."""
+        return self.batches.read_batch(batch)
+
     def read(self, *spans: Days) -> DataFrame:
         """The current rows. Spans must be on key columns."""
         if any(span.column not in self.keys for span in spans):
             raise ValueError(f"{self.path} can only be narrowed by its keys {self.keys}")
-        return self._current(self.batches.stored_rows(*spans)).select(*self.schema.names)
+        return self._current(*spans).drop("action", BATCH_COLUMN)
 
     def read_with_actions(self, batch: str) -> DataFrame:
         """The current rows with what the latest merge, named `batch`, did to each."""
-        from_merge = F.col(BATCH_COLUMN) == self.batches.label_of(batch)
+        from_merge = F.col(BATCH_COLUMN) == self.batches.labels()[batch]
         action = F.when(from_merge, F.col("action")).otherwise(KEPT)
-        current = self._current(self.batches.stored_rows())
-        return current.select(*self.schema.names, action.alias("action"))
-
-    def changes(self, batch: str) -> DataFrame:
-        """The rows that the merge named `batch` wrote."""
-        from_merge = F.col(BATCH_COLUMN) == self.batches.label_of(batch)
-        return self.batches.stored_rows().where(from_merge).drop(BATCH_COLUMN)
+        return self._current().withColumn("action", action).drop(BATCH_COLUMN)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`, reading only the dates that they touch."""
-        return self._matching(wanted.select(*self.keys))
+        versions = self._on_dates_of(wanted, self.time_key)
+        matching = versions.join(wanted.select(*self.keys), list(self.keys), "left_semi")
+        return self._newest(matching).select(*self.schema.names)
 
     def lookup_days(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match `wanted` on its key columns and the date in its `day`."""
-        return self._matching(wanted)
+        """The current rows of the station-days in `wanted`, given as `gtp` and `day`."""
+        versions = self._on_dates_of(wanted, "day").withColumn("day", F.to_date(self.time_key))
+        matching = versions.join(wanted, ["gtp", "day"], "left_semi")
+        return self._newest(matching).select(*self.schema.names)
 
     def compact(self, batch: str) -> None:
         """Rewrite the table as one batch of current rows."""
         self.batches.rewrite(self.read().withColumn("action", F.lit(KEPT)), batch)
 
-    def _matching(self, wanted: DataFrame) -> DataFrame:
-        if self.time_key is None:
-            versions = self.batches.stored_rows()
-        else:
-            day = F.to_date("day" if "day" in wanted.columns else self.time_key)
-            days = [row[0] for row in wanted.select(day).distinct().collect()]
-            versions = self.batches.stored_rows(on=days).withColumn("day", F.to_date(self.time_key))
-        matching = versions.join(wanted, wanted.columns, "left_semi")
-        return self._current(matching).select(*self.schema.names)
-
-    def _current(self, versions: DataFrame) -> DataFrame:
+    def _on_dates_of(self, wanted: DataFrame, column: str | None) -> DataFrame:
+        if column is None:
+            return self.batches.stored_rows()
+        dates = wanted.select(F.to_date(column)).distinct().collect()
+        return self.batches.stored_rows(on=[day for (day,) in dates])
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         return keep_last(versions, self.keys, [BATCH_COLUMN]).where(F.col("action") != DELETED)
+
+    def _current(self, *spans: Days) -> DataFrame:
+        versions = self.batches.stored_rows(*spans)
+        present = versions.where(F.col("action") != DELETED)
+        labels = self.batches.labels().values()
+        if len(labels) < 2:
+            return present
+        # The oldest batch is the bulk. While Spark finds the later ones small enough to
+        # broadcast, it passes through without a shuffle.
+        in_oldest = F.col(BATCH_COLUMN) == min(labels)
+        later = versions.where(~in_oldest)
+        untouched = present.where(in_oldest).join(later, list(self.keys), "left_anti")
+        return self._newest(later).unionByName(untouched)

@@ -3,8 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql.types import StructType
 from daybeam.config import RULES
 from daybeam.functions.times import instant
 from daybeam.schemas import require_columns
+from daybeam.sources.folders import stored_columns
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,11 @@ class Days:
         return started & (F.col(self.column) < instant(self.last + timedelta(days=1)))
 
 
-def within(spans: Iterable[Days]) -> Column:
-    """Whether a row lies in all the spans."""
-    return reduce(and_, (span.condition() for span in spans), F.lit(True))
+def within(rows: DataFrame, spans: Iterable[Days]) -> DataFrame:
+    """The rows that lie in all the spans."""
+    for span in spans:
+        rows = rows.where(span.condition())
+    return rows
 
 
 class Table(Protocol):
@@ -52,8 +54,8 @@ class Table(Protocol):
 class AppendableTable(Table, Protocol):
     """A table that jobs add rows to."""
 
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add `rows` under the name `batch` and return the rows stored for it."""
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add the declared columns of `rows`. `batch` names the write."""
 
 
 @dataclass(frozen=True)
@@ -66,12 +68,13 @@ class ParquetTable:
 
     @cached_property
     def _rows(self) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
         # Under a declared schema a missing column would silently read as null.
-        require_columns(self.spark.read.parquet(self.path), self.schema.names, self.path)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        require_columns(stored_columns(rows) or self.schema.names, self.schema, self.path)
+        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
     def read(self, *spans: Days) -> DataFrame:
-        return self._rows.where(within(spans))
+        return within(self._rows, spans)
 
 
 def table_scan(table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:

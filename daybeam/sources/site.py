@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from daybeam import schemas
+from daybeam.session import scratch_folder
 from daybeam.sources.batch_table import BatchTable
 from daybeam.sources.database import DatabaseTable, connection_settings
 from daybeam.sources.keyed_table import KeyedTable
@@ -43,13 +44,19 @@ class Site:
             `spark.daybeam.jdbc.<table>.*` settings lives in that database instead.
         store: the folder for everything the jobs write. Rows appended to an input go here too,
             unless that input is a database table.
+        original: the site that this one is a copy of; see `scratch_copy`.
     """
 
     spark: SparkSession
     data_dir: str
     store: str
+    original: "Site | None" = None
     _sources: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    def scratch_copy(self) -> "Site":
+        """A site that reads all that this one holds, but keeps its own writes in a new store."""
+        return Site(self.spark, self.data_dir, scratch_folder(self.spark), original=self)
+
     def source(self, name: str) -> Table:
         """An input as its owner keeps it."""
         if name not in self._sources:
@@ -100,7 +107,10 @@ class Site:
         return f"{self.store}/tables/{name}"
 
     def _extended(self, name: str, *time_columns: str) -> AppendableTable:
-        source = self.source(name)
-        if isinstance(source, DatabaseTable):
-            return source
-        return BatchTable(self.spark, self._path(name), SOURCE_SCHEMAS[name], time_columns, source)
+        if self.original is not None:
+            origin = self.original._extended(name, *time_columns)
+        else:
+            origin = self.source(name)
+            if isinstance(origin, DatabaseTable):
+                return origin
+        return BatchTable(self.spark, self._path(name), SOURCE_SCHEMAS[name], time_columns, origin)

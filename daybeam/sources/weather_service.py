@@ -13,7 +13,7 @@ from urllib.parse import quote, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -149,6 +149,14 @@ class HttpService:
             yield Answer(self.loadtime, status, body)
 
 
+def configured_service(spark: SparkSession, loadtime: datetime) -> HttpService | None:
+    """The service at `spark.daybeam.weather.url`, with the key in `spark.daybeam.weather.secret`."""
+    base_url = spark.conf.get("spark.daybeam.weather.url", None)
+    if base_url is None:
+        return None
+    return HttpService(base_url, spark.conf.get("spark.daybeam.weather.secret"), loadtime)
+
+
 @dataclass(frozen=True)
 class RecordedService:
     """Replays recorded responses in the order they came, to rerun a day without spending quota."""
