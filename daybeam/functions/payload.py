@@ -2,48 +2,72 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from daybeam.schemas import HOURLY_FIELDS, TEXT, schema_of
+from daybeam.schemas import DOUBLE, HOURLY_FIELDS, MEASURES, TEXT, schema_of
 
-# Numbers are taken as text first, because the service sends blanks in their place.
-_HOUR = schema_of(
-    datetime=TEXT, **(dict.fromkeys(HOURLY_FIELDS, TEXT) | {"preciptype": ArrayType(TEXT)})
-)
-_DAY = schema_of(datetime=TEXT, sunrise=TEXT, sunset=TEXT, hours=ArrayType(_HOUR))
-_PAYLOAD = schema_of(tzoffset=VariantType(), days=ArrayType(_DAY))
+# The measures that come as numbers. The service leaves `solarenergy` blank at night.
+NUMBER_FIELDS = tuple(name for name in MEASURES if name != "solarenergy")
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "rejected",
+}
+
+
+def _day_schema(number: DataType, with_hours: bool) -> StructType:
+    day = schema_of(datetime=TEXT, sunrise=TEXT, sunset=TEXT)
+    fields = {name: number if name in NUMBER_FIELDS else TEXT for name in HOURLY_FIELDS}
+    hours = ArrayType(schema_of(datetime=TEXT, **fields))
+    return schema_of(day, hours=hours) if with_hours else day
+
+
+def finite(number: Column) -> Column:
+    """The number, or null in place of NaN and the infinities."""
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_number(text: Column) -> Column:
     """A finite double, or null if the text is blank or unreadable."""
-    number = text.try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return finite(text.try_cast("double"))
 
 
-def parse_payload(body: Column) -> Column:
+def parse_payload(body: Column, with_hours: bool = True) -> Column:
     """Decode a response body into a struct of `tzoffset` and `days`.
 
     Both are null unless the body is one complete JSON object, and `tzoffset` also unless it is
-    a JSON number. Going through a variant confines a value of the wrong type to its own field,
-    where `from_json` would give up on all the days.
+    a JSON number. Skipping the hours is several times faster, and enough to judge a body.
+
+    `from_json` gives up on all days when one value has the wrong type. A body that it rejects is
+    therefore read again as a variant, which is slower but loses only the offending value.
     """
-    # The parser stops after the first value; nesting the body makes trailing text an error.
-    document = F.try_parse_json(F.concat(F.lit('[{"body":'), body, F.lit("}]")))
-    decoded = F.try_variant_get(document, "$[0].body", _PAYLOAD.simpleString())
+    # Parsers stop after the first value; nesting the body makes trailing text an error.
+    nested = F.concat(F.lit('{"outer":[{"body":'), body, F.lit("}]}"))
+    days = ArrayType(_day_schema(DOUBLE, with_hours))
+    typed = schema_of(body=schema_of(tzoffset=DOUBLE, days=days))
+    attempt = F.from_json(nested, schema_of(outer=ArrayType(typed), rejected=TEXT), _STRICT_JSON)
+
+    def from_texts(loose: Column) -> Column:
+        tzoffset = F.to_json(loose["tzoffset"]).try_cast("double")
+        return F.struct(tzoffset.alias("tzoffset"), loose["days"].try_cast(days).alias("days"))
 
-    def with_numeric_offset(payload: Column) -> Column:
-        tzoffset = parse_number(F.to_json(payload["tzoffset"]))
-        return F.struct(tzoffset.alias("tzoffset"), payload["days"].alias("days"))
+    def settle(strict: Column) -> Column:
+        texts = schema_of(tzoffset=VariantType(), days=ArrayType(_day_schema(TEXT, with_hours)))
+        loose = F.try_variant_get(F.try_parse_json(nested), "$.outer[0].body", texts.simpleString())
+        lenient = F.transform(F.array(loose), from_texts)[0]
+        return F.when(strict["rejected"].isNull(), strict["outer"][0]["body"]).otherwise(lenient)
 
-    # Binding the result to a lambda variable parses the body once for both fields.
-    return F.transform(F.array(decoded), with_numeric_offset)[0]
+    # Binding a parse to a lambda variable runs it once, however many fields are taken from it.
+    return F.transform(F.array(attempt), settle)[0]
 
 
-def flatten_preciptype(kinds: Column) -> Column:
-    """A list of precipitation kinds as `rain,snow`; the text `None` if there are none."""
-    return F.when(F.size(kinds) > 0, F.array_join(kinds, ",")).otherwise("None")
+def flatten_preciptype(text: Column) -> Column:
+    """A JSON list of precipitation kinds as `rain,snow`; the text `None` for anything else."""
+    kinds = F.from_json(F.when(text.startswith("[") & (text != "[]"), text), ArrayType(TEXT))
+    return F.coalesce(F.array_join(kinds, ","), F.lit("None"))
 
 
 def clean_solarenergy(text: Column) -> Column:
-    """Solar energy as a number. The service leaves it blank at night, which means 0."""
+    """Solar energy as a number; a blank means 0."""
     return F.coalesce(parse_number(text), F.lit(0.0))

@@ -46,6 +46,16 @@ def hour_start(ts: Column) -> Column:
     return instant(date.min) + (ts - instant(date.min)).cast("interval hour")
 
 
+def just_before(ts: Column) -> Column:
+    """The last representable time before `ts`."""
+    return ts - F.expr("INTERVAL 1 MICROSECOND")
+
+
+def ceil_date(ts: Column) -> Column:
+    """The date of the first midnight at or after `ts`."""
+    return F.date_add(F.to_date(just_before(ts)), 1)
+
+
 def month_start(ts: Column) -> Column:
     """The first date of the month of `ts`."""
     return F.trunc(F.to_date(ts), "month")

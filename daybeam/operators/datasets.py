@@ -6,15 +6,15 @@ station-hour. Both sets use the newest one.
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.config import RULES, Rules
 from daybeam.functions.sampling import keyed_uniform
 from daybeam.functions.stations import encode_station
-from daybeam.functions.times import calendar_features, instant, run_bounds, time_of_day
+from daybeam.functions.times import calendar_features, ceil_date, instant, run_bounds, time_of_day
 from daybeam.operators.registry import join_capacity
-from daybeam.operators.series import keep_last
+from daybeam.operators.series import explode_dates, keep_last
 from daybeam.schemas import FEATURES, PAST_SCORING_SETS, SCORING_SET, STATION_HOUR, TRAINING_SET
 
 
@@ -35,7 +35,7 @@ def daily_vintages(weather: DataFrame) -> DataFrame:
     return keep_last(dated, [*STATION_HOUR, "load_date"], ["loadtime"]).drop("load_date")
 
 
-def scoring_window(df: DataFrame, as_of: datetime | Column, rules: Rules = RULES) -> DataFrame:
+def scoring_window(df: DataFrame, as_of: datetime, rules: Rules = RULES) -> DataFrame:
     """The hours that the run at `as_of` forecasts; with both midnights, 49 of them."""
     bounds = run_bounds(as_of, rules)
     return df.where(F.col("datetime_msc").between(bounds["horizon_start"], bounds["horizon_end"]))
@@ -112,16 +112,21 @@ def past_scoring_sets(
     All runs start at the time of day of `last_run`. A row is offered only to the few runs whose
     horizon can hold it, so the work grows with the history and not with history times days.
     """
-    day = F.to_date("datetime_msc")
-    run_dates = F.array(
-        *(F.date_sub(day, lead) for lead in range(rules.first_horizon_day, rules.last_horizon_day + 1))
+    hour, loaded = F.col("datetime_msc"), F.col("loadtime")
+    earliest = F.greatest(
+        F.lit(first_run),
+        F.date_sub(ceil_date(hour), rules.last_horizon_day),
+        ceil_date(loaded - time_of_day(instant(last_run))),
+    )
+    latest = F.least(
+        F.lit(last_run.date()),
+        F.date_sub(F.to_date(hour), rules.first_horizon_day),
+        F.date_add(F.to_date(loaded), rules.history_days),
     )
-    as_of = instant(F.col("run_date")) + time_of_day(instant(last_run))
     seen = (
-        weather.withColumn("run_date", F.explode(run_dates))
-        .where(F.col("run_date").between(first_run, last_run.date()))
-        .transform(scoring_window, as_of, rules)
-        .where(F.col("loadtime").between(run_bounds(as_of, rules)["history_start"], as_of))
+        weather.withColumns({"earliest": earliest, "latest": latest})
+        .transform(explode_dates, "run_date", F.col("earliest"), F.col("latest"))
+        .drop("earliest", "latest")
     )
     return (
         keep_last(seen, ["run_date", *STATION_HOUR], ["loadtime"])

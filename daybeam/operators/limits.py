@@ -20,7 +20,7 @@ from daybeam.functions.output import (
     reapply_cap,
 )
 from daybeam.functions.times import instant, month_start, run_bounds, time_of_day
-from daybeam.operators.series import interpolate_gaps
+from daybeam.operators.series import explode_dates, interpolate_gaps
 from daybeam.schemas import PUBLISHED
 
 
@@ -108,14 +108,12 @@ def rolling_caps(
     Rows are shuffled once, before each is offered to the runs whose window holds it.
     """
     day = F.col("day")
-    run_dates = F.sequence(
-        F.when(F.col("early"), day).otherwise(F.date_add(day, 1)), F.date_add(day, rules.cap_days)
-    )
-    offered = (
-        _metered_days(train, last_run)
-        .repartition("gtp", "hour")
-        .withColumn("run_date", F.explode(run_dates))
-        .where(F.col("run_date").between(first_run, last_run.date()))
+    first_to_see = F.when(F.col("early"), day).otherwise(F.date_add(day, 1))
+    offered = explode_dates(
+        _metered_days(train, last_run).repartition("gtp", "hour"),
+        "run_date",
+        F.greatest(first_to_see, F.lit(first_run)),
+        F.least(F.date_add(day, rules.cap_days), F.lit(last_run.date())),
     )
     return _highest_output(offered, "run_date", "gtp", "hour")
 

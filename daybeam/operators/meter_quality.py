@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.functions.metrics import varies
-from daybeam.functions.times import instant, minutes, minutes_between
+from daybeam.functions.times import instant, just_before, minutes, minutes_between
 
 SLOT_MINUTES = 30
 
@@ -27,15 +27,15 @@ def meter_gaps(readings: DataFrame) -> DataFrame:
         .agg(F.min("dt").alias("gap_end"), F.max("dt").alias("last_dt"))
     )
     start, end = F.col("gap_start"), F.col("gap_end")
-    just_before_end = end - F.expr("INTERVAL 1 MICROSECOND")
+    in_order = Window.partitionBy("id_pp").orderBy("slot")
     return (
-        slots.withColumn("gap_start", F.lag("last_dt").over(Window.partitionBy("id_pp").orderBy("slot")))
+        slots.withColumn("gap_start", F.lag("last_dt").over(in_order))
         .where(end - start > minutes(SLOT_MINUTES))
         .select(
             "id_pp",
             start,
             end,
-            (_slot_number(just_before_end) - _slot_number(start)).alias("missing_slots"),
+            (_slot_number(just_before(end)) - _slot_number(start)).alias("missing_slots"),
         )
     )
 

@@ -27,19 +27,20 @@ def _one_value_per_run(published: DataFrame) -> DataFrame:
 def current_forecasts(published: DataFrame) -> DataFrame:
     """The value readers should use, beside the one it replaced and the number of runs."""
     runs = _one_value_per_run(published)
-    counts = runs.groupBy(*FORECAST_HOUR).agg(F.count("*").alias("n_runs"))
-    newest_first = Window.partitionBy(*FORECAST_HOUR).orderBy(F.desc("load_time"))
-    age, value = F.col("age"), F.col("value")
-    # The bound on the rank lets each map task send on only its two newest runs of an hour.
-    last_two = runs.withColumn("age", F.row_number().over(newest_first)).where(age <= 2)
-    return (
-        last_two.groupBy(*FORECAST_HOUR)
-        .agg(
-            F.max("load_time").alias("load_time"),
-            F.max(F.when(age == 1, value)).alias("value"),
-            F.max(F.when(age == 2, value)).alias("previous_value"),
-        )
-        .join(counts, list(FORECAST_HOUR))
+    newest = runs.groupBy(*FORECAST_HOUR).agg(
+        F.max("load_time").alias("load_time"),
+        F.max_by("value", "load_time").alias("value"),
+        F.count("*").alias("n_runs"),
+    )
+    age = F.row_number().over(Window.partitionBy(*FORECAST_HOUR).orderBy(F.desc("load_time")))
+    # The filter on the rank lets each map task send on only its two newest runs of an hour.
+    replaced = (
+        runs.withColumn("age", age)
+        .where(F.col("age") == 2)
+        .select(*FORECAST_HOUR, F.col("value").alias("previous_value"))
+    )
+    return newest.join(replaced, list(FORECAST_HOUR), "left").select(
+        *FORECAST_HOUR, "load_time", "value", "previous_value", "n_runs"
     )
 
 

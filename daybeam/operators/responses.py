@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from daybeam.config import RULES, Rules
 from daybeam.functions.payload import (
+    NUMBER_FIELDS,
     clean_solarenergy,
+    finite,
     flatten_preciptype,
-    parse_number,
     parse_payload,
 )
 from daybeam.functions.times import local_timestamp, run_bounds, to_market_time
 from daybeam.operators.joins import look_up
-from daybeam.schemas import HOURLY_FIELDS, MEASURES, QUARANTINE, WEATHER
+from daybeam.schemas import HOURLY_FIELDS, QUARANTINE, WEATHER
+from daybeam.session import checkpointed
 
 HTTP_OK = 200
 
 
-def assess_responses(responses: DataFrame) -> DataFrame:
+def assess_responses(responses: DataFrame, with_hours: bool = False) -> DataFrame:
     """Add the decoded `payload`, and the `reason` why a response is unusable (else null)."""
     status, payload = F.col("status"), F.col("payload")
     reason = (
@@ -26,18 +28,21 @@ def assess_responses(responses: DataFrame) -> DataFrame:
         .when(payload["tzoffset"].isNotNull() & (F.size(payload["days"]) > 0), None)
         .otherwise("bad_body")
     )
+    decoded = F.when(status == HTTP_OK, parse_payload(F.col("body"), with_hours))
     # Filters cannot move below a generator, so testing `reason` never parses a body again.
-    decoded = F.explode(F.array(parse_payload(F.when(status == HTTP_OK, F.col("body")))))
-    return responses.withColumn("payload", decoded).withColumn("reason", reason)
+    return responses.withColumn("payload", F.explode(F.array(decoded))).withColumn("reason", reason)
 
 
-def route_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def usable_responses(responses: DataFrame, with_hours: bool = True) -> DataFrame:
+    """The usable responses, decoded: `gtp, loadtime, tzoffset, days`."""
+    assessed = assess_responses(responses, with_hours)
+    return assessed.where(F.col("reason").isNull()).select("gtp", "loadtime", "payload.*")
+
+
+def route_responses(responses: DataFrame, with_hours: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split responses into the decoded usable ones and the failures with their reason."""
-    assessed = assess_responses(responses)
-    return (
-        assessed.where(F.col("reason").isNull()).select("gtp", "loadtime", "payload.*"),
-        assessed.where(F.col("reason").isNotNull()).select(*QUARANTINE.names),
-    )
+    failed = assess_responses(responses).where(F.col("reason").isNotNull())
+    return usable_responses(responses, with_hours), failed.select(*QUARANTINE.names)
 
 
 def flatten_hours(usable: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def flatten_hours(usable: DataFrame) -> DataFrame:
 
 def conform_weather(flat: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Give flattened hours the types and column order of the history, with their market time."""
-    typed = {name: parse_number(F.col(name)) for name in MEASURES} | {
+    typed = {name: finite(F.col(name)) for name in NUMBER_FIELDS} | {
         "datetime": local_timestamp(F.col("day"), F.col("time")),
         "solarenergy": clean_solarenergy(F.col("solarenergy")),
         "preciptype": flatten_preciptype(F.col("preciptype")),
@@ -92,7 +97,7 @@ def failure_report(failed: DataFrame, usable: DataFrame) -> DataFrame:
         "gtp", "loadtime", "status", "reason", F.length("body").alias("body_chars"), load_date
     )
     return (
-        look_up(failures, good_days, ["gtp", "load_date"])
+        look_up(failures, checkpointed(good_days), ["gtp", "load_date"])
         .drop("load_date")
         .fillna(False, ["recovered"])
     )

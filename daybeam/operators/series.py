@@ -31,6 +31,13 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return winners.select(*keys, "_last.*").select(*df.columns)
 
 
+def explode_dates(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every date from `first` to `last`; not at all if `last` is earlier."""
+    # A sequence of day numbers is far cheaper than one of dates, which steps through a calendar.
+    numbers = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
+    return df.withColumn(name, F.explode(numbers)).withColumn(name, F.date_from_unix_date(name))
+
+
 def interpolate_gaps(df: DataFrame, value: str, keys: Sequence[str], order: str) -> DataFrame:
     """Fill the nulls of `value` in each series, linearly by row position.
 

@@ -80,7 +80,7 @@ def quality_profile(weather: DataFrame) -> DataFrame:
 
 
 def monthly_quantiles(
-    weather: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), accuracy: int = 2000
+    weather: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Quantiles of every measure per calendar month, with a rank error of `1 / accuracy`."""
 

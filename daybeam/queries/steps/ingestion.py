@@ -9,13 +9,9 @@ from daybeam.plans import appends
 from daybeam.queries.snapshot import open_run
 
 
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable, _ = responses.route_responses(open_run(spark, data_dir).responses())
-    return usable
-
-
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.flatten_hours(_usable(spark, data_dir))
+    usable = responses.usable_responses(open_run(spark, data_dir).responses())
+    return responses.flatten_hours(usable)
 
 
 def _tally(hours: DataFrame, *keys: str | Column) -> DataFrame:
@@ -25,7 +21,8 @@ def _tally(hours: DataFrame, *keys: str | Column) -> DataFrame:
 def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone offset and number of days that each body decodes to, whatever its status."""
     rows = open_run(spark, data_dir).responses()
-    return rows.withColumn("payload", payload.parse_payload(F.col("body"))).select(
+    decoded = payload.parse_payload(F.col("body"), with_hours=False)
+    return rows.withColumn("payload", decoded).select(
         "gtp", "loadtime", "payload.tzoffset", F.array_size("payload.days").alias("n_days")
     )
 

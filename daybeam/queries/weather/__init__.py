@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from daybeam.functions.times import instant
 from daybeam.operators import weather_quality
 from daybeam.operators.datasets import latest_vintage_with_loads
-from daybeam.operators.responses import failure_report, route_responses, weather_rows
+from daybeam.operators.responses import (
+    failure_report,
+    route_responses,
+    usable_responses,
+    weather_rows,
+)
 from daybeam.plans import ingest, maintenance
 from daybeam.plans.merges import merge_newest
 from daybeam.queries.snapshot import AS_OF, open_run
@@ -39,7 +44,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that cannot be used, why, and whether the station got a good one that day."""
     run = open_run(spark, data_dir)
-    usable, failed = route_responses(run.responses())
+    usable, failed = route_responses(run.responses(), with_hours=False)
     run.site.quarantine.append(failed, run.name)
     return failure_report(run.site.quarantine.read(), usable)
 
@@ -69,9 +74,9 @@ def upsert_latest_weather(spark: SparkSession, data_dir: str, as_of: datetime =
     run = open_run(spark, data_dir, as_of)
     table = run.site.keyed("latest_weather")
     table.apply(run.latest_weather(), "initial")
-    usable, _ = route_responses(run.responses())
     recent = Days.lookback("loadtime", as_of, run.rules.history_days).condition()
-    merge_newest(table, weather_rows(usable.where(recent)), run.name, "loadtime", break_ties=False)
+    incoming = weather_rows(usable_responses(run.responses().where(recent)))
+    merge_newest(table, incoming, run.name, "loadtime", break_ties=False)
     return table.read_with_actions(run.name)
 
 

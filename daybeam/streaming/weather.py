@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybeam.models.ensemble import Ensemble, score
 from daybeam.operators.datasets import describe_hours, select_features
-from daybeam.operators.responses import route_responses, weather_rows
+from daybeam.operators.responses import usable_responses, weather_rows
 from daybeam.plans.ingest import ingest_weather
 from daybeam.plans.merges import merge_newest
 from daybeam.schemas import FEATURES, RESPONSES, STATION_HOUR
@@ -70,7 +70,7 @@ def start_scoring(feed: Feed, ensemble: Ensemble) -> StreamingQuery:
         return score(ensemble, select_features(hours, *carried))
 
     def store(responses: DataFrame, batch: str) -> None:
-        usable, _ = route_responses(spread(responses))
-        merge_newest(table, weather_rows(usable, run.rules), batch, "loadtime", complete=predict)
+        rows = weather_rows(usable_responses(spread(responses)), run.rules)
+        merge_newest(table, rows, batch, "loadtime", complete=predict)
 
     return feed.start("scoring", feed.stream("weather_responses"), store)

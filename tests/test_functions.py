@@ -64,10 +64,10 @@ def test_only_finite_numbers_are_read(check):
     check(payload.clean_solarenergy, "string", {"0.4": 0.4, " ": 0, None: 0})
 
 
-def test_precipitation_kinds_keep_their_order(evaluate):
-    lists = [["rain"], ["snow", "rain"], [], None]
-    texts = evaluate(payload.flatten_preciptype, "array<string>", lists)
-    assert texts == ["rain", "snow,rain", "None", "None"]
+def test_precipitation_kinds_keep_their_order(check):
+    lists = {'["rain"]': "rain", '["snow","rain"]': "snow,rain"}
+    others = dict.fromkeys(["[]", " ", "rain", "[rain", None], "None")
+    check(payload.flatten_preciptype, "string", lists | others)
 
 
 def test_local_time_needs_a_complete_valid_label(check):

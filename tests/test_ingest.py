@@ -56,6 +56,19 @@ def test_missing_and_unreadable_values_are_filled(spark):
     assert (row.sunrise, row.sunset, row.preciptype, row.conditions) == ("06:00:00", "0", "None", "0")
 
 
+def test_one_wrong_type_in_a_body_changes_no_other_value(spark):
+    hours = [
+        NOON | {"preciptype": ["snow", "rain"], "dew": 0.1234567890123456789, "snow": 3},
+        NOON | {"preciptype": [], "solarenergy": 2.5e-3, "conditions": "Ясно"},
+    ]
+    clean, spoilt = (
+        json.dumps(json.loads(body(*hours, *extra)), indent=1).replace("[]", "[ ]")
+        for extra in ([], ["not an hour"])
+    )
+    assert rows_of(ingested(spark, clean), "preciptype") == [("None",), ("snow,rain",)]
+    assert rows_of(ingested(spark, spoilt)) == rows_of(ingested(spark, clean))
+
+
 def test_a_malformed_hour_costs_only_itself_and_repeats_stay(spark):
     rows = ingested(spark, body(NOON, 5, None, {"datetime": "--:--:--"}, {"temp": 1}, NOON))
     assert rows_of(rows, "datetime", "temp") == [(at("2024-03-31 12:00"), 7.5)] * 2
