@@ -1,9 +1,15 @@
-"""Aggregate expressions that measure forecast error."""
+"""Expressions that summarise predictions and measure their error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_mean(values: Column) -> Column:
+    """The mean of an array of numbers; null if it is empty."""
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.try_divide(total, F.size(values))
+
+
 def rmse(error: Column) -> Column:
     """The root of the mean squared error."""
     return F.sqrt(F.avg(error * error))

@@ -36,6 +36,14 @@ def minutes_between(start: Column, end: Column) -> Column:
     return (end - start).cast("interval minute").cast("long")
 
 
+def period_start(ts: Column, length: str) -> Column:
+    """`ts` truncated to a period such as `1 hour`, by integer arithmetic instead of a calendar.
+
+    This is a tumbling window, of which Spark allows one in each step of a plan.
+    """
+    return F.window(ts, length)["start"]
+
+
 def hour_number(ts: Column) -> Column:
     """A running number of the clock hour; cheaper to group by than `hour_start`."""
     return (ts - instant(date.min)).cast("interval hour").cast("long")

@@ -67,7 +67,8 @@ def _solve_station(condensed: pa.Table) -> pa.Table:
     errors = np.concatenate([part["factor"] for part in common]).reshape(-1, len(models))
     errors /= np.sqrt(n_hours)
     weights = best_mix(errors)
-    station = {"gtp": parts[0]["gtp"], "n_hours": n_hours, "blend_rmse": np.linalg.norm(errors @ weights)}
+    blend_rmse = np.linalg.norm(errors @ weights)
+    station = {"gtp": parts[0]["gtp"], "n_hours": n_hours, "blend_rmse": blend_rmse}
     rows = [
         station | {"id_foreca": model, "model_rmse": rmse, "weight": weight}
         for model, rmse, weight in zip(models, np.linalg.norm(errors, axis=0), weights, strict=True)

@@ -78,6 +78,11 @@ class BoostedModel:
     trees: GBTRegressionModel | None
     unit: float = 1.0
 
+    @property
+    def nodes(self) -> int:
+        """The size of the model, as the number of nodes in all its trees."""
+        return 0 if self.trees is None else self.trees.totalNumNodes
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to rows that have the features."""
         return self.predict_vectors(rows.withColumn(VECTOR, feature_vector())).drop(VECTOR)
@@ -96,9 +101,8 @@ class BoostedModel:
 
 
 def _examples(rows: DataFrame, unit: float, weight: Column) -> DataFrame:
-    return rows.select(
-        feature_vector().alias(VECTOR), (F.col("fact") / unit).alias("label"), weight.alias("weight")
-    )
+    label = F.col("fact") / unit
+    return rows.select(feature_vector().alias(VECTOR), label.alias("label"), weight.alias("weight"))
 
 
 @contextmanager
@@ -118,7 +122,9 @@ def arranged(rows: DataFrame) -> Iterator[DataFrame]:
         yield laid_out
 
 
-def fit_arranged(rows: DataFrame, params: BoostingParams, weight: Column | None = None) -> BoostedModel:
+def fit_arranged(
+    rows: DataFrame, params: BoostingParams, weight: Column | None = None
+) -> BoostedModel:
     """Fit on rows that `arranged` laid out, counting each `weight` times."""
     if rows.isEmpty():
         log.warning("no rows to fit on: the model will predict 0")

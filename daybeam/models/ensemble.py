@@ -4,9 +4,10 @@ import json
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybeam.functions.metrics import array_mean
 from daybeam.functions.sampling import NEVER_DRAWN, bootstrap_count, keyed_uniform
 from daybeam.models.boosting import (
     VECTOR,
@@ -17,7 +18,10 @@ from daybeam.models.boosting import (
     fit_arranged,
 )
 from daybeam.schemas import FEATURES, STATION_HOUR, TEXT, schema_of
-from daybeam.session import map_concurrently, small_frame
+from daybeam.session import map_concurrently, materialized, small_frame
+
+# MLlib broadcasts a model to apply it. This many tree nodes take about 600 MB of an executor.
+NODES_PER_PASS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ class Ensemble:
             "features": FEATURES,
             "params": asdict(self.params),
             "members": [
-                {"has_trees": member.trees is not None, "unit": member.unit} for member in self.members
+                {"has_trees": each.trees is not None, "unit": each.unit} for each in self.members
             ],
         }
         text = small_frame(spark, [(json.dumps(manifest),)], schema_of(value=TEXT))
@@ -71,8 +75,9 @@ class Ensemble:
 
         def load_member(index: int) -> BoostedModel:
             entry = manifest["members"][index]
-            trees = GBTRegressionModel.load(_member_path(path, index)) if entry["has_trees"] else None
-            return BoostedModel(trees, entry["unit"])
+            if not entry["has_trees"]:
+                return BoostedModel(None)
+            return BoostedModel(GBTRegressionModel.load(_member_path(path, index)), entry["unit"])
 
         members = map_concurrently(spark, load_member, range(params.members), params.parallel_fits)
         return cls(params, tuple(members))
@@ -82,14 +87,14 @@ def _member_path(path: str, index: int) -> str:
     return f"{path}/member-{index:03d}"
 
 
+def _luck(member: int, seed: int) -> Column:
+    return keyed_uniform(STATION_HOUR, seed, f"bootstrap-{member}")
+
+
 def bootstrap_sample(rows: DataFrame, member: int, seed: int) -> DataFrame:
     """A member's sample with replacement: each drawn row once, with its number of `draws`."""
-    luck = F.col("draws")
-    return (
-        rows.withColumn("draws", keyed_uniform(STATION_HOUR, seed, f"bootstrap-{member}"))
-        .where(luck >= NEVER_DRAWN)
-        .withColumn("draws", bootstrap_count(luck))
-    )
+    drawn = rows.withColumn("luck", _luck(member, seed)).where(F.col("luck") >= NEVER_DRAWN)
+    return drawn.withColumn("draws", bootstrap_count(F.col("luck"))).drop("luck")
 
 
 def fit_bagged(rows: DataFrame, params: EnsembleParams = EnsembleParams()) -> Ensemble:
@@ -112,21 +117,37 @@ def fit_bagged(rows: DataFrame, params: EnsembleParams = EnsembleParams()) -> En
     return Ensemble(params, tuple(members))
 
 
-def score(ensemble: Ensemble, rows: DataFrame) -> DataFrame:
+def score(ensemble: Ensemble, rows: DataFrame, nodes_per_pass: int = NODES_PER_PASS) -> DataFrame:
     """Add `member_predictions`, their mean `prediction` and their standard deviation `spread`.
 
-    All members score a row in the same task, so nothing is shuffled.
+    Members score a row side by side, so nothing is shuffled. A production ensemble can have a
+    hundred million nodes, more than an executor should hold; its members take turns, in passes
+    over the rows that are written out in between.
     """
     outputs = [f"member_{index}" for index in range(len(ensemble.members))]
-    scored = rows.withColumn(VECTOR, feature_vector())
+    scored, loaded = rows.withColumn(VECTOR, feature_vector()), 0
     for member, output in zip(ensemble.members, outputs, strict=True):
-        scored = member.predict_vectors(scored, output)
+        if loaded and loaded + member.nodes > nodes_per_pass:
+            scored, loaded = materialized(scored), 0
+        scored, loaded = member.predict_vectors(scored, output), loaded + member.nodes
 
-    votes, zero = F.col("member_predictions"), F.lit(0.0)
-    total = F.aggregate(votes, zero, lambda so_far, vote: so_far + vote)
-    scatter = F.aggregate(votes, zero, lambda so_far, vote: so_far + (vote - F.col("prediction")) ** 2)
+    votes = F.col("member_predictions")
+    deviations = F.transform(votes, lambda vote: (vote - F.col("prediction")) ** 2)
     return (
         scored.select(*rows.columns, F.array(*outputs).alias("member_predictions"))
-        .withColumn("prediction", total / len(outputs))
-        .withColumn("spread", F.sqrt(scatter / len(outputs)))
+        .withColumn("prediction", array_mean(votes))
+        .withColumn("spread", F.sqrt(array_mean(deviations)))
+    )
+
+
+def out_of_bag(ensemble: Ensemble, rows: DataFrame) -> DataFrame:
+    """Add the mean `prediction` of the `n_members` whose sample left a fitted row out, if any."""
+    seed, members = ensemble.params.boosting.seed, range(len(ensemble.members))
+    left_out = F.array(*(_luck(member, seed) < NEVER_DRAWN for member in members))
+    votes = F.array_compact(F.zip_with(left_out, "member_predictions", F.when))
+    return (
+        score(ensemble, rows)
+        .select(*rows.columns, votes.alias("votes"))
+        .withColumns({"n_members": F.size("votes"), "prediction": array_mean(F.col("votes"))})
+        .drop("votes")
     )

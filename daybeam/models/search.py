@@ -80,7 +80,9 @@ def _run_trial(holdout: Holdout, search: SearchParams, proposal: tuple[int, Sett
 
 def _log_row(trial: Trial, study_id: int, space: Space) -> tuple:
     values = {axis.logged_as: getattr(trial.params, name) for name, axis in space.items()}
-    entries = [{"name": name, "value": str(value)} for name, value in values.items() if value is not None]
+    entries = [
+        {"name": name, "value": str(value)} for name, value in values.items() if value is not None
+    ]
     return trial.trial_id, study_id, entries, trial.train_score, trial.score
 
 
@@ -103,7 +105,7 @@ def search_params(
     finished: list[Trial] = []
 
     with prepared_holdout(split_rows) as holdout:
-        deadline = clock() + search.seconds
+        run_trial, deadline = partial(_run_trial, holdout, search), clock() + search.seconds
         while pending and clock() < deadline:
             ids, pending = pending[: search.parallel_trials], pending[search.parallel_trials :]
             draw = partial(draw_at_random, search.space)
@@ -111,7 +113,7 @@ def search_params(
                 study = trial_log.read().where(F.col("study_id") == study_id)
                 draw = Experience.from_trials(study, search.space).draw
             proposals = [(id_, draw(np.random.default_rng([search.seed, abs(id_)]))) for id_ in ids]
-            wave = map_concurrently(spark, partial(_run_trial, holdout, search), proposals, len(ids))
+            wave = map_concurrently(spark, run_trial, proposals, len(ids))
             rows = [_log_row(trial, study_id, search.space) for trial in wave]
             trial_log.append(small_frame(spark, rows, TRIALS), f"trials-from-{ids[0]}")
             finished += wave

@@ -130,7 +130,9 @@ class Experience:
             (best if row.is_best else other)[row.setting][row.cell] = row["count"]
         return cls(space, best, other)
 
-    def draw(self, rng: np.random.Generator, candidates: int = 24, prior_trials: int = 5) -> Settings:
+    def draw(
+        self, rng: np.random.Generator, candidates: int = 24, prior_trials: int = 5
+    ) -> Settings:
         """Settings typical of the best trials and untypical of the others.
 
         This is the tree-structured Parzen estimator (Bergstra et al., 2011) on histograms. The

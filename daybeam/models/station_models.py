@@ -1,14 +1,17 @@
-"""Small models fitted for each station on its own rows alone."""
+"""Small models fitted for each station on its own rows."""
 
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from daybeam.functions.times import month_start
+from daybeam.operators.joins import look_up
 from daybeam.schemas import DOUBLE
+from daybeam.session import checkpointed
 
 # Metered output is rounded to this many kWh, so smaller residuals are noise and not outliers.
 ROUNDING_STEP = 100.0
@@ -44,15 +47,17 @@ def fit_station_models(rows: DataFrame, min_rows: int = 100, ridge: float = 0.01
     size = len(terms)
     names = [f"term_{index}" for index in range(size)]
     products = combinations_with_replacement([*names, "fact"], 2)
-    moments = F.array(*(F.sum(F.col(left) * F.col(right)) for left, right in products))
+    moments = F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in products)})")
 
-    @F.pandas_udf(ArrayType(DOUBLE))
-    def solve(upper_triangles: pd.Series) -> pd.Series:
+    @F.arrow_udf(ArrayType(DOUBLE))
+    def solve(upper_triangles: pa.Array) -> pa.Array:
         row, column = np.triu_indices(size + 1)
-        gram = np.zeros((len(upper_triangles), size + 1, size + 1))
-        gram[:, row, column] = gram[:, column, row] = np.stack(upper_triangles)
-        solution = np.linalg.solve(gram[:, :size, :size] + ridge * np.eye(size), gram[:, :size, size:])
-        return pd.Series(list(solution[:, :, 0]))
+        sums = upper_triangles.flatten().to_numpy().reshape(-1, len(row))
+        gram = np.zeros((len(sums), size + 1, size + 1))
+        gram[:, row, column] = gram[:, column, row] = sums
+        damped = gram[:, :size, :size] + ridge * np.eye(size)
+        solution = np.linalg.solve(damped, gram[:, :size, size:])
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * size, solution.ravel())
 
     return (
         rows.withColumns(dict(zip(names, terms, strict=True)))
@@ -93,8 +98,10 @@ def robust_gain(train: DataFrame, threshold: float = ROUNDING_STEP) -> DataFrame
         - corner * F.sum(side * sun * sun).over(so_far)
     )
     last_corner, last_pull = F.lag(corner).over(in_order), F.lag(pull).over(in_order)
-    crossing = F.coalesce(corner - pull * F.try_divide(corner - last_corner, pull - last_pull), corner)
-    first_crossing = F.min(F.when(pull <= 0, F.struct("step", "crossing"))).over(station)["crossing"]
+    overshoot = pull * F.try_divide(corner - last_corner, pull - last_pull)
+    crossing = F.coalesce(corner - overshoot, corner)
+    crossed = F.when(pull <= 0, F.struct("step", "crossing"))
+    first_crossing = F.min(crossed).over(station)["crossing"]
     residual = F.abs(fact - gain * sun)
     loss = F.when(residual <= threshold, residual**2 / 2).otherwise(
         threshold * (residual - threshold / 2)
@@ -117,3 +124,26 @@ def robust_gain(train: DataFrame, threshold: float = ROUNDING_STEP) -> DataFrame
             F.avg(loss).alias("mean_loss"),
         )
     )
+
+
+def yield_trend(train: DataFrame) -> DataFrame:
+    """Each station's monthly `gain`, its output per unit of sunlight while it was producing.
+
+    `relative_gain` sets that against the station's own year. `fleet_index` also takes out the
+    season, as the fleet's mean of that month; well below 1 it points to dirt, shade or faults.
+    """
+    sun, fact = F.col("solarradiation"), F.col("fact")
+    gain, station = F.col("output") / F.col("sunlight"), Window.partitionBy("gtp")
+    usual_gain = F.sum("output").over(station) / F.sum("sunlight").over(station)
+    months = checkpointed(
+        train.where((sun > 0) & (fact > 0))
+        .groupBy("gtp", month_start(F.col("datetime_msc")).alias("month_start"))
+        .agg(
+            F.count("*").alias("n_hours"), F.sum(fact).alias("output"), F.sum(sun).alias("sunlight")
+        )
+        .withColumns({"gain": gain, "relative_gain": gain / usual_gain})
+        .drop("output", "sunlight")
+    )
+    seasons = months.groupBy("month_start").agg(F.avg("relative_gain").alias("season"))
+    fleet_index = (F.col("relative_gain") / F.col("season")).alias("fleet_index")
+    return look_up(months, seasons, ["month_start"]).select(*months.columns, fleet_index)

@@ -13,9 +13,11 @@ from daybeam.config import RULES, Rules
 from daybeam.functions.metrics import error_metrics, r2_score, rmse, sum_positive
 from daybeam.functions.stations import station_family
 from daybeam.functions.times import hours, lead_days, month_start
+from daybeam.operators.joins import look_up
 from daybeam.operators.published import FORECAST_HOUR, issued_in_time, join_errors
 from daybeam.operators.registry import capacities
 from daybeam.operators.series import aggregate_each, keep_last
+from daybeam.session import checkpointed
 
 # When a day-ahead forecast is made, the last fully metered day lies two days before its target.
 PERSISTENCE_LAG_HOURS = 48
@@ -51,7 +53,7 @@ def model_leaderboard(errors: DataFrame) -> DataFrame:
     contest = Window.partitionBy("gtp", "month_start")
     same_hour = Window.partitionBy("gtp", "month_start", "dt")
     return (
-        errors.select("gtp", month_start(F.col("dt")).alias("month_start"), "dt", "id_foreca", "error")
+        errors.withColumn("month_start", month_start(F.col("dt")))
         .withColumn("competitors", F.size(F.collect_set("id_foreca").over(contest)))
         .withColumn("present", F.count("*").over(same_hour))
         .where(F.col("present") == F.col("competitors"))
@@ -86,12 +88,12 @@ def uplift_sweep(
     """Our own model's over- and under-forecast per family, had the uplift been another."""
     published_percent = round(100 * rules.uplift, 9)
 
-    def outcome(percent: int) -> dict[str, Column]:
-        error = F.col("value") * (100 + percent) / published_percent - F.col("fact")
+    def outcome(percent: int) -> dict[str, str]:
+        trial = f"value * {100 + percent} / {published_percent}D"
         return {
-            "n_hours": F.count("*"),
-            "over_kwh": sum_positive(error),
-            "under_kwh": sum_positive(-error),
+            "n_hours": "count(*)",
+            "over_kwh": f"sum(greatest({trial} - fact, 0D))",
+            "under_kwh": f"sum(greatest(fact - {trial}, 0D))",
         }
 
     return (
@@ -131,10 +133,10 @@ def fleet_imbalance(errors: DataFrame) -> DataFrame:
 
 
 def daily_errors(errors: DataFrame) -> DataFrame:
-    """Forecast, metered and misforecast energy per station, model and day."""
+    """Forecast, metered and misforecast energy per station, model and day, over metered hours."""
     return errors.groupBy("gtp", "id_foreca", F.to_date("dt").alias("market_date")).agg(
-        F.count("*").alias("n_hours"),
-        F.sum("value").alias("forecast_kwh"),
+        F.count("fact").alias("n_hours"),
+        F.sum(F.when(F.isnotnull("fact"), F.col("value"))).alias("forecast_kwh"),
         F.sum("fact").alias("actual_kwh"),
         F.sum(F.abs("error")).alias("abs_error_kwh"),
     )
@@ -166,6 +168,10 @@ def worst_days(
     )
 
 
+def _rated(stations: DataFrame) -> DataFrame:
+    return capacities(stations).where(F.col("def_power") > 0)
+
+
 def error_bands(errors: DataFrame, stations: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The 10, 50 and 90 percent points of error relative to capacity, per model and hour of day.
 
@@ -174,7 +180,7 @@ def error_bands(errors: DataFrame, stations: DataFrame, accuracy: int = 1000) ->
     relative = F.try_divide("error", "def_power")
     bands = F.percentile_approx(relative, [0.1, 0.5, 0.9], accuracy)
     return (
-        errors.join(capacities(stations).where(F.col("def_power") > 0), "gtp")
+        errors.join(_rated(stations), "gtp")
         .groupBy("id_foreca", F.hour("dt").alias("hour"))
         .agg(
             F.count("*").alias("n"),
@@ -183,3 +189,18 @@ def error_bands(errors: DataFrame, stations: DataFrame, accuracy: int = 1000) ->
             bands[2].alias("p90"),
         )
     )
+
+
+def forecast_intervals(forecasts: DataFrame, bands: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add `low` and `high`, between which output lies in 80 percent of the hours or more.
+
+    `bands` is the result of `error_bands` on earlier days. Both ends are null for a model and
+    hour without a band, and for a station without a capacity.
+    """
+    value, capacity = F.col("value"), F.col("def_power")
+    hours = forecasts.withColumn("hour", F.hour("dt")).join(_rated(stations), "gtp", "left")
+    return look_up(hours, checkpointed(bands), ["id_foreca", "hour"]).select(
+        *forecasts.columns,
+        (value - capacity * F.col("p90")).alias("low"),
+        (value - capacity * F.col("p10")).alias("high"),
+    )

@@ -1,5 +1,6 @@
 """Checks on what reaches the model: lost labels, suspect labels and unfamiliar inputs."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybeam.config import RULES, Rules
 from daybeam.functions.metrics import varies
-from daybeam.functions.times import hour_number, hours, instant, local_timestamp
+from daybeam.functions.times import hour_number, hours, instant, local_timestamp, month_start
 from daybeam.operators.datasets import drop_zero_labels, join_actuals
 from daybeam.operators.limits import join_caps
 from daybeam.operators.registry import filter_station_families
@@ -25,10 +26,11 @@ def label_outcomes(past_weather: DataFrame, actuals: DataFrame) -> DataFrame:
         .when(fact == 0, "zero_fact")
         .otherwise("fitted")
     )
+    metered = actuals.withColumn("clock_hour", hour_number(reading_time))
     # Metered hours without weather count for nothing, but prove that the station has a meter.
     tallies = (
         past_weather.withColumn("clock_hour", hour_number(weather_time))
-        .join(actuals.withColumn("clock_hour", hour_number(reading_time)), ["gtp", "clock_hour"], "full")
+        .join(metered, ["gtp", "clock_hour"], "full")
         .groupBy("gtp", outcome.alias("outcome"))
         .agg(F.count(weather_time).alias("n_hours"), F.count(reading_time).alias("n_metered"))
     )
@@ -43,7 +45,7 @@ def label_outcomes(past_weather: DataFrame, actuals: DataFrame) -> DataFrame:
 
 
 def daylight_outages(train: DataFrame, min_radiation: float = 200.0) -> DataFrame:
-    """The spells of consecutive hours in which a station produced nothing under a sunny forecast."""
+    """The unbroken spells in which a station produced nothing under a sunny forecast."""
     time = F.col("datetime_msc")
     in_order = Window.partitionBy("gtp").orderBy(time)
     continues = (time - F.lag(time).over(in_order)).eqNullSafe(hours(1))
@@ -69,9 +71,8 @@ def night_generation(latest_weather: DataFrame, actuals: DataFrame) -> DataFrame
     return (
         join_actuals(latest_weather, actuals)
         .where(fact > 0)
-        .withColumns(
-            {name: local_timestamp(day.cast("string"), F.col(name)) for name in ("sunrise", "sunset")}
-        )
+        .withColumn("sunrise", local_timestamp(day.cast("string"), sunrise))
+        .withColumn("sunset", local_timestamp(day.cast("string"), sunset))
         .where(sunrise.isNotNull() & sunset.isNotNull())
         .groupBy("gtp", day.alias("local_date"))
         .agg(
@@ -83,41 +84,57 @@ def night_generation(latest_weather: DataFrame, actuals: DataFrame) -> DataFrame
     )
 
 
-def output_correlation(train: DataFrame) -> DataFrame:
-    """Per station and measure, the correlation with output and the slope of output on it."""
+def clock_shift(train: DataFrame) -> DataFrame:
+    """Per station and month, the minutes by which metered output trails the forecast sunlight.
 
-    def line(measure: str) -> dict[str, Column]:
-        x = F.col(measure)
-        y = F.when(x.isNotNull(), F.col("fact"))
-        covariance = F.when(varies(x) & varies(y), F.covar_pop(x, y))
-        return {
-            "n": F.count(x),
-            "correlation": F.try_divide(covariance, F.sqrt(F.var_pop(x) * F.var_pop(y))),
-            "slope": F.try_divide(covariance, F.var_pop(x)),
-        }
+    Each of the two weighs the hours of day as points on a circle, so a day that straddles market
+    midnight needs no special care. The shift is the angle between the two centres of weight.
+    """
+    angle = F.col("hour") * (math.tau / 24)
 
-    return aggregate_each(drop_zero_labels(train), ["gtp"], "measure", MODEL_MEASURES, line)
+    def centre(weight: str) -> tuple[Column, Column]:
+        positive = F.when(F.col(weight) > 0, F.col(weight))
+        return F.sum(positive * F.cos(angle)), F.sum(positive * F.sin(angle))
+
+    (sun_x, sun_y), (output_x, output_y) = centre("solarradiation"), centre("fact")
+    turn = F.atan2(sun_x * output_y - sun_y * output_x, sun_x * output_x + sun_y * output_y)
+    return (
+        train.where(F.col("solarradiation").isNotNull())
+        .groupBy("gtp", month_start(F.col("datetime_msc")).alias("month_start"))
+        .agg(F.count("*").alias("n_hours"), (turn / math.tau * 24 * 60).alias("shift_minutes"))
+    )
+
+
+def output_correlation(train: DataFrame) -> DataFrame:
+    """Per station and measure, the correlation with output and the slope of output on it."""
+    x, y = F.col("value"), F.col("fact")
+    covariance = F.when(varies(x) & varies(y), F.covar_pop(x, y))
+    return (
+        drop_zero_labels(train)
+        .unpivot(["gtp", "fact"], list(MODEL_MEASURES), "measure", "value")
+        .withColumn("fact", F.when(x.isNotNull(), y))
+        .groupBy("gtp", "measure")
+        .agg(
+            F.count(x).alias("n"),
+            F.try_divide(covariance, F.sqrt(F.var_pop(x) * F.var_pop(y))).alias("correlation"),
+            F.try_divide(covariance, F.var_pop(x)).alias("slope"),
+        )
+    )
 
 
 def feature_ranges(train_features: DataFrame, score_features: DataFrame) -> DataFrame:
     """Per station and measure, the coming daylight hours outside the range it was fitted on."""
-    seen = train_features.groupBy("gtp").agg(
-        F.count("*").alias("n_train"),
-        *(F.min(name).alias(f"min_{name}") for name in MODEL_MEASURES),
-        *(F.max(name).alias(f"max_{name}") for name in MODEL_MEASURES),
-    )
-    daylight = F.col("solarradiation") > 0
-    n_train = F.zeroifnull(F.max("n_train"))
+    ends = (f"{end}({name}) AS {end}_{name}" for name in MODEL_MEASURES for end in ("min", "max"))
+    seen = train_features.groupBy("gtp").agg(F.count("*").alias("n_train"), *map(F.expr, ends))
 
-    def check(measure: str) -> dict[str, Column]:
-        low, high = F.col(f"min_{measure}"), F.col(f"max_{measure}")
-        outside = daylight & ~F.col(measure).between(low, high)
+    def check(measure: str) -> dict[str, str]:
+        outside = f"solarradiation > 0 AND ({measure} < min_{measure} OR {measure} > max_{measure})"
         return {
-            "n_train": n_train,
-            "train_min": F.max(low),
-            "train_max": F.max(high),
-            "n_checked": F.count_if(daylight),
-            "n_outside": F.when(n_train > 0, F.count_if(outside)),
+            "n_train": "coalesce(max(n_train), 0)",
+            "train_min": f"max(min_{measure})",
+            "train_max": f"max(max_{measure})",
+            "n_checked": "count_if(solarradiation > 0)",
+            "n_outside": f"nvl2(max(n_train), count_if({outside}), NULL)",
         }
 
     compared = score_features.join(seen, "gtp", "left")

@@ -46,6 +46,26 @@ def hourly_caps(
     return caps.join(scoring_stations(score), "gtp", "left_semi")
 
 
+def inflated_caps(recent: DataFrame, spike_factor: float = 1.5) -> DataFrame:
+    """The caps that limit nothing, with the hour `set_at` whose output is to blame.
+
+    The `reason` is `above_capacity`, or `lone_spike` if the cap is more than `spike_factor` times
+    the `runner_up`, the next highest output at that hour of day.
+    """
+    cap, runner_up = F.col("fact"), F.col("runner_up")
+    highest_first = Window.partitionBy("gtp", "hour").orderBy(cap.desc(), F.desc("datetime_msc"))
+    reason = F.when(cap > F.col("def_power"), "above_capacity").when(
+        cap > spike_factor * runner_up, "lone_spike"
+    )
+    return (
+        recent.withColumn("runner_up", F.lead(cap).over(highest_first))
+        .withColumns({"place": F.row_number().over(highest_first), "reason": reason})
+        .where((F.col("place") == 1) & (cap > 0) & F.col("reason").isNotNull())
+        .withColumnsRenamed({"fact": "cap", "datetime_msc": "set_at"})
+        .select("gtp", "hour", "cap", "set_at", "runner_up", "def_power", "reason")
+    )
+
+
 def join_caps(scored: DataFrame, caps: DataFrame) -> DataFrame:
     """Add the `cap` of each row's station and hour of day; null if there is none."""
     return scored.join(caps.select("gtp", "hour", "cap"), ["gtp", "hour"], "left")

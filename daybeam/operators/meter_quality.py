@@ -6,35 +6,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.functions.metrics import varies
-from daybeam.functions.times import instant, just_before, minutes, minutes_between
+from daybeam.functions.times import instant, just_before, minutes, minutes_between, period_start
 
 SLOT_MINUTES = 30
+_SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
 
 
 def _slot_number(ts: Column) -> Column:
     return F.floor(minutes_between(instant(datetime.min), ts) / SLOT_MINUTES)
 
 
-def meter_gaps(readings: DataFrame) -> DataFrame:
-    """Every stretch of more than one slot between two neighbouring values of a channel.
+def _covered_stretches(readings: DataFrame) -> DataFrame:
+    """Stretches from `first_dt` to `last_dt` that have no gap and together hold every value.
 
-    No gap fits inside a slot, so a slot's first and last reading say all there is to know. That
-    leaves a counter that reports every second with 48 rows a day, like any other channel.
+    Punctual readings become one bit each in a mask of their day, so a complete day is shuffled
+    as a single row. The others are reduced to the ends of their slot, in which no gap fits; that
+    leaves even a counter that reports every second with one row per slot.
     """
-    slots = (
+    dt, slot, mask = F.col("dt"), F.col("slot"), F.col("mask")
+    punctual = dt == period_start(dt, f"{SLOT_MINUTES} minutes")
+    pieces = (
         readings.where(F.col("val").isNotNull())
-        .groupBy("id_pp", _slot_number(F.col("dt")).alias("slot"))
-        .agg(F.min("dt").alias("gap_end"), F.max("dt").alias("last_dt"))
+        .withColumns({"slot": _slot_number(dt), "punctual": punctual})
+        .withColumn("bit", (slot % _SLOTS_PER_DAY).cast("int"))
+        .groupBy("id_pp", F.floor(slot / _SLOTS_PER_DAY), F.when(~F.col("punctual"), slot))
+        .agg(
+            F.min(dt).alias("first_dt"),
+            F.max(dt).alias("last_dt"),
+            F.expr("shiftright(bit_or(shiftleft(1L, bit)), min(bit))").alias("mask"),
+        )
+    )
+    # Only a day whose mask has a hole is taken apart into its readings again.
+    has_hole = mask.bitwiseAND(mask + 1) != 0
+    steps = F.when(has_hole, F.sequence(F.lit(0), F.lit(_SLOTS_PER_DAY - 1)))
+    reading = F.col("first_dt") + minutes(SLOT_MINUTES) * F.col("step")
+    return (
+        pieces.withColumn("step", F.explode_outer(steps))
+        .where(F.getbit(mask, F.zeroifnull("step")) == 1)
+        .select("id_pp", *(F.coalesce(reading, end).alias(end) for end in ("first_dt", "last_dt")))
     )
-    start, end = F.col("gap_start"), F.col("gap_end")
-    in_order = Window.partitionBy("id_pp").orderBy("slot")
+
+
+def meter_gaps(readings: DataFrame) -> DataFrame:
+    """Every stretch of more than one slot between two neighbouring values of a channel."""
+    start, end = F.col("gap_start"), F.col("first_dt")
+    earlier = Window.partitionBy("id_pp").orderBy(end).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        slots.withColumn("gap_start", F.lag("last_dt").over(in_order))
+        _covered_stretches(readings)
+        .withColumn("gap_start", F.max("last_dt").over(earlier))
         .where(end - start > minutes(SLOT_MINUTES))
         .select(
             "id_pp",
             start,
-            end,
+            end.alias("gap_end"),
             (_slot_number(just_before(end)) - _slot_number(start)).alias("missing_slots"),
         )
     )
@@ -65,7 +89,9 @@ def daily_quality(readings: DataFrame) -> DataFrame:
     )
 
 
-def silence_report(last_readings: DataFrame, as_of: datetime, limit_minutes: int = 120) -> DataFrame:
+def silence_report(
+    last_readings: DataFrame, as_of: datetime, limit_minutes: int = 120
+) -> DataFrame:
     """How long each channel has been quiet at `as_of`, given its last reading."""
     silent_minutes = minutes_between(F.col("dt"), instant(as_of))
     return last_readings.select(

@@ -71,7 +71,7 @@ def join_meter_tables(channels: DataFrame, readings: DataFrame) -> DataFrame:
     are first added up per channel and hour, which leaves the busiest counter no more rows to
     shuffle than any other.
     """
-    pieces = readings.select("id_pp", "dt", F.col("val").alias("total"), F.lit(1).alias("n_readings"))
+    pieces = readings.withColumns({"total": F.col("val"), "n_readings": F.lit(1)})
     if fits_broadcast(channels):
         channels = F.broadcast(channels)
     else:
@@ -87,7 +87,8 @@ def hourly_rollup(pieces: DataFrame) -> DataFrame:
     """
     return (
         _add_up_hours(pieces, "gtp")
-        .withColumns({"hour_start": hour_start(F.col("dt")), "fact": round_hundreds(F.col("total"))})
+        .withColumn("hour_start", hour_start(F.col("dt")))
+        .withColumn("fact", round_hundreds(F.col("total")))
         .select(*HOURLY_OUTPUT.names)
     )
 

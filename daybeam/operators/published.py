@@ -1,12 +1,12 @@
 """Reading the published table, in which runs of several models overlap and repeat."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.functions.times import lead_days
 from daybeam.operators.joins import look_up
 from daybeam.operators.registry import capacities
-from daybeam.operators.series import interpolate_gaps, keep_last
+from daybeam.operators.series import interpolate_gaps, keep_last, union_batches
 
 FORECAST_HOUR = ("gtp", "dt", "id_foreca")
 FORECAST_RUN = ("gtp", "id_foreca", "load_time")
@@ -27,11 +27,6 @@ def _one_value_per_run(published: DataFrame) -> DataFrame:
 def current_forecasts(published: DataFrame) -> DataFrame:
     """The value readers should use, beside the one it replaced and the number of runs."""
     runs = _one_value_per_run(published)
-    newest = runs.groupBy(*FORECAST_HOUR).agg(
-        F.max("load_time").alias("load_time"),
-        F.max_by("value", "load_time").alias("value"),
-        F.count("*").alias("n_runs"),
-    )
     age = F.row_number().over(Window.partitionBy(*FORECAST_HOUR).orderBy(F.desc("load_time")))
     # The filter on the rank lets each map task send on only its two newest runs of an hour.
     replaced = (
@@ -39,8 +34,15 @@ def current_forecasts(published: DataFrame) -> DataFrame:
         .where(F.col("age") == 2)
         .select(*FORECAST_HOUR, F.col("value").alias("previous_value"))
     )
-    return newest.join(replaced, list(FORECAST_HOUR), "left").select(
-        *FORECAST_HOUR, "load_time", "value", "previous_value", "n_runs"
+    return (
+        union_batches(runs, replaced)
+        .groupBy(*FORECAST_HOUR)
+        .agg(
+            F.max("load_time").alias("load_time"),
+            F.max_by("value", "load_time").alias("value"),
+            F.max("previous_value").alias("previous_value"),
+            F.count("load_time").alias("n_runs"),
+        )
     )
 
 
@@ -50,16 +52,44 @@ def fill_run_gaps(published: DataFrame) -> DataFrame:
     return interpolate_gaps(hours, "value", FORECAST_RUN, "dt")
 
 
+def _is_in_time() -> Column:
+    return F.col("value").isNotNull() & (lead_days(F.col("dt"), F.col("load_time")) >= 1)
+
+
 def issued_in_time(published: DataFrame) -> DataFrame:
     """The rows with a value that were written before the day they forecast."""
-    in_time = lead_days(F.col("dt"), F.col("load_time")) >= 1
-    return published.where(F.col("value").isNotNull() & in_time)
+    return published.where(_is_in_time())
+
+
+def day_ahead_coverage(published: DataFrame) -> DataFrame:
+    """Per model and market date, the station-hours that got a value in time, too late or never.
+
+    `n_complete` counts the stations that had a whole day of values in time.
+    """
+    in_time, has_value = F.col("in_time"), F.col("has_value")
+    tallies = {"n_in_time": in_time, "n_late": has_value & ~in_time, "n_empty": ~has_value}
+    return (
+        published.groupBy(*FORECAST_HOUR)
+        .agg(F.bool_or(_is_in_time()).alias("in_time"), (F.count("value") > 0).alias("has_value"))
+        .groupBy("id_foreca", F.to_date("dt").alias("market_date"), "gtp")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in tallies.items()))
+        .groupBy("id_foreca", "market_date")
+        .agg(
+            F.count("*").alias("n_stations"),
+            F.count_if(F.col("n_in_time") >= 24).alias("n_complete"),
+            *(F.sum(name).alias(name) for name in tallies),
+        )
+    )
+
 
+def join_errors(forecasts: DataFrame, actuals: DataFrame, how: str = "inner") -> DataFrame:
+    """The forecasts whose hour was metered, with its `fact` and their `error`.
 
-def join_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
-    """The forecasts whose hour was metered, with its `fact` and their `error`."""
+    A `left` join keeps the others as well, with nulls.
+    """
     metered = actuals.select("gtp", "dt", "fact").where(F.col("fact").isNotNull())
-    return forecasts.join(metered, ["gtp", "dt"]).withColumn("error", F.col("value") - F.col("fact"))
+    paired = forecasts.join(metered, ["gtp", "dt"], how)
+    return paired.withColumn("error", F.col("value") - F.col("fact"))
 
 
 def day_ahead_errors(published: DataFrame, actuals: DataFrame) -> DataFrame:

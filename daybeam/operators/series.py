@@ -1,6 +1,7 @@
 """Building blocks for panels of time series."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from itertools import accumulate
 
@@ -31,6 +32,11 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return winners.select(*keys, "_last.*").select(*df.columns)
 
 
+def dates_in(df: DataFrame, column: str) -> list[date]:
+    """The distinct dates of a column, to narrow another scan by. The calendar keeps them few."""
+    return [day for (day,) in df.select(F.to_date(column)).distinct().collect()]
+
+
 def explode_dates(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every date from `first` to `last`; not at all if `last` is earlier."""
     # A sequence of day numbers is far cheaper than one of dates, which steps through a calendar.
@@ -95,17 +101,17 @@ def aggregate_each(
     keys: Sequence[str],
     label: str,
     cases: Iterable[str | int],
-    aggregates: Callable[..., Mapping[str, Column]],
+    aggregates: Callable[..., Mapping[str, str]],
 ) -> DataFrame:
-    """One row per key and case, with the case in `label` and the columns of `aggregates(case)`.
+    """One row per key and case, with the case in `label` and the SQL `aggregates(case)` by name.
 
     All cases are aggregated side by side in one pass and only the result is unpivoted, so the
     input is never multiplied by the number of cases.
     """
 
-    def summary(case: str | int) -> Column:
-        figures = (column.alias(name) for name, column in aggregates(case).items())
-        return F.struct(F.lit(case).alias(label), *figures)
+    def summary(case: str | int) -> str:
+        figures = ", ".join(f"{sql} AS {name}" for name, sql in aggregates(case).items())
+        return f"struct({case!r} AS {label}, {figures})"
 
-    wide = df.groupBy(*keys).agg(F.array(*map(summary, cases)).alias("_cases"))
+    wide = df.groupBy(*keys).agg(F.expr(f"array({', '.join(map(summary, cases))}) AS _cases"))
     return wide.select(*keys, F.inline_outer("_cases"))

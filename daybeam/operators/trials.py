@@ -72,7 +72,9 @@ def _rank_values(values: DataFrame) -> DataFrame:
     parameter = Window.partitionBy(*_PARAMETER)
     offsets = (
         bucketed.groupBy(*_PARAMETER, "bucket")
-        .agg(F.min(number).alias("number"), F.sum("size").alias("size"), F.sum("total").alias("total"))
+        .agg(
+            F.min(number).alias("number"), *(F.sum(name).alias(name) for name in ("size", "total"))
+        )
         .select(
             *_PARAMETER,
             "bucket",

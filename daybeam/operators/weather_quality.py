@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.config import HOURS_PER_DOWNLOAD
@@ -16,6 +16,9 @@ from daybeam.schemas import MEASURES, STATION_HOUR
 # 2^15 registers give a distinct-count sketch a standard error of 0.6 percent.
 _SKETCH_BITS = 15
 
+# A KLL sketch (Karnin, Lang and Liberty, 2016) of this size errs by about 0.04 percent of the rank.
+_QUANTILE_SKETCH_SIZE = 8000
+
 
 def load_audit(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows written, the complete downloads they amount to, and the stations really in them."""
@@ -65,14 +68,14 @@ def missing_loads(weather: DataFrame, responses: DataFrame, last_day: date) -> D
 def quality_profile(weather: DataFrame) -> DataFrame:
     """Nulls, zeros, range and mean of every measure per load date."""
 
-    def profile(measure: str) -> dict[str, Column]:
+    def profile(measure: str) -> dict[str, str]:
         return {
-            "n_rows": F.count("*"),
-            "n_null": F.count("*") - F.count(measure),
-            "n_zero": F.count_if(F.col(measure) == 0),
-            "min_value": F.min(measure),
-            "max_value": F.max(measure),
-            "mean_value": F.try_divide(F.sum(measure), F.count(measure)),
+            "n_rows": "count(*)",
+            "n_null": f"count(*) - count({measure})",
+            "n_zero": f"count_if({measure} = 0)",
+            "min_value": f"min({measure})",
+            "max_value": f"max({measure})",
+            "mean_value": f"try_divide(sum({measure}), count({measure}))",
         }
 
     dated = weather.withColumn("load_date", F.to_date("loadtime"))
@@ -80,13 +83,17 @@ def quality_profile(weather: DataFrame) -> DataFrame:
 
 
 def monthly_quantiles(
-    weather: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), accuracy: int = 1000
+    weather: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Quantiles of every measure per calendar month, with a rank error of `1 / accuracy`."""
+    """Quantiles of every measure per calendar month. Each is one of the measure's own values."""
+    names = ", ".join(f"{pct:d}" for pct in percents)
+    shares = ", ".join(f"{pct / 100}D" for pct in percents)
 
-    def distribution(measure: str) -> dict[str, Column]:
-        quantiles = F.percentile_approx(measure, [pct / 100 for pct in percents], accuracy)
-        return {"n": F.count(measure), "points": F.map_from_arrays(F.lit(list(percents)), quantiles)}
+    def distribution(measure: str) -> dict[str, str]:
+        sketch = f"kll_sketch_agg_double({measure}, {_QUANTILE_SKETCH_SIZE})"
+        quantiles = f"kll_sketch_get_quantile_double({sketch}, array({shares}))"
+        points = f"map_from_arrays(array({names}), {quantiles})"
+        return {"n": f"count({measure})", "points": f"if(count({measure}) > 0, {points}, NULL)"}
 
     return (
         weather.withColumn("month", F.month("datetime_msc"))
@@ -124,7 +131,8 @@ def revisions(
 ) -> DataFrame:
     """Per station and days of lead, how far forecasts lie from the one made the day before."""
     lead, final = F.col("lead_days"), F.col("final")
-    day_before = F.max(F.when(lead == 1, F.struct(*measures))).over(Window.partitionBy(*STATION_HOUR))
+    same_hour = Window.partitionBy(*STATION_HOUR)
+    day_before = F.max(F.when(lead == 1, F.struct(*measures))).over(same_hour)
     changes = (F.avg(F.abs(F.col(name) - final[name])).alias(f"{name}_change") for name in measures)
     return (
         daily_vintages(weather)

@@ -46,7 +46,8 @@ def run_daily(
         WEATHER_TARGET: lambda: _store_weather(run, service),
         FORECAST_TARGET: lambda: forecast_generation(run, params),
     }
-    due = [stage for stage in STAGES if stage in stages and not is_appended(run.site, stage, run.name)]
+    asked = (stage for stage in STAGES if stage in stages)
+    due = [stage for stage in asked if not is_appended(run.site, stage, run.name)]
     for stage in due:
         log.info("%s: starting the %s stage", run.name, stage)
         work[stage]()

@@ -14,14 +14,14 @@ from daybeam.operators.series import union_batches
 from daybeam.plans.appends import append_forecast
 from daybeam.plans.run import Run
 from daybeam.schemas import STATION_HOUR
-from daybeam.session import checkpointed, map_concurrently
+from daybeam.session import checkpointed, map_concurrently, materialized
 from daybeam.sources.scans import Days
 
 
 def build_datasets(run: Run) -> tuple[DataFrame, DataFrame]:
     """The training and the scoring set, each computed once and safe from the loss of executors."""
     plans = [run.training_set(), run.scoring_set()]
-    train, scoring = map_concurrently(run.site.spark, checkpointed, plans, len(plans))
+    train, scoring = map_concurrently(run.site.spark, materialized, plans, len(plans))
     return train, scoring
 
 
@@ -58,12 +58,12 @@ def backtest(
     The replays start at the same time of day as `run`, and publish nothing.
     """
 
-    def replay(run_date: date) -> DataFrame:
-        limited = predict_horizon(run.replay(datetime.combine(run_date, run.as_of.time())), params)
-        return limited.select(
-            F.lit(run_date).alias("run_date"), "gtp", F.col("datetime_msc").alias("dt"), "cap", "value"
-        )
+    def replay(as_of: datetime) -> DataFrame:
+        limited = predict_horizon(run.replay(as_of), params).withColumnRenamed("datetime_msc", "dt")
+        return limited.select(F.lit(as_of.date()).alias("run_date"), "gtp", "dt", "cap", "value")
 
-    replays = map_concurrently(run.site.spark, replay, sorted(set(run_dates)), parallel_runs)
-    compared = union_batches(*replays).join(run.actuals(), ["gtp", "dt"], "left")
+    starts = [datetime.combine(run_date, run.as_of.time()) for run_date in sorted(set(run_dates))]
+    replays = map_concurrently(run.site.spark, replay, starts, parallel_runs)
+    actuals = run.actuals(Days("dt", starts[0].date(), run.rules.horizon_days(starts[-1])[1]))
+    compared = union_batches(*replays).join(actuals, ["gtp", "dt"], "left")
     return compared.select("run_date", "gtp", "dt", "cap", "value", "fact")

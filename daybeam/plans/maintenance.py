@@ -11,11 +11,13 @@ from daybeam.operators.series import sort_series
 from daybeam.plans.merges import differences
 from daybeam.plans.run import Run
 from daybeam.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
-from daybeam.session import checkpointed
+from daybeam.session import materialized
 from daybeam.sources.batch_table import BatchTable
 from daybeam.sources.scans import Days, ParquetTable
 
-EXPORTED_SERIES = schema_of(row_position=LONG, station_position=LONG, gtp=TEXT, dt=TIME, fact=DOUBLE)
+EXPORTED_SERIES = schema_of(
+    row_position=LONG, station_position=LONG, gtp=TEXT, dt=TIME, fact=DOUBLE
+)
 
 
 def _new_batch(run: Run) -> str:
@@ -29,7 +31,7 @@ def roll_training_set(run: Run) -> DataFrame:
     Readings carry no time of arrival, so a late one can only be found by comparing every hour.
     """
     table = run.site.keyed("training_set")
-    changes = checkpointed(differences(table.read(), run.training_set(), table.keys))
+    changes = materialized(differences(table.read(), run.training_set(), table.keys))
     table.apply(changes, _new_batch(run))
     return changes.select(
         *table.keys, "action", F.col("old.fact").alias("old_fact"), F.col("fact").alias("new_fact")

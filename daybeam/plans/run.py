@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from daybeam.config import RULES, Rules
 from daybeam.functions.times import instant
 from daybeam.operators import datasets, limits, meters, published
-from daybeam.session import checkpointed
-from daybeam.sources.scans import Days, lookback_scan, spread, table_scan
+from daybeam.session import materialized
+from daybeam.sources.scans import Days, spread, table_scan
 from daybeam.sources.site import Site
 
 
@@ -69,14 +69,14 @@ class Run:
         """The channels that count as output, with their station."""
         return meters.output_channels(*self.meter_layout(), self.rules)
 
-    def readings(self) -> DataFrame:
+    def readings(self, *spans: Days) -> DataFrame:
         """The readings of the look-back."""
-        table = self.site.source("point_mains")
-        return self._known(lookback_scan(table, "dt", self.as_of, self.rules.history_days), "dt")
+        recent = Days.lookback("dt", self.as_of, self.rules.history_days)
+        return self._known(self.site.source("point_mains").read(*spans, recent), "dt")
 
-    def actuals(self) -> DataFrame:
+    def actuals(self, *spans: Days) -> DataFrame:
         """Each station's metered output per hour."""
-        return meters.meter_source(*self.meter_layout(), self.readings(), self.rules)
+        return meters.meter_source(*self.meter_layout(), self.readings(*spans), self.rules)
 
     def training_set(self) -> DataFrame:
         """The labelled past station-hours."""
@@ -86,23 +86,23 @@ class Run:
 
     def fitting_rows(self) -> DataFrame:
         """What a model learns from. Fits read it often, so it is computed here and now, once."""
-        return checkpointed(datasets.fitting_rows(self.training_set()))
+        return materialized(datasets.fitting_rows(self.training_set()))
 
     def scoring_set(self) -> DataFrame:
         """The station-hours to forecast."""
         horizon = Days("datetime_msc", *self.rules.horizon_days(self.as_of))
         return datasets.scoring_set(self.weather(horizon), self.stations(), self.as_of, self.rules)
 
-    def caps(self) -> DataFrame:
-        """The hourly ceilings, read from the last weeks of both sources only."""
+    def recent_training_set(self) -> DataFrame:
+        """The training rows that set the caps, read from the last weeks of both sources only."""
         weather = self.weather(Days.lookback("datetime_msc", self.as_of, self.rules.cap_days))
-        actuals = replace(self, rules=replace(self.rules, history_days=self._cap_days)).actuals()
-        recent = datasets.training_set(weather, self.stations(), actuals, self.as_of, self.rules)
-        return limits.hourly_caps(recent, self.scoring_set(), self.as_of, self.rules)
+        actuals = self.actuals(Days.lookback("dt", self.as_of, self.rules.cap_days))
+        return datasets.training_set(weather, self.stations(), actuals, self.as_of, self.rules)
 
-    @property
-    def _cap_days(self) -> int:
-        return min(self.rules.cap_days, self.rules.history_days)
+    def caps(self) -> DataFrame:
+        """The hourly ceilings of the stations to forecast."""
+        recent = self.recent_training_set()
+        return limits.hourly_caps(recent, self.scoring_set(), self.as_of, self.rules)
 
     def published(self) -> DataFrame:
         """Every published run of every model."""

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daybeam.operators import accuracy, published
-from daybeam.queries.snapshot import AS_OF, open_run
+from daybeam.queries.snapshot import AS_OF, in_test_week, open_run
+from daybeam.session import materialized
 
 
 def day_ahead_errors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -58,3 +59,12 @@ def approx_error_bands(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """The 10, 50 and 90 percent points of error relative to capacity, per model and hour of day."""
     run = open_run(spark, data_dir, as_of)
     return accuracy.error_bands(run.day_ahead_errors(), run.stations())
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The last week's forecasts with 80 percent intervals from earlier errors, beside the fact."""
+    run = open_run(spark, data_dir, as_of)
+    errors, tested = materialized(run.day_ahead_errors()), in_test_week("dt", as_of)
+    bands = accuracy.error_bands(errors.where(~tested), run.stations())
+    forecasts = errors.where(tested).select("gtp", "dt", "id_foreca", "value", "fact")
+    return accuracy.forecast_intervals(forecasts, bands, run.stations())

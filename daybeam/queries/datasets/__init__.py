@@ -71,6 +71,11 @@ def night_generation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return dataset_quality.night_generation(run.latest_weather(), run.actuals())
 
 
+def meter_clock_shift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How far each station's output trails the sun each month: the size of a clock error."""
+    return dataset_quality.clock_shift(build_training_set(spark, data_dir, as_of))
+
+
 def weather_output_correlation(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:

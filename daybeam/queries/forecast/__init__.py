@@ -17,7 +17,7 @@ from daybeam.schemas import PUBLISHED
 
 
 def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The rows that a whole daily run publishes: store the weather, prepare, fit, limit, publish."""
+    """The rows that a whole daily run adds: store the weather, prepare, fit, limit, publish."""
     run = open_run(spark, data_dir, as_of)
     run_daily(run, params=SMALL_ENSEMBLE)
     return run.site.published_forecasts.stored_rows().select(*PUBLISHED.names)
@@ -29,7 +29,8 @@ def resume_daily_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     run_daily(first_start, stages=["weather"])
     site = replace(open_run(spark, data_dir).site, store=first_start.site.store)
     run_daily(Run(site, as_of), params=SMALL_ENSEMBLE)
-    added = union_batches(site.weather_history.stored_rows(), site.published_forecasts.stored_rows())
+    tables = (site.weather_history, site.published_forecasts)
+    added = union_batches(*(table.stored_rows() for table in tables))
     return added.groupBy("gtp").agg(
         F.count("datetime_msc").alias("weather_rows"),
         F.count("dt").alias("forecast_rows"),
@@ -58,6 +59,11 @@ def hourly_caps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return open_run(spark, data_dir, as_of).caps()
 
 
+def inflated_caps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The ceilings that a meter spike has lifted out of use, and the hour that did it."""
+    return limits.inflated_caps(open_run(spark, data_dir, as_of).recent_training_set())
+
+
 def limit_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, raw_model: str = UNLIMITED_MODEL
 ) -> DataFrame:

@@ -3,29 +3,24 @@
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybeam.functions.times import instant
 from daybeam.models import blending, boosting, station_models
 from daybeam.models.early_stopping import fit_early_stopping
-from daybeam.models.ensemble import Ensemble, EnsembleParams, fit_bagged, score
+from daybeam.models.ensemble import Ensemble, EnsembleParams, fit_bagged, out_of_bag, score
 from daybeam.models.validation import cross_validate_stations
 from daybeam.operators import datasets
-from daybeam.queries.snapshot import AS_OF, SMALL_ENSEMBLE, SMALL_MODEL, open_run
+from daybeam.queries.snapshot import AS_OF, SMALL_ENSEMBLE, SMALL_MODEL, in_test_week, open_run
 from daybeam.schemas import STATION_HOUR
-from daybeam.session import checkpointed
-from daybeam.sources.scans import Days
-
-TEST_DAYS = 7
-
-
-def _in_test_week(as_of: datetime) -> Column:
-    return Days.lookback("datetime_msc", as_of, TEST_DAYS).condition()
+from daybeam.session import materialized
 
 
 def fit_boosted_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last week's rows, predicted by one boosted model fitted on all stations' earlier rows."""
-    rows, tested = open_run(spark, data_dir, as_of).fitting_rows(), _in_test_week(as_of)
+    rows = open_run(spark, data_dir, as_of).fitting_rows()
+    tested = in_test_week("datetime_msc", as_of)
     model = boosting.fit_boosted(rows.where(~tested), SMALL_MODEL)
     return model.predict(rows.where(tested)).select(*STATION_HOUR, "fact", "prediction")
 
@@ -36,8 +31,10 @@ def fit_bagged_ensemble(
     """Each member's prediction of the horizon, their mean, and their spread as the uncertainty."""
     run = open_run(spark, data_dir, as_of)
     ensemble = fit_bagged(run.fitting_rows(), replace(SMALL_ENSEMBLE, members=members))
-    return score(ensemble, datasets.select_features(run.scoring_set())).select(
-        *STATION_HOUR, F.lit(members).alias("n_members"), "member_predictions", "prediction", "spread"
+    return (
+        score(ensemble, datasets.select_features(run.scoring_set()))
+        .withColumn("n_members", F.lit(members))
+        .select(*STATION_HOUR, "n_members", "member_predictions", "prediction", "spread")
     )
 
 
@@ -56,16 +53,30 @@ def early_stopping_fit(
 def score_saved_ensemble(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every station-hour of the year, predicted by an ensemble before saving and after loading."""
     run = open_run(spark, data_dir, as_of)
-    train, folder = checkpointed(run.training_set()), f"{run.site.store}/model"
-    ensemble = fit_bagged(datasets.fitting_rows(train), SMALL_ENSEMBLE)
+    actuals = run.actuals().where(F.col("dt") <= instant(as_of))
+    hours = materialized(
+        datasets.join_actuals(run.latest_weather(), actuals)
+        .transform(datasets.describe_hours, run.stations())
+        .transform(datasets.select_features, "fact")
+    )
+    ensemble = fit_bagged(datasets.drop_zero_labels(hours), SMALL_ENSEMBLE)
+    folder = f"{run.site.store}/model"
     ensemble.save(spark, folder)
 
-    hours = run.latest_weather().join(train.select(*STATION_HOUR, "fact"), list(STATION_HOUR), "left")
-    features = datasets.select_features(datasets.describe_hours(hours, run.stations()), "fact")
-    reloaded = score(Ensemble.load(spark, folder), features).select(
-        *features.columns, F.col("prediction").alias("reloaded_prediction")
+    reloaded = score(Ensemble.load(spark, folder), hours).select(
+        *hours.columns, F.col("prediction").alias("reloaded_prediction")
     )
-    return score(ensemble, reloaded).select(*STATION_HOUR, "fact", "prediction", "reloaded_prediction")
+    both = score(ensemble, reloaded)
+    return both.select(*STATION_HOUR, "fact", "prediction", "reloaded_prediction")
+
+
+def out_of_bag_predictions(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, members: int = 3
+) -> DataFrame:
+    """Every fitting row, predicted by the members that never drew it: a test at no extra fit."""
+    rows = open_run(spark, data_dir, as_of).fitting_rows()
+    ensemble = fit_bagged(rows, replace(SMALL_ENSEMBLE, members=members))
+    return out_of_bag(ensemble, rows).select(*STATION_HOUR, "fact", "n_members", "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -78,13 +89,15 @@ def unseen_station_validation(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Every fitting row, predicted by a model that never saw its station, as for a new one."""
-    predicted = cross_validate_stations(open_run(spark, data_dir, as_of).fitting_rows(), SMALL_MODEL)
+    rows = open_run(spark, data_dir, as_of).fitting_rows()
+    predicted = cross_validate_stations(rows, SMALL_MODEL)
     return predicted.select(*STATION_HOUR, "fold", "fact", "prediction")
 
 
 def per_station_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last week's rows, predicted by each station's own regression on its earlier rows."""
-    rows, tested = open_run(spark, data_dir, as_of).fitting_rows(), _in_test_week(as_of)
+    rows = open_run(spark, data_dir, as_of).fitting_rows()
+    tested = in_test_week("datetime_msc", as_of)
     fitted = station_models.fit_station_models(rows.where(~tested))
     predicted = station_models.predict_with_station_models(rows.where(tested), fitted)
     return predicted.select(*STATION_HOUR, "fact", "n_fitted", "prediction")
@@ -95,6 +108,11 @@ def robust_station_gain(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return station_models.robust_gain(open_run(spark, data_dir, as_of).training_set())
 
 
+def station_yield_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each station's monthly output per unit of sunlight, against its own year and the fleet."""
+    return station_models.yield_trend(open_run(spark, data_dir, as_of).training_set())
+
+
 def blend_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For each station, the mix of published models with the least day-ahead error."""
     return blending.blend_models(open_run(spark, data_dir, as_of).day_ahead_errors())

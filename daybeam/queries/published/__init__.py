@@ -19,6 +19,11 @@ def fill_forecast_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.fill_run_gaps(open_run(spark, data_dir).published())
 
 
+def day_ahead_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model delivered each day in time: complete stations, late and empty hours."""
+    return published.day_ahead_coverage(open_run(spark, data_dir).published())
+
+
 def published_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, negative values and values above capacity, per station and model."""
     run = open_run(spark, data_dir)
@@ -30,7 +35,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     run = open_run(spark, data_dir)
 
     def writes(target: str, rows: DataFrame, stamp: str) -> DataFrame:
-        return rows.select(F.lit(target).alias("target"), F.to_date(stamp).alias("load_date"), "gtp")
+        load_date = F.to_date(stamp).alias("load_date")
+        return rows.select(F.lit(target).alias("target"), load_date, "gtp")
 
     own_forecasts = run.published().where(F.col("id_foreca") == run.rules.model_id)
     written = union_batches(

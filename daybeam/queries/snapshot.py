@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from daybeam.models.boosting import BoostingParams
 from daybeam.models.ensemble import EnsembleParams
 from daybeam.plans.run import Run
 from daybeam.session import scratch_folder
+from daybeam.sources.scans import Days
 from daybeam.sources.site import Site
 
 STORE_SETTING = "spark.daybeam.store"
@@ -24,6 +25,11 @@ SMALL_MODEL = BoostingParams(rounds=5, depth=6, feature_share=1.0)
 SMALL_ENSEMBLE = EnsembleParams(members=2, boosting=SMALL_MODEL, min_rows=0)
 
 
+def in_test_week(column: str, as_of: datetime) -> Column:
+    """Whether a time lies in the days that are held out to test what was learned before them."""
+    return Days.lookback(column, as_of, 7).condition()
+
+
 def open_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Run:
     """A run on a scratch copy of the tables in `data_dir`.
 

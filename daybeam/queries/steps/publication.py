@@ -60,6 +60,11 @@ def mask_suspect_zero(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return _trace(spark, data_dir, as_of, "floored", "cap", "masked")
 
 
+def interpolate_gaps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each hour's value before and after gaps are filled from the station's neighbouring hours."""
+    return _trace(spark, data_dir, as_of, "masked", "filled")
+
+
 def reapply_cap(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each hour's interpolated value before and after it is held to its ceiling again."""
     return _trace(spark, data_dir, as_of, "filled", "cap", "value")

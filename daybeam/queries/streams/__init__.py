@@ -63,7 +63,9 @@ def stream_meter_silence(
     return silence_report(meters.last_readings_table(feed).read(), as_of, limit_minutes)
 
 
-def stream_forecast_errors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_forecast_errors(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each model's daily error per station, kept from streams of forecasts and of readings."""
     feed = _open_feed(spark, data_dir, as_of)
     replay(feed, ["published_forecasts", "point_mains"], errors.start_forecast_errors)

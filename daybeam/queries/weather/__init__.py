@@ -54,7 +54,9 @@ def latest_weather(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return latest_vintage_with_loads(open_run(spark, data_dir, as_of).weather())
 
 
-def exchange_with_database(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def exchange_with_database(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The last year of loads, read back from a database that took the history in two appends.
 
     The empty table is the one set by `spark.daybeam.jdbc.exchange.*`. Without those settings a
@@ -80,7 +82,9 @@ def upsert_latest_weather(spark: SparkSession, data_dir: str, as_of: datetime =
     return table.read_with_actions(run.name)
 
 
-def compact_weather_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def compact_weather_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Per load date, what is left once expired loads and same-day reruns are rewritten away."""
     run = open_run(spark, data_dir, as_of)
     before = run.site.weather_history.read()
@@ -96,7 +100,7 @@ def missing_weather_loads(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def weather_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measure profiled per load date, to reveal missing, zero-filled and impossible values."""
+    """Every measure profiled per load date, to show missing, zero-filled and impossible values."""
     return weather_quality.quality_profile(_history(spark, data_dir))
 
 

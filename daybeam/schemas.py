@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -121,6 +122,7 @@ PAST_SCORING_SETS = schema_of(
 
 ANSWERS = schema_of(gtp=TEXT, attempts=INT, loadtime=TIME, status=INT, body=TEXT, fetched=BOOLEAN)
 DOWNLOADS = schema_of(ANSWERS, run_date=DATE)
+DIGESTS = schema_of(loadtime=TIME, digest=BinaryType())
 QUARANTINE = schema_of(RESPONSES, reason=TEXT)
 WRITE_LOG = schema_of(
     target=TEXT, batch=TEXT, n_rows=LONG, n_stations_estimated=LONG, n_stations=LONG

@@ -13,16 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daybeam.sources.folders import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+# Settings that must be in place when the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that yield to whatever the cluster or the caller has chosen.
+_PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Weather unpacks to 25 times its stored size, and a task sorts its whole split.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a cached micro-batch is written as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,8 +43,12 @@ SESSION_DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for; `settings` override them."""
-    merged = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("daybeam").config(map=merged).getOrCreate()
+    startup = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("daybeam").config(map=startup).getOrCreate()
+    for name, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -68,6 +84,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, for large results that are read several times.
+
+    The copy is compressed, the planner knows its size, and readers fetch only their columns. It
+    lies in a folder made for it here, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark)
+    df.write.parquet(folder)
+    file_system, made = locate(spark, folder)
+    file_system.deleteOnExit(made)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. Lost partitions are recomputed from lineage."""

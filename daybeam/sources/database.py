@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
-from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,5 +94,5 @@ class DatabaseTable:
         days = (span.last - span.first).days + 1 if span.last else RULES.history_days
         offsets = sorted({days * part // self.connections for part in range(self.connections)})
         starts = [span.first + timedelta(days=offset) for offset in offsets]
-        closed = [Days(span.column, start, end - timedelta(days=1)) for start, end in pairwise(starts)]
-        return [*closed, Days(span.column, starts[-1], span.last)]
+        ends = [*(start - timedelta(days=1) for start in starts[1:]), span.last]
+        return [Days(span.column, start, end) for start, end in zip(starts, ends, strict=True)]

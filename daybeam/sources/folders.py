@@ -7,21 +7,22 @@ def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and the path as that file system takes it."""
     located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in name order."""
-    file_system, glob = _locate(spark, pattern)
+    file_system, glob = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a path that is still free."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
     file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"cannot move {source} to {target}")
@@ -35,7 +36,7 @@ def stored_columns(scan: DataFrame) -> list[str] | None:
     spark, files = scan.sparkSession, scan._jdf.inputFiles()
     if len(files) == 0:
         return None
-    file_system, file = _locate(spark, _java_class(spark, "java.net.URI")(files[0]))
+    file_system, file = locate(spark, _java_class(spark, "java.net.URI")(files[0]))
     reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     schema = reader.readFooter(file_system.getConf(), file).getFileMetaData().getSchema()
     in_footer = [schema.getFieldName(index) for index in range(schema.getFieldCount())]

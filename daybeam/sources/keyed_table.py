@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybeam.operators.series import keep_last
+from daybeam.operators.series import dates_in, keep_last
 from daybeam.schemas import TEXT, schema_of
 from daybeam.sources.batch_table import BATCH_COLUMN, BatchTable
 from daybeam.sources.scans import Days
@@ -23,10 +23,11 @@ class KeyedTable:
     """A merge appends only the rows it changes; readers take each key's newest row.
 
     So a merge writes in proportion to what arrived, is atomic, and is skipped when repeated
-    under the same batch name. `compact` folds the batches into one when they have piled up.
+    under the same batch name.
 
     Attributes:
         time_key: the key column by whose date lookups skip stored rows, if there is one.
+        max_batches: a merge that finds this many batches first folds them into one.
     """
 
     spark: SparkSession
@@ -34,6 +35,7 @@ class KeyedTable:
     schema: StructType
     keys: tuple[str, ...]
     time_key: str | None = None
+    max_batches: int = 256
 
     @cached_property
     def batches(self) -> BatchTable:
@@ -53,6 +55,8 @@ class KeyedTable:
         """Store at most one row per key. An `action` column, if any, may mark it `deleted`."""
         if "action" not in changes.columns:
             changes = changes.withColumn("action", F.lit(INSERTED))
+        if len(self.batches.labels()) >= self.max_batches and not self.has(batch):
+            self.compact(f"before-{batch}")
         self.batches.append(changes, batch)
 
     def changes(self, batch: str) -> DataFrame:
@@ -88,10 +92,7 @@ class KeyedTable:
         self.batches.rewrite(self.read().withColumn("action", F.lit(KEPT)), batch)
 
     def _on_dates_of(self, wanted: DataFrame, column: str | None) -> DataFrame:
-        if column is None:
-            return self.batches.stored_rows()
-        dates = wanted.select(F.to_date(column)).distinct().collect()
-        return self.batches.stored_rows(on=[day for (day,) in dates])
+        return self.batches.stored_rows(on=dates_in(wanted, column) if column else None)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return keep_last(versions, self.keys, [BATCH_COLUMN]).where(F.col("action") != DELETED)

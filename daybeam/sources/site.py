@@ -69,9 +69,10 @@ class Site:
             )
         return self._sources[name]
 
-    def keyed(self, name: str, owner: str = "tables") -> KeyedTable:
-        """One of `KEYED_TABLES`. Each writer keeps its own copy, in the folder `owner`."""
-        return KeyedTable(self.spark, f"{self.store}/{owner}/{name}", *KEYED_TABLES[name])
+    def keyed(self, name: str, folder: str | None = None) -> KeyedTable:
+        """One of `KEYED_TABLES`: that of the batch jobs, or another writer's own in `folder`."""
+        path = f"{folder}/{name}" if folder else self._path(name)
+        return KeyedTable(self.spark, path, *KEYED_TABLES[name])
 
     @property
     def weather_history(self) -> AppendableTable:

@@ -55,7 +55,10 @@ class WeatherService(Protocol):
 
 
 def weather_requests(
-    stations: DataFrame, first_day: date, last_day: date, elements: Sequence[str] = REQUESTED_ELEMENTS
+    stations: DataFrame,
+    first_day: date,
+    last_day: date,
+    elements: Sequence[str] = REQUESTED_ELEMENTS,
 ) -> DataFrame:
     """One `request` path per station code, for hourly forecasts in metric units.
 
@@ -67,7 +70,9 @@ def weather_requests(
     place = F.concat_ws(
         ",", *(F.url_encode(normalize_coordinate(F.col(name))) for name in ("lat", "lng"))
     )
-    query = urlencode({"unitGroup": "metric", "include": "fcst,hours", "elements": ",".join(elements)})
+    query = urlencode(
+        {"unitGroup": "metric", "include": "fcst,hours", "elements": ",".join(elements)}
+    )
     return keep_last(located, ["gtp"], ["usable"]).select(
         "gtp", F.concat(place, F.lit(f"/{first_day}/{last_day}?{query}")).alias("request")
     )
@@ -150,7 +155,7 @@ class HttpService:
 
 
 def configured_service(spark: SparkSession, loadtime: datetime) -> HttpService | None:
-    """The service at `spark.daybeam.weather.url`, with the key in `spark.daybeam.weather.secret`."""
+    """The service at `spark.daybeam.weather.url`, if set; its key is the setting `.secret`."""
     base_url = spark.conf.get("spark.daybeam.weather.url", None)
     if base_url is None:
         return None

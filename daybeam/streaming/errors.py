@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from daybeam.operators.accuracy import daily_errors
 from daybeam.operators.published import issued_in_time, join_errors
 from daybeam.operators.series import union_batches
-from daybeam.plans.merges import differences, merge_newest, merge_readings
+from daybeam.plans.merges import merge_newest, merge_readings
 from daybeam.schemas import PUBLISHED, READINGS
 from daybeam.session import cached, map_concurrently
-from daybeam.sources.keyed_table import KeyedTable
+from daybeam.sources.keyed_table import DELETED, UPDATED, KeyedTable
 from daybeam.streaming.feed import Feed
 from daybeam.streaming.meters import recent_readings
 
@@ -46,8 +46,10 @@ def start_forecast_errors(feed: Feed) -> StreamingQuery:
 
         changed = union_batches(output.changes(batch), forecasts.changes(batch))
         with cached(changed.select("gtp", F.to_date("dt").alias("day")).distinct()) as days:
-            fresh = daily_errors(join_errors(forecasts.lookup_days(days), output.lookup_days(days)))
-            errors.apply(differences(errors.lookup_days(days), fresh, errors.keys), batch)
+            hours = join_errors(forecasts.lookup_days(days), output.lookup_days(days), "left")
+            # A late reading can move an hour's stamp away from the day's only matching forecast.
+            action = F.when(F.col("n_hours") == 0, DELETED).otherwise(UPDATED)
+            errors.apply(daily_errors(hours).withColumn("action", action), batch)
 
     both = union_batches(recent_readings(feed), issued_in_time(feed.stream("published_forecasts")))
     return feed.start(_JOB, both, store)

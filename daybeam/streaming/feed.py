@@ -34,12 +34,20 @@ class Feed:
             .parquet(f"{self.landing}/{table}/*")
         )
 
+    def folder(self, job: str) -> str:
+        """Where `job` keeps its checkpoint and its tables, which only make sense together."""
+        return f"{self.run.site.store}/streams/{job}"
+
     def table(self, job: str, name: str) -> KeyedTable:
-        """A table that `job` maintains. It lies beside the job's checkpoint and belongs with it."""
-        return self.run.site.keyed(name, owner=f"streams/{job}")
+        """A keyed table that `job` maintains."""
+        return self.run.site.keyed(name, self.folder(job))
 
     def start(
-        self, job: str, rows: DataFrame, store: Callable[[DataFrame, str], object], mode: str = "append"
+        self,
+        job: str,
+        rows: DataFrame,
+        store: Callable[[DataFrame, str], object],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Call `store` with every micro-batch and a name that is the same when it is replayed."""
 
@@ -50,7 +58,7 @@ class Feed:
         return (
             rows.writeStream.foreachBatch(handle)
             .outputMode(mode)
-            .option("checkpointLocation", f"{self.run.site.store}/streams/{job}/checkpoint")
+            .option("checkpointLocation", f"{self.folder(job)}/checkpoint")
             .trigger(**trigger)
             .start()
         )

@@ -2,11 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybeam.sources.folders import list_paths, move
+from daybeam.session import map_concurrently
+from daybeam.sources.folders import move
 from daybeam.streaming.feed import Feed
 
 
@@ -15,19 +17,24 @@ def replay(
 ) -> None:
     """Land all rows of the site's `tables` in several deliveries, running the job after each.
 
-    Rows are dealt out at random, so they arrive in no order and copies arrive apart. The job
-    ends between deliveries and starts again from its checkpoint.
+    Rows are dealt out by a hash, so they arrive in no order and an hour arrives in pieces. The
+    job ends between deliveries and starts again from its checkpoint.
     """
     if feed.every is not None:
         raise ValueError("a replay needs a job that ends when it has caught up")
     spark, name = feed.run.site.spark, f"replay-{uuid.uuid4().hex}"
-    outbox = f"{feed.landing}/{name}"
-    for table in tables:
-        rows = feed.run.site.source(table).read()
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(f"{outbox}/{table}")
+    rows = {table: feed.run.site.source(table).read() for table in tables}
+
+    def pack(parcel: tuple[str, int]) -> str:
+        table, delivery = parcel
+        folder = f"{feed.landing}/{name}/{table}-{delivery}"
+        lot = F.pmod(F.xxhash64(*rows[table].columns), F.lit(deliveries))
+        rows[table].where(lot == delivery).write.parquet(folder)
+        return folder
+
+    parcels = list(product(tables, range(deliveries)))
+    packed = dict(zip(parcels, map_concurrently(spark, pack, parcels, len(parcels)), strict=True))
     for delivery in range(deliveries):
         for table in tables:
-            for folder in list_paths(spark, f"{outbox}/{table}/delivery={delivery}"):
-                move(spark, folder, f"{feed.landing}/{table}/{name}-{delivery}")
+            move(spark, packed[table, delivery], f"{feed.landing}/{table}/{name}-{delivery}")
         start(feed).awaitTermination()

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from daybeam.models.ensemble import Ensemble, score
 from daybeam.operators.datasets import describe_hours, select_features
 from daybeam.operators.responses import usable_responses, weather_rows
+from daybeam.operators.series import dates_in
 from daybeam.plans.ingest import ingest_weather
 from daybeam.plans.merges import merge_newest
-from daybeam.schemas import FEATURES, RESPONSES, STATION_HOUR
+from daybeam.schemas import DIGESTS, FEATURES, RESPONSES, STATION_HOUR
 from daybeam.session import cached
+from daybeam.sources.batch_table import BatchTable
 from daybeam.sources.keyed_table import KeyedTable
 from daybeam.sources.scans import Days, spread
 from daybeam.streaming.feed import Feed
@@ -19,24 +21,24 @@ from daybeam.streaming.feed import Feed
 def start_ingest(feed: Feed) -> StreamingQuery:
     """Append landing responses to the history, each once, and quarantine the unusable ones.
 
-    Spark remembers a 32-byte digest of every response, about a thousandth of its size.
+    A table remembers a digest of every response, and a micro-batch consults only the load dates
+    that it holds. The digests are written last, so a replayed batch finds the same responses new.
     """
     run = feed.run
-    content = F.to_json(F.struct("gtp", F.col("loadtime").cast("string"), "status", "body"))
-    fresh = (
-        feed.stream("weather_responses")
-        .withColumn("digest", F.unhex(F.sha2(content, 256)))
-        .dropDuplicates(["digest"])
-        .select(*RESPONSES.names)
-    )
+    seen = BatchTable(run.site.spark, f"{feed.folder('ingest')}/digests", DIGESTS, ("loadtime",))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("gtp", "status", F.sha2("body", 256))), 256))
 
     def store(responses: DataFrame, batch: str) -> None:
-        with cached(responses):
-            # Spark commits the digests only of a batch that was read, even if it is stored already.
-            responses.count()
-            ingest_weather(run.site, responses, batch, run.rules)
-
-    return feed.start("ingest", fresh, store)
+        if seen.has(batch):
+            return
+        # On a batch, unlike on a stream, a flood of copies is dropped before the shuffle.
+        distinct = responses.withColumn("digest", digest).dropDuplicates(DIGESTS.names)
+        known = seen.stored_rows(on=dates_in(responses, "loadtime"))
+        with cached(distinct.join(known, DIGESTS.names, "left_anti")) as fresh:
+            ingest_weather(run.site, fresh.select(*RESPONSES.names), batch, run.rules)
+            seen.append(fresh.select(*DIGESTS.names).hint("rebalance"), batch)
+
+    return feed.start("ingest", feed.stream("weather_responses"), store)
 
 
 def latest_weather_table(feed: Feed) -> KeyedTable:

@@ -118,11 +118,17 @@ def _strange_rows() -> dict[str, list]:
     def settings(*pairs: tuple) -> list:
         return [pair and {"name": pair[0], "value": pair[1]} for pair in pairs]
 
+    holed = settings(("a", "1"), ("a", "1.0"), ("b", "x"), (None, "1"), None)
     noon = {"datetime": "12:00:00", "temp": "7.5", "dew": "n/a", "preciptype": "rain"}
     return {
         "stations": [("xGVIE9", " 1", "1e3", -1.0), ("GROZ", "91", "", None), ("ALL", "", "", 1.0)],
         "meter_points": [(9100, None), (9101, "Генерация{G"), (9102, "Генерация {GVIE1372}")],
-        "point_params": [(9100, 9100, 153), (9101, 9101, 153), (9102, 9102, 154), (9103, 99999, 153)],
+        "point_params": [
+            (9100, 9100, 153),
+            (9101, 9101, 153),
+            (9102, 9102, 154),
+            (9103, 99999, 153),
+        ],
         "point_mains": [
             (9101, at("2024-03-20 10:30"), None),
             (9101, at("2024-03-20 12:00"), -30.0),
@@ -143,7 +149,7 @@ def _strange_rows() -> dict[str, list]:
             ("xGVIE9", at("2024-02-01 07:00"), 200, body(noon, day="2024-02-30")),
         ],
         "tuning_trials": [
-            (9001, 90, settings(("a", "1"), ("a", "1.0"), ("b", "x"), (None, "1"), None), 0.5, None),
+            (9001, 90, holed, 0.5, None),
             (9002, 90, settings(("a", "+1e0"), ("b", "x"), ("c", None), ("a", "NaN")), 0.5, 0.1),
             (9003, 90, settings(("a", "-0"), ("a", "0"), ("a", " 2"), ("b", "x")), -0.25, 0.1),
             (9004, 90, settings(("a", "1.0001"), ("a", "1.0002"), ("a", "-7")), 0.125, None),

@@ -101,8 +101,8 @@ def test_published_values_are_exactly_the_limited_predictions(spark, odd_dir):
 
 
 def test_a_resumed_run_reports_each_station_s_added_rows(spark, sunny_dir):
-    report = rows_of(forecast.resume_daily_run(spark, sunny_dir).where(F.col("gtp").contains("GVIE")))
-    assert report == [
+    report = forecast.resume_daily_run(spark, sunny_dir)
+    assert rows_of(report.where(F.col("gtp").contains("GVIE"))) == [
         ("GVIE0100", 72, 49, at("2024-03-31"), at("2024-04-02")),
         ("GVIE0102", 0, 48, at("2024-03-31"), at("2024-04-01 23:00")),
     ]
@@ -117,7 +117,8 @@ def test_nothing_stamped_after_a_replayed_run_changes_it(spark, tmp_path):
     instant, tables = at("2024-03-20 10:00"), sunny_tables()
     rewritten = tables | {
         "point_mains": [
-            (channel, dt, val * 3 if dt > instant else val) for channel, dt, val in tables["point_mains"]
+            (channel, dt, val * 3 if dt > instant else val)
+            for channel, dt, val in tables["point_mains"]
         ],
         "weather_history": [
             *tables["weather_history"],

@@ -71,6 +71,14 @@ def test_error_bands_keep_their_rank_error(outcome_of):
             FULL JOIN result USING (id_foreca, hour) GROUP BY id_foreca, hour, n""")
 
 
+def test_intervals_from_earlier_weeks_hold_most_of_the_last_week(outcome_of):
+    outcome = outcome_of("forecast_intervals", "day_ahead_errors")
+    outcome.assert_covers("gtp, dt, id_foreca, value", "day_ahead_errors WHERE dt >= '2024-03-23'")
+    assert outcome.holds("""
+        SELECT bool_and(low <= high), avg((fact BETWEEN low AND high)::INT) BETWEEN 0.7 AND 0.95
+        FROM result""")
+
+
 def test_history_size_is_within_five_percent(outcome_of):
     assert outcome_of("approx_history_size").holds("""
         SELECT n_rows = true_rows,
@@ -147,12 +155,15 @@ def test_a_reloaded_ensemble_covers_the_whole_year(outcome_of):
     outcome = outcome_of("score_saved_ensemble", "newest_weather", "build_training_set")
     expected = "newest_weather LEFT JOIN build_training_set USING (gtp, datetime_msc)"
     outcome.assert_covers("gtp, datetime_msc, fact", expected)
-    assert outcome.holds("SELECT isfinite(prediction), prediction = reloaded_prediction FROM result")
+    assert outcome.holds(
+        "SELECT isfinite(prediction), prediction = reloaded_prediction FROM result"
+    )
 
 
 def test_the_learning_curve_ends_where_patience_or_the_limit_does(outcome_of):
     assert outcome_of("early_stopping_fit").holds("""
-        SELECT max(boost_round) = count(*), count_if(is_best) = 1, arg_min(is_best, validation_rmse),
+        SELECT max(boost_round) = count(*), count_if(is_best) = 1,
+               arg_min(is_best, validation_rmse),
                count(*) = least(20, max(boost_round) FILTER (is_best) + 3),
                arg_max(train_rmse, boost_round) <= arg_min(train_rmse, boost_round)
         FROM result""")

@@ -117,7 +117,8 @@ def test_r2_is_null_when_the_labels_are_equal(spark):
 def test_bootstrap_counts_are_poisson_and_independent_between_purposes(spark):
     counts = (sampling.bootstrap_count(sampling.keyed_uniform(["id"], 118, each)) for each in "ab")
     first, second = np.array(spark.range(40_000).select(*counts).collect()).T
-    assert np.bincount(first)[:4] / len(first) == pytest.approx([0.368, 0.368, 0.184, 0.061], abs=0.01)
+    shares = np.bincount(first)[:4] / len(first)
+    assert shares == pytest.approx([0.368, 0.368, 0.184, 0.061], abs=0.01)
     assert first.mean() == pytest.approx(1, abs=0.02)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 

@@ -53,7 +53,8 @@ def test_missing_and_unreadable_values_are_filled(spark):
     (row,) = ingested(spark, body(odd | {"preciptype": " "}, sunrise="06:00:00")).collect()
     assert list(row.asDict()) == WEATHER.names
     assert {name: row[name] for name in MEASURES if row[name] != 0} == {"temp": 7.5, "dew": 1.5}
-    assert (row.sunrise, row.sunset, row.preciptype, row.conditions) == ("06:00:00", "0", "None", "0")
+    assert (row.sunrise, row.sunset) == ("06:00:00", "0")
+    assert (row.preciptype, row.conditions) == ("None", "0")
 
 
 def test_one_wrong_type_in_a_body_changes_no_other_value(spark):

@@ -16,7 +16,10 @@ def test_only_a_strictly_newer_download_replaces_a_stored_one(spark, tmp_path):
     table = run_on(spark, tmp_path).site.keyed("latest_weather")
 
     def merge(batch, temp, **load_days):
-        rows = [weather(gtp, "2024-03-31", f"2024-03-{day}", temp=temp) for gtp, day in load_days.items()]
+        rows = [
+            weather(gtp, "2024-03-31", f"2024-03-{day}", temp=temp)
+            for gtp, day in load_days.items()
+        ]
         merge_newest(table, frame(spark, WEATHER, rows), batch, "loadtime", break_ties=False)
         return {row.gtp: (row.temp, row.action) for row in table.read_with_actions(batch).collect()}
 

@@ -1,9 +1,14 @@
 """From readings to hourly output, on rows worked out by hand."""
 
+import random
 from dataclasses import replace
+from datetime import timedelta
+from itertools import pairwise
+
+import pytest
 
 from daybeam.config import Rules
-from daybeam.operators import meter_quality, meters
+from daybeam.operators import dataset_quality, meter_quality, meters
 from daybeam.plans.merges import merge_readings
 from daybeam.schemas import READINGS
 from tests.builders import at, frame, meters_for, rows_of, run_on
@@ -31,7 +36,9 @@ def test_an_hour_sums_all_channels_and_is_stamped_with_its_first_reading(spark,
 
 
 def test_point_names_are_case_sensitive_unless_the_rules_say_otherwise(spark, tmp_path):
-    names = ["Генерация {GVIE0100}", "генерация {GVIE0101}", "Генерация {gvie0001}", "Ввод {GVIE0102}"]
+    names = [
+        "Генерация {GVIE0100}", "генерация {GVIE0101}", "Генерация {gvie0001}", "Ввод {GVIE0102}"
+    ]
     run = run_on(
         spark,
         tmp_path,
@@ -79,3 +86,31 @@ def test_gaps_count_the_half_hours_strictly_between_two_values(spark):
         ("11:40", "12:11", 1),
         ("12:11", "14:00", 3),
     ]
+
+
+def test_gaps_match_a_walk_through_punctual_and_stray_readings(spark):
+    rng, start, slot = random.Random(5), at("2024-03-29"), timedelta(minutes=30)
+    readings, expected = [], []
+    for channel in range(60):
+        presence, strays = rng.choice([0.1, 0.6, 0.98, 1]), rng.choice([0, 5, 200])
+        times = [start + step * slot for step in range(3 * 48) if rng.random() < presence]
+        times += [start + rng.uniform(0, 3 * 48) * slot for _ in range(strays)]
+        readings += [(channel, time, 1.0) for time in times * 2]
+        expected += [(channel, a, b) for a, b in pairwise(sorted(times)) if b - a > slot]
+    gaps = meter_quality.meter_gaps(frame(spark, READINGS, readings))
+    assert rows_of(gaps, "id_pp", "gap_start", "gap_end") == expected
+
+
+def test_a_clock_shift_is_found_even_where_the_day_straddles_midnight(spark):
+    def curve(hour, noon):
+        return max(0, 4 - abs((hour - noon + 12) % 24 - 12)) * 100
+
+    noons = {"behind": (23, 1), "dead": (12, None), "early": (12, 11), "right": (12, 12)}
+    rows = [
+        (gtp, at("2024-03-01"), hour, curve(hour, sun), 0 if meter is None else curve(hour, meter))
+        for gtp, (sun, meter) in noons.items()
+        for hour in range(24)
+    ]
+    columns = "gtp string, datetime_msc timestamp_ntz, hour int, solarradiation double, fact double"
+    shifts = rows_of(dataset_quality.clock_shift(frame(spark, columns, rows)))
+    assert [row[-1] for row in shifts] == pytest.approx([120, None, -60, 0])

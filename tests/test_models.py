@@ -11,7 +11,14 @@ from daybeam.functions.metrics import r2_score
 from daybeam.functions.times import instant
 from daybeam.models.boosting import BoostingParams, feature_importance, fit_boosted
 from daybeam.models.early_stopping import best_round, fit_early_stopping
-from daybeam.models.ensemble import Ensemble, EnsembleParams, bootstrap_sample, fit_bagged, score
+from daybeam.models.ensemble import (
+    Ensemble,
+    EnsembleParams,
+    bootstrap_sample,
+    fit_bagged,
+    out_of_bag,
+    score,
+)
 from daybeam.models.validation import cross_validate_stations
 from daybeam.operators.datasets import holdout_split
 from daybeam.queries.snapshot import open_run
@@ -66,7 +73,9 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(rows):
 
 def test_bootstrap_samples_differ_and_are_about_as_large_as_the_set(rows):
     size = rows.count()
-    samples = [rows_of(bootstrap_sample(rows, member, 118), *STATION_HOUR, "draws") for member in (0, 1)]
+    samples = [
+        rows_of(bootstrap_sample(rows, member, 118), *STATION_HOUR, "draws") for member in (0, 1)
+    ]
     assert samples[0] != samples[1]
     for sample in samples:
         assert sum(draws for *_, draws in sample) == pytest.approx(size, abs=4 * size**0.5)
@@ -81,6 +90,24 @@ def test_the_ensemble_gives_mean_and_spread_of_members_that_disagree(rows, ensem
     np.testing.assert_allclose(scored["spread"], votes.std(axis=1))
 
 
+def test_members_too_large_to_load_together_take_turns_to_the_same_result(rows, ensemble):
+    in_turns = score(ensemble, rows, nodes_per_pass=1)
+    assert in_turns.inputFiles() != rows.inputFiles()
+    assert rows_of(in_turns) == rows_of(score(ensemble, rows))
+
+
+def test_out_of_bag_predictions_come_from_the_members_that_never_drew_the_row(rows, ensemble):
+    seed = ensemble.params.boosting.seed
+    drawn = [set(rows_of(bootstrap_sample(rows, each, seed), *STATION_HOUR)) for each in range(3)]
+    expected = []
+    for gtp, time, votes in rows_of(score(ensemble, rows), *STATION_HOUR, "member_predictions"):
+        fair = [vote for vote, sample in zip(votes, drawn) if (gtp, time) not in sample]
+        expected.append(np.mean(fair) if fair else None)
+    found = rows_of(out_of_bag(ensemble, rows), *STATION_HOUR, "prediction")
+    assert None in expected
+    assert [prediction for *_, prediction in found] == pytest.approx(expected)
+
+
 def test_a_saved_ensemble_predicts_alike_and_guards_its_features(spark, rows, ensemble, tmp_path):
     ensemble.save(spark, str(tmp_path / "model"))
     loaded = Ensemble.load(spark, str(tmp_path / "model"))

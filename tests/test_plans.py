@@ -24,6 +24,9 @@ REPORTS = [
     "parameter_importance",
     "published_limit_violations",
     "fill_forecast_gaps",
+    "day_ahead_coverage",
+    "inflated_caps",
+    "forecast_intervals",
 ]
 
 
@@ -84,6 +87,7 @@ def test_only_two_runs_of_an_hour_reach_its_window(query_plan):
 def test_stored_history_is_skipped_by_folder_and_by_date_statistics(spark, tmp_path, plan_of):
     history = run_on(spark, tmp_path).site.weather_history
     history.append(frame(spark, WEATHER, [weather("A", "2024-03-31", "2024-03-30")]), "today")
-    plan = plan_of(history.read(Days("loadtime", date(2024, 3, 5)), Days("datetime_msc", date(2024, 3, 31))))
+    spans = Days("loadtime", date(2024, 3, 5)), Days("datetime_msc", date(2024, 3, 31))
+    plan = plan_of(history.read(*spans))
     assert re.search(r"PartitionFilters: .*stored_month#\d+ >= 2024-03-01", plan)
     assert "GreaterThanOrEqual(datetime_msc_day,2024-03-31)" in plan

@@ -51,7 +51,8 @@ def test_random_draws_cover_the_space_with_the_rate_on_a_log_scale():
     draws = [draw_at_random(SEARCH_SPACE, rng) for _ in range(2000)]
     assert_within_space(draws)
     assert {draw["min_data_in_leaf"] for draw in draws} == set(range(2, 21))
-    assert np.mean([np.log10(draw["learning_rate"]) for draw in draws]) == pytest.approx(-2.5, abs=0.1)
+    exponents = [np.log10(draw["learning_rate"]) for draw in draws]
+    assert np.mean(exponents) == pytest.approx(-2.5, abs=0.1)
     assert np.mean([draw["subsample"] is None for draw in draws]) == pytest.approx(2 / 3, abs=0.05)
 
 
@@ -77,7 +78,9 @@ def test_a_study_without_scores_still_gets_varied_settings(spark):
     assert len({settings["depth"] for settings in chosen}) == 10
 
 
-def test_a_search_stopped_by_its_time_budget_resumes_to_the_same_trials(spark, split_rows, tmp_path):
+def test_a_search_stopped_by_its_time_budget_resumes_to_the_same_trials(
+    spark, split_rows, tmp_path
+):
     whole, parted = (BatchTable(spark, str(tmp_path / name), TRIALS) for name in ("a", "b"))
     uninterrupted = search_params(split_rows, whole, 1, replace(QUICK, trials=4))
 
@@ -96,7 +99,8 @@ def test_a_search_stopped_by_its_time_budget_resumes_to_the_same_trials(spark, s
 def test_the_report_gives_ties_to_the_earliest_trial(spark):
     scores = [(0.9, 0.1), (0.9, 0.5), (0.2, 0.5)]
     trials = [Trial(number, BoostingParams(), *pair) for number, pair in enumerate(scores)]
-    assert rows_of(trial_report(spark, trials), "trial_id", "best_on_train", "best_on_validation") == [
+    report = trial_report(spark, trials)
+    assert rows_of(report, "trial_id", "best_on_train", "best_on_validation") == [
         (0, True, False),
         (1, False, True),
         (2, False, False),

@@ -23,7 +23,9 @@ def test_interpolation_matches_numpy_series_by_series(spark, all_series):
             # Squared times make the steps uneven, which must not matter.
             given_rows.append((key, place**2, value))
             started = known and place >= min(known)
-            expected.append(np.interp(place, list(known), list(known.values())) if started else None)
+            expected.append(
+                np.interp(place, list(known), list(known.values())) if started else None
+            )
 
     rows = frame(spark, "key int, time int, value double", reversed(given_rows))
     filled = rows_of(series.interpolate_gaps(rows, "value", ["key"], "time"))
@@ -34,7 +36,10 @@ def test_interpolation_matches_numpy_series_by_series(spark, all_series):
 @given(
     st.lists(
         st.tuples(
-            maybe_number, st.integers(0, 3), st.sampled_from([None, "Z", "a", "я"]), st.integers(0, 1)
+            maybe_number,
+            st.integers(0, 3),
+            st.sampled_from([None, "Z", "a", "я"]),
+            st.integers(0, 1),
         ),
         min_size=15,
     )

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from daybeam.functions.metrics import r2_score
 from daybeam.functions.times import instant
 from daybeam.models.blending import best_mix, blend_models
-from daybeam.models.station_models import fit_station_models, predict_with_station_models, robust_gain
+from daybeam.models.station_models import (
+    fit_station_models,
+    predict_with_station_models,
+    robust_gain,
+    yield_trend,
+)
 from daybeam.queries.snapshot import open_run
 from tests.builders import at, frame, rows_of
 from tests.compare import assert_same_rows
@@ -87,3 +92,16 @@ def test_a_station_s_model_needs_enough_rows_and_ignores_other_stations(spark, s
     assert_same_rows(*(each.where("gtp = 'GVIE0100'") for each in (together, alone)))
     others = alone.where("gtp <> 'GVIE0100'")
     assert set(rows_of(others, "n_fitted", "prediction")) == {(0, None), (13, None)}
+
+
+def test_the_yield_trend_tells_a_failing_station_from_a_dark_month(spark):
+    output = {"small": (200, 100), "large": (2000, 1000), "failing": (2000, 200)}
+    rows = [
+        (gtp, at(f"2023-{month}-01"), 100, fact)
+        for gtp, facts in output.items()
+        for month, fact in zip((10, 11), facts)
+    ]
+    columns = "gtp string, datetime_msc timestamp_ntz, solarradiation double, fact double"
+    november = yield_trend(frame(spark, columns, rows)).where("month(month_start) = 11")
+    assert all(gain < 1 for (gain,) in rows_of(november, "relative_gain"))
+    assert rows_of(november.where("fleet_index < 1"), "gtp") == [("failing",)]

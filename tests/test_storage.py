@@ -126,6 +126,14 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(keyed_table, readings):
     assert keyed_table.lookup(readings()).count() == 0
 
 
+def test_a_keyed_table_folds_its_batches_before_they_pile_up(keyed_table, readings):
+    table = replace(keyed_table, max_batches=3)
+    for number in [*range(6), 0]:
+        table.apply(readings((number % 4, MARCH, number)), f"merge-{number}")
+        assert len(table.batches.labels()) <= 3
+    assert rows_of(table.read(), "id_pp", "val") == [(0, 4), (1, 5), (2, 2), (3, 3)]
+
+
 def test_a_database_returns_awkward_values_unchanged(spark):
     table = DatabaseTable(spark, embedded_database(spark) | {"dbtable": "history"}, WEATHER)
     odd = {"temp": 0.1 + 0.2, "dew": -1e-300, "conditions": " Ясно ☀ '; --" * 99, "sunrise": ""}
@@ -142,7 +150,9 @@ def test_a_database_returns_awkward_values_unchanged(spark):
     assert recent.rdd.getNumPartitions() == table.connections
 
 
-def test_settings_move_a_table_to_a_database_that_a_scratch_copy_only_reads(spark, tmp_path, capsys):
+def test_settings_move_a_table_to_a_database_that_a_scratch_copy_only_reads(
+    spark, tmp_path, capsys
+):
     # The credentials are made up for this test.
     options = embedded_database(spark) | {"user": "app", "password": "made-up-password"}
     settings = {f"spark.daybeam.jdbc.weather_history.{name}": options[name] for name in options}

@@ -35,9 +35,11 @@ def deliver(feed, monkeypatch):
         for name, rows in tables.items():
             folder = Path(feed.landing, name)
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), folder / f"{uuid.uuid4()}.parquet")
+            landed = arrow_table(SOURCE_SCHEMAS[name], rows)
+            pq.write_table(landed, folder / f"{uuid.uuid4()}.parquet")
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
+            cut_off = pytest.raises(StreamingQueryException, match="cut off")
+            with monkeypatch.context() as patch, cut_off:
                 patch.setattr(BatchTable, "append", append_and_crash)
                 start(feed).awaitTermination()
         start(feed).awaitTermination()
@@ -59,13 +61,13 @@ def test_a_response_is_stored_once_however_often_it_lands(feed, deliver):
 
 
 def test_older_weather_replaces_nothing_and_ties_ignore_arrival(feed, deliver):
-    def load(gtp, day, temp):
+    def load(gtp, temp, day="2024-03-30"):
         return weather(gtp, "2024-03-31", day, temp=temp)
 
-    first = [load("late", "2024-03-30", None), load("up", "2024-03-30", 1.0), load("down", "2024-03-30", 2.0)]
-    second = [load("late", "2024-03-29", 5.0), load("up", "2024-03-30", 2.0), load("down", "2024-03-30", 1.0)]
+    first = [load("late", None), load("up", 1.0), load("down", 2.0)]
+    second = [load("late", 5.0, "2024-03-29"), load("up", 2.0), load("down", 1.0)]
     start = weather_streams.start_latest_weather
-    deliver(start, weather_history=[*first, load("expired", "2023-03-30", 1.0)])
+    deliver(start, weather_history=[*first, load("expired", 1.0, "2023-03-30")])
     deliver(start, crash=True, weather_history=second)
 
     table = weather_streams.latest_weather_table(feed)
@@ -86,7 +88,11 @@ def test_a_reading_months_late_corrects_its_hour_once(feed, deliver):
 def test_a_channel_s_last_reading_never_moves_back(feed, deliver):
     eight, start = at("2024-03-30 08:00"), meters.start_last_readings
     deliver(start, crash=True, point_mains=[(1, eight, 5.0), (2, eight, 5.0)])
-    ignored = [(1, at("2024-03-01"), 9.0), (1, at("2024-03-30 09:00"), None), (1, at("2024-04-01"), 9.0)]
+    ignored = [
+        (1, at("2024-03-01"), 9.0),
+        (1, at("2024-03-30 09:00"), None),
+        (1, at("2024-04-01"), 9.0),
+    ]
     deliver(start, point_mains=[*ignored, (2, eight, 6.0)])
     assert rows_of(meters.last_readings_table(feed).read()) == [(1, eight, 5), (2, eight, 6)]
 

@@ -24,7 +24,9 @@ def registry(*codes):
 
 
 def service(get, **options):
-    return HttpService(BASE_URL, ACCESS_KEY, NOW, pause_seconds=0, connections=2, get=get, **options)
+    return HttpService(
+        BASE_URL, ACCESS_KEY, NOW, pause_seconds=0, connections=2, get=get, **options
+    )
 
 
 def test_a_request_carries_place_dates_units_and_elements(spark, tmp_path):
@@ -93,7 +95,9 @@ def test_a_recording_is_replayed_in_order_across_arrow_batches(spark, tmp_path):
     ]
     run = run_on(spark, tmp_path, stations=registry("GVIE0", "GVIE1"))
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
-        answers = download_weather(run, RecordedService(frame(spark, RESPONSES, recorded[::-1] * 2)))
+        answers = download_weather(
+            run, RecordedService(frame(spark, RESPONSES, recorded[::-1] * 2))
+        )
     assert rows_of(answers) == [
         ("GVIE0", 8, at("2024-03-30 07:07"), 200, "7", True),
         ("GVIE1", 0, None, None, None, False),
