@@ -13,10 +13,10 @@ from daybeam.config import RULES
 from daybeam.models.boosting import BoostingParams
 from daybeam.models.ensemble import Ensemble, EnsembleParams, fit_bagged
 from daybeam.models.search import SearchParams
-from daybeam.plans import daily, forecast, maintenance, tuning
+from daybeam.plans import daily, forecast, ingest, maintenance, tuning
 from daybeam.plans.run import Run
 from daybeam.queries.catalog import QUERIES
-from daybeam.queries.snapshot import STORE_SETTING
+from daybeam.queries.snapshot import AS_OF, STORE_SETTING
 from daybeam.session import build_session
 from daybeam.sources.site import Site
 from daybeam.sources.weather_service import configured_service
@@ -68,6 +68,16 @@ def _daily(args: Args) -> None:
     daily.run_daily(run, args.stages, _ensemble_params(args), service)
 
 
+def _download(args: Args) -> None:
+    """Land the weather of the stations that have none for the day yet, without storing it."""
+    run = _run(args)
+    service = configured_service(run.site.spark, run.as_of)
+    if service is None:
+        raise SystemExit("set spark.daybeam.weather.url to the weather service")
+    answers = ingest.download_weather(run, service, args.waves, args.retry_failed)
+    answers.groupBy("status").count().show()
+
+
 def _fit(args: Args) -> None:
     """Fit the ensemble and save it."""
     run = _run(args)
@@ -178,6 +188,10 @@ def build_parser() -> argparse.ArgumentParser:
         "run_dates", nargs="+", type=date.fromisoformat
     )
 
+    download = command(_download, "site")
+    download.add_argument("--waves", type=int, default=1, help="groups that are landed one by one")
+    download.add_argument("--retry-failed", action="store_true", help="ask again after failures")
+
     tune = command(_tune, "site", "out")
     tune.add_argument("study", type=int)
     tune.add_argument("--trials", type=int, default=SearchParams.trials)
@@ -196,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--store", help="also read what the jobs appended to this store")
-    query.add_argument("--as-of", type=datetime.fromisoformat, help="run instant, in market time")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help=f"run instant (else {AS_OF})")
     command(_list)
     return parser
 

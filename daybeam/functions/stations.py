@@ -1,8 +1,7 @@
 """Expressions on station codes, coordinates and capacities."""
 
+import re
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ KW_PER_MW = 1000
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     """Whether `text` contains one of the literal fragments. Case matters."""
-    return reduce(or_, (text.contains(fragment) for fragment in fragments), F.lit(False))
+    patterns = list(map(re.escape, fragments))
+    return text.rlike("|".join(patterns)) if patterns else F.lit(False)
 
 
 def station_family(gtp: Column) -> Column:

@@ -17,8 +17,9 @@ _ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def instant(value: date | datetime | Column) -> Column:
     """A zone-less timestamp. A date stands for its midnight."""
-    column = value if isinstance(value, Column) else F.lit(value.isoformat())
-    return column.cast("timestamp_ntz")
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def hours(count: int) -> Column:
@@ -109,6 +110,5 @@ def run_bounds(as_of: datetime | Column, rules: Rules = RULES) -> Column:
         "horizon_start": rules.first_horizon_day,
         "horizon_end": rules.last_horizon_day,
     }
-    return F.struct(
-        *(instant(F.date_add(run_day, days)).alias(name) for name, days in offsets.items())
-    )
+    dates = F.struct(*(F.date_add(run_day, days) for days in offsets.values()))
+    return dates.cast(f"struct<{', '.join(f'{name} timestamp_ntz' for name in offsets)}>")

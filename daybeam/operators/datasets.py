@@ -85,7 +85,7 @@ def training_set(
         .transform(join_actuals, actuals)
         .transform(drop_unlabelled)
         .transform(describe_hours, stations, rules)
-        .select(*TRAINING_SET.names)
+        .to(TRAINING_SET)
     )
 
 
@@ -97,7 +97,7 @@ def scoring_set(
         scoring_window(weather, as_of, rules)
         .transform(latest_vintage)
         .transform(describe_hours, stations, rules)
-        .select(*SCORING_SET.names)
+        .to(SCORING_SET)
     )
 
 
@@ -132,7 +132,7 @@ def past_scoring_sets(
     return (
         keep_last(seen, ["run_date", *STATION_HOUR], ["loadtime"])
         .transform(describe_hours, stations, rules)
-        .select(*PAST_SCORING_SETS.names)
+        .to(PAST_SCORING_SETS)
     )
 
 

@@ -38,12 +38,9 @@ def _highest_output(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max("fact").alias("cap"), F.count("*").alias("n_hours"))
 
 
-def hourly_caps(
-    train: DataFrame, score: DataFrame, as_of: datetime, rules: Rules = RULES
-) -> DataFrame:
-    """The cap of each station to be forecast, for each hour of day with recent output."""
-    caps = _highest_output(cap_lookback(train, as_of, rules), "gtp", "hour")
-    return caps.join(scoring_stations(score), "gtp", "left_semi")
+def hourly_caps(recent: DataFrame) -> DataFrame:
+    """Each station's cap for each hour of day that has recent training rows."""
+    return _highest_output(recent, "gtp", "hour")
 
 
 def inflated_caps(recent: DataFrame, spike_factor: float = 1.5) -> DataFrame:

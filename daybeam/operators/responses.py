@@ -62,7 +62,7 @@ def conform_weather(flat: DataFrame, rules: Rules = RULES) -> DataFrame:
         "preciptype": flatten_preciptype(F.col("preciptype")),
     }
     market_time = to_market_time(F.col("datetime"), F.col("tzoffset"), rules.market_offset)
-    return flat.withColumns(typed).withColumn("datetime_msc", market_time).select(*WEATHER.names)
+    return flat.withColumns(typed).withColumn("datetime_msc", market_time).to(WEATHER)
 
 
 def fill_missing(weather: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
     As an aggregation it drops losing rows before the shuffle, however many a key has.
     """
-    ranked = F.struct(*precedence(df.columns, keys, order))
-    winners = df.groupBy(*keys).agg(F.max(ranked).alias("_last"))
-    return winners.select(*keys, "_last.*").select(*df.columns)
+    ranked = ", ".join(f"`{name}`" for name in precedence(df.columns, keys, order))
+    winners = df.groupBy(*keys).agg(F.expr(f"max(struct({ranked})) AS _last"))
+    return winners.select(*keys, "_last.*").selectExpr(*(f"`{name}`" for name in df.columns))
 
 
 def dates_in(df: DataFrame, column: str) -> list[date]:
@@ -51,22 +51,18 @@ def interpolate_gaps(df: DataFrame, value: str, keys: Sequence[str], order: str)
     unique within a series.
     """
     series = Window.partitionBy(*keys).orderBy(order)
-    position = F.col("_position")
-    known = F.struct(position.alias("position"), F.col(value).alias("value"))
-    before, after = F.col("_before"), F.col("_after")
-    progress = F.try_divide(position - before["position"], after["position"] - before["position"])
-    on_line = before["value"] + (after["value"] - before["value"]) * progress
+    known = f"nvl2({value}, struct(_place AS place, {value} AS value), NULL)"
+    neighbours = {
+        "_before": F.expr(f"lag({known}) IGNORE NULLS").over(series),
+        "_after": F.expr(f"lead({known}) IGNORE NULLS").over(series),
+    }
+    progress = "try_divide(_place - _before.place, _after.place - _before.place)"
+    on_line = f"_before.value + (_after.value - _before.value) * {progress}"
     return (
-        df.withColumn("_position", F.row_number().over(series))
-        .withColumn("_known", F.when(F.col(value).isNotNull(), known))
-        .withColumns(
-            {
-                "_before": F.expr("lag(_known) IGNORE NULLS").over(series),
-                "_after": F.expr("lead(_known) IGNORE NULLS").over(series),
-            }
-        )
-        .withColumn(value, F.coalesce(value, on_line, before["value"]))
-        .select(*df.columns)
+        df.withColumn("_place", F.row_number().over(series))
+        .withColumns(neighbours)
+        .withColumn(value, F.expr(f"coalesce({value}, {on_line}, _before.value)"))
+        .drop("_place", *neighbours)
     )
 
 

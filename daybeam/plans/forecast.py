@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybeam.models.ensemble import EnsembleParams, fit_bagged, score
 from daybeam.operators.datasets import fitting_rows, select_features
-from daybeam.operators.limits import apply_limits, hourly_caps, shape_output
+from daybeam.operators.limits import apply_limits, cap_lookback, hourly_caps, shape_output
 from daybeam.operators.published import newest_forecasts
 from daybeam.operators.series import union_batches
 from daybeam.plans.appends import append_forecast
@@ -29,7 +29,8 @@ def predict_horizon(run: Run, params: EnsembleParams) -> DataFrame:
     """Fit the ensemble, and give every scoring row its `prediction`, `cap` and limited `value`."""
     train, scoring = build_datasets(run)
     scored = score(fit_bagged(fitting_rows(train), params), select_features(scoring))
-    return apply_limits(scored, hourly_caps(train, scoring, run.as_of, run.rules), rules=run.rules)
+    caps = hourly_caps(cap_lookback(train, run.as_of, run.rules))
+    return apply_limits(scored, caps, rules=run.rules)
 
 
 def forecast_generation(run: Run, params: EnsembleParams = EnsembleParams()) -> DataFrame:
@@ -47,7 +48,7 @@ def limit_outside_model(run: Run, model_id: str) -> DataFrame:
         "gtp", F.col("dt").alias("datetime_msc"), F.col("value").alias("raw_value")
     )
     scored = run.scoring_set().join(raw, list(STATION_HOUR), "left").fillna(0, ["raw_value"])
-    return apply_limits(scored, run.caps(), "raw_value", run.rules)
+    return apply_limits(scored, hourly_caps(run.recent_training_set()), "raw_value", run.rules)
 
 
 def backtest(

@@ -101,8 +101,8 @@ class Run:
 
     def caps(self) -> DataFrame:
         """The hourly ceilings of the stations to forecast."""
-        recent = self.recent_training_set()
-        return limits.hourly_caps(recent, self.scoring_set(), self.as_of, self.rules)
+        caps = limits.hourly_caps(self.recent_training_set())
+        return caps.join(limits.scoring_stations(self.scoring_set()), "gtp", "left_semi")
 
     def published(self) -> DataFrame:
         """Every published run of every model."""

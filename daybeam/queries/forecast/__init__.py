@@ -76,7 +76,8 @@ def limit_forecast(
 def scoring_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per station, how much of the horizon has weather, how fresh it is, and where caps lack."""
     run = open_run(spark, data_dir, as_of)
-    return dataset_quality.scoring_coverage(run.scoring_set(), run.caps(), run.stations(), as_of)
+    caps = limits.hourly_caps(run.recent_training_set())
+    return dataset_quality.scoring_coverage(run.scoring_set(), caps, run.stations(), as_of)
 
 
 def _first_run_with_full_caps(run: Run) -> date:

@@ -63,7 +63,7 @@ def exchange_with_database(
     single-process session uses a new embedded database.
     """
     connection = connection_settings(spark, "exchange") or embedded_database(spark)
-    table = DatabaseTable(spark, {"dbtable": "weather_exchange"} | connection, WEATHER)
+    table = DatabaseTable(spark, {"dbtable": "weather_exchange"} | connection, WEATHER, "loadtime")
     history = _history(spark, data_dir)
     before_run_day = F.col("loadtime") < instant(as_of.date())
     table.append(history.where(before_run_day), "earlier-days")

@@ -15,7 +15,7 @@ from daybeam.operators.series import union_batches
 from daybeam.schemas import DATE, TEXT, require_columns, schema_of
 from daybeam.session import small_frame
 from daybeam.sources.folders import list_paths
-from daybeam.sources.scans import Days, Table, within
+from daybeam.sources.scans import Days, Table, day_column, within
 
 BATCH_COLUMN = "stored_batch"
 MONTH_COLUMN = "stored_month"
@@ -53,9 +53,8 @@ class BatchTable:
     overwritten or deleted. A table has one writer at a time.
 
     Attributes:
-        time_columns: batches are partitioned by the month of the first. The date of each is
-            stored as well, because Parquet readers skip by date statistics but not by those
-            of zone-less timestamps.
+        time_columns: batches are partitioned by the month of the first. Each is stored with
+            its `day_column`.
         origin: rows the table starts with. They are read where they are, which makes the table
             a copy of `origin` that costs nothing to take.
     """
@@ -86,7 +85,7 @@ class BatchTable:
         live = self._live()
         if self.origin is not None and not live:
             return self.origin.read(*spans)
-        stored = self._select(live, spans).select(*self.schema.names)
+        stored = self._select(live, spans).to(self.schema)
         if self.origin is None or any(batch.kind == _REWRITE for batch in live):
             return stored
         return union_batches(self.origin.read(*spans), stored)
@@ -94,7 +93,7 @@ class BatchTable:
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were written under one name."""
         written = [found for found in self._finished() if found.name == batch]
-        return self._scan(written).select(*self.schema.names)
+        return self._scan(written).to(self.schema)
 
     def stored_rows(self, *spans: Days, on: Collection[date] | None = None) -> DataFrame:
         """The rows written to this table, without `origin`, each with its `stored_batch`.
@@ -105,7 +104,7 @@ class BatchTable:
         if on is not None:
             months = {day.replace(day=1) for day in on}
             rows = rows.where(_is_among(MONTH_COLUMN, months) & _is_among(self._day_columns[0], on))
-        return rows.select(*self.schema.names, BATCH_COLUMN)
+        return rows.drop(MONTH_COLUMN, *self._day_columns)
 
     def superseded_folders(self) -> list[str]:
         """The folders older than the last rewrite, whose data a retention job may remove."""
@@ -115,10 +114,7 @@ class BatchTable:
 
     @property
     def _day_columns(self) -> list[str]:
-        return [f"{name}_day" for name in self.time_columns]
-
-    def _day(self, position: int) -> Column:
-        return F.col(self._day_columns[position])
+        return list(map(day_column, self.time_columns))
 
     def _folder(self, batch: _Batch) -> str:
         return f"{self.path}/{BATCH_COLUMN}={batch.label}"
@@ -146,12 +142,9 @@ class BatchTable:
     def _select(self, batches: Sequence[_Batch], spans: Sequence[Days]) -> DataFrame:
         rows = within(self._scan(batches), spans)
         for span in spans:
-            if span.column not in self.time_columns:
-                continue
-            position, last = self.time_columns.index(span.column), span.last or date.max
-            rows = rows.where(self._day(position).between(span.first, last))
-            if position == 0:
-                rows = rows.where(F.col(MONTH_COLUMN).between(span.first.replace(day=1), last))
+            if span.column in self.time_columns[:1]:
+                first_month = span.first.replace(day=1)
+                rows = rows.where(F.col(MONTH_COLUMN).between(first_month, span.last or date.max))
         return rows
 
     def _write(self, rows: DataFrame, kind: str, name: str) -> None:
@@ -167,8 +160,8 @@ class BatchTable:
             partitions = [MONTH_COLUMN]
             rows = (
                 rows.withColumns(dict(zip(self._day_columns, map(F.to_date, self.time_columns))))
-                .withColumn(MONTH_COLUMN, month_start(self._day(0)))
-                .sortWithinPartitions(MONTH_COLUMN, self._day(0))
+                .withColumn(MONTH_COLUMN, month_start(F.col(self._day_columns[0])))
+                .sortWithinPartitions(MONTH_COLUMN, self._day_columns[0])
             )
         batch = _Batch(1 + max((found.number for found in self._started()), default=0), kind, name)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,15 +1,16 @@
 """Tables in a relational database, reached through Spark's JDBC source."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, datetime
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybeam.config import RULES
+from daybeam.functions.times import instant
 from daybeam.operators.series import union_batches
 from daybeam.schemas import require_columns
 from daybeam.session import runs_in_one_process, scratch_folder
@@ -57,27 +58,31 @@ class DatabaseTable:
     Attributes:
         options: Spark's JDBC options, at least `url` and `dbtable`. A subquery as `dbtable`
             maps other column names to the declared ones.
+        time_column: the column, best an indexed one, along which reads are divided.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     schema: StructType
+    time_column: str | None = None
     connections: int = 8
 
     def read(self, *spans: Days) -> DataFrame:
         """The declared columns within `spans`, filtered by the database.
 
-        Spark cannot partition a read on a zone-less timestamp, so the first span is cut into
-        slices of days, and each slice is fetched by its own task.
+        Spark cannot partition a read on a zone-less timestamp, so `time_column` is cut into
+        slices here, and each slice is fetched by its own task.
         """
-        defaults = {"preferTimestampNTZ": "true", "fetchsize": ROWS_PER_BATCH}
-        table = self.spark.read.format("jdbc").options(**(defaults | dict(self.options))).load()
+        table = self._load(self.options["dbtable"])
         require_columns(table.columns, self.schema, f"the database table {self.options['dbtable']}")
         typed = (F.col(each.name).cast(each.dataType).alias(each.name) for each in self.schema)
         rows = within(table.select(*typed), spans)
-        if not spans:
+        if not (cuts := self._cuts(table.columns, spans)):
             return rows
-        return union_batches(*(rows.where(part.condition()) for part in self._slices(spans[0])))
+        time = F.col(self.time_column)
+        inner = ((time >= instant(start)) & (time < instant(end)) for start, end in pairwise(cuts))
+        slices = [time.isNull() | (time < instant(cuts[0])), *inner, time >= instant(cuts[-1])]
+        return union_batches(*map(rows.where, slices))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Insert `rows`, creating the table if need be.
@@ -90,9 +95,25 @@ class DatabaseTable:
         writer = rows.to(self.schema).write.format("jdbc").mode("append")
         writer.options(**(defaults | dict(self.options))).save()
 
-    def _slices(self, span: Days) -> list[Days]:
-        days = (span.last - span.first).days + 1 if span.last else RULES.history_days
-        offsets = sorted({days * part // self.connections for part in range(self.connections)})
-        starts = [span.first + timedelta(days=offset) for offset in offsets]
-        ends = [*(start - timedelta(days=1) for start in starts[1:]), span.last]
-        return [Days(span.column, start, end) for start, end in zip(starts, ends, strict=True)]
+    def _load(self, dbtable: str) -> DataFrame:
+        defaults = {"preferTimestampNTZ": "true", "fetchsize": ROWS_PER_BATCH}
+        options = defaults | dict(self.options) | {"dbtable": dbtable}
+        return self.spark.read.format("jdbc").options(**options).load()
+
+    def _cuts(self, columns: Sequence[str], spans: Sequence[Days]) -> list[datetime]:
+        """Times that divide the wanted part of the table evenly among the connections."""
+        if self.time_column is None or "partitionColumn" in self.options:
+            return []
+        dialects = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        stored = next(name for name in columns if name.lower() == self.time_column)
+        time = dialects.get(self.options["url"]).quoteIdentifier(stored)
+        extent = f"SELECT MIN({time}) AS lo, MAX({time}) AS hi FROM {self.options['dbtable']}"
+        start, end = self._load(f"({extent}) extent").first()
+        if start is None:
+            return []
+        for span in spans:
+            if span.column == self.time_column:
+                start = max(start, datetime.combine(span.first, datetime.min.time()))
+                end = min(end, datetime.combine(span.last or date.max, datetime.max.time()))
+        step = (end - start) / self.connections
+        return [start + step * part for part in range(1, self.connections) if start < end]

@@ -79,13 +79,13 @@ class KeyedTable:
         """The current rows for the keys in `wanted`, reading only the dates that they touch."""
         versions = self._on_dates_of(wanted, self.time_key)
         matching = versions.join(wanted.select(*self.keys), list(self.keys), "left_semi")
-        return self._newest(matching).select(*self.schema.names)
+        return self._newest(matching).to(self.schema)
 
     def lookup_days(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the station-days in `wanted`, given as `gtp` and `day`."""
         versions = self._on_dates_of(wanted, "day").withColumn("day", F.to_date(self.time_key))
         matching = versions.join(wanted, ["gtp", "day"], "left_semi")
-        return self._newest(matching).select(*self.schema.names)
+        return self._newest(matching).to(self.schema)
 
     def compact(self, batch: str) -> None:
         """Rewrite the table as one batch of current rows."""

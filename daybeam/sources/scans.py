@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from daybeam.config import RULES
 from daybeam.functions.times import instant
-from daybeam.schemas import require_columns
+from daybeam.schemas import DATE, require_columns, schema_of
 from daybeam.sources.folders import stored_columns
 
 
@@ -37,10 +37,21 @@ class Days:
         return started & (F.col(self.column) < instant(self.last + timedelta(days=1)))
 
 
+def day_column(time_column: str) -> str:
+    """The name under which a table may store the date of a time column, or be partitioned by it.
+
+    Spark skips Parquet data by dates, but not by zone-less timestamps.
+    """
+    return f"{time_column}_day"
+
+
 def within(rows: DataFrame, spans: Iterable[Days]) -> DataFrame:
-    """The rows that lie in all the spans."""
+    """The rows that lie in all the spans, found through their `day_column` where there is one."""
+    columns = rows.columns
     for span in spans:
         rows = rows.where(span.condition())
+        if (day := day_column(span.column)) in columns:
+            rows = rows.where(F.col(day).between(span.first, span.last or date.max))
     return rows
 
 
@@ -69,12 +80,15 @@ class ParquetTable:
     @cached_property
     def _rows(self) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
+        stored = stored_columns(rows) or self.schema.names
         # Under a declared schema a missing column would silently read as null.
-        require_columns(stored_columns(rows) or self.schema.names, self.schema, self.path)
-        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
+        require_columns(stored, self.schema, self.path)
+        if days := {day: DATE for day in map(day_column, self.schema.names) if day in stored}:
+            return self.spark.read.schema(schema_of(self.schema, **days)).parquet(self.path)
+        return rows
 
     def read(self, *spans: Days) -> DataFrame:
-        return within(self._rows, spans)
+        return within(self._rows, spans).to(self.schema)
 
 
 def table_scan(table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:

@@ -22,6 +22,14 @@ SOURCE_SCHEMAS = {
     "tuning_trials": schemas.TRIALS,
 }
 
+# The large inputs, and the time by which each of them grows.
+STAMPS = {
+    "point_mains": "dt",
+    "weather_responses": "loadtime",
+    "weather_history": "loadtime",
+    "published_forecasts": "load_time",
+}
+
 # The tables that merges and streams keep up to date: schema, keys, and the key that is a time.
 KEYED_TABLES = {
     "latest_weather": (schemas.WEATHER, schemas.STATION_HOUR, "datetime_msc"),
@@ -63,7 +71,7 @@ class Site:
             schema = SOURCE_SCHEMAS[name]
             settings = connection_settings(self.spark, name)
             self._sources[name] = (
-                DatabaseTable(self.spark, {"dbtable": name} | settings, schema)
+                DatabaseTable(self.spark, {"dbtable": name} | settings, schema, STAMPS.get(name))
                 if settings
                 else ParquetTable(self.spark, f"{self.data_dir}/{name}.parquet", schema)
             )
@@ -82,7 +90,7 @@ class Site:
     @property
     def published_forecasts(self) -> AppendableTable:
         """Every run of every model."""
-        return self._extended("published_forecasts", "load_time")
+        return self._extended("published_forecasts", "load_time", "dt")
 
     @property
     def tuning_trials(self) -> AppendableTable:

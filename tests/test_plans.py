@@ -4,11 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybeam.queries.catalog import QUERIES
-from daybeam.schemas import WEATHER
-from daybeam.sources.scans import Days
-from tests.builders import frame, run_on, weather
+from daybeam.schemas import READINGS, WEATHER
+from daybeam.sources.scans import Days, ParquetTable
+from tests.builders import at, frame, rows_of, run_on, weather
 
 REPORTS = [
     "model_features",
@@ -91,3 +92,12 @@ def test_stored_history_is_skipped_by_folder_and_by_date_statistics(spark, tmp_p
     plan = plan_of(history.read(*spans))
     assert re.search(r"PartitionFilters: .*stored_month#\d+ >= 2024-03-01", plan)
     assert "GreaterThanOrEqual(datetime_msc_day,2024-03-31)" in plan
+
+
+def test_an_input_that_is_partitioned_by_day_is_pruned(spark, tmp_path, plan_of):
+    readings = frame(spark, READINGS, [(1, at(f"2024-03-0{day} 23:30"), 1.0) for day in (4, 5)])
+    folder = str(tmp_path / "readings")
+    readings.withColumn("dt_day", F.to_date("dt")).write.partitionBy("dt_day").parquet(folder)
+    recent = ParquetTable(spark, folder, READINGS).read(Days("dt", date(2024, 3, 5)))
+    assert re.search(r"PartitionFilters: .*dt_day#\d+ >= 2024-03-05", plan_of(recent))
+    assert rows_of(recent) == [(1, at("2024-03-05 23:30"), 1)]

@@ -135,7 +135,8 @@ def test_a_keyed_table_folds_its_batches_before_they_pile_up(keyed_table, readin
 
 
 def test_a_database_returns_awkward_values_unchanged(spark):
-    table = DatabaseTable(spark, embedded_database(spark) | {"dbtable": "history"}, WEATHER)
+    options = embedded_database(spark) | {"dbtable": "history"}
+    table = DatabaseTable(spark, options, WEATHER, "loadtime")
     odd = {"temp": 0.1 + 0.2, "dew": -1e-300, "conditions": " Ясно ☀ '; --" * 99, "sunrise": ""}
     kept = [
         weather("GVIE0100 ", "2024-03-31 02:30", "2023-03-31 00:00", **odd),
@@ -147,7 +148,9 @@ def test_a_database_returns_awkward_values_unchanged(spark):
 
     recent = lookback_scan(table, "loadtime", NOW)
     assert_same_rows(recent, frame(spark, WEATHER, kept))
-    assert recent.rdd.getNumPartitions() == table.connections
+    assert_same_rows(table.read(), frame(spark, WEATHER, [expired, *kept]))
+    assert recent.rdd.getNumPartitions() == table.read().rdd.getNumPartitions() == table.connections
+    assert table.read(Days("loadtime", date(2040, 1, 1))).count() == 0
 
 
 def test_settings_move_a_table_to_a_database_that_a_scratch_copy_only_reads(
