@@ -65,7 +65,7 @@ def _daily(args: Args) -> None:
     """Store the day's weather and publish the forecast; repeat the command to resume a run."""
     run = _run(args)
     service = configured_service(run.site.spark, run.as_of)
-    daily.run_daily(run, args.stages, _ensemble_params(args), service)
+    daily.run_daily(run, args.stages, _ensemble_params(args), service, args.keep_model)
 
 
 def _download(args: Args) -> None:
@@ -79,9 +79,8 @@ def _download(args: Args) -> None:
 
 
 def _fit(args: Args) -> None:
-    """Fit the ensemble and save it."""
-    run = _run(args)
-    fit_bagged(run.fitting_rows(), _ensemble_params(args)).save(run.site.spark, args.model)
+    """Fit the ensemble and save it; repeat the command to resume a fit."""
+    fit_bagged(_run(args).fitting_rows(), _ensemble_params(args), args.model)
 
 
 def _backtest(args: Args) -> None:
@@ -180,10 +179,11 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    command(_daily, "site", "model").add_argument(
-        "--stages", nargs="+", choices=daily.STAGES, default=daily.STAGES
-    )
-    command(_fit, "site", "model").add_argument("model", help="new folder for the ensemble")
+    run = command(_daily, "site", "model")
+    run.add_argument("--stages", nargs="+", choices=daily.STAGES, default=daily.STAGES)
+    run.add_argument("--keep-model", action="store_true", help="save members as they are fitted")
+
+    command(_fit, "site", "model").add_argument("model", help="folder for the ensemble")
     command(_backtest, "site", "model", "out").add_argument(
         "run_dates", nargs="+", type=date.fromisoformat
     )

@@ -5,6 +5,7 @@ All functions take rows as `datasets.fitting_rows` makes them.
 
 import logging
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybeam.schemas import DOUBLE, FEATURES, INT, STATION_HOUR, TEXT, schema_of
 from daybeam.session import cached, shared_folder, small_frame
+from daybeam.sources.folders import move, read_json, write_json
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +101,22 @@ class BoostedModel:
         examples = _examples(rows, self.unit, F.lit(1.0))
         return [mse * self.unit**2 for mse in self.trees.evaluateEachIteration(examples, "squared")]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, which appears only once it is complete."""
+        draft = f"{path}.draft-{uuid.uuid4().hex}"
+        about = {"unit": self.unit, "has_trees": self.trees is not None}
+        write_json(spark, f"{draft}/model.json", about)
+        if self.trees is not None:
+            self.trees.save(f"{draft}/trees")
+        move(spark, draft, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
+        """Read a saved model."""
+        about = read_json(spark, f"{path}/model.json")
+        trees = GBTRegressionModel.load(f"{path}/trees") if about["has_trees"] else None
+        return cls(trees, about["unit"])
+
 
 def _examples(rows: DataFrame, unit: float, weight: Column) -> DataFrame:
     label = F.col("fact") / unit

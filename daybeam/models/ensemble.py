@@ -1,9 +1,9 @@
 """The production model: boosted trees, bagged over bootstrap samples (Breiman, 1996)."""
 
-import json
+import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +17,13 @@ from daybeam.models.boosting import (
     feature_vector,
     fit_arranged,
 )
-from daybeam.schemas import FEATURES, STATION_HOUR, TEXT, schema_of
-from daybeam.session import map_concurrently, materialized, small_frame
+from daybeam.schemas import FEATURES, STATION_HOUR
+from daybeam.session import map_concurrently, materialized
+from daybeam.sources.folders import exists, read_json, write_json
+
+log = logging.getLogger(__name__)
+
+MANIFEST = "ensemble.json"
 
 # MLlib broadcasts a model to apply it. This many tree nodes take about 600 MB of an executor.
 NODES_PER_PASS = 4_000_000
@@ -46,45 +51,44 @@ class Ensemble:
     params: EnsembleParams
     members: tuple[BoostedModel, ...]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the ensemble to a new folder. The manifest comes last and completes it."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the members, their settings and the order of their features to a new folder."""
 
-        def save_member(index: int) -> None:
-            if (trees := self.members[index].trees) is not None:
-                trees.save(_member_path(path, index))
+        def save_member(member: int) -> None:
+            self.members[member].save(spark, _member_path(folder, member))
 
-        map_concurrently(spark, save_member, range(len(self.members)), self.params.parallel_fits)
-        manifest = {
-            "features": FEATURES,
-            "params": asdict(self.params),
-            "members": [
-                {"has_trees": each.trees is not None, "unit": each.unit} for each in self.members
-            ],
-        }
-        text = small_frame(spark, [(json.dumps(manifest),)], schema_of(value=TEXT))
-        text.write.text(f"{path}/manifest")
+        _write_manifest(spark, folder, self.params)
+        _for_each_member(spark, self.params, save_member)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Ensemble":
+    def load(cls, spark: SparkSession, folder: str) -> "Ensemble":
         """Read a saved ensemble; refuses one that was fitted on other features."""
-        manifest = json.loads(spark.read.text(f"{path}/manifest").first()[0])
-        if tuple(manifest["features"]) != FEATURES:
-            raise ValueError(f"the ensemble in {path} expects the features {manifest['features']}")
-        settings = manifest["params"]
-        params = EnsembleParams(**(settings | {"boosting": BoostingParams(**settings["boosting"])}))
 
-        def load_member(index: int) -> BoostedModel:
-            entry = manifest["members"][index]
-            if not entry["has_trees"]:
-                return BoostedModel(None)
-            return BoostedModel(GBTRegressionModel.load(_member_path(path, index)), entry["unit"])
+        def load_member(member: int) -> BoostedModel:
+            return BoostedModel.load(spark, _member_path(folder, member))
+
+        params = _read_manifest(spark, folder)
+        return cls(params, _for_each_member(spark, params, load_member))
+
+
+def _for_each_member(spark: SparkSession, params: EnsembleParams, work: Callable) -> tuple:
+    return tuple(map_concurrently(spark, work, range(params.members), params.parallel_fits))
+
+
+def _member_path(folder: str, member: int) -> str:
+    return f"{folder}/member-{member:03d}"
+
 
-        members = map_concurrently(spark, load_member, range(params.members), params.parallel_fits)
-        return cls(params, tuple(members))
+def _write_manifest(spark: SparkSession, folder: str, params: EnsembleParams) -> None:
+    write_json(spark, f"{folder}/{MANIFEST}", {"features": FEATURES, "params": asdict(params)})
 
 
-def _member_path(path: str, index: int) -> str:
-    return f"{path}/member-{index:03d}"
+def _read_manifest(spark: SparkSession, folder: str) -> EnsembleParams:
+    manifest = read_json(spark, f"{folder}/{MANIFEST}")
+    if tuple(manifest["features"]) != FEATURES:
+        raise ValueError(f"the ensemble in {folder} expects the features {manifest['features']}")
+    settings = manifest["params"]
+    return EnsembleParams(**(settings | {"boosting": BoostingParams(**settings["boosting"])}))
 
 
 def _luck(member: int, seed: int) -> Column:
@@ -97,24 +101,43 @@ def bootstrap_sample(rows: DataFrame, member: int, seed: int) -> DataFrame:
     return drawn.withColumn("draws", bootstrap_count(F.col("luck"))).drop("luck")
 
 
-def fit_bagged(rows: DataFrame, params: EnsembleParams = EnsembleParams()) -> Ensemble:
-    """Fit every member on its own bootstrap sample. All samples share one cached copy of `rows`."""
+def _fit_member(rows: DataFrame, params: BoostingParams, member: int) -> BoostedModel:
+    # MLlib seeds round r with seed + r, so members' seeds lie a whole fit apart.
+    own = replace(params, seed=params.seed + member * params.rounds)
+    model = fit_arranged(bootstrap_sample(rows, member, params.seed), own, F.col("draws"))
+    log.info("fitted member %d", member)
+    return model
+
+
+def fit_bagged(
+    rows: DataFrame, params: EnsembleParams = EnsembleParams(), folder: str | None = None
+) -> Ensemble:
+    """Fit every member on its own bootstrap sample. All samples share one cached copy of `rows`.
+
+    Args:
+        folder: where the ensemble is saved, member by member. Members that are there already
+            are not fitted again, so a fit of many hours goes on where it stopped.
+    """
+    spark = rows.sparkSession
     if params.members < 1:
         raise ValueError("an ensemble needs at least one member")
-    seed = params.boosting.seed
+    if folder and not exists(spark, f"{folder}/{MANIFEST}"):
+        _write_manifest(spark, folder, params)
+    if folder and _read_manifest(spark, folder) != params:
+        raise ValueError(f"{folder} holds an ensemble with other settings")
+
+    def provide(member: int) -> BoostedModel:
+        if folder and exists(spark, _member_path(folder, member)):
+            return BoostedModel.load(spark, _member_path(folder, member))
+        model = _fit_member(laid_out, params.boosting, member)
+        if folder:
+            model.save(spark, _member_path(folder, member))
+        return model
+
     with arranged(rows) as laid_out:
         if (count := laid_out.count()) < params.min_rows:
             raise ValueError(f"{count} rows to fit on, but at least {params.min_rows} are required")
-
-        def fit_member(member: int) -> BoostedModel:
-            # MLlib seeds round r with seed + r, so members' seeds lie a whole fit apart.
-            own = replace(params.boosting, seed=seed + member * params.boosting.rounds)
-            return fit_arranged(bootstrap_sample(laid_out, member, seed), own, F.col("draws"))
-
-        members = map_concurrently(
-            rows.sparkSession, fit_member, range(params.members), params.parallel_fits
-        )
-    return Ensemble(params, tuple(members))
+        return Ensemble(params, _for_each_member(spark, params, provide))
 
 
 def score(ensemble: Ensemble, rows: DataFrame, nodes_per_pass: int = NODES_PER_PASS) -> DataFrame:

@@ -191,15 +191,19 @@ def error_bands(errors: DataFrame, stations: DataFrame, accuracy: int = 1000) ->
     )
 
 
-def forecast_intervals(forecasts: DataFrame, bands: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add `low` and `high`, between which output lies in 80 percent of the hours or more.
+def forecast_intervals(
+    forecasts: DataFrame, bands: DataFrame, stations: DataFrame, min_hours: int = 20
+) -> DataFrame:
+    """Add `low` and `high`, between which output lies in about 80 percent of the hours.
 
-    `bands` is the result of `error_bands` on earlier days. Both ends are null for a model and
-    hour without a band, and for a station without a capacity.
+    `bands` is the result of `error_bands` on the weeks just before, since errors grow and shrink
+    with the season. Both ends are null for a station without a capacity, and for a model and
+    hour whose band rests on fewer than `min_hours` errors.
     """
     value, capacity = F.col("value"), F.col("def_power")
-    hours = forecasts.withColumn("hour", F.hour("dt")).join(_rated(stations), "gtp", "left")
-    return look_up(hours, checkpointed(bands), ["id_foreca", "hour"]).select(
+    rows = forecasts.withColumn("hour", F.hour("dt")).join(_rated(stations), "gtp", "left")
+    trusted = checkpointed(bands.where(F.col("n") >= min_hours))
+    return look_up(rows, trusted, ["id_foreca", "hour"]).select(
         *forecasts.columns,
         (value - capacity * F.col("p90")).alias("low"),
         (value - capacity * F.col("p10")).alias("high"),

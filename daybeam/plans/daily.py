@@ -29,6 +29,7 @@ def run_daily(
     stages: Collection[str] = STAGES,
     params: EnsembleParams = EnsembleParams(),
     service: WeatherService | None = None,
+    keep_model: bool = False,
 ) -> list[str]:
     """Do those of the given stages that this run has not done yet, and return their names.
 
@@ -39,12 +40,13 @@ def run_daily(
         stages: `weather` stores the day's responses; `forecast` fits, predicts and publishes.
         service: where to download from. Without one, the site's `weather_responses` table stands
             for the downloads.
+        keep_model: save the ensemble in the store, so that a restart fits only what is missing.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stage(s) {sorted(unknown)}; the stages are {STAGES}")
     work = {
         WEATHER_TARGET: lambda: _store_weather(run, service),
-        FORECAST_TARGET: lambda: forecast_generation(run, params),
+        FORECAST_TARGET: lambda: forecast_generation(run, params, keep_model),
     }
     asked = (stage for stage in STAGES if stage in stages)
     due = [stage for stage in asked if not is_appended(run.site, stage, run.name)]

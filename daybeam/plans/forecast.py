@@ -25,17 +25,25 @@ def build_datasets(run: Run) -> tuple[DataFrame, DataFrame]:
     return train, scoring
 
 
-def predict_horizon(run: Run, params: EnsembleParams) -> DataFrame:
-    """Fit the ensemble, and give every scoring row its `prediction`, `cap` and limited `value`."""
+def predict_horizon(run: Run, params: EnsembleParams, keep_model: bool = False) -> DataFrame:
+    """Fit the ensemble, and give every scoring row its `prediction`, `cap` and limited `value`.
+
+    Args:
+        keep_model: save the members to `run.model_folder` as they are fitted, where a restart of
+            the run and the scoring stream find them.
+    """
     train, scoring = build_datasets(run)
-    scored = score(fit_bagged(fitting_rows(train), params), select_features(scoring))
+    ensemble = fit_bagged(fitting_rows(train), params, run.model_folder if keep_model else None)
+    scored = score(ensemble, select_features(scoring))
     caps = hourly_caps(cap_lookback(train, run.as_of, run.rules))
     return apply_limits(scored, caps, rules=run.rules)
 
 
-def forecast_generation(run: Run, params: EnsembleParams = EnsembleParams()) -> DataFrame:
+def forecast_generation(
+    run: Run, params: EnsembleParams = EnsembleParams(), keep_model: bool = False
+) -> DataFrame:
     """Fit, predict, limit and publish. Returns the published rows with their raw `prediction`."""
-    limited = predict_horizon(run, params)
+    limited = predict_horizon(run, params, keep_model)
     forecast = checkpointed(shape_output(limited, run.as_of, run.rules, carried=("prediction",)))
     append_forecast(run.site, forecast, run.name)
     return forecast

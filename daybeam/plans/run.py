@@ -36,6 +36,11 @@ class Run:
         """The batch name of the run's writes, by which a restart recognises them."""
         return f"run-{self.as_of:%Y%m%dT%H%M%S}"
 
+    @property
+    def model_folder(self) -> str:
+        """Where the run keeps its ensemble, if it is asked to."""
+        return f"{self.site.store}/models/{self.name}"
+
     def replay(self, as_of: datetime) -> "Run":
         """An earlier run, knowing only what was known then."""
         return replace(self, as_of=as_of, replayed=True)
@@ -104,10 +109,10 @@ class Run:
         caps = limits.hourly_caps(self.recent_training_set())
         return caps.join(limits.scoring_stations(self.scoring_set()), "gtp", "left_semi")
 
-    def published(self) -> DataFrame:
+    def published(self, *spans: Days) -> DataFrame:
         """Every published run of every model."""
-        return table_scan(self.site.published_forecasts)
+        return self.site.published_forecasts.read(*spans)
 
-    def day_ahead_errors(self) -> DataFrame:
-        """The published day-ahead values beside what was metered."""
-        return published.day_ahead_errors(self.published(), self.actuals())
+    def day_ahead_errors(self, *spans: Days) -> DataFrame:
+        """The published day-ahead values beside what was metered. Spans are on `dt`."""
+        return published.day_ahead_errors(self.published(*spans), self.actuals(*spans))

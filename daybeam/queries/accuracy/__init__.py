@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daybeam.operators import accuracy, published
-from daybeam.queries.snapshot import AS_OF, in_test_week, open_run
+from daybeam.queries.snapshot import AS_OF, TEST_DAYS, in_test_week, open_run
 from daybeam.session import materialized
+from daybeam.sources.scans import Days
 
 
 def day_ahead_errors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -61,10 +62,13 @@ def approx_error_bands(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return accuracy.error_bands(run.day_ahead_errors(), run.stations())
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The last week's forecasts with 80 percent intervals from earlier errors, beside the fact."""
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, calibration_days: int = 14
+) -> DataFrame:
+    """The last week's forecasts with 80 percent intervals from the days before, beside the fact."""
     run = open_run(spark, data_dir, as_of)
-    errors, tested = materialized(run.day_ahead_errors()), in_test_week("dt", as_of)
+    recent = Days.lookback("dt", as_of, calibration_days + TEST_DAYS)
+    errors, tested = materialized(run.day_ahead_errors(recent)), in_test_week("dt", as_of)
     bands = accuracy.error_bands(errors.where(~tested), run.stations())
     forecasts = errors.where(tested).select("gtp", "dt", "id_foreca", "value", "fact")
     return accuracy.forecast_intervals(forecasts, bands, run.stations())

@@ -16,6 +16,9 @@ STORE_SETTING = "spark.daybeam.store"
 # The run instant of a query that is not given one.
 AS_OF = datetime(2024, 3, 30, 10, 0)
 
+# Queries that test what they learn hold out this many days before the run day.
+TEST_DAYS = 7
+
 # The outside model whose values are published without any physical limits.
 UNLIMITED_MODEL = "23"
 
@@ -26,8 +29,8 @@ SMALL_ENSEMBLE = EnsembleParams(members=2, boosting=SMALL_MODEL, min_rows=0)
 
 
 def in_test_week(column: str, as_of: datetime) -> Column:
-    """Whether a time lies in the days that are held out to test what was learned before them."""
-    return Days.lookback(column, as_of, 7).condition()
+    """Whether a time lies in the held-out days."""
+    return Days.lookback(column, as_of, TEST_DAYS).condition()
 
 
 def open_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Run:

@@ -57,6 +57,8 @@ class BatchTable:
             its `day_column`.
         origin: rows the table starts with. They are read where they are, which makes the table
             a copy of `origin` that costs nothing to take.
+        gather: shuffle every append but the first by month, so that a small one that is scattered
+            over the year makes a file per month and not one per month and task.
     """
 
     spark: SparkSession
@@ -64,6 +66,7 @@ class BatchTable:
     schema: StructType
     time_columns: tuple[str, ...] = ()
     origin: Table | None = None
+    gather: bool = False
 
     def has(self, batch: str) -> bool:
         """Whether a write under this name has finished."""
@@ -154,15 +157,15 @@ class BatchTable:
             return
 
         require_columns(rows.columns, self.schema, f"the batch {name} for {self.path}")
+        batch = _Batch(1 + max((found.number for found in self._started()), default=0), kind, name)
         rows = rows.to(self.schema)
-        partitions = []
+        writer = rows.write
         if self.time_columns:
-            partitions = [MONTH_COLUMN]
-            rows = (
-                rows.withColumns(dict(zip(self._day_columns, map(F.to_date, self.time_columns))))
-                .withColumn(MONTH_COLUMN, month_start(F.col(self._day_columns[0])))
-                .sortWithinPartitions(MONTH_COLUMN, self._day_columns[0])
-            )
-        batch = _Batch(1 + max((found.number for found in self._started()), default=0), kind, name)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partitions).parquet(self._folder(batch))
+            days = dict(zip(self._day_columns, map(F.to_date, self.time_columns), strict=True))
+            rows = rows.withColumns(days | {MONTH_COLUMN: month_start(F.col(self.time_columns[0]))})
+            if self.gather and kind == _APPEND and batch.number > 1:
+                rows = rows.hint("rebalance", MONTH_COLUMN)
+            rows = rows.sortWithinPartitions(MONTH_COLUMN, self._day_columns[0])
+            writer = rows.write.partitionBy(MONTH_COLUMN)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(batch))

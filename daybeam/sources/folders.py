@@ -1,5 +1,8 @@
 """The few things on a shared file system that Spark's DataFrame API does not offer."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +31,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, located = locate(spark, path)
+    return file_system.exists(located)
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small new file."""
+    file_system, file = locate(spark, path)
+    with closing(file_system.create(file, False)) as stream:
+        stream.write(json.dumps(content, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a file that `write_json` wrote."""
+    file_system, file = locate(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def stored_columns(scan: DataFrame) -> list[str] | None:
     """The columns that the first file of a Parquet scan has, in its footer or its folder names.
 

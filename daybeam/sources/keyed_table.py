@@ -41,7 +41,8 @@ class KeyedTable:
     def batches(self) -> BatchTable:
         """The underlying log of changed rows, each with its `action`."""
         time_columns = (self.time_key,) if self.time_key else ()
-        return BatchTable(self.spark, self.path, schema_of(self.schema, action=TEXT), time_columns)
+        schema = schema_of(self.schema, action=TEXT)
+        return BatchTable(self.spark, self.path, schema, time_columns, gather=True)
 
     def has(self, batch: str) -> bool:
         """Whether the merge of this name has been applied."""

@@ -3,9 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybeam.functions.times import instant, to_market_time
 from daybeam.plans.run import Run
 from daybeam.sources.keyed_table import KeyedTable
 from daybeam.sources.site import SOURCE_SCHEMAS
@@ -34,6 +36,13 @@ class Feed:
             .parquet(f"{self.landing}/{table}/*")
         )
 
+    def now(self) -> Column:
+        """The present in market time: the run instant, or the clock for a job that never ends."""
+        if self.every is None:
+            return instant(self.run.as_of)
+        utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        return to_market_time(utc, F.lit(0), self.run.rules.market_offset)
+
     def folder(self, job: str) -> str:
         """Where `job` keeps its checkpoint and its tables, which only make sense together."""
         return f"{self.run.site.store}/streams/{job}"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybeam.functions.times import instant
 from daybeam.operators.series import keep_last
 from daybeam.plans.merges import merge_readings
 from daybeam.sources.keyed_table import KeyedTable
@@ -39,12 +38,12 @@ def last_readings_table(feed: Feed) -> KeyedTable:
 
 
 def start_last_readings(feed: Feed) -> StreamingQuery:
-    """Keep each channel's last value up to the run instant, which rules out fast meter clocks.
+    """Keep each channel's last value up to the present, which rules out fast meter clocks.
 
     Spark's state is one row per channel, whatever the length of the stream.
     """
     table = last_readings_table(feed)
-    counted = F.col("val").isNotNull() & (F.col("dt") <= instant(feed.run.as_of))
+    counted = F.col("val").isNotNull() & (F.col("dt") <= feed.now())
     last = keep_last(feed.stream("point_mains").where(counted), ["id_pp"], ["dt"])
 
     def store(changed: DataFrame, batch: str) -> None:

@@ -24,8 +24,8 @@ def start_ingest(feed: Feed) -> StreamingQuery:
     A table remembers a digest of every response, and a micro-batch consults only the load dates
     that it holds. The digests are written last, so a replayed batch finds the same responses new.
     """
-    run = feed.run
-    seen = BatchTable(run.site.spark, f"{feed.folder('ingest')}/digests", DIGESTS, ("loadtime",))
+    run, folder = feed.run, f"{feed.folder('ingest')}/digests"
+    seen = BatchTable(run.site.spark, folder, DIGESTS, ("loadtime",), gather=True)
     digest = F.unhex(F.sha2(F.to_json(F.struct("gtp", "status", F.sha2("body", 256))), 256))
 
     def store(responses: DataFrame, batch: str) -> None:
@@ -36,7 +36,7 @@ def start_ingest(feed: Feed) -> StreamingQuery:
         known = seen.stored_rows(on=dates_in(responses, "loadtime"))
         with cached(distinct.join(known, DIGESTS.names, "left_anti")) as fresh:
             ingest_weather(run.site, fresh.select(*RESPONSES.names), batch, run.rules)
-            seen.append(fresh.select(*DIGESTS.names).hint("rebalance"), batch)
+            seen.append(fresh, batch)
 
     return feed.start("ingest", feed.stream("weather_responses"), store)
 

@@ -71,12 +71,19 @@ def test_error_bands_keep_their_rank_error(outcome_of):
             FULL JOIN result USING (id_foreca, hour) GROUP BY id_foreca, hour, n""")
 
 
-def test_intervals_from_earlier_weeks_hold_most_of_the_last_week(outcome_of):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_intervals_from_earlier_weeks_hold_most_of_the_last_week(outcome_of, scale):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    assert outcome_of("forecast_intervals", data_dir=data_dir).holds("""
+        SELECT bool_and(low <= high), count(low) > 0.8 * count(*),
+               avg((fact BETWEEN low AND high)::INT) BETWEEN 0.75 AND 0.85
+        FROM result""")
+
+
+def test_a_handful_of_earlier_errors_gives_no_interval(outcome_of):
     outcome = outcome_of("forecast_intervals", "day_ahead_errors")
     outcome.assert_covers("gtp, dt, id_foreca, value", "day_ahead_errors WHERE dt >= '2024-03-23'")
-    assert outcome.holds("""
-        SELECT bool_and(low <= high), avg((fact BETWEEN low AND high)::INT) BETWEEN 0.7 AND 0.95
-        FROM result""")
+    assert outcome.holds("SELECT low IS NULL, high IS NULL FROM result")
 
 
 def test_history_size_is_within_five_percent(outcome_of):
@@ -151,6 +158,13 @@ def test_the_ensemble_covers_the_horizon(outcome_of):
     assert outcome.holds("SELECT len(member_predictions) = n_members, isfinite(spread) FROM result")
 
 
+def test_most_fitting_rows_are_out_of_some_bag_and_predicted_well(outcome_of):
+    outcome = outcome_of("out_of_bag_predictions", "model_features")
+    outcome.assert_covers("gtp, datetime_msc, fact", "model_features WHERE dataset = 'train'")
+    assert outcome.holds("SELECT count(prediction) / count(*) BETWEEN 0.65 AND 0.85 FROM result")
+    assert outcome.holds(BEATS_THE_MEAN)
+
+
 def test_a_reloaded_ensemble_covers_the_whole_year(outcome_of):
     outcome = outcome_of("score_saved_ensemble", "newest_weather", "build_training_set")
     expected = "newest_weather LEFT JOIN build_training_set USING (gtp, datetime_msc)"

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.metrics import r2_score
 from daybeam.functions.times import instant
-from daybeam.models.boosting import BoostingParams, feature_importance, fit_boosted
+from daybeam.models.boosting import BoostingParams, feature_importance, fit_arranged, fit_boosted
 from daybeam.models.early_stopping import best_round, fit_early_stopping
 from daybeam.models.ensemble import (
+    MANIFEST,
     Ensemble,
     EnsembleParams,
     bootstrap_sample,
@@ -115,11 +116,32 @@ def test_a_saved_ensemble_predicts_alike_and_guards_its_features(spark, rows, en
     assert rows_of(score(loaded, rows)) == rows_of(score(ensemble, rows))
 
     (tmp_path / "other").mkdir()
-    (tmp_path / "other" / "manifest").write_text(json.dumps({"features": FEATURES[::-1]}))
+    (tmp_path / "other" / MANIFEST).write_text(json.dumps({"features": FEATURES[::-1]}))
     with pytest.raises(ValueError, match="expects the features"):
         Ensemble.load(spark, str(tmp_path / "other"))
 
 
+def test_a_fit_that_stopped_goes_on_with_the_missing_members(rows, ensemble, tmp_path, monkeypatch):
+    params, folder, seeds = replace(ensemble.params, parallel_fits=1), str(tmp_path / "model"), []
+
+    def fit_or_stop(sample, own, weight):
+        seeds.append(own.seed)
+        if len(seeds) == 3:
+            raise InterruptedError
+        return fit_arranged(sample, own, weight)
+
+    monkeypatch.setattr("daybeam.models.ensemble.fit_arranged", fit_or_stop)
+    with pytest.raises(InterruptedError):
+        fit_bagged(rows, params, folder)
+    fit_bagged(rows, params, folder)
+
+    assert len(seeds) == 4 and seeds[2] == seeds[3]
+    finished = Ensemble.load(rows.sparkSession, folder)
+    assert rows_of(score(finished, rows)) == rows_of(score(ensemble, rows))
+    with pytest.raises(ValueError, match="other settings"):
+        fit_bagged(rows, replace(params, boosting=replace(TINY, depth=2)), folder)
+
+
 def test_production_refuses_to_fit_on_nothing(spark, rows, tmp_path):
     nothing = rows.where("fact IS NULL")
     with pytest.raises(ValueError, match="0 rows to fit on"):

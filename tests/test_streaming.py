@@ -1,6 +1,8 @@
 """The streaming jobs under late, repeated and reordered input, and under crashes."""
 
 import uuid
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -97,6 +99,20 @@ def test_a_channel_s_last_reading_never_moves_back(feed, deliver):
     assert rows_of(meters.last_readings_table(feed).read()) == [(1, eight, 5), (2, eight, 6)]
 
 
+def test_a_job_that_never_ends_moves_on_with_the_clock(feed, deliver):
+    now = datetime.now(timezone(timedelta(hours=3))).replace(tzinfo=None)
+    just_now, ahead = now - timedelta(minutes=5), now + timedelta(hours=2)
+
+    def run_until_idle(feed):
+        job = meters.start_last_readings(replace(feed, every="1 second"))
+        job.processAllAvailable()
+        job.stop()
+        return job
+
+    deliver(run_until_idle, point_mains=[(1, just_now, 1.0), (1, ahead, 2.0)])
+    assert rows_of(meters.last_readings_table(feed).read()) == [(1, just_now, 1)]
+
+
 def test_daily_errors_follow_corrections_on_either_side(feed, deliver):
     half_past, start = at("2024-03-20 12:30"), errors.start_forecast_errors
 
