@@ -20,7 +20,7 @@ from daybeam.queries.snapshot import AS_OF, STORE_SETTING
 from daybeam.session import build_session
 from daybeam.sources.site import Site
 from daybeam.sources.weather_service import configured_service
-from daybeam.streaming import errors, meters, weather
+from daybeam.streaming import errors, incremental, meters, weather
 from daybeam.streaming.feed import Feed
 
 Args = argparse.Namespace
@@ -64,8 +64,12 @@ def _deliver(result: DataFrame, args: Args) -> None:
 def _daily(args: Args) -> None:
     """Store the day's weather and publish the forecast; repeat the command to resume a run."""
     run = _run(args)
-    service = configured_service(run.site.spark, run.as_of)
-    daily.run_daily(run, args.stages, _ensemble_params(args), service, args.keep_model)
+    if "weather" in args.stages:
+        daily.run_daily(run, ["weather"], service=configured_service(run.site.spark, run.as_of))
+    if "forecast" in args.stages:
+        if args.landing:
+            run = incremental.catch_up(Feed(run, args.landing))
+        daily.run_daily(run, ["forecast"], _ensemble_params(args), keep_model=args.keep_model)
 
 
 def _download(args: Args) -> None:
@@ -181,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = command(_daily, "site", "model")
     run.add_argument("--stages", nargs="+", choices=daily.STAGES, default=daily.STAGES)
+    run.add_argument("--landing", help="work incrementally, from the readings that land here")
     run.add_argument("--keep-model", action="store_true", help="save members as they are fitted")
 
     command(_fit, "site", "model").add_argument("model", help="folder for the ensemble")

@@ -2,17 +2,19 @@
 
 import uuid
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.operators.datasets import daily_vintages, past_scoring_sets
 from daybeam.operators.series import sort_series
-from daybeam.plans.merges import differences
+from daybeam.plans.merges import differences, merge_newest
 from daybeam.plans.run import Run
 from daybeam.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from daybeam.session import materialized
-from daybeam.sources.batch_table import BatchTable
+from daybeam.sources.batch_table import BATCH_COLUMN, BatchTable
+from daybeam.sources.keyed_table import KeyedTable
 from daybeam.sources.scans import Days, ParquetTable
 
 EXPORTED_SERIES = schema_of(
@@ -52,15 +54,32 @@ def backfill_scoring_sets(run: Run, first_run: date) -> DataFrame:
     return table.read(run_dates)
 
 
+def _stored_history(run: Run) -> BatchTable:
+    history = run.site.weather_history
+    if not isinstance(history, BatchTable):
+        raise TypeError("a history that lives in a database is maintained by that database")
+    return history
+
+
+def update_latest_weather(run: Run) -> KeyedTable:
+    """Merge what the history has gained into the table of newest forecasts, and return that."""
+    history, table = _stored_history(run), run.site.keyed("latest_weather")
+    if table.is_new():
+        merge_newest(table, history.origin.read(run.lookback("loadtime")), "inherited", "loadtime")
+    # A merge is named after the last batch of the history that it took in.
+    newest_first = sorted(history.labels().values(), reverse=True)
+    if pending := list(takewhile(lambda label: not table.has(label), newest_first)):
+        gained = history.stored_rows().where(F.col(BATCH_COLUMN) >= pending[-1]).drop(BATCH_COLUMN)
+        merge_newest(table, gained, pending[0], "loadtime")
+    return table
+
+
 def compact_weather_history(run: Run) -> None:
     """Rewrite the history without expired loads and same-day reruns.
 
     The old batches stay in place until the new one is complete, and are never deleted here.
     """
-    history = run.site.weather_history
-    if not isinstance(history, BatchTable):
-        raise TypeError("a history that lives in a database is maintained by that database")
-    history.rewrite(daily_vintages(run.weather()), _new_batch(run))
+    _stored_history(run).rewrite(daily_vintages(run.weather()), _new_batch(run))
 
 
 def export_station_series(run: Run, folder: str) -> DataFrame:

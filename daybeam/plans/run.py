@@ -45,6 +45,10 @@ class Run:
         """An earlier run, knowing only what was known then."""
         return replace(self, as_of=as_of, replayed=True)
 
+    def lookback(self, column: str) -> Days:
+        """The span of `column` that the run learns from."""
+        return Days.lookback(column, self.as_of, self.rules.history_days)
+
     def _known(self, rows: DataFrame, stamp: str) -> DataFrame:
         return rows.where(F.col(stamp) <= instant(self.as_of)) if self.replayed else rows
 
@@ -58,8 +62,8 @@ class Run:
 
     def weather(self, *spans: Days) -> DataFrame:
         """Every vintage loaded in the look-back."""
-        loads = Days.lookback("loadtime", self.as_of, self.rules.history_days)
-        return self._known(self.site.weather_history.read(loads, *spans), "loadtime")
+        loads = self.site.weather_history.read(self.lookback("loadtime"), *spans)
+        return self._known(loads, "loadtime")
 
     def latest_weather(self) -> DataFrame:
         """The newest vintage of every station-hour."""
@@ -76,8 +80,7 @@ class Run:
 
     def readings(self, *spans: Days) -> DataFrame:
         """The readings of the look-back."""
-        recent = Days.lookback("dt", self.as_of, self.rules.history_days)
-        return self._known(self.site.source("point_mains").read(*spans, recent), "dt")
+        return self._known(self.site.source("point_mains").read(self.lookback("dt"), *spans), "dt")
 
     def actuals(self, *spans: Days) -> DataFrame:
         """Each station's metered output per hour."""
@@ -85,9 +88,8 @@ class Run:
 
     def training_set(self) -> DataFrame:
         """The labelled past station-hours."""
-        return datasets.training_set(
-            self.weather(), self.stations(), self.actuals(), self.as_of, self.rules
-        )
+        weather, actuals = self.weather(self.lookback("datetime_msc")), self.actuals()
+        return datasets.training_set(weather, self.stations(), actuals, self.as_of, self.rules)
 
     def fitting_rows(self) -> DataFrame:
         """What a model learns from. Fits read it often, so it is computed here and now, once."""

@@ -76,7 +76,7 @@ def upsert_latest_weather(spark: SparkSession, data_dir: str, as_of: datetime =
     run = open_run(spark, data_dir, as_of)
     table = run.site.keyed("latest_weather")
     table.apply(run.latest_weather(), "initial")
-    recent = Days.lookback("loadtime", as_of, run.rules.history_days).condition()
+    recent = run.lookback("loadtime").condition()
     incoming = weather_rows(usable_responses(run.responses().where(recent)))
     merge_newest(table, incoming, run.name, "loadtime", break_ties=False)
     return table.read_with_actions(run.name)

@@ -7,14 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from daybeam.operators.series import keep_last
 from daybeam.plans.merges import merge_readings
 from daybeam.sources.keyed_table import KeyedTable
-from daybeam.sources.scans import Days
 from daybeam.streaming.feed import Feed
 
 
 def recent_readings(feed: Feed) -> DataFrame:
     """The landing readings that lie within the run's look-back, however late they come."""
-    lookback = Days.lookback("dt", feed.run.as_of, feed.run.rules.history_days)
-    return feed.stream("point_mains").where(lookback.condition())
+    return feed.stream("point_mains").where(feed.run.lookback("dt").condition())
 
 
 def hourly_output_table(feed: Feed) -> KeyedTable:

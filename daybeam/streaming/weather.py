@@ -14,7 +14,7 @@ from daybeam.schemas import DIGESTS, FEATURES, RESPONSES, STATION_HOUR
 from daybeam.session import cached
 from daybeam.sources.batch_table import BatchTable
 from daybeam.sources.keyed_table import KeyedTable
-from daybeam.sources.scans import Days, spread
+from daybeam.sources.scans import spread
 from daybeam.streaming.feed import Feed
 
 
@@ -49,10 +49,9 @@ def latest_weather_table(feed: Feed) -> KeyedTable:
 def start_latest_weather(feed: Feed) -> StreamingQuery:
     """Keep the newest forecast of every station-hour while history rows land in any order."""
     table = latest_weather_table(feed)
-    loads = Days.lookback("loadtime", feed.run.as_of, feed.run.rules.history_days)
     return feed.start(
         "latest_weather",
-        feed.stream("weather_history").where(loads.condition()),
+        feed.stream("weather_history").where(feed.run.lookback("loadtime").condition()),
         lambda rows, batch: merge_newest(table, rows, batch, "loadtime"),
     )
 

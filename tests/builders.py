@@ -1,6 +1,7 @@
 """Short ways to write down small inputs and to read results."""
 
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -46,6 +47,14 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def land(landing: str | Path, **tables: Iterable) -> None:
+    """Put one new file per table into a stream's landing folder."""
+    for name, rows in tables.items():
+        folder = Path(landing, name)
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), folder / f"{uuid.uuid4()}.parquet")
+
+
 def run_on(spark: SparkSession, folder: Path, **tables: Iterable) -> Run:
     """A run at `NOW` on the given rows, with its store in the same folder."""
     return Run(Site(spark, write_tables(folder / "data", **tables), str(folder / "store")), NOW)

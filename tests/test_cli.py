@@ -6,6 +6,8 @@ import pytest
 from daybeam.cli import build_parser, main
 from daybeam.queries.catalog import QUERIES
 from daybeam.queries.snapshot import STORE_SETTING
+from tests.builders import land, write_tables
+from tests.fleets import sunny_tables
 
 SITE = ["--data", "in", "--store", "out", "--as-of", "2024-03-30T10:00"]
 
@@ -25,6 +27,24 @@ def test_queries_see_what_the_jobs_stored(spark, sunny_dir, tmp_path, capsys):
     assert on_run_day == {"weather": 216, "forecast": 195}
 
 
+def test_an_incremental_run_keeps_a_model_that_the_scoring_stream_can_use(spark, tmp_path):
+    tables, store, landing = sunny_tables(), tmp_path / "store", str(tmp_path / "landing")
+    land(landing, **{name: tables.pop(name) for name in ("point_mains", "weather_responses")})
+    site = ["--data", write_tables(tmp_path / "data", **tables), "--store", str(store)]
+    site += ["--as-of", "2024-03-30T10:00", "--landing", landing]
+    main(["daily", *site, "--keep-model", "--members", "2", "--rounds", "1", "--depth", "2"])
+    main(["score", str(store / "models" / "run-20240330T100000"), *site])
+
+    published = pq.read_table(store / "tables" / "published_forecasts")["value"].to_pylist()
+    assert len(published) == 4 * 48 and max(published) > 0
+    assert pq.read_table(store / "streams" / "scoring" / "live_predictions").num_rows == 3 * 72
+
+
+def test_a_download_needs_a_service(spark):
+    with pytest.raises(SystemExit, match="spark.daybeam.weather.url"):
+        main(["download", *SITE])
+
+
 def test_the_daily_run_defaults_to_the_production_model():
     args = build_parser().parse_args(["daily", *SITE])
     assert (args.members, args.rounds, args.depth, args.uplift) == (50, 1000, 10, 1.06)

@@ -1,20 +1,22 @@
 """The streaming jobs under late, repeated and reordered input, and under crashes."""
 
-import uuid
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybeam.plans.daily import run_daily
+from daybeam.plans.run import Run
 from daybeam.sources.batch_table import BatchTable
-from daybeam.sources.site import SOURCE_SCHEMAS
+from daybeam.sources.site import Site
 from daybeam.streaming import errors, meters
 from daybeam.streaming import weather as weather_streams
 from daybeam.streaming.feed import Feed
-from tests.builders import arrow_table, at, body, meters_for, rows_of, run_on, weather
+from daybeam.streaming.incremental import catch_up
+from tests.builders import NOW, at, body, land, meters_for, rows_of, run_on, weather
+from tests.compare import assert_same_rows
 
 GTP = "GVIE0100"
 
@@ -34,11 +36,7 @@ def deliver(feed, monkeypatch):
         raise InterruptedError("cut off")
 
     def land_and_run(start, crash=False, **tables):
-        for name, rows in tables.items():
-            folder = Path(feed.landing, name)
-            folder.mkdir(parents=True, exist_ok=True)
-            landed = arrow_table(SOURCE_SCHEMAS[name], rows)
-            pq.write_table(landed, folder / f"{uuid.uuid4()}.parquet")
+        land(feed.landing, **tables)
         if crash:
             cut_off = pytest.raises(StreamingQueryException, match="cut off")
             with monkeypatch.context() as patch, cut_off:
@@ -132,3 +130,20 @@ def test_daily_errors_follow_corrections_on_either_side(feed, deliver):
     # The late reading moves the hour's stamp to 12:00, where no forecast matches it any more.
     deliver(start, point_mains=[(1, at("2024-03-20 12:00"), 300.0)])
     assert tracked() == []
+
+
+def test_an_incremental_run_prepares_the_same_sets_without_the_raw_tables(spark, odd_dir, tmp_path):
+    today = Run(Site(spark, odd_dir, str(tmp_path / "store")), NOW)
+    landing, yesterday = str(tmp_path / "landing"), replace(today, as_of=NOW - timedelta(days=1))
+    readings = pq.read_table(f"{odd_dir}/point_mains.parquet").to_pylist()
+    land(landing, point_mains=readings[500:])
+    catch_up(Feed(yesterday, landing))
+
+    land(landing, point_mains=readings[:500])
+    run_daily(today, stages=["weather"])
+    incremental = catch_up(Feed(today, landing))
+
+    for data_set in (Run.training_set, Run.scoring_set, Run.caps):
+        assert_same_rows(data_set(incremental), data_set(today))
+    raw_files = [file for file in incremental.training_set().inputFiles() if odd_dir in file]
+    assert [file.rsplit("/", 1)[1] for file in raw_files] == ["stations.parquet"]
