@@ -45,16 +45,6 @@ def period_start(ts: Column, length: str) -> Column:
     return F.window(ts, length)["start"]
 
 
-def hour_number(ts: Column) -> Column:
-    """A running number of the clock hour; cheaper to group by than `hour_start`."""
-    return (ts - instant(date.min)).cast("interval hour").cast("long")
-
-
-def hour_start(ts: Column) -> Column:
-    """`ts` truncated to the hour."""
-    return instant(date.min) + (ts - instant(date.min)).cast("interval hour")
-
-
 def just_before(ts: Column) -> Column:
     """The last representable time before `ts`."""
     return ts - F.expr("INTERVAL 1 MICROSECOND")

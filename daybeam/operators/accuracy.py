@@ -13,7 +13,7 @@ from daybeam.config import RULES, Rules
 from daybeam.functions.metrics import error_metrics, r2_score, rmse, sum_positive
 from daybeam.functions.stations import station_family
 from daybeam.functions.times import hours, lead_days, month_start
-from daybeam.operators.joins import look_up
+from daybeam.operators.joins import look_up, shuffled
 from daybeam.operators.published import FORECAST_HOUR, issued_in_time, join_errors
 from daybeam.operators.registry import capacities
 from daybeam.operators.series import aggregate_each, keep_last
@@ -71,7 +71,7 @@ def persistence_skill(errors: DataFrame, actuals: DataFrame) -> DataFrame:
         F.col("fact").alias("baseline"),
     )
     return (
-        errors.join(baselines, ["gtp", "dt"])
+        errors.join(shuffled(baselines), ["gtp", "dt"])
         .groupBy("gtp", "id_foreca")
         .agg(
             F.count("*").alias("n_hours"),
@@ -155,7 +155,7 @@ def worst_days(
     skies = latest_weather.groupBy("gtp", F.to_date("datetime_msc").alias("market_date")).agg(
         F.avg("cloudcover").alias("mean_cloudcover"), F.max("snowdepth").alias("max_snowdepth")
     )
-    return worst.join(skies, ["gtp", "market_date"], "left").select(
+    return worst.join(shuffled(skies), ["gtp", "market_date"], "left").select(
         "gtp",
         "day_rank",
         "market_date",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybeam.config import RULES, Rules
 from daybeam.functions.metrics import varies
-from daybeam.functions.times import hour_number, hours, instant, local_timestamp, month_start
+from daybeam.functions.times import hours, instant, local_timestamp, month_start, period_start
 from daybeam.operators.datasets import drop_zero_labels, join_actuals
 from daybeam.operators.limits import join_caps
 from daybeam.operators.registry import filter_station_families
@@ -26,10 +26,10 @@ def label_outcomes(past_weather: DataFrame, actuals: DataFrame) -> DataFrame:
         .when(fact == 0, "zero_fact")
         .otherwise("fitted")
     )
-    metered = actuals.withColumn("clock_hour", hour_number(reading_time))
+    metered = actuals.withColumn("clock_hour", period_start(reading_time, "1 hour"))
     # Metered hours without weather count for nothing, but prove that the station has a meter.
     tallies = (
-        past_weather.withColumn("clock_hour", hour_number(weather_time))
+        past_weather.withColumn("clock_hour", period_start(weather_time, "1 hour"))
         .join(metered, ["gtp", "clock_hour"], "full")
         .groupBy("gtp", outcome.alias("outcome"))
         .agg(F.count(weather_time).alias("n_hours"), F.count(reading_time).alias("n_metered"))

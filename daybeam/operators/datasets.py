@@ -13,9 +13,26 @@ from daybeam.config import RULES, Rules
 from daybeam.functions.sampling import keyed_uniform
 from daybeam.functions.stations import encode_station
 from daybeam.functions.times import calendar_features, ceil_date, instant, run_bounds, time_of_day
+from daybeam.operators.joins import shuffled
 from daybeam.operators.registry import join_capacity
 from daybeam.operators.series import explode_dates, keep_last
-from daybeam.schemas import FEATURES, PAST_SCORING_SETS, SCORING_SET, STATION_HOUR, TRAINING_SET
+from daybeam.schemas import (
+    FEATURES,
+    MODEL_MEASURES,
+    PAST_SCORING_SETS,
+    SCORING_SET,
+    STATION_HOUR,
+    TRAINING_SET,
+)
+
+
+def narrowed_to(weather: DataFrame, *needed: str) -> DataFrame:
+    """Drop the columns behind the last `needed` one, before vintages are sorted and shuffled.
+
+    Ties between vintages go by the columns in order, so those behind cannot change a needed value.
+    """
+    last = max(map(weather.columns.index, ("loadtime", *needed)))
+    return weather.drop(*weather.columns[last + 1 :])
 
 
 def latest_vintage(weather: DataFrame) -> DataFrame:
@@ -26,7 +43,7 @@ def latest_vintage(weather: DataFrame) -> DataFrame:
 def latest_vintage_with_loads(weather: DataFrame) -> DataFrame:
     """`latest_vintage` with `n_loads`, the number of downloads that covered the station-hour."""
     loads = weather.groupBy(*STATION_HOUR).agg(F.count_distinct("loadtime").alias("n_loads"))
-    counted = latest_vintage(weather).join(loads, list(STATION_HOUR))
+    counted = latest_vintage(weather).join(shuffled(loads), list(STATION_HOUR))
     return counted.select(*weather.columns, "n_loads")
 
 
@@ -52,7 +69,8 @@ def join_actuals(weather: DataFrame, actuals: DataFrame) -> DataFrame:
 
     An hour first read at :30 lacks half its energy, so it must not label on-the-hour weather.
     """
-    return weather.join(actuals.withColumnRenamed("dt", "datetime_msc"), list(STATION_HOUR), "left")
+    labels = actuals.withColumnRenamed("dt", "datetime_msc")
+    return weather.join(shuffled(labels), list(STATION_HOUR), "left")
 
 
 def drop_unlabelled(df: DataFrame) -> DataFrame:
@@ -125,7 +143,8 @@ def past_scoring_sets(
         F.date_add(F.to_date(loaded), rules.history_days),
     )
     seen = (
-        weather.withColumns({"earliest": earliest, "latest": latest})
+        narrowed_to(weather, *MODEL_MEASURES)
+        .withColumns({"earliest": earliest, "latest": latest})
         .transform(explode_dates, "run_date", F.col("earliest"), F.col("latest"))
         .drop("earliest", "latest")
     )

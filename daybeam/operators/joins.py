@@ -1,4 +1,8 @@
-"""Joins of raw rows, whose keys may be hot, to tables that grow with the fleet."""
+"""Joins whose strategy rests on what is known or measured, not on Spark's estimate.
+
+Spark judges a table by its files. Time series compress to a few bytes a row, so files that look
+small enough to broadcast can hold millions of rows and unpack to hundreds of megabytes.
+"""
 
 from collections.abc import Sequence
 
@@ -11,7 +15,8 @@ BROADCAST_SETTING = "spark.daybeam.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
-_BYTES_PER_ROW = 32
+# What a row takes in a broadcast hash table, besides its texts.
+_BYTES_PER_ROW = 80
 _BYTES_PER_FIELD = 8
 
 
@@ -25,6 +30,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the hours, so that neither side is ever broadcast."""
+    return df.hint("merge")
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure a side of a join that is usually small but has no bound, and mark it accordingly."""
+    return F.broadcast(df) if fits_broadcast(df) else shuffled(df)
+
+
 def look_up(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `dimension`, which has one row per key, without piling a hot key on one task.
 
@@ -36,4 +51,4 @@ def look_up(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataF
         return rows.join(F.broadcast(dimension), list(keys), "left")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return dealt.join(shuffled(copies), [*keys, "_salt"], "left").drop("_salt")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from daybeam.config import RULES, Rules
 from daybeam.functions.output import round_hundreds
 from daybeam.functions.stations import contains_any, extract_station_code, station_family
-from daybeam.functions.times import hour_number, hour_start, month_start, run_bounds
-from daybeam.operators.joins import fits_broadcast, look_up
+from daybeam.functions.times import month_start, period_start, run_bounds
+from daybeam.operators.joins import fits_broadcast, look_up, shuffled
 from daybeam.operators.registry import capacities
 from daybeam.operators.series import keep_last
 from daybeam.schemas import HOURLY_OUTPUT
@@ -53,14 +53,10 @@ def output_channels(points: DataFrame, params: DataFrame, rules: Rules = RULES)
 
 
 def _add_up_hours(pieces: DataFrame, key: str) -> DataFrame:
-    return (
-        pieces.groupBy(key, hour_number(F.col("dt")).alias("_hour"))
-        .agg(
-            F.min("dt").alias("dt"),
-            F.sum("total").alias("total"),
-            F.sum("n_readings").alias("n_readings"),
-        )
-        .drop("_hour")
+    return pieces.groupBy(key, period_start(F.col("dt"), "1 hour").alias("hour_start")).agg(
+        F.min("dt").alias("dt"),
+        F.sum("total").alias("total"),
+        F.sum("n_readings").alias("n_readings"),
     )
 
 
@@ -75,7 +71,7 @@ def join_meter_tables(channels: DataFrame, readings: DataFrame) -> DataFrame:
     if fits_broadcast(channels):
         channels = F.broadcast(channels)
     else:
-        pieces = _add_up_hours(pieces, "id_pp")
+        pieces, channels = _add_up_hours(pieces, "id_pp"), shuffled(channels)
     return pieces.join(channels, "id_pp").select("gtp", "dt", "total", "n_readings")
 
 
@@ -85,12 +81,8 @@ def hourly_rollup(pieces: DataFrame) -> DataFrame:
     `dt` is the hour's earliest reading and is not truncated. `fact` is the rounded `total`. The
     result is itself a valid piece, so stored hours can take in late readings.
     """
-    return (
-        _add_up_hours(pieces, "gtp")
-        .withColumn("hour_start", hour_start(F.col("dt")))
-        .withColumn("fact", round_hundreds(F.col("total")))
-        .select(*HOURLY_OUTPUT.names)
-    )
+    hours = _add_up_hours(pieces, "gtp")
+    return hours.withColumn("fact", round_hundreds(F.col("total"))).to(HOURLY_OUTPUT)
 
 
 def meter_source(

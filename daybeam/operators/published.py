@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.functions.times import lead_days
-from daybeam.operators.joins import look_up
+from daybeam.operators.joins import look_up, shuffled
 from daybeam.operators.registry import capacities
 from daybeam.operators.series import interpolate_gaps, keep_last, union_batches
 
@@ -88,7 +88,7 @@ def join_errors(forecasts: DataFrame, actuals: DataFrame, how: str = "inner") ->
     A `left` join keeps the others as well, with nulls.
     """
     metered = actuals.select("gtp", "dt", "fact").where(F.col("fact").isNotNull())
-    paired = forecasts.join(metered, ["gtp", "dt"], how)
+    paired = forecasts.join(shuffled(metered), ["gtp", "dt"], how)
     return paired.withColumn("error", F.col("value") - F.col("fact"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybeam.models.ensemble import EnsembleParams, fit_bagged, score
 from daybeam.operators.datasets import fitting_rows, select_features
+from daybeam.operators.joins import shuffled
 from daybeam.operators.limits import apply_limits, cap_lookback, hourly_caps, shape_output
 from daybeam.operators.published import newest_forecasts
 from daybeam.operators.series import union_batches
@@ -51,12 +52,13 @@ def forecast_generation(
 
 def limit_outside_model(run: Run, model_id: str) -> DataFrame:
     """Apply our limits to another model's newest `raw_value`; an hour that it lacks counts as 0."""
-    horizon = run.site.published_forecasts.read(Days("dt", *run.rules.horizon_days(run.as_of)))
+    horizon = run.published(Days("dt", *run.rules.horizon_days(run.as_of)))
     raw = newest_forecasts(horizon.where(F.col("id_foreca") == model_id)).select(
         "gtp", F.col("dt").alias("datetime_msc"), F.col("value").alias("raw_value")
     )
-    scored = run.scoring_set().join(raw, list(STATION_HOUR), "left").fillna(0, ["raw_value"])
-    return apply_limits(scored, hourly_caps(run.recent_training_set()), "raw_value", run.rules)
+    scored = run.scoring_set().join(shuffled(raw), list(STATION_HOUR), "left")
+    caps = hourly_caps(run.recent_training_set())
+    return apply_limits(scored.fillna(0, ["raw_value"]), caps, "raw_value", run.rules)
 
 
 def backtest(
@@ -74,5 +76,5 @@ def backtest(
     starts = [datetime.combine(run_date, run.as_of.time()) for run_date in sorted(set(run_dates))]
     replays = map_concurrently(run.site.spark, replay, starts, parallel_runs)
     actuals = run.actuals(Days("dt", starts[0].date(), run.rules.horizon_days(starts[-1])[1]))
-    compared = union_batches(*replays).join(actuals, ["gtp", "dt"], "left")
+    compared = union_batches(*replays).join(shuffled(actuals), ["gtp", "dt"], "left")
     return compared.select("run_date", "gtp", "dt", "cap", "value", "fact")

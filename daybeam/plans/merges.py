@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.functions.output import round_hundreds
+from daybeam.operators.joins import shuffled
 from daybeam.operators.meters import hourly_rollup, join_meter_tables
 from daybeam.operators.series import keep_last, precedence
 from daybeam.session import cached
@@ -41,7 +42,7 @@ def merge_newest(
     with cached(incoming):
         stored = table.lookup(incoming).select(*table.keys, rank.alias("stored_rank"))
         winners = (
-            incoming.join(stored, list(table.keys), "left")
+            incoming.join(shuffled(stored), list(table.keys), "left")
             .where(stored_rank.isNull() | (rank > stored_rank))
             .withColumn("action", F.when(stored_rank.isNull(), INSERTED).otherwise(UPDATED))
             .drop("stored_rank")
@@ -71,7 +72,7 @@ def merge_readings(table: KeyedTable, channels: DataFrame, readings: DataFrame,
     with cached(incoming):
         stored = table.lookup(incoming).select(*table.keys, F.struct("fact", *sums).alias("before"))
         merged = (
-            incoming.join(stored, list(table.keys), "left")
+            incoming.join(shuffled(stored), list(table.keys), "left")
             .withColumns(sums)
             .withColumn("fact", round_hundreds(F.col("total")))
             .withColumn("action", action)

@@ -65,9 +65,10 @@ class Run:
         loads = self.site.weather_history.read(self.lookback("loadtime"), *spans)
         return self._known(loads, "loadtime")
 
-    def latest_weather(self) -> DataFrame:
-        """The newest vintage of every station-hour."""
-        return datasets.latest_vintage(self.weather())
+    def latest_weather(self, *needed: str) -> DataFrame:
+        """The newest vintage of every station-hour; cheaper if only some columns are `needed`."""
+        weather = datasets.narrowed_to(self.weather(), *needed) if needed else self.weather()
+        return datasets.latest_vintage(weather)
 
     def meter_layout(self) -> tuple[DataFrame, DataFrame]:
         """The metering points and their channels."""

@@ -68,7 +68,7 @@ def daylight_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def night_generation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The days with output metered in the dark, the sign of a wrong meter clock or zone offset."""
     run = open_run(spark, data_dir, as_of)
-    return dataset_quality.night_generation(run.latest_weather(), run.actuals())
+    return dataset_quality.night_generation(run.latest_weather("sunrise", "sunset"), run.actuals())
 
 
 def meter_clock_shift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -32,6 +32,9 @@ _PREFERRED_SETTINGS = {
     # Weather unpacks to 25 times its stored size, and a task sorts its whole split.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Trust the size of compressed files little, and the measured size of a shuffle more.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Otherwise a cached micro-batch is written as one tiny file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

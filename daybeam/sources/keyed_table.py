@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybeam.operators.joins import broadcast_if_small
 from daybeam.operators.series import dates_in, keep_last
 from daybeam.schemas import TEXT, schema_of
 from daybeam.sources.batch_table import BATCH_COLUMN, BatchTable
@@ -79,13 +80,14 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`, reading only the dates that they touch."""
         versions = self._on_dates_of(wanted, self.time_key)
-        matching = versions.join(wanted.select(*self.keys), list(self.keys), "left_semi")
+        wanted_keys = broadcast_if_small(wanted.select(*self.keys))
+        matching = versions.join(wanted_keys, list(self.keys), "left_semi")
         return self._newest(matching).to(self.schema)
 
     def lookup_days(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the station-days in `wanted`, given as `gtp` and `day`."""
         versions = self._on_dates_of(wanted, "day").withColumn("day", F.to_date(self.time_key))
-        matching = versions.join(wanted, ["gtp", "day"], "left_semi")
+        matching = versions.join(broadcast_if_small(wanted), ["gtp", "day"], "left_semi")
         return self._newest(matching).to(self.schema)
 
     def compact(self, batch: str) -> None:
@@ -96,7 +98,9 @@ class KeyedTable:
         return self.batches.stored_rows(on=dates_in(wanted, column) if column else None)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return keep_last(versions, self.keys, [BATCH_COLUMN]).where(F.col("action") != DELETED)
+        # A key has at most one row per batch, so combining before the shuffle would save little.
+        by_key = versions.repartition(*self.keys)
+        return keep_last(by_key, self.keys, [BATCH_COLUMN]).where(F.col("action") != DELETED)
 
     def _current(self, *spans: Days) -> DataFrame:
         versions = self.batches.stored_rows(*spans)
@@ -104,9 +108,9 @@ class KeyedTable:
         labels = self.batches.labels().values()
         if len(labels) < 2:
             return present
-        # The oldest batch is the bulk. While Spark finds the later ones small enough to
-        # broadcast, it passes through without a shuffle.
+        # The oldest batch is the bulk. While the later ones are small, it is never shuffled.
         in_oldest = F.col(BATCH_COLUMN) == min(labels)
         later = versions.where(~in_oldest)
-        untouched = present.where(in_oldest).join(later, list(self.keys), "left_anti")
+        changed_keys = broadcast_if_small(later.select(*self.keys))
+        untouched = present.where(in_oldest).join(changed_keys, list(self.keys), "left_anti")
         return self._newest(later).unionByName(untouched)

@@ -83,11 +83,15 @@ def meters_for(*codes: str) -> dict[str, list]:
 
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply settings that the session does not have otherwise, for the length of a block."""
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

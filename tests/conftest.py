@@ -53,5 +53,10 @@ def sunny_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Plan as if every table were too large to broadcast."""
-    with spark_settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = (
+        BROADCAST_SETTING,
+        "spark.sql.autoBroadcastJoinThreshold",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold",
+    )
+    with spark_settings(spark, dict.fromkeys(limits, -1)):
         yield

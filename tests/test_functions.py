@@ -92,7 +92,7 @@ def test_hours_are_truncated_whatever_the_session_zone(check):
         at("2024-03-31 02:59:59.999999"): at("2024-03-31 02:00"),
         at("1969-12-31 23:30"): at("1969-12-31 23:00"),
     }
-    check(times.hour_start, "timestamp_ntz", cases)
+    check(lambda ts: times.period_start(ts, "1 hour"), "timestamp_ntz", cases)
 
 
 def test_run_bounds_are_midnights_around_the_run_day(evaluate):

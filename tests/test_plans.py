@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from daybeam.operators.joins import BROADCAST_SETTING
 from daybeam.queries.catalog import QUERIES
 from daybeam.schemas import READINGS, WEATHER
 from daybeam.sources.scans import Days, ParquetTable
-from tests.builders import at, frame, rows_of, run_on, weather
+from tests.builders import at, frame, rows_of, run_on, spark_settings, weather
 
 REPORTS = [
     "model_features",
@@ -55,6 +56,16 @@ def test_at_scale_nothing_is_broadcast_paired_or_sent_to_one_task(query_plan, na
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", query_plan(name))
 
 
+@pytest.mark.parametrize(
+    "name", ["latest_weather", "persistence_skill", "worst_forecast_days", "refresh_hourly_actuals"]
+)
+def test_small_files_alone_never_get_hourly_rows_broadcast(spark, query_plan, name):
+    trusting = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": "1g"}
+    with spark_settings(spark, trusting):
+        joins = re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: (.*)", query_plan(name))
+    assert all(re.fullmatch(r"\[id_point#\w+\]", keys) for keys in joins)
+
+
 def test_readings_are_filtered_at_the_scan_and_shuffled_once(query_plan):
     plan = query_plan("hourly_actuals")
     assert "GreaterThanOrEqual(dt,2023-03-31T00:00)" in plan
