@@ -36,8 +36,6 @@ _PREFERRED_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Otherwise a cached micro-batch is written as one tiny file per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -67,6 +67,11 @@ class BatchTable:
     time_columns: tuple[str, ...] = ()
     origin: Table | None = None
     gather: bool = False
+    _pinned: tuple[_Batch, ...] | None = None
+
+    def snapshot(self) -> "BatchTable":
+        """The table as it is now, for several reads that a writer must not come between."""
+        return replace(self, _pinned=tuple(self._finished()))
 
     def has(self, batch: str) -> bool:
         """Whether a write under this name has finished."""
@@ -126,6 +131,8 @@ class BatchTable:
         return list(map(_Batch.at, list_paths(self.spark, f"{self.path}/{BATCH_COLUMN}=*")))
 
     def _finished(self) -> list[_Batch]:
+        if self._pinned is not None:
+            return list(self._pinned)
         markers = list_paths(self.spark, f"{self.path}/{BATCH_COLUMN}=*/_SUCCESS")
         return list(map(_Batch.at, markers))
 

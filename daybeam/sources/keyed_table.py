@@ -103,9 +103,9 @@ class KeyedTable:
         return keep_last(by_key, self.keys, [BATCH_COLUMN]).where(F.col("action") != DELETED)
 
     def _current(self, *spans: Days) -> DataFrame:
-        versions = self.batches.stored_rows(*spans)
+        batches = self.batches.snapshot()
+        versions, labels = batches.stored_rows(*spans), batches.labels().values()
         present = versions.where(F.col("action") != DELETED)
-        labels = self.batches.labels().values()
         if len(labels) < 2:
             return present
         # The oldest batch is the bulk. While the later ones are small, it is never shuffled.

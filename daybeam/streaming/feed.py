@@ -58,10 +58,18 @@ class Feed:
         store: Callable[[DataFrame, str], object],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Call `store` with every micro-batch and a name that is the same when it is replayed."""
+        """Call `store` with every micro-batch and a name that is the same when it is replayed.
+
+        The name includes the id of the checkpoint. A job that is set up afresh counts from 0
+        again, and its batches must not be mistaken for those that a shared table already has.
+        """
 
         def handle(batch: DataFrame, number: int) -> None:
-            store(batch, f"{job}-{number}")
+            # This session is the stream's own. Let it cache a small batch in few partitions.
+            spark = batch.sparkSession
+            spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store(batch, f"{job}-{stream_id[:8]}-{number}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (

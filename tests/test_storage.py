@@ -73,6 +73,13 @@ def test_a_write_that_stops_midway_is_invisible_and_can_be_repeated(spark, batch
     assert rows_of(batch_table.read(), "val") == [(1,), (2,)]
 
 
+def test_a_snapshot_ignores_later_writes(batch_table, readings):
+    batch_table.append(readings((1, MARCH, 1.0)), "first")
+    snapshot = batch_table.snapshot()
+    batch_table.rewrite(readings((2, MARCH, 2.0)), "second")
+    assert (list(snapshot.labels()), rows_of(snapshot.read(), "val")) == (["first"], [(1,)])
+
+
 def test_a_write_needs_all_columns_and_a_plain_name(batch_table, readings):
     with pytest.raises(ValueError, match="lacks the column.* val"):
         batch_table.append(readings().drop("val"), "first")

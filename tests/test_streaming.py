@@ -60,6 +60,16 @@ def test_a_response_is_stored_once_however_often_it_lands(feed, deliver):
     assert rows_of(feed.run.site.quarantine.read(), "body") == [(None,), ("",)]
 
 
+def test_an_ingest_job_that_is_set_up_afresh_still_adds_to_the_history(feed, tmp_path, monkeypatch):
+    for day in (29, 30):
+        fresh = replace(feed, landing=str(tmp_path / f"landing-{day}"))
+        monkeypatch.setattr(Feed, "folder", lambda feed, job: f"{feed.landing}-state")
+        response = GTP, at(f"2024-03-{day}"), 200, body({"datetime": "12:00:00"})
+        land(fresh.landing, weather_responses=[response])
+        weather_streams.start_ingest(fresh).awaitTermination()
+    assert feed.run.site.weather_history.read().count() == 2
+
+
 def test_older_weather_replaces_nothing_and_ties_ignore_arrival(feed, deliver):
     def load(gtp, temp, day="2024-03-30"):
         return weather(gtp, "2024-03-31", day, temp=temp)
