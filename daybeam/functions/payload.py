@@ -1,10 +1,12 @@
 """Expressions that decode the weather service's JSON answers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from daybeam.schemas import DOUBLE, HOURLY_FIELDS, MEASURES, TEXT, schema_of
+from daybeam.schemas import BOOLEAN, DOUBLE, HOURLY_FIELDS, MEASURES, TEXT, schema_of
 
 # The measures that come as numbers. The service leaves `solarenergy` blank at night.
 NUMBER_FIELDS = tuple(name for name in MEASURES if name != "solarenergy")
@@ -19,10 +21,19 @@ _STRICT_JSON = {
 def _day_schema(number: DataType, with_hours: bool) -> StructType:
     day = schema_of(datetime=TEXT, sunrise=TEXT, sunset=TEXT)
     fields = {name: number if name in NUMBER_FIELDS else TEXT for name in HOURLY_FIELDS}
-    hours = ArrayType(schema_of(datetime=TEXT, **fields))
+    hours = ArrayType(schema_of(datetime=TEXT, **fields | {"preciptype": VariantType()}))
     return schema_of(day, hours=hours) if with_hours else day
 
 
+def _envelope_schema(tzoffset: DataType, days: DataType) -> StructType:
+    return schema_of(bodies=ArrayType(schema_of(tzoffset=tzoffset, days=days)), end=BOOLEAN)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def finite(number: Column) -> Column:
     """The number, or null in place of NaN and the infinities."""
     return F.when(F.abs(number) < float("inf"), number)
@@ -42,30 +53,33 @@ def parse_payload(body: Column, with_hours: bool = True) -> Column:
     `from_json` gives up on all days when one value has the wrong type. A body that it rejects is
     therefore read again as a variant, which is slower but loses only the offending value.
     """
-    # Parsers stop after the first value; nesting the body makes trailing text an error.
-    nested = F.concat(F.lit('{"outer":[{"body":'), body, F.lit("}]}"))
+    # Parsers ignore what follows the first value. In this envelope such text is an error, a second
+    # body, or it keeps the parser from reaching the end.
+    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"end":true}'))
     days = ArrayType(_day_schema(DOUBLE, with_hours))
-    typed = schema_of(body=schema_of(tzoffset=DOUBLE, days=days))
-    attempt = F.from_json(nested, schema_of(outer=ArrayType(typed), rejected=TEXT), _STRICT_JSON)
+    typed = _envelope_schema(DOUBLE, days)
+    loose = _envelope_schema(VariantType(), ArrayType(_day_schema(TEXT, with_hours)))
+
+    def sole_body(parsed: Column) -> Column:
+        return F.when(parsed["end"] & (F.size(parsed["bodies"]) == 1), F.get(parsed["bodies"], 0))
 
-    def from_texts(loose: Column) -> Column:
-        tzoffset = F.to_json(loose["tzoffset"]).try_cast("double")
-        return F.struct(tzoffset.alias("tzoffset"), loose["days"].try_cast(days).alias("days"))
+    def convert(parsed: Column) -> Column:
+        texts = sole_body(parsed)
+        tzoffset = F.to_json(texts["tzoffset"]).try_cast("double")
+        return F.struct(tzoffset.alias("tzoffset"), texts["days"].try_cast(days).alias("days"))
 
     def settle(strict: Column) -> Column:
-        texts = schema_of(tzoffset=VariantType(), days=ArrayType(_day_schema(TEXT, with_hours)))
-        loose = F.try_variant_get(F.try_parse_json(nested), "$.outer[0].body", texts.simpleString())
-        lenient = F.transform(F.array(loose), from_texts)[0]
-        return F.when(strict["rejected"].isNull(), strict["outer"][0]["body"]).otherwise(lenient)
+        lenient = F.try_variant_get(F.try_parse_json(envelope), "$", loose.simpleString())
+        accepted = F.when(strict["rejected"].isNull(), sole_body(strict))
+        return accepted.otherwise(_let(lenient, convert))
 
-    # Binding a parse to a lambda variable runs it once, however many fields are taken from it.
-    return F.transform(F.array(attempt), settle)[0]
+    return _let(F.from_json(envelope, schema_of(typed, rejected=TEXT), _STRICT_JSON), settle)
 
 
-def flatten_preciptype(text: Column) -> Column:
-    """A JSON list of precipitation kinds as `rain,snow`; the text `None` for anything else."""
-    kinds = F.from_json(F.when(text.startswith("[") & (text != "[]"), text), ArrayType(TEXT))
-    return F.coalesce(F.array_join(kinds, ","), F.lit("None"))
+def flatten_preciptype(kinds: Column) -> Column:
+    """A variant list of precipitation kinds as `rain,snow`; the text `None` for anything else."""
+    listed = kinds.try_cast(ArrayType(TEXT))
+    return F.when(F.size(listed) > 0, F.array_join(listed, ",")).otherwise("None")
 
 
 def clean_solarenergy(text: Column) -> Column:

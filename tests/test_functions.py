@@ -67,7 +67,7 @@ def test_only_finite_numbers_are_read(check):
 def test_precipitation_kinds_keep_their_order(check):
     lists = {'["rain"]': "rain", '["snow","rain"]': "snow,rain"}
     others = dict.fromkeys(["[]", " ", "rain", "[rain", None], "None")
-    check(payload.flatten_preciptype, "string", lists | others)
+    check(lambda text: payload.flatten_preciptype(F.try_parse_json(text)), "string", lists | others)
 
 
 def test_local_time_needs_a_complete_valid_label(check):
