@@ -51,6 +51,8 @@ def _run(args: Args) -> Run:
 
 def _ensemble_params(args: Args) -> EnsembleParams:
     boosting = BoostingParams(**{name: getattr(args, name) for name in BOOSTING_OPTIONS})
+    if args.study is not None:
+        boosting = tuning.tuned_params(_run(args).site.tuning_trials.read(), args.study, boosting)
     return EnsembleParams(args.members, boosting)
 
 
@@ -161,6 +163,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     site.add_argument("--leading-gap", choices=("cap", "zero"), default=RULES.leading_gap)
 
     model.add_argument("--members", type=int, default=EnsembleParams.members)
+    model.add_argument("--study", type=int, help="take the settings of this search's best trial")
     for name, kind in BOOSTING_OPTIONS.items():
         option = f"--{name.replace('_', '-')}"
         model.add_argument(option, type=kind, default=getattr(BoostingParams, name))

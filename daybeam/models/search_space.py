@@ -33,6 +33,10 @@ class Choice:
         """A value from the cell."""
         return self.options[cell]
 
+    def parse(self, logged: str) -> Setting:
+        """The value that a text in the log stands for."""
+        return logged
+
 
 @dataclass(frozen=True)
 class Range:
@@ -78,6 +82,10 @@ class Range:
         number = min(max(math.exp(point) if self.logarithmic else point, self.low), self.high)
         return round(number) if self.whole else float(number)
 
+    def parse(self, logged: str) -> Setting:
+        """The value that a text in the log stands for."""
+        return int(logged) if self.whole else float(logged)
+
 
 Space = Mapping[str, Choice | Range]
 

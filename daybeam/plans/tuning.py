@@ -1,11 +1,14 @@
 """The parameter search, which is started by hand and is no part of the daily run."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybeam.models.boosting import BoostingParams
 from daybeam.models.search import SearchParams, search_params, trial_report
+from daybeam.models.search_space import SEARCH_SPACE
 from daybeam.operators.datasets import holdout_split
 from daybeam.operators.trials import best_trial
 from daybeam.plans.run import Run
@@ -20,6 +23,21 @@ def latest_study(trials: DataFrame) -> int:
     return 1 if study_id is None else study_id
 
 
+def tuned_params(trials: DataFrame, study_id: int, base: BoostingParams) -> BoostingParams:
+    """`base` with the searched settings of the study's best trial on the validation rows."""
+    study = trials.where((F.col("study_id") == study_id) & F.col("score").isNotNull())
+    best = study.orderBy(F.desc("score"), "trial_id").first()
+    if best is None:
+        raise ValueError(f"study {study_id} has no scored trial")
+    logged = dict(filter(None, best.params or ()))
+    settings = {
+        name: axis.parse(logged[axis.logged_as])
+        for name, axis in SEARCH_SPACE.items()
+        if logged.get(axis.logged_as) is not None
+    }
+    return replace(base, **settings)
+
+
 def tune(
     run: Run, trial_log: AppendableTable, study_id: int, search: SearchParams = SearchParams()
 ) -> DataFrame:

@@ -5,9 +5,14 @@ import os
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from daybeam.functions.times import instant
+from daybeam.operators.weather_quality import monthly_quantiles
 from daybeam.queries.catalog import QUERIES
 from daybeam.queries.statements import statement
+from daybeam.schemas import MEASURES
+from tests.builders import NOW
 from tests.compare import assert_same_rows, connect
 from tests.optima import least_blend_error, least_huber_loss
 
@@ -59,6 +64,17 @@ def test_weather_quantiles_keep_their_rank_error(outcome_of):
         WHERE month = month(datetime_msc) GROUP BY measure, month, pct, n""")
 
 
+def test_quantiles_keep_their_rank_error_far_beyond_the_size_of_the_sketch(spark):
+    count = 400_000
+    columns = dict.fromkeys(MEASURES, F.lit(None).cast("double"))
+    columns |= {"datetime_msc": instant(NOW), "temp": (F.col("id") * 7919 % count).cast("double")}
+    weather = spark.range(count, numPartitions=5).withColumns(columns)
+    quantiles = monthly_quantiles(weather).collect()
+    assert [(row.measure, row.n) for row in quantiles] == [("temp", count)] * 7
+    for row in quantiles:
+        assert row.quantile_value == pytest.approx(row.pct / 100 * count, abs=0.002 * count)
+
+
 def test_error_bands_keep_their_rank_error(outcome_of):
     outcome = outcome_of("approx_error_bands", "day_ahead_errors", "station_capacities")
     for band, share in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):

@@ -11,6 +11,7 @@ from daybeam.models.search import SearchParams, Trial, search_params, trial_repo
 from daybeam.models.search_space import SEARCH_SPACE, Experience, Range, draw_at_random
 from daybeam.operators.datasets import holdout_split
 from daybeam.operators.trials import param_importance
+from daybeam.plans.tuning import tuned_params
 from daybeam.queries.snapshot import open_run
 from daybeam.schemas import TRIALS
 from daybeam.sources.batch_table import BatchTable
@@ -114,3 +115,15 @@ def test_importance_is_the_share_of_variance_between_bins(spark):
     ]
     report = rows_of(param_importance(frame(spark, TRIALS, log)), "param", "n_bins", "importance")
     assert report == [("decisive", 4, 1), ("fixed", 1, 0), ("idle", 2, 0)]
+
+
+def test_a_fit_can_take_over_the_settings_that_validated_best(spark):
+    def params(**settings):
+        return [None, *({"name": name, "value": value} for name, value in settings.items())]
+
+    winner = params(depth="7", colsample_bylevel="2.1e-02", subsample=None, l2_leaf_reg="0.5")
+    rows = [(1, 1, params(depth="9"), 0.9, 0.5), (2, 1, winner, 0.7, 0.6), (3, 2, None, 1.0, None)]
+    trials, base = frame(spark, TRIALS, rows), BoostingParams(rounds=40)
+    assert tuned_params(trials, 1, base) == replace(base, depth=7, feature_share=0.021)
+    with pytest.raises(ValueError, match="no scored trial"):
+        tuned_params(trials, 2, base)
