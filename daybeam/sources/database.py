@@ -1,6 +1,7 @@
 """Tables in a relational database, reached through Spark's JDBC source."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from itertools import pairwise
@@ -19,9 +20,11 @@ from daybeam.sources.scans import Days, within
 SETTINGS_PREFIX = "spark.daybeam.jdbc"
 ROWS_PER_BATCH = 5000
 
-# Larger pages and log buffers than Derby's defaults, which make parallel inserts queue up.
-_DERBY_BULK_SETTINGS = {
-    "derby.storage.pageSize": 32 * 2**10,
+# A throwaway Derby database takes bulk inserts best with table locks and a lazily written log.
+_DERBY_BOOT_SETTINGS = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": -1,
+    "derby.system.durability": "test",
     "derby.storage.logBufferSize": 2**20,
     "derby.storage.logSwitchInterval": 2**27,
     "derby.storage.checkpointInterval": 2**27,
@@ -40,15 +43,31 @@ def connection_settings(spark: SparkSession, name: str) -> dict[str, str]:
     return {key.removeprefix(prefix): settings[key] for key in settings if key.startswith(prefix)}
 
 
+@contextmanager
+def _java_properties(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    system = spark.sparkContext._jvm.java.lang.System
+    before = {name: system.setProperty(name, str(value)) for name, value in settings.items()}
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                system.clearProperty(name)
+            else:
+                system.setProperty(name, value)
+
+
 def embedded_database(spark: SparkSession) -> dict[str, str]:
     """JDBC options for a new Derby database inside this process, for trials without a server."""
     folder = urlparse(scratch_folder(spark))
     if not runs_in_one_process(spark) or folder.scheme not in ("", "file"):
         raise ValueError(f"executors cannot share an embedded database; set {SETTINGS_PREFIX}.*")
-    settings = _DERBY_BULK_SETTINGS | {"derby.stream.error.file": f"{folder.path}.log"}
-    for name, value in settings.items():
-        spark.sparkContext.setSystemProperty(name, str(value))
-    return {"url": f"jdbc:derby:{folder.path};create=true"}
+    url = f"jdbc:derby:{folder.path};create=true"
+    # Derby reads its settings from the whole process when the first connection starts a database.
+    log_file = {"derby.stream.error.file": f"{folder.path}.log"}
+    with _java_properties(spark, _DERBY_BOOT_SETTINGS | log_file):
+        spark.read.jdbc(url, "SYS.SYSTABLES").isEmpty()
+    return {"url": url}
 
 
 @dataclass(frozen=True)
