@@ -15,7 +15,8 @@ from tests.fleets import write_odd_copy, write_sunny_fleet
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task gets four attempts, as it does on a cluster.
+            "spark.master": "local[*,4]",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs run best on quickly compiled code and little fresh memory.
             "spark.driver.extraJavaOptions": (
