@@ -101,6 +101,16 @@ class BoostedModel:
         examples = _examples(rows, self.unit, F.lit(1.0))
         return [mse * self.unit**2 for mse in self.trees.evaluateEachIteration(examples, "squared")]
 
+    def first_rounds(self, spark: SparkSession, rounds: int) -> "BoostedModel":
+        """The model as it stood after an earlier round.
+
+        Only MLlib's Java API offers the constructor that takes trees and their weights.
+        """
+        fitted = self.trees._java_obj
+        build = spark.sparkContext._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+        shorter = build(fitted.uid(), fitted.trees()[:rounds], fitted.treeWeights()[:rounds])
+        return BoostedModel(GBTRegressionModel(shorter).setFeaturesCol(VECTOR), self.unit)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, which appears only once it is complete."""
         draft = f"{path}.draft-{uuid.uuid4().hex}"

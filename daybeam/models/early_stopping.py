@@ -95,6 +95,4 @@ def fit_early_stopping(
     """The model as of its best round on the validation rows, and the curve that led to it."""
     with prepared_holdout(split_rows) as holdout:
         model, curve = boost_with_patience(holdout, params, patience)
-        if model.trees.getNumTrees != curve.best_round:
-            model = fit_arranged(holdout.train, replace(params, rounds=curve.best_round))
-    return model, curve
+    return model.first_rounds(split_rows.sparkSession, curve.best_round), curve

@@ -12,7 +12,7 @@ from daybeam.models.ensemble import Ensemble, fit_bagged
 from daybeam.operators.meter_quality import silence_report
 from daybeam.queries.snapshot import AS_OF, SMALL_ENSEMBLE, open_run
 from daybeam.schemas import WEATHER
-from daybeam.streaming import errors, meters, weather
+from daybeam.streaming import errors, incremental, meters, weather
 from daybeam.streaming.feed import Feed
 from daybeam.streaming.replay import replay
 
@@ -70,3 +70,12 @@ def stream_forecast_errors(
     feed = _open_feed(spark, data_dir, as_of)
     replay(feed, ["published_forecasts", "point_mains"], errors.start_forecast_errors)
     return errors.daily_errors_table(feed).read()
+
+
+def incremental_training_set(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The training set as an incremental run builds it, from the maintained hourly tables."""
+    feed = _open_feed(spark, data_dir, as_of)
+    replay(feed, ["point_mains"], meters.start_hourly_output)
+    return incremental.catch_up(feed).training_set()

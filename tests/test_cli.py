@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from daybeam.cli import build_parser, main
+from daybeam.models.ensemble import Ensemble
 from daybeam.queries.catalog import QUERIES
 from daybeam.queries.snapshot import STORE_SETTING
 from tests.builders import land, write_tables
@@ -12,8 +13,12 @@ from tests.fleets import sunny_tables
 SITE = ["--data", "in", "--store", "out", "--as-of", "2024-03-30T10:00"]
 
 
+def site_options(data_dir, folder):
+    return ["--data", data_dir, "--store", str(folder / "store"), "--as-of", "2024-03-30T10:00"]
+
+
 def test_queries_see_what_the_jobs_stored(spark, sunny_dir, tmp_path, capsys):
-    site = ["--data", sunny_dir, "--store", str(tmp_path / "store"), "--as-of", "2024-03-30T10:00"]
+    site = site_options(sunny_dir, tmp_path)
     main(["daily", *site, "--members", "2", "--rounds", "1", "--depth", "2"])
     main(["compact", *site])
     assert capsys.readouterr().out.strip().endswith("append-run-20240330T100000")
@@ -30,8 +35,8 @@ def test_queries_see_what_the_jobs_stored(spark, sunny_dir, tmp_path, capsys):
 def test_an_incremental_run_keeps_a_model_that_the_scoring_stream_can_use(spark, tmp_path):
     tables, store, landing = sunny_tables(), tmp_path / "store", str(tmp_path / "landing")
     land(landing, **{name: tables.pop(name) for name in ("point_mains", "weather_responses")})
-    site = ["--data", write_tables(tmp_path / "data", **tables), "--store", str(store)]
-    site += ["--as-of", "2024-03-30T10:00", "--landing", landing]
+    data_dir = write_tables(tmp_path / "data", **tables)
+    site = [*site_options(data_dir, tmp_path), "--landing", landing]
     main(["daily", *site, "--keep-model", "--members", "2", "--rounds", "1", "--depth", "2"])
     main(["score", str(store / "models" / "run-20240330T100000"), *site])
 
@@ -40,6 +45,31 @@ def test_an_incremental_run_keeps_a_model_that_the_scoring_stream_can_use(spark,
     assert pq.read_table(store / "streams" / "scoring" / "live_predictions").num_rows == 3 * 72
 
 
+def test_a_search_s_best_settings_can_be_backtested_and_fitted(spark, sunny_dir, tmp_path):
+    site = [*site_options(sunny_dir, tmp_path), "--rounds", "1"]
+    model = [*site, "--members", "1", "--study", "7"]
+    main(["tune", "7", *site, "--trials", "1", "--out", str(tmp_path / "trials")])
+    main(["backtest", "2024-03-25", *model, "--out", str(tmp_path / "backtest")])
+    main(["fit", str(tmp_path / "model"), *model])
+
+    (trial,) = pq.read_table(tmp_path / "trials").to_pylist()
+    fitted = Ensemble.load(spark, str(tmp_path / "model")).params.boosting
+    assert (fitted.depth, fitted.learning_rate) == (trial["depth"], trial["learning_rate"])
+    assert pq.read_table(tmp_path / "backtest").num_rows == 4 * 48
+
+
+def test_the_upkeep_commands_fill_their_tables(spark, sunny_dir, tmp_path):
+    site, landing = site_options(sunny_dir, tmp_path), str(tmp_path / "landing")
+    land(landing, point_mains=sunny_tables()["point_mains"])
+    main(["roll", *site])
+    main(["backfill", "2024-03-28", *site])
+    main(["export", str(tmp_path / "store" / "series"), *site])
+    main(["stream", "last-readings", *site, "--landing", landing])
+    written = ["tables/training_set", "tables/scoring_sets", "series"]
+    for table in [*written, "streams/last_readings/last_readings"]:
+        assert pq.read_table(tmp_path / "store" / table).num_rows > 0
+
+
 def test_a_download_needs_a_service(spark):
     with pytest.raises(SystemExit, match="spark.daybeam.weather.url"):
         main(["download", *SITE])

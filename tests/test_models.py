@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.metrics import r2_score
 from daybeam.functions.times import instant
-from daybeam.models.boosting import BoostingParams, feature_importance, fit_arranged, fit_boosted
+from daybeam.models.boosting import (
+    BoostedModel,
+    BoostingParams,
+    feature_importance,
+    fit_arranged,
+    fit_boosted,
+)
 from daybeam.models.early_stopping import best_round, fit_early_stopping
 from daybeam.models.ensemble import (
     MANIFEST,
@@ -176,9 +182,11 @@ def test_a_record_counts_only_while_patience_lasts(errors, best):
     assert best_round(errors, patience=3) == best
 
 
-def test_boosting_on_noise_stops_early_and_keeps_the_best_round(rows):
+def test_boosting_on_noise_stops_early_and_keeps_the_best_round(spark, rows, tmp_path):
     noise = holdout_split(rows.withColumn("fact", F.hash(*STATION_HOUR) / 1e6))
-    model, curve = fit_early_stopping(noise, replace(TINY, rounds=1000), patience=2)
+    best, curve = fit_early_stopping(noise, replace(TINY, rounds=1000), patience=2)
+    best.save(spark, str(tmp_path / "model"))
+    model = BoostedModel.load(spark, str(tmp_path / "model"))
 
     assert len(curve.validation_mse) == curve.best_round + 2
     assert model.trees.getNumTrees == curve.best_round
