@@ -24,7 +24,7 @@ UNLIMITED_MODEL = "23"
 
 # Queries are interactive, so they fit small models. With few rounds, a tree cannot afford to
 # choose among a tenth of the features as the production model's trees do.
-SMALL_MODEL = BoostingParams(rounds=5, depth=6, feature_share=1.0)
+SMALL_MODEL = BoostingParams(rounds=4, depth=8, feature_share=1.0)
 SMALL_ENSEMBLE = EnsembleParams(members=2, boosting=SMALL_MODEL, min_rows=0)
 
 
