@@ -45,7 +45,9 @@ BOOSTING_OPTIONS = {
 
 
 def _run(args: Args) -> Run:
-    rules = replace(RULES, uplift=args.uplift, leading_gap=args.leading_gap)
+    rules = replace(
+        RULES, uplift=args.uplift, leading_gap=args.leading_gap, zero_unrated=not args.keep_unrated
+    )
     return Run(Site(build_session(), args.data, args.store), args.as_of, rules)
 
 
@@ -161,6 +163,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     )
     site.add_argument("--uplift", type=float, default=RULES.uplift)
     site.add_argument("--leading-gap", choices=("cap", "zero"), default=RULES.leading_gap)
+    site.add_argument(
+        "--keep-unrated", action="store_true", help="do not zero stations that lack a capacity"
+    )
 
     model.add_argument("--members", type=int, default=EnsembleParams.members)
     model.add_argument("--study", type=int, help="take the settings of this search's best trial")

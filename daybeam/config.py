@@ -50,6 +50,7 @@ class Rules:
         last_horizon_day: the horizon ends at midnight this many days after the run day.
         uplift: factor by which every prediction is deliberately raised.
         leading_gap: what a suspect zero becomes when no earlier value can fill it.
+        zero_unrated: hold a station without a positive capacity to 0, not just to its caps.
         model_id: the name under which our forecasts are published.
     """
 
@@ -65,6 +66,7 @@ class Rules:
     last_horizon_day: int = 3
     uplift: float = 1.06
     leading_gap: Literal["cap", "zero"] = "cap"
+    zero_unrated: bool = True
     model_id: str = "18"
 
     def __post_init__(self) -> None:

@@ -80,11 +80,12 @@ def apply_limits(
     cap, capacity, filled = F.col("cap"), F.col("def_power"), F.col("filled")
     if rules.leading_gap == "zero":
         filled = F.zeroifnull(filled)
+    rating = capacity if rules.zero_unrated else F.when(capacity > 0, capacity).otherwise(cap)
     return (
         join_caps(scored, caps)
         .withColumns({"recent_max": cap, "cap": cap_fallback(cap, capacity)})
         .withColumn("uplifted", apply_uplift(F.col(raw), rules.uplift))
-        .withColumn("clamped", clamp_upper(F.col("uplifted"), cap, capacity))
+        .withColumn("clamped", clamp_upper(F.col("uplifted"), cap, rating))
         .withColumn("floored", floor_at_zero(F.col("clamped")))
         .withColumn("masked", mask_suspect_zero(F.col("floored"), cap))
         .withColumns({"was_gap": F.isnull("masked"), "filled": F.col("masked")})
