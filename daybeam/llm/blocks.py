@@ -101,12 +101,20 @@ class Tokens:
     @classmethod
     def of(cls, lists: pa.ListArray) -> "Tokens":
         """From one list of strings per text. Empty strings are no tokens."""
-        encoded = lists.flatten().dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        filled = codes != encoded.dictionary.index("").as_py()
-        sizes = np.bincount(owners[filled], minlength=len(lists))
-        return cls(encoded.dictionary, codes[filled], owners[filled], sizes)
+        encoded, sizes = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(lists)), sizes)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), owners, sizes)._filled()
+
+    def respelled(self, spellings: pa.Array) -> "Tokens":
+        """The same tokens with each of `distinct` replaced; by an empty string to remove it."""
+        encoded = spellings.dictionary_encode()
+        codes = encoded.indices.to_numpy()[self.codes]
+        return Tokens(encoded.dictionary, codes, self.owners, self.sizes)._filled()
+
+    def _filled(self) -> "Tokens":
+        filled = self.codes != self.distinct.index("").as_py()
+        sizes = np.bincount(self.owners[filled], minlength=len(self.sizes))
+        return Tokens(self.distinct, self.codes[filled], self.owners[filled], sizes)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Add up a value per token for each text."""
@@ -116,3 +124,10 @@ class Tokens:
 def split_words(texts: pa.Array) -> Tokens:
     """The runs between ASCII white space."""
     return Tokens.of(pc.ascii_split_whitespace(texts))
+
+
+def plain_words(texts: pa.Array) -> Tokens:
+    """The words in lower case, with nothing but their letters and digits."""
+    words = split_words(texts)
+    lower = pc.utf8_lower(words.distinct)
+    return words.respelled(pc.replace_substring_regex(lower, r"[^\pL\pM\pN]+", ""))

@@ -5,12 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybeam.operators.joins import fits_broadcast
 from daybeam.session import checkpointed
 
 # The salts that a key uses are remembered as the bits of one long.
 _SALTS = 64
 
 
+def beside_texts(keys: DataFrame) -> DataFrame:
+    """Measure the narrow side of a join with texts, and mark it.
+
+    If it is small the texts stay where they are. Otherwise they are shuffled, but never sorted.
+    """
+    return keys.hint("broadcast" if fits_broadcast(keys) else "shuffle_hash")
+
+
 def with_group_figures(
     rows: DataFrame,
     keys: Sequence[str],

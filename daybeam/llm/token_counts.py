@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybeam.llm.blocks import ship, with_measures
 from daybeam.llm.columns import named, text_of
-from daybeam.operators.joins import fits_broadcast
+from daybeam.llm.groups import beside_texts
 from daybeam.schemas import LONG, schema_of
 from daybeam.session import materialized
 from daybeam.sources.folders import exists
@@ -80,9 +80,7 @@ def count_tokens(
     )
 
     if not misses.isEmpty():
-        tickets = misses.select("ticket")
-        # Beyond the broadcast limit the texts are shuffled, but still never sorted.
-        tickets = tickets.hint("broadcast" if fits_broadcast(tickets) else "shuffle_hash")
+        tickets = beside_texts(misses.select("ticket"))
         wanted = texts.join(tickets, "ticket", "left_semi").select(digest, "text")
         _with_encoded_length(wanted, definition).drop("text").write.mode("append").parquet(folder)
 
