@@ -2,11 +2,12 @@
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.llm import extraction, mixing, pieces, quality
+from daybeam.llm import extraction, language_model, mixing, pieces, quality, toxicity
 from daybeam.llm.columns import hex_digest
+from daybeam.llm.jaccard import jaccard_join
 from daybeam.llm.tables import read_table, tokenizer_file
 from daybeam.llm.token_counts import count_tokens
 from daybeam.session import scratch_folder
@@ -16,6 +17,7 @@ TOKEN_CACHE_SETTING = "spark.daybeam.tokenCache"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
+FOLDS = 5
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -33,6 +35,40 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents, but for one fold that is held out to test it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was hidden from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "margin",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and how many documents it resembles."""
+    return jaccard_join(read_table(spark, data_dir, "documents")).classes()
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of the whole corpus predicts each document's words from their neighbours."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = language_model.score_texts(docs, language_model.fit_language_model(docs))
+    return scored.select("doc_id", *language_model.SCORES.names, "pseudo_perplexity")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document, and whether it overflows a model's context.
 
