@@ -49,6 +49,8 @@ _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LETTERS = re.compile(r"\w+")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near-good", "short"
 
@@ -72,6 +74,7 @@ class BlockRules:
 class _Region:
     """An element that announces furniture. It is excused if the article turns up inside it."""
 
+    outer: "_Region | None"
     excused: bool = False
 
 
@@ -132,10 +135,9 @@ class _BlockReader(HTMLParser):
         outer = self._open[-1]
         is_main = "main" in (tag, attributes.get("role"))
         standing = max(outer.standing, 2 if tag == "article" else int(is_main))
-        if outer.region and (is_main or (tag == "h1" and standing)):
-            for place in self._open:
-                if place.region:
-                    place.region.excused = True
+        wrapper = outer.region if is_main or (tag == "h1" and standing) else None
+        while wrapper and not wrapper.excused:
+            wrapper.excused, wrapper = True, wrapper.outer
         hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         furniture = _announces_furniture(tag, attributes)
         return _Place(
@@ -144,7 +146,7 @@ class _BlockReader(HTMLParser):
             outer.linked or (tag == "a" and "href" in attributes),
             outer.heading or tag in _HEADINGS,
             standing,
-            _Region() if furniture else outer.region,
+            _Region(outer.region) if furniture else outer.region,
         )
 
     def handle_endtag(self, tag: str) -> None:
@@ -234,8 +236,8 @@ def _main_blocks(blocks: Sequence[_Block], rules: BlockRules) -> list[str]:
 
 def _extract(html: str, rules: BlockRules) -> tuple[str, int, int, int]:
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    # The added tag ends the last text. A tag or comment that is still open then is dropped.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "<p>")
     reader.end_block()
     kept = _main_blocks(reader.blocks, rules)
     text = "\n".join(kept)
