@@ -3,7 +3,7 @@
 import json
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    file_system, folder = locate(spark, path)
+    file_system.mkdirs(folder)
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small new file."""
     file_system, file = locate(spark, path)
@@ -51,16 +57,10 @@ def read_json(spark: SparkSession, path: str) -> dict:
         return json.loads(stream.readAllBytes())
 
 
-def stored_columns(scan: DataFrame) -> list[str] | None:
-    """The columns that the first file of a Parquet scan has, in its footer or its folder names.
-
-    Unlike schema inference this starts no job. None if the scan has no files.
-    """
-    spark, files = scan.sparkSession, scan._jdf.inputFiles()
-    if len(files) == 0:
-        return None
-    file_system, file = locate(spark, _java_class(spark, "java.net.URI")(files[0]))
+def stored_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns that one Parquet file has, in its footer or its folder names. Starts no job."""
+    file_system, file = locate(spark, _java_class(spark, "java.net.URI")(uri))
     reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     schema = reader.readFooter(file_system.getConf(), file).getFileMetaData().getSchema()
     in_footer = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-    return in_footer + [folder.split("=")[0] for folder in files[0].split("/") if "=" in folder]
+    return in_footer + [folder.split("=")[0] for folder in uri.split("/") if "=" in folder]

@@ -1,7 +1,7 @@
 """What every readable table offers, and plain Parquet as the simplest such table."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import cached_property
 from typing import Protocol
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from daybeam.config import RULES
 from daybeam.functions.times import instant
 from daybeam.schemas import DATE, require_columns, schema_of
+from daybeam.sources.absence import require_in_every_file, with_marks
 from daybeam.sources.folders import stored_columns
 
 
@@ -36,6 +37,10 @@ class Days:
             return started
         return started & (F.col(self.column) < instant(self.last + timedelta(days=1)))
 
+    def day_condition(self) -> Column:
+        """The span as a filter on the `day_column`."""
+        return F.col(day_column(self.column)).between(self.first, self.last or date.max)
+
 
 def day_column(time_column: str) -> str:
     """The name under which a table may store the date of a time column, or be partitioned by it.
@@ -50,8 +55,8 @@ def within(rows: DataFrame, spans: Iterable[Days]) -> DataFrame:
     columns = rows.columns
     for span in spans:
         rows = rows.where(span.condition())
-        if (day := day_column(span.column)) in columns:
-            rows = rows.where(F.col(day).between(span.first, span.last or date.max))
+        if day_column(span.column) in columns:
+            rows = rows.where(span.day_condition())
     return rows
 
 
@@ -71,23 +76,41 @@ class AppendableTable(Table, Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet file or folder that belongs to someone else and is only read."""
+    """A Parquet file or folder that belongs to someone else and is only read.
+
+    A read stops if any file that it would touch lacks a declared column.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    _checked: set[frozenset] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @cached_property
     def _rows(self) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        stored = stored_columns(rows) or self.schema.names
-        # Under a declared schema a missing column would silently read as null.
+        files = rows._jdf.inputFiles()
+        stored = stored_columns(self.spark, files[0]) if len(files) else self.schema.names
         require_columns(stored, self.schema, self.path)
+        if len(files) < 2:
+            self._checked.add(frozenset())
         if days := {day: DATE for day in map(day_column, self.schema.names) if day in stored}:
             return self.spark.read.schema(schema_of(self.schema, **days)).parquet(self.path)
         return rows
 
+    def _check_files(self, spans: Iterable[Days]) -> None:
+        days = dict.fromkeys({*map(day_column, self.schema.names)} & {*self._rows.columns}, DATE)
+        pruning = frozenset(span for span in spans if day_column(span.column) in days)
+        if self._checked.isdisjoint({pruning, frozenset()}):
+            reader = self.spark.read.schema(schema_of(with_marks(self.schema), **days))
+            marked = reader.parquet(self.path)
+            for span in pruning:
+                marked = marked.where(span.day_condition())
+            require_in_every_file(marked, self.schema)
+            self._checked.add(pruning)
+
     def read(self, *spans: Days) -> DataFrame:
+        self._check_files(spans)
         return within(self._rows, spans).to(self.schema)
 
 
