@@ -1,5 +1,6 @@
 """Expressions that decode the weather service's JSON answers."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,16 +18,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# A key that no body can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
-def _day_schema(number: DataType, with_hours: bool) -> StructType:
-    day = schema_of(datetime=TEXT, sunrise=TEXT, sunset=TEXT)
-    fields = {name: number if name in NUMBER_FIELDS else TEXT for name in HOURLY_FIELDS}
-    hours = ArrayType(schema_of(datetime=TEXT, **fields | {"preciptype": VariantType()}))
-    return schema_of(day, hours=hours) if with_hours else day
+_DAY = schema_of(datetime=TEXT, sunrise=TEXT, sunset=TEXT)
 
 
-def _envelope_schema(tzoffset: DataType, days: DataType) -> StructType:
-    return schema_of(bodies=ArrayType(schema_of(tzoffset=tzoffset, days=days)), end=BOOLEAN)
+def _hour_schema(number: DataType) -> StructType:
+    fields = {name: number if name in NUMBER_FIELDS else TEXT for name in HOURLY_FIELDS}
+    return schema_of(datetime=TEXT, **fields | {"preciptype": VariantType()})
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,36 +44,52 @@ def parse_number(text: Column) -> Column:
     return finite(text.try_cast("double"))
 
 
+def _parse_whole(body: Column, schema: StructType) -> Column:
+    """The body's fields if it is exactly one JSON object whose values fit `schema`, else null.
+
+    Parsers ignore what follows the first value. So the body is put in a list before a seal, and
+    only a body that is one value and no more leaves that seal in second place.
+    """
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    listed = {_SEAL: ArrayType(schema_of(schema, **{_SEAL: BOOLEAN})), "rejected": TEXT}
+
+    def unpack(parsed: Column) -> Column:
+        sealed = parsed["rejected"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+        return F.when(sealed, F.get(parsed[_SEAL], 0).dropFields(_SEAL))
+
+    return _let(F.from_json(envelope, schema_of(**listed), _STRICT_JSON), unpack)
+
+
+def _parse_piecemeal(body: Column, with_hours: bool) -> Column:
+    """Decode a well-formed body level by level, with each day and hour first taken as text."""
+
+    def parse_hour(text: Column) -> Column:
+        return F.from_json(text, _hour_schema(TEXT)).try_cast(_hour_schema(DOUBLE))
+
+    def parse_day(text: Column) -> Column:
+        if not with_hours:
+            return F.from_json(text, _DAY)
+        day = F.from_json(text, schema_of(_DAY, hours=ArrayType(TEXT)))
+        return _let(day, lambda day: day.withField("hours", F.transform(day["hours"], parse_hour)))
+
+    outline = F.from_json(body, schema_of(tzoffset=DOUBLE, days=ArrayType(TEXT)), _STRICT_JSON)
+    return _let(outline, lambda top: top.withField("days", F.transform(top["days"], parse_day)))
+
+
 def parse_payload(body: Column, with_hours: bool = True) -> Column:
     """Decode a response body into a struct of `tzoffset` and `days`.
 
     Both are null unless the body is one complete JSON object, and `tzoffset` also unless it is
-    a JSON number. Skipping the hours is several times faster, and enough to judge a body.
+    a JSON number. Of a repeated key the last value counts. Skipping the hours is several times
+    faster, and enough to judge a body.
 
-    `from_json` gives up on all days when one value has the wrong type. A body that it rejects is
-    therefore read again as a variant, which is slower but loses only the offending value.
+    `from_json` gives up on all days when one value has the wrong type. Such a body is therefore
+    read again piece by piece, which is slower but loses only the offending value.
     """
-    # Parsers ignore what follows the first value. In this envelope such text is an error, a second
-    # body, or it keeps the parser from reaching the end.
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"end":true}'))
-    days = ArrayType(_day_schema(DOUBLE, with_hours))
-    typed = _envelope_schema(DOUBLE, days)
-    loose = _envelope_schema(VariantType(), ArrayType(_day_schema(TEXT, with_hours)))
-
-    def sole_body(parsed: Column) -> Column:
-        return F.when(parsed["end"] & (F.size(parsed["bodies"]) == 1), F.get(parsed["bodies"], 0))
-
-    def convert(parsed: Column) -> Column:
-        texts = sole_body(parsed)
-        tzoffset = F.to_json(texts["tzoffset"]).try_cast("double")
-        return F.struct(tzoffset.alias("tzoffset"), texts["days"].try_cast(days).alias("days"))
-
-    def settle(strict: Column) -> Column:
-        lenient = F.try_variant_get(F.try_parse_json(envelope), "$", loose.simpleString())
-        accepted = F.when(strict["rejected"].isNull(), sole_body(strict))
-        return accepted.otherwise(_let(lenient, convert))
-
-    return _let(F.from_json(envelope, schema_of(typed, rejected=TEXT), _STRICT_JSON), settle)
+    day = schema_of(_DAY, hours=ArrayType(_hour_schema(DOUBLE))) if with_hours else _DAY
+    typed = _parse_whole(body, schema_of(tzoffset=DOUBLE, days=ArrayType(day)))
+    well_formed = _parse_whole(body, schema_of(tzoffset=TEXT)).isNotNull()
+    return F.coalesce(typed, F.when(well_formed, _parse_piecemeal(body, with_hours)))
 
 
 def flatten_preciptype(kinds: Column) -> Column:

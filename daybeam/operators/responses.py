@@ -33,16 +33,24 @@ def assess_responses(responses: DataFrame, with_hours: bool = False) -> DataFram
     return responses.withColumn("payload", F.explode(F.array(decoded))).withColumn("reason", reason)
 
 
+def _usable(assessed: DataFrame) -> DataFrame:
+    return assessed.where(F.col("reason").isNull()).select("gtp", "loadtime", "payload.*")
+
+
 def usable_responses(responses: DataFrame, with_hours: bool = True) -> DataFrame:
     """The usable responses, decoded: `gtp, loadtime, tzoffset, days`."""
-    assessed = assess_responses(responses, with_hours)
-    return assessed.where(F.col("reason").isNull()).select("gtp", "loadtime", "payload.*")
+    return _usable(assess_responses(responses, with_hours))
 
 
 def route_responses(responses: DataFrame, with_hours: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Split responses into the decoded usable ones and the failures with their reason."""
-    failed = assess_responses(responses).where(F.col("reason").isNotNull())
-    return usable_responses(responses, with_hours), failed.select(*QUARANTINE.names)
+    """Split responses into the decoded usable ones and the failures with their reason.
+
+    Each is read and judged once, here and now, and so ends up on exactly one side.
+    """
+    unusable = F.col("reason").isNotNull()
+    assessed = assess_responses(responses, with_hours)
+    judged = checkpointed(assessed.withColumn("body", F.when(unusable, F.col("body"))))
+    return _usable(judged), judged.where(unusable).select(*QUARANTINE.names)
 
 
 def flatten_hours(usable: DataFrame) -> DataFrame:

@@ -10,14 +10,17 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybeam.operators.responses import route_responses, weather_rows
+from daybeam.plans.ingest import ingest_weather
 from daybeam.schemas import RESPONSES
-from tests.builders import at, frame, rows_of
+from tests.builders import at, body, frame, rows_of, run_on
 
 LOADED, HORIZON_START = at("2024-03-30 08:00"), at("2024-03-31")
 ABSENT = object()
 ODD_VALUES = [ABSENT, None, "", " ", "n/a", "NaN", "2.5", 7, -0.5, True, [], ["x"], {}, "[1]"]
+TAILS = ["}", "]", "}]}", ', "more": 1', '}, {"body": 1', " x", '],"x":[1', '],"end":true} junk']
 COLUMNS = ("gtp", "datetime", "datetime_msc", "temp", "solarenergy", "preciptype")
 
 
@@ -41,7 +44,7 @@ def random_body(rng: random.Random) -> str:
     days = several(map(day, ["2024-03-31", "2024-04-01"]))
     payload = record(tzoffset=rng.choice([2, 5.5, 9.0]), days=days)
     text = json.dumps(payload, indent=rng.choice([None, 2]))
-    tail = rng.choice(["}", "]", "}]}", ', "more": 1', '}, {"body": 1', text, " x"])
+    tail = rng.choice([*TAILS, text, f",{text}"])
     damaged = [text[: rng.randrange(len(text))], text[:-1], text + tail, f"[{text}]", f" {text}\n"]
     return rng.choice(damaged) if rng.random() < 0.3 else text
 
@@ -103,3 +106,17 @@ def test_a_wrong_value_costs_nothing_but_itself(bodies, routed):
     payloads = {gtp: payload for gtp, text in bodies.items() if (payload := decode(text))}
     expected = [row for item in payloads.items() for row in expected_hours(*item)]
     assert set(rows_of(weather_rows(routed[0]), *COLUMNS)) == set(expected)
+
+
+def test_ingestion_reads_each_response_once_and_puts_it_on_one_side(spark, tmp_path):
+    good = body({"datetime": "12:00:00", "temp": " ", "dew": 1})
+    bodies = {"repeated keys": good.replace('"dew": 1', '"dew": 1, "dew": 2')}
+    bodies |= {tail: good + tail for tail in TAILS}
+    reads, site = spark.sparkContext.accumulator(0), run_on(spark, tmp_path).site
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    responses = frame(spark, RESPONSES, [(gtp, LOADED, 200, text) for gtp, text in bodies.items()])
+
+    stored = ingest_weather(site, responses.withColumn("body", counted("body")), "today")
+    assert rows_of(stored, "gtp", "temp", "dew") == [("repeated keys", 0, 2)]
+    assert rows_of(site.quarantine.read(), "gtp") == sorted(zip(TAILS))
+    assert reads.value == len(bodies)
