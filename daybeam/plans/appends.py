@@ -8,11 +8,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from daybeam.operators.published import FORECAST_HOUR
+from daybeam.operators.series import dates_in
 from daybeam.operators.weather_quality import load_audit
 from daybeam.schemas import WRITE_LOG
-from daybeam.session import small_frame
+from daybeam.session import checkpointed, small_frame
 from daybeam.sources.batch_table import BatchTable
-from daybeam.sources.scans import AppendableTable
+from daybeam.sources.folders import exists, make_folder
+from daybeam.sources.scans import AppendableTable, Days
 from daybeam.sources.site import Site
 
 log = logging.getLogger(__name__)
@@ -26,12 +29,30 @@ def is_appended(site: Site, target: str, batch: str) -> bool:
     return site.write_log.has(f"{target}-{batch}")
 
 
+def _unsent(target: str, table: AppendableTable, rows: DataFrame) -> DataFrame:
+    """The rows that an earlier attempt did not get into the table."""
+    stamp = "loadtime" if target == WEATHER_TARGET else "load_time"
+    if not (days := dates_in(rows, stamp)):
+        return rows
+    stored = table.read(Days(stamp, min(days), max(days)))
+    if target == WEATHER_TARGET:
+        return rows.select(*stored.columns).exceptAll(stored)
+    # A restart fits anew, so the values may differ from those that were sent.
+    return rows.join(stored, [*FORECAST_HOUR, stamp], "left_anti")
+
+
 def _append(
     site: Site, target: str, table: AppendableTable, rows: DataFrame, batch: str
 ) -> DataFrame:
-    table.append(rows, batch)
-    # A database does not know its rows by batch, so there the rows sent stand for those stored.
-    stored = table.read_batch(batch) if isinstance(table, BatchTable) else rows
+    if isinstance(table, BatchTable):
+        table.append(rows, batch)
+        stored = table.read_batch(batch)
+    else:
+        # A database does not know its rows by batch, so the store remembers that they were sent.
+        attempt, stored = f"{site.store}/inserts/{target}-{batch}", rows
+        repeated = exists(site.spark, attempt)
+        make_folder(site.spark, attempt)
+        table.append(checkpointed(_unsent(target, table, rows)) if repeated else rows, batch)
     audit = load_audit(stored).first()
     entry = small_frame(site.spark, [(target, batch, *audit)], WRITE_LOG)
     site.write_log.append(entry, f"{target}-{batch}")

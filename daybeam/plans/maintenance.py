@@ -78,8 +78,10 @@ def compact_weather_history(run: Run) -> None:
     """Rewrite the history without expired loads and same-day reruns.
 
     The old batches stay in place until the new one is complete, and are never deleted here.
+    Weather that is stored meanwhile is kept.
     """
-    _stored_history(run).rewrite(daily_vintages(run.weather()), _new_batch(run))
+    recent = run.lookback("loadtime")
+    _stored_history(run).rewrite(lambda old: daily_vintages(old.read(recent)), _new_batch(run))
 
 
 def export_station_series(run: Run, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """An append-only Parquet table whose appends are atomic and safe to repeat."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
@@ -14,12 +14,14 @@ from daybeam.functions.times import month_start
 from daybeam.operators.series import union_batches
 from daybeam.schemas import DATE, TEXT, require_columns, schema_of
 from daybeam.session import small_frame
-from daybeam.sources.folders import list_paths
+from daybeam.sources.folders import exists, list_paths, make_folder, read_json, write_json
 from daybeam.sources.scans import Days, Table, day_column, within
 
 BATCH_COLUMN = "stored_batch"
 MONTH_COLUMN = "stored_month"
 
+_SHELF_COLUMN = "stored_shelf"
+_BATCHES_PER_SHELF = 100
 _APPEND = "append"
 _REWRITE = "rewrite"
 
@@ -46,11 +48,13 @@ class _Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A folder with one sub-folder per write: `stored_batch=<number>-<kind>-<name>/`.
+    """One folder per write, `stored_batch=<number>-<kind>-<name>/`, on shelves of a hundred.
 
     A batch counts once Spark has put its `_SUCCESS` marker there, so a write that stopped
     midway is invisible, and a write whose name is already present is skipped. Nothing is ever
-    overwritten or deleted. A table has one writer at a time.
+    overwritten or deleted. Names are looked up in `_names/`, and only the shelves since the last
+    rewrite are listed, so neither gets slower with the table's age. Appends may overlap with each
+    other and with one rewrite.
 
     Attributes:
         time_columns: batches are partitioned by the month of the first. Each is stored with
@@ -71,11 +75,11 @@ class BatchTable:
 
     def snapshot(self) -> "BatchTable":
         """The table as it is now, for several reads that a writer must not come between."""
-        return replace(self, _pinned=tuple(self._finished()))
+        return replace(self, _pinned=tuple(self._live()))
 
     def has(self, batch: str) -> bool:
         """Whether a write under this name has finished."""
-        return any(found.name == batch for found in self._finished())
+        return bool(self._named(batch))
 
     def labels(self) -> dict[str, str]:
         """By name, the `stored_batch` value of each batch that is read; later ones are greater."""
@@ -83,11 +87,25 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add `rows`, unless `batch` was stored before."""
-        self._write(rows, _APPEND, batch)
+        if not self.has(batch):
+            self._write(rows, self._begin(_APPEND, batch))
 
-    def rewrite(self, rows: DataFrame, batch: str) -> None:
-        """Make `rows`, which may be computed from the table, its whole content in one step."""
-        self._write(rows, _REWRITE, batch)
+    def rewrite(self, compute: Callable[["BatchTable"], DataFrame], batch: str) -> None:
+        """Replace a snapshot by what `compute` makes of it, in one step.
+
+        A batch that is appended meanwhile, or was still being written, stays in the table.
+        """
+        if self.has(batch):
+            return
+        snapshot = self.snapshot()
+        rows = compute(snapshot)
+        own = self._begin(_REWRITE, batch)
+        unread = set(self._since_rewrite(marker="")) - {own, *snapshot._pinned}
+        if any(other.kind == _REWRITE and self._is_finished(other) for other in unread):
+            raise RuntimeError(f"{self.path} was rewritten by another job meanwhile")
+        spared = sorted(other for other in unread if other.kind == _APPEND)
+        write_json(self.spark, f"{self._folder(own)}/_spared.json", {"batches": spared})
+        self._write(rows, own)
 
     def read(self, *spans: Days) -> DataFrame:
         live = self._live()
@@ -100,8 +118,7 @@ class BatchTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were written under one name."""
-        written = [found for found in self._finished() if found.name == batch]
-        return self._scan(written).to(self.schema)
+        return self._scan(self._named(batch)).to(self.schema)
 
     def stored_rows(self, *spans: Days, on: Collection[date] | None = None) -> DataFrame:
         """The rows written to this table, without `origin`, each with its `stored_batch`.
@@ -115,31 +132,47 @@ class BatchTable:
         return rows.drop(MONTH_COLUMN, *self._day_columns)
 
     def superseded_folders(self) -> list[str]:
-        """The folders older than the last rewrite, whose data a retention job may remove."""
-        rewrites = [batch.number for batch in self._finished() if batch.kind == _REWRITE]
-        oldest_live = max(rewrites, default=0)
-        return [self._folder(batch) for batch in self._started() if batch.number < oldest_live]
+        """The folders that a rewrite has replaced, whose data a retention job may remove."""
+        superseded = set(self._list(f"{self.path}/{_SHELF_COLUMN}=*")) - {*self._since_rewrite("")}
+        return list(map(self._folder, sorted(superseded)))
 
     @property
     def _day_columns(self) -> list[str]:
         return list(map(day_column, self.time_columns))
 
     def _folder(self, batch: _Batch) -> str:
-        return f"{self.path}/{BATCH_COLUMN}={batch.label}"
+        shelf = f"{_SHELF_COLUMN}={batch.number // _BATCHES_PER_SHELF:06d}"
+        return f"{self.path}/{shelf}/{BATCH_COLUMN}={batch.label}"
+
+    def _shelves(self) -> list[str]:
+        return list_paths(self.spark, f"{self.path}/{_SHELF_COLUMN}=*")
 
-    def _started(self) -> list[_Batch]:
-        return list(map(_Batch.at, list_paths(self.spark, f"{self.path}/{BATCH_COLUMN}=*")))
+    def _list(self, folder: str, marker: str = "") -> list[_Batch]:
+        return list(map(_Batch.at, list_paths(self.spark, f"{folder}/{BATCH_COLUMN}=*{marker}")))
 
-    def _finished(self) -> list[_Batch]:
-        if self._pinned is not None:
-            return list(self._pinned)
-        markers = list_paths(self.spark, f"{self.path}/{BATCH_COLUMN}=*/_SUCCESS")
-        return list(map(_Batch.at, markers))
+    def _is_finished(self, batch: _Batch) -> bool:
+        return exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+
+    def _named(self, name: str) -> list[_Batch]:
+        if not re.fullmatch(r"[A-Za-z0-9_][A-Za-z0-9_.-]*", name):
+            raise ValueError(f"the batch name {name!r} cannot be part of a folder name")
+        return list(filter(self._is_finished, self._list(f"{self.path}/_names/{name}")))
+
+    def _since_rewrite(self, marker: str) -> list[_Batch]:
+        """The last finished rewrite and the batches it did not replace, if they have `marker`."""
+        found: list[_Batch] = []
+        for shelf in reversed(self._shelves()):
+            found += (shelved := self._list(shelf, marker))
+            rewrites = (batch for batch in shelved if batch.kind == _REWRITE)
+            if base := max(filter(self._is_finished, rewrites), default=None):
+                listed = read_json(self.spark, f"{self._folder(base)}/_spared.json")["batches"]
+                spared = (_Batch(*batch) for batch in listed)
+                present = {b for b in spared if exists(self.spark, self._folder(b) + marker)}
+                return sorted(present | {batch for batch in found if batch.number >= base.number})
+        return sorted(found)
 
     def _live(self) -> list[_Batch]:
-        finished = self._finished()
-        rewrites = [index for index, batch in enumerate(finished) if batch.kind == _REWRITE]
-        return finished[max(rewrites, default=0) :]
+        return self._since_rewrite("/_SUCCESS") if self._pinned is None else list(self._pinned)
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         layout = dict.fromkeys(self._day_columns, DATE) | {BATCH_COLUMN: TEXT, MONTH_COLUMN: DATE}
@@ -147,7 +180,7 @@ class BatchTable:
         if not batches:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*map(self._folder, batches)).drop(_SHELF_COLUMN)
 
     def _select(self, batches: Sequence[_Batch], spans: Sequence[Days]) -> DataFrame:
         rows = within(self._scan(batches), spans)
@@ -157,22 +190,23 @@ class BatchTable:
                 rows = rows.where(F.col(MONTH_COLUMN).between(first_month, span.last or date.max))
         return rows
 
-    def _write(self, rows: DataFrame, kind: str, name: str) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
-            raise ValueError(f"the batch name {name!r} cannot be part of a folder name")
-        if self.has(name):
-            return
+    def _begin(self, kind: str, name: str) -> _Batch:
+        started = (batch for shelf in self._shelves()[-2:] for batch in self._list(shelf))
+        batch = _Batch(1 + max((found.number for found in started), default=0), kind, name)
+        make_folder(self.spark, self._folder(batch))
+        make_folder(self.spark, f"{self.path}/_names/{name}/{BATCH_COLUMN}={batch.label}")
+        return batch
 
-        require_columns(rows.columns, self.schema, f"the batch {name} for {self.path}")
-        batch = _Batch(1 + max((found.number for found in self._started()), default=0), kind, name)
+    def _write(self, rows: DataFrame, batch: _Batch) -> None:
+        require_columns(rows.columns, self.schema, f"the batch {batch.name} for {self.path}")
         rows = rows.to(self.schema)
         writer = rows.write
         if self.time_columns:
             days = dict(zip(self._day_columns, map(F.to_date, self.time_columns), strict=True))
             rows = rows.withColumns(days | {MONTH_COLUMN: month_start(F.col(self.time_columns[0]))})
-            if self.gather and kind == _APPEND and batch.number > 1:
+            if self.gather and batch.kind == _APPEND and batch.number > 1:
                 rows = rows.hint("rebalance", MONTH_COLUMN)
             rows = rows.sortWithinPartitions(MONTH_COLUMN, self._day_columns[0])
             writer = rows.write.partitionBy(MONTH_COLUMN)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(batch))
+        writer.mode("append").parquet(self._folder(batch))

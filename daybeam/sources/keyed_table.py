@@ -24,7 +24,7 @@ class KeyedTable:
     """A merge appends only the rows it changes; readers take each key's newest row.
 
     So a merge writes in proportion to what arrived, is atomic, and is skipped when repeated
-    under the same batch name.
+    under the same batch name. A table takes one merge at a time.
 
     Attributes:
         time_key: the key column by whose date lookups skip stored rows, if there is one.
@@ -69,13 +69,14 @@ class KeyedTable:
         """The current rows. Spans must be on key columns."""
         if any(span.column not in self.keys for span in spans):
             raise ValueError(f"{self.path} can only be narrowed by its keys {self.keys}")
-        return self._current(*spans).drop("action", BATCH_COLUMN)
+        return self._current(self.batches.snapshot(), *spans).drop("action", BATCH_COLUMN)
 
     def read_with_actions(self, batch: str) -> DataFrame:
         """The current rows with what the latest merge, named `batch`, did to each."""
         from_merge = F.col(BATCH_COLUMN) == self.batches.labels()[batch]
         action = F.when(from_merge, F.col("action")).otherwise(KEPT)
-        return self._current().withColumn("action", action).drop(BATCH_COLUMN)
+        current = self._current(self.batches.snapshot())
+        return current.withColumn("action", action).drop(BATCH_COLUMN)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`, reading only the dates that they touch."""
@@ -92,7 +93,8 @@ class KeyedTable:
 
     def compact(self, batch: str) -> None:
         """Rewrite the table as one batch of current rows."""
-        self.batches.rewrite(self.read().withColumn("action", F.lit(KEPT)), batch)
+        kept = F.lit(KEPT)
+        self.batches.rewrite(lambda read: self._current(read).withColumn("action", kept), batch)
 
     def _on_dates_of(self, wanted: DataFrame, column: str | None) -> DataFrame:
         return self.batches.stored_rows(on=dates_in(wanted, column) if column else None)
@@ -102,8 +104,7 @@ class KeyedTable:
         by_key = versions.repartition(*self.keys)
         return keep_last(by_key, self.keys, [BATCH_COLUMN]).where(F.col("action") != DELETED)
 
-    def _current(self, *spans: Days) -> DataFrame:
-        batches = self.batches.snapshot()
+    def _current(self, batches: BatchTable, *spans: Days) -> DataFrame:
         versions, labels = batches.stored_rows(*spans), batches.labels().values()
         present = versions.where(F.col("action") != DELETED)
         if len(labels) < 2:

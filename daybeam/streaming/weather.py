@@ -31,6 +31,8 @@ def start_ingest(feed: Feed) -> StreamingQuery:
     def store(responses: DataFrame, batch: str) -> None:
         if seen.has(batch):
             return
+        if len(seen.labels()) >= KeyedTable.max_batches:
+            seen.rewrite(BatchTable.read, f"before-{batch}")
         # On a batch, unlike on a stream, a flood of copies is dropped before the shuffle.
         distinct = responses.withColumn("digest", digest).dropDuplicates(DIGESTS.names)
         known = seen.stored_rows(on=dates_in(responses, "loadtime"))

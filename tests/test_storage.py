@@ -3,17 +3,22 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from daybeam.schemas import READINGS, WEATHER
+from daybeam.plans import appends
+from daybeam.schemas import PUBLISHED, READINGS, WEATHER
 from daybeam.session import scratch_folder
+from daybeam.sources import batch_table as batch_module
 from daybeam.sources.batch_table import BatchTable
 from daybeam.sources.database import DatabaseTable, embedded_database
+from daybeam.sources.folders import list_paths
 from daybeam.sources.keyed_table import KeyedTable
 from daybeam.sources.scans import Days, ParquetTable, lookback_scan
-from tests.builders import NOW, at, frame, rows_of, run_on, spark_settings, weather
+from daybeam.sources.site import SOURCE_SCHEMAS
+from tests.builders import NOW, arrow_table, at, frame, rows_of, run_on, spark_settings, weather
 from tests.compare import assert_same_rows
 
 JANUARY, FEBRUARY, MARCH = at("2024-01-31 23:59"), at("2024-02-01"), at("2024-03-01")
@@ -47,6 +52,27 @@ def test_a_missing_input_column_stops_the_read(spark, tmp_path, readings):
         ParquetTable(spark, str(tmp_path / "short table"), READINGS).read()
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        *(("point_mains", name) for name in READINGS.names),
+        ("weather_responses", "status"),
+        ("weather_responses", "body"),
+        ("tuning_trials", "params"),
+    ],
+)
+def test_a_column_that_one_of_many_files_lacks_stops_the_read(spark, tmp_path, table, column):
+    nulls = arrow_table(SOURCE_SCHEMAS[table], [{}])
+    for number in range(6):
+        pq.write_table(nulls, tmp_path / f"{number}.parquet")
+    complete = ParquetTable(spark, str(tmp_path), SOURCE_SCHEMAS[table]).read()
+    assert complete.count() == 6
+    last = complete.inputFiles()[-1].rsplit("/", 1)[1]
+    pq.write_table(nulls.drop_columns(column), tmp_path / last)
+    with pytest.raises(ValueError, match=f"{last} lacks the column.* {column}"):
+        ParquetTable(spark, str(tmp_path), SOURCE_SCHEMAS[table]).read()
+
+
 def test_an_input_may_be_partitioned_and_have_more_columns(spark, tmp_path, readings):
     rows = readings((1, at("2023-03-30 23:59"), 1.0), (2, at("2023-03-31"), 2.0))
     rows.withColumn("note", F.lit("x")).write.partitionBy("id_pp").parquet(str(tmp_path / "t"))
@@ -65,9 +91,10 @@ def test_a_batch_is_stored_once_with_all_its_repeats(batch_table, readings):
 
 def test_a_write_that_stops_midway_is_invisible_and_can_be_repeated(spark, batch_table, readings):
     batch_table.append(readings((1, MARCH, 1.0)), "first")
-    for write in (batch_table.append, batch_table.rewrite):
-        with pytest.raises(PySparkException, match="executor is lost"):
-            write(failing_midway(spark), "second")
+    with pytest.raises(PySparkException, match="executor is lost"):
+        batch_table.append(failing_midway(spark), "second")
+    with pytest.raises(PySparkException, match="executor is lost"):
+        batch_table.rewrite(lambda old: failing_midway(spark), "second")
     assert not batch_table.has("second")
     batch_table.append(readings((2, MARCH, 2.0)), "second")
     assert rows_of(batch_table.read(), "val") == [(1,), (2,)]
@@ -76,7 +103,7 @@ def test_a_write_that_stops_midway_is_invisible_and_can_be_repeated(spark, batch
 def test_a_snapshot_ignores_later_writes(batch_table, readings):
     batch_table.append(readings((1, MARCH, 1.0)), "first")
     snapshot = batch_table.snapshot()
-    batch_table.rewrite(readings((2, MARCH, 2.0)), "second")
+    batch_table.rewrite(lambda old: readings((2, MARCH, 2.0)), "second")
     assert (list(snapshot.labels()), rows_of(snapshot.read(), "val")) == (["first"], [(1,)])
 
 
@@ -105,7 +132,7 @@ def test_a_rewrite_supersedes_origin_and_batches_but_deletes_nothing(
     table = replace(batch_table, origin=ParquetTable(spark, str(tmp_path / "origin"), READINGS))
     table.append(readings((1, MARCH, 2.0)), "added")
     before = table.read()
-    table.rewrite(before.withColumn("val", F.col("val") * 10), "scaled")
+    table.rewrite(lambda old: old.read().withColumn("val", F.col("val") * 10), "scaled")
     table.append(readings((1, MARCH, 3.0)), "later")
 
     assert rows_of(table.read(), "val") == [(3,), (10,), (20,)]
@@ -114,6 +141,45 @@ def test_a_rewrite_supersedes_origin_and_batches_but_deletes_nothing(
     assert table.has("added")
 
 
+def test_appends_that_overlap_a_rewrite_survive_it(batch_table, readings, monkeypatch):
+    def compact_while_a_writer_comes(old):
+        rows = old.read()
+        batch_table.append(readings((3, MARCH, 3.0)), "during")
+        return rows
+
+    def write_after_the_compaction(table, rows, batch):
+        monkeypatch.undo()
+        table.rewrite(compact_while_a_writer_comes, "compacted")
+        table._write(rows, batch)
+
+    batch_table.append(readings((1, MARCH, 1.0)), "before")
+    monkeypatch.setattr(BatchTable, "_write", write_after_the_compaction)
+    batch_table.append(readings((2, MARCH, 2.0)), "slow")
+    assert [folder.rsplit("-", 1)[1] for folder in batch_table.superseded_folders()] == ["before"]
+    for _ in range(2):
+        assert rows_of(batch_table.read(), "val") == [(1,), (2,), (3,)]
+        batch_table.rewrite(BatchTable.read, "again")
+    assert list(batch_table.labels()) == ["again"]
+
+
+def test_an_old_table_lists_only_its_last_shelves(batch_table, readings, tmp_path, monkeypatch):
+    for number in range(1, 10_000):
+        shelf = tmp_path / "table" / f"stored_shelf={number // 100:06d}"
+        (folder := shelf / f"stored_batch={number:08d}-append-old{number}").mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    batch_table.rewrite(lambda old: readings((1, MARCH, 1.0)), "compacted")
+    listed = []
+
+    def counting(spark, pattern):
+        listed.extend(paths := list_paths(spark, pattern))
+        return paths
+
+    monkeypatch.setattr(batch_module, "list_paths", counting)
+    assert batch_table.has("compacted") and not batch_table.has("new") and len(listed) == 1
+    batch_table.append(readings((2, MARCH, 2.0)), "new")
+    assert rows_of(batch_table.read(), "val") == [(1,), (2,)] and len(listed) < 400
+
+
 def test_a_keyed_table_shows_the_newest_row_of_each_key(keyed_table, readings):
     def apply(batch, action, *rows):
         keyed_table.apply(readings(*rows).withColumn("action", F.lit(action)), batch)
@@ -177,6 +243,28 @@ def test_settings_move_a_table_to_a_database_that_a_scratch_copy_only_reads(
         assert options["password"] not in capsys.readouterr().out + repr(site.weather_history)
 
 
+@pytest.mark.parametrize("table", ["weather_history", "published_forecasts"])
+def test_a_stop_between_insert_and_log_doubles_nothing(spark, tmp_path, monkeypatch, table):
+    def stop(rows):
+        raise InterruptedError
+
+    if table == "weather_history":
+        append, schema = appends.append_weather, WEATHER
+        rows = [weather(code, "2024-03-31", NOW) for code in "AAAB"]
+    else:
+        append, schema = appends.append_forecast, PUBLISHED
+        rows = [(code, MARCH, "18", NOW, None) for code in "ABCD"]
+    url = embedded_database(spark)["url"]
+    with spark_settings(spark, {f"spark.daybeam.jdbc.{table}.url": url}):
+        site = run_on(spark, tmp_path).site
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(appends, "load_audit", stop)
+            append(site, frame(spark, schema, rows[:2]), "today")
+        for _ in range(2):
+            append(site, frame(spark, schema, rows), "today")
+        assert_same_rows(site.source(table).read(), frame(spark, schema, rows))
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir", None)
     first, second = scratch_folder(spark), scratch_folder(spark)
