@@ -16,7 +16,7 @@ from daybeam.functions.times import hours, lead_days, month_start
 from daybeam.operators.joins import look_up, shuffled
 from daybeam.operators.published import FORECAST_HOUR, issued_in_time, join_errors
 from daybeam.operators.registry import capacities
-from daybeam.operators.series import aggregate_each, keep_last
+from daybeam.operators.series import aggregate_each, keep_last, union_batches
 from daybeam.session import checkpointed
 
 # When a day-ahead forecast is made, the last fully metered day lies two days before its target.
@@ -192,19 +192,39 @@ def error_bands(errors: DataFrame, stations: DataFrame, accuracy: int = 1000) ->
 
 
 def forecast_intervals(
-    forecasts: DataFrame, bands: DataFrame, stations: DataFrame, min_hours: int = 20
+    forecasts: DataFrame, earlier_errors: DataFrame, stations: DataFrame, levels: int = 5
 ) -> DataFrame:
-    """Add `low` and `high`, between which output lies in about 80 percent of the hours.
+    """Add `low` and `high`, between which output lies in about 80 percent of the daylight hours.
 
-    `bands` is the result of `error_bands` on the weeks just before, since errors grow and shrink
-    with the season. Both ends are null for a station without a capacity, and for a model and
-    hour whose band rests on fewer than `min_hours` errors.
+    Errors of the weeks just before, relative to capacity, are pooled per model and level of the
+    forecast: no output, or one of `levels` steps of the capacity. Nights thus never narrow the
+    bands of the day. `n` counts the errors behind a band; with none it spans all that is possible.
+
+    Both ends lie between 0 and the capacity. For a station without one, the most that any model
+    forecast for it stands in.
     """
-    value, capacity = F.col("value"), F.col("def_power")
-    rows = forecasts.withColumn("hour", F.hour("dt")).join(_rated(stations), "gtp", "left")
-    trusted = checkpointed(bands.where(F.col("n") >= min_hours))
-    return look_up(rows, trusted, ["id_foreca", "hour"]).select(
+    value, capacity = F.col("value"), F.col("capacity")
+    by_station = union_batches(forecasts, earlier_errors).groupBy("gtp")
+    highest = by_station.agg(F.max(value).alias("most"))
+    limits = highest.join(_rated(stations), "gtp", "left").select(
+        "gtp", F.coalesce("def_power", F.greatest("most", F.lit(0.0))).alias("capacity")
+    )
+    limits, step = checkpointed(limits), F.ceil(levels * F.try_divide(value, capacity))
+
+    def graded(rows: DataFrame) -> DataFrame:
+        level = F.least(F.greatest(step, F.lit(0)), F.lit(levels))
+        return look_up(rows, limits, ["gtp"]).withColumn("level", level)
+
+    def end(point: int, unknown: Column) -> Column:
+        reach = F.coalesce(value - capacity * F.col("points")[point], unknown)
+        return F.least(F.greatest(reach, F.lit(0.0)), capacity)
+
+    relative, band = F.try_divide("error", capacity), ["id_foreca", "level"]
+    points = F.percentile_approx(relative, [0.1, 0.9]).alias("points")
+    bands = graded(earlier_errors).groupBy(*band).agg(F.count(relative).alias("n"), points)
+    return look_up(graded(forecasts), checkpointed(bands), band).select(
         *forecasts.columns,
-        (value - capacity * F.col("p90")).alias("low"),
-        (value - capacity * F.col("p10")).alias("high"),
+        end(1, F.lit(0.0)).alias("low"),
+        end(0, capacity).alias("high"),
+        F.zeroifnull("n").alias("n"),
     )

@@ -43,21 +43,29 @@ def hourly_caps(recent: DataFrame) -> DataFrame:
     return _highest_output(recent, "gtp", "hour")
 
 
-def inflated_caps(recent: DataFrame, spike_factor: float = 1.5) -> DataFrame:
-    """The caps that limit nothing, with the hour `set_at` whose output is to blame.
+def inflated_caps(
+    recent: DataFrame, spike_factor: float = 1.5, margin_kwh: float = 300, margin_share: float = 0.1
+) -> DataFrame:
+    """The caps that a single hour, `set_at`, has lifted far above all others at that hour of day.
 
-    The `reason` is `above_capacity`, or `lone_spike` if the cap is more than `spike_factor` times
-    the `runner_up`, the next highest output at that hour of day.
+    Such a cap exceeds the `runner_up` by `margin_kwh`, and by `margin_share` of the most that the
+    station has reached twice at any hour, which rules out rounding steps and dawn ramps. The
+    `reason` is `above_capacity` if it alone passes the capacity, and `lone_spike` if it is over
+    `spike_factor` times the runner-up. Steady output above an understated capacity is neither.
     """
-    cap, runner_up = F.col("fact"), F.col("runner_up")
+    cap, runner_up, capacity = F.col("fact"), F.col("runner_up"), F.col("def_power")
     highest_first = Window.partitionBy("gtp", "hour").orderBy(cap.desc(), F.desc("datetime_msc"))
-    reason = F.when(cap > F.col("def_power"), "above_capacity").when(
-        cap > spike_factor * runner_up, "lone_spike"
-    )
+    usual_peak = F.max(runner_up).over(Window.partitionBy("gtp"))
+    alone_above = (capacity > 0) & (runner_up <= capacity) & (cap > capacity)
+    is_spike = cap > spike_factor * runner_up
+    reason = F.when(alone_above, "above_capacity").when(is_spike, "lone_spike")
+    stands_out = cap - runner_up >= F.greatest(F.lit(margin_kwh), margin_share * usual_peak)
     return (
         recent.withColumn("runner_up", F.lead(cap).over(highest_first))
-        .withColumns({"place": F.row_number().over(highest_first), "reason": reason})
-        .where((F.col("place") == 1) & (cap > 0) & F.col("reason").isNotNull())
+        .withColumn("place", F.row_number().over(highest_first))
+        .where(F.col("place") == 1)
+        .withColumn("reason", F.when((cap > 0) & stands_out, reason))
+        .where(F.col("reason").isNotNull())
         .withColumnsRenamed({"fact": "cap", "datetime_msc": "set_at"})
         .select("gtp", "hour", "cap", "set_at", "runner_up", "def_power", "reason")
     )

@@ -1,12 +1,14 @@
 """Reading the published table, in which runs of several models overlap and repeat."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.functions.times import lead_days
 from daybeam.operators.joins import look_up, shuffled
 from daybeam.operators.registry import capacities
-from daybeam.operators.series import interpolate_gaps, keep_last, union_batches
+from daybeam.operators.series import explode_dates, interpolate_gaps, keep_last, union_batches
 
 FORECAST_HOUR = ("gtp", "dt", "id_foreca")
 FORECAST_RUN = ("gtp", "id_foreca", "load_time")
@@ -14,6 +16,8 @@ FORECAST_RUN = ("gtp", "id_foreca", "load_time")
 # A value counts as above capacity only beyond this margin, in kWh.
 CAPACITY_TOLERANCE = 0.001
 
+HOURS_PER_DAY = 24
+
 
 def newest_forecasts(published: DataFrame) -> DataFrame:
     """The last-written row of each station, hour and model."""
@@ -61,24 +65,34 @@ def issued_in_time(published: DataFrame) -> DataFrame:
     return published.where(_is_in_time())
 
 
-def day_ahead_coverage(published: DataFrame) -> DataFrame:
+def day_ahead_coverage(published: DataFrame, today: date) -> DataFrame:
     """Per model and market date, the station-hours that got a value in time, too late or never.
 
-    `n_complete` counts the stations that had a whole day of values in time.
+    A model owes a station every date from the first that it forecast until `today`, or until its
+    last if that is later. Of those `n_stations`, `n_complete` had a whole day of values in time
+    and `n_skipped` no row at all. `n_empty` hours have only nulls, and `n_absent` hours no row.
     """
-    in_time, has_value = F.col("in_time"), F.col("has_value")
+    in_time, has_value, day = F.col("in_time"), F.col("has_value"), F.col("day")
     tallies = {"n_in_time": in_time, "n_late": has_value & ~in_time, "n_empty": ~has_value}
-    return (
+    next_delivery = F.lead(day).over(Window.partitionBy("id_foreca", "gtp").orderBy(day))
+    delivered = (
         published.groupBy(*FORECAST_HOUR)
         .agg(F.bool_or(_is_in_time()).alias("in_time"), (F.count("value") > 0).alias("has_value"))
-        .groupBy("id_foreca", F.to_date("dt").alias("market_date"), "gtp")
+        .groupBy("id_foreca", F.to_date("dt").alias("day"), "gtp")
         .agg(*(F.count_if(condition).alias(name) for name, condition in tallies.items()))
-        .groupBy("id_foreca", "market_date")
-        .agg(
-            F.count("*").alias("n_stations"),
-            F.count_if(F.col("n_in_time") >= 24).alias("n_complete"),
-            *(F.sum(name).alias(name) for name in tallies),
-        )
+        .withColumn("until", F.coalesce(next_delivery - 1, F.greatest(day, F.lit(today))))
+    )
+    # Each delivered day also stands in, with counts of 0, for the days skipped after it.
+    owed = explode_dates(delivered, "market_date", day, F.col("until")).withColumns(
+        {name: F.when(F.col("market_date") == day, F.col(name)).otherwise(0) for name in tallies}
+    )
+    written = sum(map(F.col, tallies))
+    return owed.groupBy("id_foreca", "market_date").agg(
+        F.count("*").alias("n_stations"),
+        F.count_if(F.col("n_in_time") >= HOURS_PER_DAY).alias("n_complete"),
+        F.count_if(written == 0).alias("n_skipped"),
+        *(F.sum(name).alias(name) for name in tallies),
+        F.sum(F.greatest(HOURS_PER_DAY - written, F.lit(0))).alias("n_absent"),
     )
 
 

@@ -70,6 +70,5 @@ def forecast_intervals(
     run = open_run(spark, data_dir, as_of)
     recent = Days.lookback("dt", as_of, calibration_days + TEST_DAYS)
     errors, tested = materialized(run.day_ahead_errors(recent)), in_test_week("dt", as_of)
-    bands = accuracy.error_bands(errors.where(~tested), run.stations())
     forecasts = errors.where(tested).select("gtp", "dt", "id_foreca", "value", "fact")
-    return accuracy.forecast_intervals(forecasts, bands, run.stations())
+    return accuracy.forecast_intervals(forecasts, errors.where(~tested), run.stations())

@@ -6,6 +6,8 @@ WITH caps AS (
     WHERE datetime_msc >= TIMESTAMP '2024-03-01'
     GROUP BY gtp, hour, def_power
 )
-SELECT *, CASE WHEN cap > def_power THEN 'above_capacity' ELSE 'lone_spike' END AS reason
+SELECT *, CASE WHEN cap > def_power AND runner_up <= def_power AND def_power > 0
+               THEN 'above_capacity' WHEN cap > 1.5 * runner_up THEN 'lone_spike' END AS reason
 FROM caps
-WHERE cap > 0 AND (cap > def_power OR cap > 1.5 * runner_up)
+QUALIFY cap > 0 AND reason IS NOT NULL
+    AND cap - runner_up >= greatest(300, 0.1 * max(runner_up) OVER (PARTITION BY gtp))

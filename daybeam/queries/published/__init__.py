@@ -1,12 +1,14 @@
 """Queries on the published table itself."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybeam.operators import published, weather_quality
 from daybeam.operators.series import union_batches
 from daybeam.plans.appends import FORECAST_TARGET, WEATHER_TARGET
-from daybeam.queries.snapshot import open_run
+from daybeam.queries.snapshot import AS_OF, open_run
 
 
 def current_published_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +21,9 @@ def fill_forecast_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.fill_run_gaps(open_run(spark, data_dir).published())
 
 
-def day_ahead_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each model delivered each day in time: complete stations, late and empty hours."""
-    return published.day_ahead_coverage(open_run(spark, data_dir).published())
+def day_ahead_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Whether each model delivered each day in time, and which stations and hours it skipped."""
+    return published.day_ahead_coverage(open_run(spark, data_dir).published(), as_of.date())
 
 
 def published_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:

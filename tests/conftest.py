@@ -1,13 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from daybeam.operators.joins import BROADCAST_SETTING
+from daybeam.queries.catalog import QUERIES
 from daybeam.session import build_session
-from tests.builders import spark_settings
+from tests.builders import rows_of, spark_settings, write_tables
 from tests.fleets import write_odd_copy, write_sunny_fleet
 
 
@@ -61,3 +62,13 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     )
     with spark_settings(spark, dict.fromkeys(limits, -1)):
         yield
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a named query on the given rows, and return its sorted rows in the named columns."""
+
+    def run(name: str, columns: str, **tables: list) -> list[tuple]:
+        return rows_of(QUERIES[name](spark, write_tables(tmp_path, **tables)), *columns.split())
+
+    return run
