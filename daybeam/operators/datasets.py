@@ -42,9 +42,7 @@ def latest_vintage(weather: DataFrame) -> DataFrame:
 
 def latest_vintage_with_loads(weather: DataFrame) -> DataFrame:
     """`latest_vintage` with `n_loads`, the number of downloads that covered the station-hour."""
-    loads = weather.groupBy(*STATION_HOUR).agg(F.count_distinct("loadtime").alias("n_loads"))
-    counted = latest_vintage(weather).join(shuffled(loads), list(STATION_HOUR))
-    return counted.select(*weather.columns, "n_loads")
+    return keep_last(weather, STATION_HOUR, ["loadtime"], n_loads=F.count_distinct("loadtime"))
 
 
 def daily_vintages(weather: DataFrame) -> DataFrame:

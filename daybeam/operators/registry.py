@@ -25,7 +25,7 @@ def join_capacity(
     df: DataFrame, stations: DataFrame, families: Iterable[str] = RULES.families
 ) -> DataFrame:
     """Add `def_power` to hourly rows; null for a station outside the registry or the families."""
-    return df.join(capacities(filter_station_families(stations, families)), "gtp", "left")
+    return look_up(df, capacities(filter_station_families(stations, families)), ["gtp"])
 
 
 def validate_registry(stations: DataFrame, families: Iterable[str] = RULES.families) -> DataFrame:

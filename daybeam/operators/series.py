@@ -22,14 +22,21 @@ def precedence(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]
     return [*order, *(name for name in columns if name not in (*keys, *order))]
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_last(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Column
+) -> DataFrame:
     """One whole row per key: the greatest in `order`, then in the other columns, nulls lowest.
 
-    As an aggregation it drops losing rows before the shuffle, however many a key has.
+    As an aggregation it drops losing rows before the shuffle, however many a key has. `figures`
+    are further aggregates over all the key's rows.
     """
     ranked = ", ".join(f"`{name}`" for name in precedence(df.columns, keys, order))
-    winners = df.groupBy(*keys).agg(F.expr(f"max(struct({ranked})) AS _last"))
-    return winners.select(*keys, "_last.*").selectExpr(*(f"`{name}`" for name in df.columns))
+    winners = df.groupBy(*keys).agg(
+        F.expr(f"max(struct({ranked})) AS _last"),
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
+    names = (f"`{name}`" for name in (*df.columns, *figures))
+    return winners.select(*keys, "_last.*", *figures).selectExpr(*names)
 
 
 def dates_in(df: DataFrame, column: str) -> list[date]:

@@ -79,12 +79,17 @@ def test_raw_readings_are_never_shuffled(query_plan):
     assert shuffled and not any("val#" in columns for columns in shuffled)
 
 
-def test_responses_are_parsed_once_and_in_the_jvm(query_plan):
+def test_responses_are_parsed_in_one_step_and_in_the_jvm(query_plan):
     plan = query_plan("fill_missing")
-    assert plan.count("parseJson") == 1
+    assert sum("from_json" in step for step in plan.split("\n\n")) == 1
     assert "Python" not in plan
 
 
+def test_the_newest_weather_takes_one_scan_and_no_join(query_plan):
+    plan = query_plan("latest_weather")
+    assert count_nodes(plan, "Scan") == 1 and "Join" not in plan
+
+
 def test_caps_read_only_the_keys_of_recent_weather(query_plan):
     plan = query_plan("hourly_caps")
     assert "solarradiation" not in plan
