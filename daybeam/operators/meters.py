@@ -7,17 +7,18 @@ point's free-text name tells which station it is and whether it measures output.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeam.config import RULES, Rules
 from daybeam.functions.output import round_hundreds
 from daybeam.functions.stations import contains_any, extract_station_code, station_family
-from daybeam.functions.times import month_start, period_start, run_bounds
+from daybeam.functions.times import hours, instant, month_start, period_start, run_bounds
 from daybeam.operators.joins import fits_broadcast, look_up, shuffled
 from daybeam.operators.registry import capacities
-from daybeam.operators.series import keep_last
+from daybeam.operators.series import keep_last, union_batches
 from daybeam.schemas import HOURLY_OUTPUT
+from daybeam.session import checkpointed
 
 
 def _is_output_point(rules: Rules) -> Column:
@@ -60,19 +61,14 @@ def _add_up_hours(pieces: DataFrame, key: str) -> DataFrame:
     )
 
 
-def join_meter_tables(channels: DataFrame, readings: DataFrame) -> DataFrame:
-    """Assign readings to stations, as pieces of hours: `gtp, dt, total, n_readings`.
+def _as_pieces(readings: DataFrame) -> DataFrame:
+    return readings.selectExpr("id_pp", "dt", "val AS total", "1L AS n_readings")
 
-    A small channel list is broadcast, and each reading is its own piece. Otherwise readings
-    are first added up per channel and hour, which leaves the busiest counter no more rows to
-    shuffle than any other.
-    """
-    pieces = readings.withColumns({"total": F.col("val"), "n_readings": F.lit(1)})
-    if fits_broadcast(channels):
-        channels = F.broadcast(channels)
-    else:
-        pieces, channels = _add_up_hours(pieces, "id_pp"), shuffled(channels)
-    return pieces.join(channels, "id_pp").select("gtp", "dt", "total", "n_readings")
+
+def join_meter_tables(channels: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every counted reading as a piece of its station's hour: `gtp, dt, total, n_readings`."""
+    assigned = look_up(_as_pieces(readings), channels, ["id_pp"]).where(F.isnotnull("gtp"))
+    return assigned.select("gtp", "dt", "total", "n_readings")
 
 
 def hourly_rollup(pieces: DataFrame) -> DataFrame:
@@ -81,16 +77,26 @@ def hourly_rollup(pieces: DataFrame) -> DataFrame:
     `dt` is the hour's earliest reading and is not truncated. `fact` is the rounded `total`. The
     result is itself a valid piece, so stored hours can take in late readings.
     """
-    hours = _add_up_hours(pieces, "gtp")
-    return hours.withColumn("fact", round_hundreds(F.col("total"))).to(HOURLY_OUTPUT)
+    totals = _add_up_hours(pieces, "gtp")
+    return totals.withColumn("fact", round_hundreds(F.col("total"))).to(HOURLY_OUTPUT)
 
 
-def meter_source(
-    points: DataFrame, params: DataFrame, readings: DataFrame, rules: Rules = RULES
-) -> DataFrame:
+def station_hours(channels: DataFrame, readings: DataFrame, small: bool | None = None) -> DataFrame:
+    """The `hourly_rollup` of `join_meter_tables`, computed without shuffling single readings.
+
+    A `small` channel list is broadcast; it is measured here unless the caller has. Otherwise
+    readings are first added up per channel and hour, which leaves the busiest counter no more rows
+    to shuffle than any other.
+    """
+    pieces = _as_pieces(readings)
+    if fits_broadcast(channels) if small is None else small:
+        return hourly_rollup(pieces.join(F.broadcast(channels), "id_pp"))
+    return hourly_rollup(_add_up_hours(pieces, "id_pp").join(shuffled(channels), "id_pp"))
+
+
+def meter_source(channels: DataFrame, readings: DataFrame, small: bool | None = None) -> DataFrame:
     """The hourly actuals `gtp, dt, fact`: the label of every model."""
-    pieces = join_meter_tables(output_channels(points, params, rules), readings)
-    return hourly_rollup(pieces).select("gtp", "dt", "fact")
+    return station_hours(channels, readings, small).select("gtp", "dt", "fact")
 
 
 def dedup_actuals(extracts: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -151,3 +157,44 @@ def generation_totals(actuals: DataFrame, stations: DataFrame) -> DataFrame:
         .otherwise("station")
     )
     return totals.select(level.alias("level"), "*").fillna("ALL", ["family", "gtp"])
+
+
+def estimate_missing_output(
+    actuals: DataFrame, latest_weather: DataFrame, as_of: datetime, basis_hours: int = 29 * 24
+) -> DataFrame:
+    """Each metered station's `energy_kwh` for every finished hour since its first, with `origin`.
+
+    An hour is `metered`, or else `estimated`: as 0 in the dark, and otherwise as its sunlight times
+    what sunlight yielded in the metered hours of the `basis_hours` before. Without sunlight figures
+    or such hours it is `unknown`. Estimates never rest on other estimates.
+    """
+    fact, sunlight, keys = F.col("fact"), F.col("sunlight"), ["gtp", "hour_start"]
+    first, last = F.col("first"), instant(as_of) - hours(1)
+    known = checkpointed(
+        union_batches(
+            actuals.select("gtp", "dt", "fact", F.lit(True).alias("read")),
+            latest_weather.selectExpr("gtp", "datetime_msc AS dt", "solarradiation AS sunlight"),
+        )
+        .groupBy("gtp", period_start(F.col("dt"), "1 hour").alias("hour_start"))
+        .agg(*(F.max(name).alias(name) for name in ("fact", "sunlight", "read")))
+    )
+    every_hour = F.explode(F.when(first <= last, F.sequence(first, last, hours(1))))
+    starts = known.where("read").groupBy("gtp").agg(F.min("hour_start").alias("first"))
+    clock = starts.select("gtp", every_hour.alias("hour_start"))
+    series = clock.join(shuffled(known), keys, "left")
+
+    # The series has no holes, so a basis is the difference of two running totals.
+    in_order = Window.partitionBy("gtp").orderBy("hour_start")
+    parts = {"yield": fact, "light": sunlight, "n": F.lit(1)}
+    for name, part in parts.items():
+        so_far = F.sum(F.when(fact.isNotNull() & (sunlight > 0), part).otherwise(0)).over(in_order)
+        series = series.withColumn(name, so_far)
+    basis = {name: F.col(name) - F.lag(name, basis_hours + 1, 0).over(in_order) for name in parts}
+    estimate = F.when(sunlight <= 0, 0.0).when(
+        (sunlight > 0) & (basis["n"] > 0),
+        F.greatest(F.try_divide(sunlight * basis["yield"], basis["light"]), F.lit(0.0)),
+    )
+    origin = F.when(fact.isNotNull(), "metered").when(F.isnotnull("energy_kwh"), "estimated")
+    return series.withColumn("energy_kwh", F.coalesce(fact, estimate)).select(
+        *keys, origin.otherwise("unknown").alias("origin"), "energy_kwh"
+    )

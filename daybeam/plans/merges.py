@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.output import round_hundreds
 from daybeam.operators.joins import shuffled
-from daybeam.operators.meters import hourly_rollup, join_meter_tables
+from daybeam.operators.meters import station_hours
 from daybeam.operators.series import keep_last, precedence
 from daybeam.session import cached
 from daybeam.sources.keyed_table import DELETED, INSERTED, KEPT, UPDATED, KeyedTable
@@ -54,7 +54,7 @@ def merge_readings(table: KeyedTable, channels: DataFrame, readings: DataFrame,
     """Add readings to the hours they touch. An hour keeps its exact total, and rounds only that."""
     if table.has(batch):
         return
-    incoming = hourly_rollup(join_meter_tables(channels, readings))
+    incoming = station_hours(channels, readings)
     if table.is_new():
         table.apply(incoming, batch)
         return

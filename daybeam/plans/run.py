@@ -2,16 +2,23 @@
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.config import RULES, Rules
 from daybeam.functions.times import instant
 from daybeam.operators import datasets, limits, meters, published
+from daybeam.operators.joins import fits_broadcast
 from daybeam.session import materialized
+from daybeam.sources.database import DatabaseTable
+from daybeam.sources.meter_database import MeterDatabase
 from daybeam.sources.scans import Days, spread, table_scan
-from daybeam.sources.site import Site
+from daybeam.sources.site import METER_TABLES, Site
+
+# Every common database takes a list of this many values.
+MAX_LISTED_CHANNELS = 1000
 
 
 @dataclass(frozen=True)
@@ -83,9 +90,33 @@ class Run:
         """The readings of the look-back."""
         return self._known(self.site.source("point_mains").read(self.lookback("dt"), *spans), "dt")
 
+    @cached_property
+    def _has_few_channels(self) -> bool:
+        return fits_broadcast(self.channels())
+
+    @cached_property
+    def _channel_filter(self) -> Column:
+        """A test of bounded size that all output channels pass: their ids, or else their range."""
+        channel, ids = F.col("id_pp"), self.channels().select("id_pp")
+        listed = sorted(id_pp for (id_pp,) in ids.take(MAX_LISTED_CHANNELS + 1))
+        if len(listed) <= MAX_LISTED_CHANNELS:
+            return channel.isin(listed)
+        return channel.between(*ids.agg(F.min(channel), F.max(channel)).first())
+
     def actuals(self, *spans: Days) -> DataFrame:
-        """Each station's metered output per hour."""
-        return meters.meter_source(*self.meter_layout(), self.readings(*spans), self.rules)
+        """Each station's metered output per hour.
+
+        A database that has all three meter tables sends only the hourly sums. One that has just
+        the readings, or must hide those after a replayed instant, sends only output channels.
+        """
+        points, params, stored = map(self.site.source, METER_TABLES)
+        if not self.replayed and (database := MeterDatabase.holding(points, params, stored)):
+            sums = database.hourly_actuals(self.rules, self.lookback("dt"), *spans)
+            return sums.drop("n_readings")
+        readings = self.readings(*spans)
+        if isinstance(stored, DatabaseTable):
+            readings = readings.where(self._channel_filter)
+        return meters.meter_source(self.channels(), readings, self._has_few_channels)
 
     def training_set(self) -> DataFrame:
         """The labelled past station-hours."""

@@ -10,6 +10,9 @@ from daybeam.operators import meter_quality, meters
 from daybeam.plans import maintenance
 from daybeam.plans.merges import merge_readings
 from daybeam.queries.snapshot import AS_OF, open_run
+from daybeam.sources.database import DatabaseTable, connection_settings, embedded_database
+from daybeam.sources.meter_database import DIALECTS, MeterDatabase
+from daybeam.sources.site import METER_TABLES, SOURCE_SCHEMAS, STAMPS
 
 
 def hourly_actuals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -17,6 +20,36 @@ def hourly_actuals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return open_run(spark, data_dir, as_of).actuals()
 
 
+def extract_actuals_from_database(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """A year of hourly output, summed by a database into which the meter tables are copied.
+
+    The empty database is the one set by `spark.daybeam.jdbc.extract.*`. Without those settings a
+    single-process session uses a new embedded one.
+    """
+    run = open_run(spark, data_dir, as_of)
+    connection = connection_settings(spark, "extract") or embedded_database(spark)
+    copies = [
+        DatabaseTable(spark, connection | {"dbtable": name}, SOURCE_SCHEMAS[name], STAMPS.get(name))
+        for name in METER_TABLES
+    ]
+    if (database := MeterDatabase.holding(*copies)) is None:
+        raise ValueError(f"the database must be one of {', '.join(DIALECTS)}")
+    for name, copy in zip(METER_TABLES, copies, strict=True):
+        copy.append(run.site.source(name).read(), name)
+    return database.hourly_actuals(run.rules, run.lookback("dt"))
+
+
+def estimate_missing_output(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """An unbroken hourly series per metered station, its holes estimated from sunlight."""
+    run = open_run(spark, data_dir, as_of)
+    sunlight = run.latest_weather("solarradiation")
+    return meters.estimate_missing_output(run.actuals(), sunlight, as_of)
+
+
 def meter_channel_map(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Which station each channel feeds, or why it is left out, and how many readings it has."""
     run = open_run(spark, data_dir, as_of)

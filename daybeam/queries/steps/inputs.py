@@ -61,15 +61,11 @@ def extract_station_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclude_stations(spark, data_dir).withColumn("gtp", code)
 
 
-def _pieces(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    run = open_run(spark, data_dir, as_of)
-    return meters.join_meter_tables(run.channels(), run.readings())
-
-
 def join_meter_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The readings and the energy that the meter tables assign to each station, and since when."""
+    run = open_run(spark, data_dir, as_of)
     return (
-        _pieces(spark, data_dir, as_of)
+        meters.join_meter_tables(run.channels(), run.readings())
         .groupBy("gtp")
         .agg(
             F.min("dt").alias("first_dt"),
@@ -81,7 +77,8 @@ def join_meter_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def hourly_rollup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each station-hour's exact total and number of readings."""
-    hours = meters.hourly_rollup(_pieces(spark, data_dir, as_of))
+    run = open_run(spark, data_dir, as_of)
+    hours = meters.station_hours(run.channels(), run.readings())
     return hours.select("gtp", "dt", "n_readings", "total")
 
 

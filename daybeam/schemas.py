@@ -127,6 +127,15 @@ QUARANTINE = schema_of(RESPONSES, reason=TEXT)
 WRITE_LOG = schema_of(
     target=TEXT, batch=TEXT, n_rows=LONG, n_stations_estimated=LONG, n_stations=LONG
 )
+MODEL_TESTS = schema_of(
+    candidate=TEXT,
+    settings=TEXT,
+    fit_seconds=DOUBLE,
+    n_hours=LONG,
+    mae=DOUBLE,
+    published_mae=DOUBLE,
+    released=BOOLEAN,
+)
 
 HOURLY_OUTPUT = schema_of(
     gtp=TEXT, hour_start=TIME, dt=TIME, fact=DOUBLE, total=DOUBLE, n_readings=LONG

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import cached_property
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -20,9 +21,13 @@ from daybeam.sources.scans import Days, within
 SETTINGS_PREFIX = "spark.daybeam.jdbc"
 ROWS_PER_BATCH = 5000
 
+_PARTITIONING = ("partitionColumn", "lowerBound", "upperBound")
+
 # A throwaway Derby database takes bulk inserts best with table locks and a lazily written log.
 _DERBY_BOOT_SETTINGS = {
     "derby.storage.rowLocking": "false",
+    "derby.storage.pageCacheSize": 20_000,
+    "derby.language.maxMemoryPerTable": 2**16,
     "derby.locks.waitTimeout": -1,
     "derby.system.durability": "test",
     "derby.storage.logBufferSize": 2**20,
@@ -86,17 +91,32 @@ class DatabaseTable:
     time_column: str | None = None
     connections: int = 8
 
+    @property
+    def connection(self) -> dict[str, str]:
+        """The options without those that divide a read of this very table."""
+        return {key: value for key, value in self.options.items() if key not in _PARTITIONING}
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        table = self.load(self.options["dbtable"])
+        require_columns(table.columns, self.schema, f"the database table {self.options['dbtable']}")
+        return table
+
+    def quoted(self, column: str) -> str:
+        """A declared column as a statement for this database must spell it."""
+        dialects = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        stored = next(name for name in self._stored.columns if name.lower() == column)
+        return dialects.get(self.options["url"]).quoteIdentifier(stored)
+
     def read(self, *spans: Days) -> DataFrame:
         """The declared columns within `spans`, filtered by the database.
 
         Spark cannot partition a read on a zone-less timestamp, so `time_column` is cut into
         slices here, and each slice is fetched by its own task.
         """
-        table = self._load(self.options["dbtable"])
-        require_columns(table.columns, self.schema, f"the database table {self.options['dbtable']}")
         typed = (F.col(each.name).cast(each.dataType).alias(each.name) for each in self.schema)
-        rows = within(table.select(*typed), spans)
-        if not (cuts := self._cuts(table.columns, spans)):
+        rows = within(self._stored.select(*typed), spans)
+        if not (cuts := self.cuts(spans)):
             return rows
         time = F.col(self.time_column)
         inner = ((time >= instant(start)) & (time < instant(end)) for start, end in pairwise(cuts))
@@ -114,20 +134,19 @@ class DatabaseTable:
         writer = rows.to(self.schema).write.format("jdbc").mode("append")
         writer.options(**(defaults | dict(self.options))).save()
 
-    def _load(self, dbtable: str) -> DataFrame:
+    def load(self, dbtable: str) -> DataFrame:
+        """A table, or a subquery with its alias, of the same database."""
         defaults = {"preferTimestampNTZ": "true", "fetchsize": ROWS_PER_BATCH}
         options = defaults | dict(self.options) | {"dbtable": dbtable}
         return self.spark.read.format("jdbc").options(**options).load()
 
-    def _cuts(self, columns: Sequence[str], spans: Sequence[Days]) -> list[datetime]:
+    def cuts(self, spans: Sequence[Days]) -> list[datetime]:
         """Times that divide the wanted part of the table evenly among the connections."""
         if self.time_column is None or "partitionColumn" in self.options:
             return []
-        dialects = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        stored = next(name for name in columns if name.lower() == self.time_column)
-        time = dialects.get(self.options["url"]).quoteIdentifier(stored)
+        time = self.quoted(self.time_column)
         extent = f"SELECT MIN({time}) AS lo, MAX({time}) AS hi FROM {self.options['dbtable']}"
-        start, end = self._load(f"({extent}) extent").first()
+        start, end = self.load(f"({extent}) extent").first()
         if start is None:
             return []
         for span in spans:

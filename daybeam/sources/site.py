@@ -22,6 +22,8 @@ SOURCE_SCHEMAS = {
     "tuning_trials": schemas.TRIALS,
 }
 
+METER_TABLES = ("meter_points", "point_params", "point_mains")
+
 # The large inputs, and the time by which each of them grows.
 STAMPS = {
     "point_mains": "dt",
@@ -112,6 +114,11 @@ class Site:
         """Rows and stations of every append to the history and the published table."""
         return BatchTable(self.spark, self._path("write_log"), schemas.WRITE_LOG)
 
+    @property
+    def model_tests(self) -> BatchTable:
+        """Settings, fitting time and errors of each model tested against the published one."""
+        return BatchTable(self.spark, self._path("model_tests"), schemas.MODEL_TESTS)
+
     def _path(self, name: str) -> str:
         return f"{self.store}/tables/{name}"
 

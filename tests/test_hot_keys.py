@@ -45,7 +45,7 @@ def test_a_counter_that_reports_every_second(spark):
     dt = seconds_after("2024-03-01", "if(id < 9000, id, id + 7200)")
     readings = flood(spark, READINGS, id_pp="1", dt=dt, val="1")
     channels = frame(spark, "id_pp long, gtp string", [(1, "GVIE0100")])
-    hours = meters.hourly_rollup(meters.join_meter_tables(channels, readings))
+    hours = meters.station_hours(channels, readings)
     assert largest_shuffle(hours) < FLOOD / 1000
     assert largest_shuffle(meter_quality.meter_gaps(readings)) < FLOOD / 1000
 
@@ -73,7 +73,7 @@ def test_an_hour_that_is_published_over_and_over(spark):
     times = {"dt": seconds_after("2024-03-31", "0"), "load_time": seconds_after("2024-03-01", "id")}
     runs = flood(spark, PUBLISHED, gtp="'GVIE0100'", id_foreca="'18'", value="id", **times)
     assert largest_shuffle(published.newest_forecasts(runs)) < 10
-    assert largest_shuffle(published.day_ahead_coverage(runs)) < 10
+    assert largest_shuffle(published.day_ahead_coverage(runs, NOW.date())) < 10
 
 
 def test_a_code_that_fills_the_registry(spark):

@@ -9,9 +9,10 @@ import pytest
 
 from daybeam.config import Rules
 from daybeam.operators import dataset_quality, meter_quality, meters
+from daybeam.operators.joins import BROADCAST_SETTING
 from daybeam.plans.merges import merge_readings
 from daybeam.schemas import READINGS
-from tests.builders import at, frame, meters_for, rows_of, run_on
+from tests.builders import at, frame, meters_for, rows_of, run_on, spark_settings
 
 
 def test_an_hour_sums_all_channels_and_is_stamped_with_its_first_reading(spark, tmp_path):
@@ -114,3 +115,15 @@ def test_a_clock_shift_is_found_even_where_the_day_straddles_midnight(spark):
     columns = "gtp string, datetime_msc timestamp_ntz, hour int, solarradiation double, fact double"
     shifts = rows_of(dataset_quality.clock_shift(frame(spark, columns, rows)))
     assert [row[-1] for row in shifts] == pytest.approx([120, None, -60, 0])
+
+
+@pytest.mark.parametrize("limit", [-1, 2**20])
+def test_the_size_of_the_channel_list_changes_no_row(spark, limit):
+    channels = frame(spark, "id_pp long, gtp string", [(1, "A"), (2, "A")])
+    ten, half_past = at("2024-03-20 10:00"), at("2024-03-20 10:30")
+    readings = frame(spark, READINGS, [(1, ten, 1), (1, half_past, 2), (2, ten, None), (3, ten, 4)])
+    with spark_settings(spark, {BROADCAST_SETTING: limit}):
+        joined = rows_of(meters.join_meter_tables(channels, readings))
+        hours = rows_of(meters.station_hours(channels, readings), "dt", "total", "n_readings")
+    assert joined == [("A", ten, None, 1), ("A", ten, 1, 1), ("A", half_past, 2, 1)]
+    assert hours == [(ten, 3, 3)]
