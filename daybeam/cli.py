@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -13,7 +14,7 @@ from daybeam.config import RULES
 from daybeam.models.boosting import BoostingParams
 from daybeam.models.ensemble import Ensemble, EnsembleParams, fit_bagged
 from daybeam.models.search import SearchParams
-from daybeam.plans import daily, forecast, ingest, maintenance, tuning
+from daybeam.plans import daily, forecast, ingest, maintenance, release, tuning
 from daybeam.plans.run import Run
 from daybeam.queries.catalog import QUERIES
 from daybeam.queries.snapshot import AS_OF, STORE_SETTING
@@ -33,7 +34,8 @@ STREAMS = {
     "forecast-errors": errors.start_forecast_errors,
 }
 
-BOOSTING_OPTIONS = {
+MODEL_OPTIONS = {
+    "members": int,
     "rounds": int,
     "depth": int,
     "learning_rate": float,
@@ -41,6 +43,7 @@ BOOSTING_OPTIONS = {
     "feature_share": float,
     "subsample": float,
     "loss_function": str,
+    "tasks": int,
 }
 
 
@@ -51,11 +54,20 @@ def _run(args: Args) -> Run:
     return Run(Site(build_session(), args.data, args.store), args.as_of, rules)
 
 
+def _with_settings(params: EnsembleParams, settings: Mapping[str, object]) -> EnsembleParams:
+    given = {name: value for name, value in settings.items() if value is not None}
+    members = given.pop("members", params.members)
+    return replace(params, members=members, boosting=replace(params.boosting, **given))
+
+
 def _ensemble_params(args: Args) -> EnsembleParams:
-    boosting = BoostingParams(**{name: getattr(args, name) for name in BOOSTING_OPTIONS})
+    """The released settings, overridden by those of a study, and those by single options."""
+    site = _run(args).site
+    params = release.released_params(site)
     if args.study is not None:
-        boosting = tuning.tuned_params(_run(args).site.tuning_trials.read(), args.study, boosting)
-    return EnsembleParams(args.members, boosting)
+        tuned = tuning.tuned_params(site.tuning_trials.read(), args.study, params.boosting)
+        params = replace(params, boosting=tuned)
+    return _with_settings(params, {name: getattr(args, name) for name in MODEL_OPTIONS})
 
 
 def _deliver(result: DataFrame, args: Args) -> None:
@@ -68,12 +80,11 @@ def _deliver(result: DataFrame, args: Args) -> None:
 def _daily(args: Args) -> None:
     """Store the day's weather and publish the forecast; repeat the command to resume a run."""
     run = _run(args)
-    if "weather" in args.stages:
-        daily.run_daily(run, ["weather"], service=configured_service(run.site.spark, run.as_of))
-    if "forecast" in args.stages:
-        if args.landing:
-            run = incremental.catch_up(Feed(run, args.landing))
-        daily.run_daily(run, ["forecast"], _ensemble_params(args), keep_model=args.keep_model)
+    service = configured_service(run.site.spark, run.as_of)
+    if args.landing and "forecast" in args.stages:
+        daily.run_daily(run, set(args.stages) - {"forecast"}, service=service)
+        run = incremental.catch_up(Feed(run, args.landing))
+    daily.run_daily(run, args.stages, _ensemble_params(args), service, args.keep_model)
 
 
 def _download(args: Args) -> None:
@@ -82,13 +93,32 @@ def _download(args: Args) -> None:
     service = configured_service(run.site.spark, run.as_of)
     if service is None:
         raise SystemExit("set spark.daybeam.weather.url to the weather service")
-    answers = ingest.download_weather(run, service, args.waves, args.retry_failed)
+    answers = ingest.download_weather(run, service, args.retry_failed)
     answers.groupBy("status").count().show()
 
 
 def _fit(args: Args) -> None:
     """Fit the ensemble and save it; repeat the command to resume a fit."""
-    fit_bagged(_run(args).fitting_rows(), _ensemble_params(args), args.model)
+    run, params = _run(args), _ensemble_params(args)
+    if args.test_days:
+        release.fit_and_test(run, params, args.model, args.test_days, args.at_most)
+        run.site.model_tests.read().show(truncate=False)
+    elif (rows := run.fitting_rows()).isEmpty():
+        raise SystemExit("there are no rows to fit on")
+    else:
+        fit_bagged(rows, params, args.model, args.at_most)
+
+
+def _release(args: Args) -> None:
+    """Backtest candidate settings, and release the best if it beats the published forecast."""
+    base = _ensemble_params(args)
+    candidates = {name: _with_settings(base, own) for name, own in args.candidates.items()}
+    _deliver(release.release_best(_run(args), candidates, args.run_dates), args)
+
+
+def _actuals(args: Args) -> None:
+    """Extract a year of hourly output; a meter database adds the readings up itself."""
+    _deliver(_run(args).actuals(), args)
 
 
 def _backtest(args: Args) -> None:
@@ -167,11 +197,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
         "--keep-unrated", action="store_true", help="do not zero stations that lack a capacity"
     )
 
-    model.add_argument("--members", type=int, default=EnsembleParams.members)
     model.add_argument("--study", type=int, help="take the settings of this search's best trial")
-    for name, kind in BOOSTING_OPTIONS.items():
-        option = f"--{name.replace('_', '-')}"
-        model.add_argument(option, type=kind, default=getattr(BoostingParams, name))
+    for name, kind in MODEL_OPTIONS.items():
+        model.add_argument(f"--{name.replace('_', '-')}", type=kind)
 
     out.add_argument("--out", help="new folder for the result; without it the first rows are shown")
 
@@ -196,13 +224,21 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--landing", help="work incrementally, from the readings that land here")
     run.add_argument("--keep-model", action="store_true", help="save members as they are fitted")
 
-    command(_fit, "site", "model").add_argument("model", help="folder for the ensemble")
+    fit = command(_fit, "site", "model")
+    fit.add_argument("model", help="folder for the ensemble")
+    fit.add_argument("--at-most", type=int, help="stop after fitting this many more members")
+    fit.add_argument("--test-days", type=int, help="hold out the last days and record their error")
+
+    contest = command(_release, "site", "model", "out")
+    contest.add_argument("candidates", type=json.loads, help='such as {"deep": {"depth": 12}}')
+    contest.add_argument("run_dates", nargs="+", type=date.fromisoformat)
+
+    command(_actuals, "site", "out")
     command(_backtest, "site", "model", "out").add_argument(
         "run_dates", nargs="+", type=date.fromisoformat
     )
 
     download = command(_download, "site")
-    download.add_argument("--waves", type=int, default=1, help="groups that are landed one by one")
     download.add_argument("--retry-failed", action="store_true", help="ask again after failures")
 
     tune = command(_tune, "site", "out")

@@ -3,10 +3,10 @@
 All functions take rows as `datasets.fitting_rows` makes them.
 """
 
-import logging
 import math
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -22,14 +22,12 @@ from daybeam.schemas import DOUBLE, FEATURES, INT, STATION_HOUR, TEXT, schema_of
 from daybeam.session import cached, shared_folder, small_frame
 from daybeam.sources.folders import move, read_json, write_json
 
-log = logging.getLogger(__name__)
-
 VECTOR = "feature_vector"
 LOSS_TYPES = {"RMSE": "squared", "MAE": "absolute"}
 
 # A fit visits every partition once per tree level. Small sets are cut finely enough to use a
 # few cores; large ones coarsely enough that scheduling does not dominate.
-_FINE_ROWS, _FINE_PARTITIONS, _COARSE_ROWS = 25_000, 8, 1_000_000
+_FINE_ROWS, _COARSE_ROWS = 25_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +37,8 @@ class BoostingParams:
     Attributes:
         feature_share: the share of the features that each split may choose from.
         subsample: the share of the rows that each tree sees; None for all.
+        tasks: how many tasks share a fit, until each would get over a million rows. MLlib samples
+            by task, so this has a small bearing on the model.
     """
 
     rounds: int = 1000
@@ -50,6 +50,7 @@ class BoostingParams:
     loss_function: str = "RMSE"
     max_bins: int = 64
     seed: int = 118
+    tasks: int = 8
 
 
 class Labels(NamedTuple):
@@ -71,7 +72,7 @@ def feature_vector() -> Column:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted model. One fitted on no rows has no trees and predicts 0.
+    """A fitted model. One fitted on no rows has no trees, and refuses to predict any row.
 
     Attributes:
         unit: the kWh that one unit of the trees' output stands for.
@@ -79,6 +80,7 @@ class BoostedModel:
 
     trees: GBTRegressionModel | None
     unit: float = 1.0
+    fit_seconds: float = 0.0
 
     @property
     def nodes(self) -> int:
@@ -92,7 +94,9 @@ class BoostedModel:
     def predict_vectors(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the column `output` to rows whose features are already assembled in `VECTOR`."""
         if self.trees is None:
-            return rows.withColumn(output, F.lit(0.0))
+            if not rows.isEmpty():
+                raise ValueError("there are rows to predict, but there were no rows to fit on")
+            return rows.withColumn(output, F.lit(None).cast("double"))
         scored = self.trees.transform(rows, {self.trees.predictionCol: output})
         return scored.withColumn(output, F.col(output) * self.unit)
 
@@ -101,31 +105,60 @@ class BoostedModel:
         examples = _examples(rows, self.unit, F.lit(1.0))
         return [mse * self.unit**2 for mse in self.trees.evaluateEachIteration(examples, "squared")]
 
-    def first_rounds(self, spark: SparkSession, rounds: int) -> "BoostedModel":
-        """The model as it stood after an earlier round.
+    @classmethod
+    def of_rounds(
+        cls, spark: SparkSession, rounds: Sequence["BoostedModel"]
+    ) -> "BoostedModel":
+        """The sum of some models of one tree each.
 
         Only MLlib's Java API offers the constructor that takes trees and their weights.
         """
-        fitted = self.trees._java_obj
-        build = spark.sparkContext._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-        shorter = build(fitted.uid(), fitted.trees()[:rounds], fitted.treeWeights()[:rounds])
-        return BoostedModel(GBTRegressionModel(shorter).setFeaturesCol(VECTOR), self.unit)
-
-    def save(self, spark: SparkSession, path: str) -> None:
+        gateway, java = spark.sparkContext._gateway, spark.sparkContext._jvm
+        regression = java.org.apache.spark.ml.regression
+        trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(rounds))
+        weights = gateway.new_array(java.double, len(rounds))
+        for index, model in enumerate(rounds):
+            trees[index], weights[index] = model.trees._java_obj.trees()[0], float(model.unit)
+        joined = regression.GBTRegressionModel(rounds[0].trees.uid, trees, weights)
+        return cls(GBTRegressionModel(joined).setFeaturesCol(VECTOR))
+
+    def load(self, spark: SparkSession) -> "BoostedModel":
+        """The model itself, so that it can stand wherever a `SavedModel` can."""
+        return self
+
+    def save(self, spark: SparkSession, path: str) -> "SavedModel":
         """Write the model to a new folder, which appears only once it is complete."""
         draft = f"{path}.draft-{uuid.uuid4().hex}"
-        about = {"unit": self.unit, "has_trees": self.trees is not None}
+        about = {"unit": self.unit, "nodes": self.nodes, "fit_seconds": self.fit_seconds}
         write_json(spark, f"{draft}/model.json", about)
         if self.trees is not None:
             self.trees.save(f"{draft}/trees")
         move(spark, draft, path)
+        return SavedModel(path, **about)
+
+
+@dataclass(frozen=True)
+class SavedModel:
+    """A model in a folder. Its trees take no memory until they are loaded."""
+
+    path: str
+    unit: float
+    nodes: int
+    fit_seconds: float
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
-        """Read a saved model."""
-        about = read_json(spark, f"{path}/model.json")
-        trees = GBTRegressionModel.load(f"{path}/trees") if about["has_trees"] else None
-        return cls(trees, about["unit"])
+    def at(cls, spark: SparkSession, path: str) -> "SavedModel":
+        """Read what a saved model says about itself."""
+        return cls(path, **read_json(spark, f"{path}/model.json"))
+
+    def load(self, spark: SparkSession) -> BoostedModel:
+        """Read the trees."""
+        trees = GBTRegressionModel.load(f"{self.path}/trees") if self.nodes else None
+        return BoostedModel(trees, self.unit, self.fit_seconds)
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """The trees as MLlib stores them: a `treeID` and the `nodeData` of every node."""
+        return spark.read.parquet(f"{self.path}/trees/data")
 
 
 def _examples(rows: DataFrame, unit: float, weight: Column) -> DataFrame:
@@ -134,7 +167,7 @@ def _examples(rows: DataFrame, unit: float, weight: Column) -> DataFrame:
 
 
 @contextmanager
-def arranged(rows: DataFrame) -> Iterator[DataFrame]:
+def arranged(rows: DataFrame, tasks: int) -> Iterator[DataFrame]:
     """Cache the rows in even partitions and in an order that depends on nothing but their keys.
 
     MLlib samples by partition and position. With this layout the same rows give the same model,
@@ -142,20 +175,25 @@ def arranged(rows: DataFrame) -> Iterator[DataFrame]:
     evaluated twice, so it should be cheap to read.
     """
     count = rows.count()
-    partitions = max(
-        1, min(math.ceil(count / _FINE_ROWS), _FINE_PARTITIONS), math.ceil(count / _COARSE_ROWS)
-    )
+    partitions = max(1, min(math.ceil(count / _FINE_ROWS), tasks), math.ceil(count / _COARSE_ROWS))
     laid_out = rows.repartition(partitions, *STATION_HOUR).sortWithinPartitions(*STATION_HOUR)
     with cached(laid_out):
         yield laid_out
 
 
+def typical_error(rows: DataFrame) -> float:
+    """The unit of a fit under absolute loss.
+
+    That loss's gradient is a bare sign, so in kWh a round would move a prediction by less than 1.
+    """
+    return rows.agg(F.avg(F.abs("fact"))).first()[0] / 4 or 1.0
+
+
 def fit_arranged(
     rows: DataFrame, params: BoostingParams, weight: Column | None = None
 ) -> BoostedModel:
     """Fit on rows that `arranged` laid out, counting each `weight` times."""
     if rows.isEmpty():
-        log.warning("no rows to fit on: the model will predict 0")
         return BoostedModel(None)
     # With a checkpoint folder in place MLlib cuts the lineage of the residuals as it goes.
     shared_folder(rows.sparkSession)
@@ -164,9 +202,7 @@ def fit_arranged(
         # MLlib's gradient of the squared loss is twice the residual.
         unit, step = 1.0, params.learning_rate / 2
     else:
-        # The gradient of the absolute loss is a bare sign, so labels are brought to the scale
-        # of a typical error; in kWh each round would move a prediction by less than 1.
-        unit, step = rows.agg(F.avg(F.abs("fact"))).first()[0] / 4 or 1.0, params.learning_rate
+        unit, step = typical_error(rows), params.learning_rate
 
     regressor = GBTRegressor(
         featuresCol=VECTOR,
@@ -182,12 +218,13 @@ def fit_arranged(
         seed=params.seed,
     )
     examples = _examples(rows, unit, F.lit(1.0) if weight is None else weight)
-    return BoostedModel(regressor.fit(examples), unit)
+    started = time.monotonic()
+    return BoostedModel(regressor.fit(examples), unit, time.monotonic() - started)
 
 
 def fit_boosted(rows: DataFrame, params: BoostingParams) -> BoostedModel:
     """Fit one model on all `rows`."""
-    with arranged(rows) as laid_out:
+    with arranged(rows, params.tasks) as laid_out:
         return fit_arranged(laid_out, params)
 
 

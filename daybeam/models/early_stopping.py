@@ -8,11 +8,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.models.boosting import BoostedModel, BoostingParams, Labels, arranged, fit_arranged
-from daybeam.schemas import BOOLEAN, DOUBLE, INT, schema_of
-from daybeam.session import small_frame
+from daybeam.models.boosting import (
+    BoostedModel,
+    BoostingParams,
+    Labels,
+    arranged,
+    fit_arranged,
+    typical_error,
+)
+from daybeam.schemas import BOOLEAN, DOUBLE, FEATURES, INT, schema_of
+from daybeam.session import checkpointed, small_frame
 
-_GROWTH = 4
+_ROUNDS_PER_CHECKPOINT = 10
+_SIDES = ("train", "validation")
 
 
 @dataclass(frozen=True)
@@ -26,10 +34,10 @@ class Holdout:
 
 
 @contextmanager
-def prepared_holdout(split_rows: DataFrame) -> Iterator[Holdout]:
+def prepared_holdout(split_rows: DataFrame, tasks: int) -> Iterator[Holdout]:
     """Separate rows marked by `holdout_split`, keeping the training side cached for the block."""
     validation = split_rows.where(F.col("split") == "validation")
-    with arranged(split_rows.where(F.col("split") == "train")) as train:
+    with arranged(split_rows.where(F.col("split") == "train"), tasks) as train:
         holdout = Holdout(train, validation, Labels.of(train), Labels.of(validation))
         if not (holdout.train_labels.count and holdout.validation_labels.count):
             raise ValueError("too few rows to hold some out for validation")
@@ -68,31 +76,49 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best
 
 
+def _boost(holdout: Holdout, params: BoostingParams) -> Iterator[tuple[BoostedModel, float, float]]:
+    """Fit round after round; yields each tree, and the mean squared error left on either side.
+
+    MLlib can neither continue a fit nor wait out a bad round. So it fits one tree at a time,
+    on the gradient at what the earlier trees left of `fact`, by the same rule as within one fit.
+    """
+    absolute = params.loss_function == "MAE"
+    step = params.learning_rate * (typical_error(holdout.train) if absolute else 1)
+    left = [side.select(*FEATURES, "fact", "split") for side in (holdout.train, holdout.validation)]
+    for number in range(params.rounds):
+        if number and number % _ROUNDS_PER_CHECKPOINT == 0:
+            left = list(map(checkpointed, left))
+        gradient = F.expr("if(fact < 0, -1D, 1D)" if number and absolute else "fact")
+        single = replace(params, rounds=1, loss_function="RMSE", seed=params.seed + number)
+        fitted = fit_arranged(left[0].withColumn("fact", gradient), single)
+        tree = replace(fitted, unit=step if number else 1.0)
+        remaining = (*FEATURES, "fact - prediction AS fact", "split")
+        left = [tree.predict(side).selectExpr(*remaining) for side in left]
+        errors = (f"avg(if(split = '{side}', fact * fact, NULL))" for side in _SIDES)
+        yield tree, *left[0].union(left[1]).selectExpr(*errors).first()
+
+
 def boost_with_patience(
     holdout: Holdout, params: BoostingParams, patience: int
 ) -> tuple[BoostedModel, LearningCurve]:
-    """Boost until patience or `params.rounds` runs out. The model may go past the best round.
+    """Boost until patience or `params.rounds` runs out, and keep the trees up to the best round.
 
-    MLlib can neither continue a fit nor wait out a bad round. But a longer fit starts with the
-    same trees, so the fit is repeated, each time several times longer, until its curve shows
-    the stop. The discarded attempts cost a fraction of the last one.
+    No round is fitted twice, and none after the stop.
     """
-    rounds = min(2 * patience, params.rounds)
-    while True:
-        model = fit_arranged(holdout.train, replace(params, rounds=rounds))
-        validation_mse = model.error_curve(holdout.validation)
+    rounds = []
+    for outcome in _boost(holdout, params):
+        rounds.append(outcome)
+        trees, train_mse, validation_mse = zip(*rounds)
         best = best_round(validation_mse, patience)
-        end = min(best + patience, params.rounds)
-        if end <= rounds:
-            train_mse = model.error_curve(holdout.train)
-            return model, LearningCurve(train_mse[:end], validation_mse[:end], best)
-        rounds = min(_GROWTH * rounds, params.rounds)
+        if len(rounds) - best >= patience:
+            break
+    model = BoostedModel.of_rounds(holdout.train.sparkSession, trees[:best])
+    return model, LearningCurve(train_mse, validation_mse, best)
 
 
 def fit_early_stopping(
     split_rows: DataFrame, params: BoostingParams = BoostingParams(), patience: int = 200
 ) -> tuple[BoostedModel, LearningCurve]:
     """The model as of its best round on the validation rows, and the curve that led to it."""
-    with prepared_holdout(split_rows) as holdout:
-        model, curve = boost_with_patience(holdout, params, patience)
-    return model.first_rounds(split_rows.sparkSession, curve.best_round), curve
+    with prepared_holdout(split_rows, params.tasks) as holdout:
+        return boost_with_patience(holdout, params, patience)

@@ -1,8 +1,9 @@
 """The production model: boosted trees, bagged over bootstrap samples (Breiman, 1996)."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from daybeam.models.boosting import (
     VECTOR,
     BoostedModel,
     BoostingParams,
+    SavedModel,
     arranged,
     feature_vector,
     fit_arranged,
 )
 from daybeam.schemas import FEATURES, STATION_HOUR
-from daybeam.session import map_concurrently, materialized
+from daybeam.session import map_concurrently, materialized, temporary_folder
 from daybeam.sources.folders import exists, read_json, write_json
 
 log = logging.getLogger(__name__)
@@ -35,44 +37,56 @@ class EnsembleParams:
 
     Attributes:
         parallel_fits: how many members are fitted at a time.
-        min_rows: fitting on fewer rows is refused, since it points to a broken source.
     """
 
     members: int = 50
     boosting: BoostingParams = BoostingParams()
     parallel_fits: int = 8
-    min_rows: int = 1
+
+    @classmethod
+    def from_dict(cls, settings: dict) -> "EnsembleParams":
+        """The inverse of `dataclasses.asdict`."""
+        return cls(**(settings | {"boosting": BoostingParams(**settings["boosting"])}))
+
+    @property
+    def max_nodes(self) -> int:
+        """The most tree nodes that such an ensemble can have."""
+        return self.members * self.boosting.rounds * (2 ** (self.boosting.depth + 1) - 1)
+
+
+Member = BoostedModel | SavedModel
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Fitted members and the settings they were fitted with."""
+    """Fitted members, in memory or in a folder, and the settings they were fitted with."""
 
     params: EnsembleParams
-    members: tuple[BoostedModel, ...]
+    members: tuple[Member, ...]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the members, their settings and the order of their features to a new folder."""
 
         def save_member(member: int) -> None:
-            self.members[member].save(spark, _member_path(folder, member))
+            self.members[member].load(spark).save(spark, _member_path(folder, member))
 
         _write_manifest(spark, folder, self.params)
-        _for_each_member(spark, self.params, save_member)
+        map_concurrently(spark, save_member, range(len(self.members)), self.params.parallel_fits)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Ensemble":
-        """Read a saved ensemble; refuses one that was fitted on other features."""
-
-        def load_member(member: int) -> BoostedModel:
-            return BoostedModel.load(spark, _member_path(folder, member))
+        """Open a saved ensemble; refuses one that was fitted on other features.
 
+        Its trees are read now if one scoring pass can hold them all, and else pass by pass.
+        """
         params = _read_manifest(spark, folder)
-        return cls(params, _for_each_member(spark, params, load_member))
+        saved = [SavedModel.at(spark, _member_path(folder, each)) for each in range(params.members)]
+        fits = sum(member.nodes for member in saved) <= NODES_PER_PASS
+        return cls(params, tuple(_loaded(spark, saved, params) if fits else saved))
 
 
-def _for_each_member(spark: SparkSession, params: EnsembleParams, work: Callable) -> tuple:
-    return tuple(map_concurrently(spark, work, range(params.members), params.parallel_fits))
+def _loaded(spark: SparkSession, members: Sequence[Member], params: EnsembleParams) -> list:
+    return map_concurrently(spark, lambda member: member.load(spark), members, params.parallel_fits)
 
 
 def _member_path(folder: str, member: int) -> str:
@@ -87,8 +101,7 @@ def _read_manifest(spark: SparkSession, folder: str) -> EnsembleParams:
     manifest = read_json(spark, f"{folder}/{MANIFEST}")
     if tuple(manifest["features"]) != FEATURES:
         raise ValueError(f"the ensemble in {folder} expects the features {manifest['features']}")
-    settings = manifest["params"]
-    return EnsembleParams(**(settings | {"boosting": BoostingParams(**settings["boosting"])}))
+    return EnsembleParams.from_dict(manifest["params"])
 
 
 def _luck(member: int, seed: int) -> Column:
@@ -110,50 +123,71 @@ def _fit_member(rows: DataFrame, params: BoostingParams, member: int) -> Boosted
 
 
 def fit_bagged(
-    rows: DataFrame, params: EnsembleParams = EnsembleParams(), folder: str | None = None
+    rows: DataFrame,
+    params: EnsembleParams = EnsembleParams(),
+    folder: str | None = None,
+    at_most: int | None = None,
 ) -> Ensemble:
     """Fit every member on its own bootstrap sample. All samples share one cached copy of `rows`.
 
     Args:
         folder: where the ensemble is saved, member by member. Members that are there already
-            are not fitted again, so a fit of many hours goes on where it stopped.
+            are not fitted again, so a fit of many hours goes on where it stopped. A saved member
+            is released from memory; an ensemble that may outgrow a scoring pass is always saved.
+        at_most: fit no more than this many members now, and return those that there are.
     """
     spark = rows.sparkSession
     if params.members < 1:
         raise ValueError("an ensemble needs at least one member")
+    if folder is None and params.max_nodes > NODES_PER_PASS:
+        folder = temporary_folder(spark)
     if folder and not exists(spark, f"{folder}/{MANIFEST}"):
         _write_manifest(spark, folder, params)
     if folder and _read_manifest(spark, folder) != params:
         raise ValueError(f"{folder} holds an ensemble with other settings")
 
-    def provide(member: int) -> BoostedModel:
-        if folder and exists(spark, _member_path(folder, member)):
-            return BoostedModel.load(spark, _member_path(folder, member))
+    members = range(params.members)
+    present = {each for each in members if folder and exists(spark, _member_path(folder, each))}
+    missing = [each for each in members if each not in present][:at_most]
+
+    def provide(member: int) -> Member:
+        if member in present:
+            return SavedModel.at(spark, _member_path(folder, member))
         model = _fit_member(laid_out, params.boosting, member)
-        if folder:
-            model.save(spark, _member_path(folder, member))
-        return model
+        return model.save(spark, _member_path(folder, member)) if folder else model
+
+    with arranged(rows, params.boosting.tasks) as laid_out:
+        due = sorted([*present, *missing])
+        return Ensemble(params, tuple(map_concurrently(spark, provide, due, params.parallel_fits)))
 
-    with arranged(rows) as laid_out:
-        if (count := laid_out.count()) < params.min_rows:
-            raise ValueError(f"{count} rows to fit on, but at least {params.min_rows} are required")
-        return Ensemble(params, _for_each_member(spark, params, provide))
+
+def _passes(members: Sequence[Member], nodes_per_pass: int) -> Iterator[slice]:
+    start, nodes = 0, 0
+    for index, member in enumerate(members):
+        if nodes and nodes + member.nodes > nodes_per_pass:
+            yield slice(start, index)
+            start, nodes = index, 0
+        nodes += member.nodes
+    yield slice(start, None)
 
 
 def score(ensemble: Ensemble, rows: DataFrame, nodes_per_pass: int = NODES_PER_PASS) -> DataFrame:
     """Add `member_predictions`, their mean `prediction` and their standard deviation `spread`.
 
     Members score a row side by side, so nothing is shuffled. A production ensemble can have a
-    hundred million nodes, more than an executor should hold; its members take turns, in passes
-    over the rows that are written out in between.
+    hundred million nodes, more than any process should hold; its members are loaded in turns, for
+    passes over the rows that are written out in between.
     """
     outputs = [f"member_{index}" for index in range(len(ensemble.members))]
-    scored, loaded = rows.withColumn(VECTOR, feature_vector()), 0
-    for member, output in zip(ensemble.members, outputs, strict=True):
-        if loaded and loaded + member.nodes > nodes_per_pass:
-            scored, loaded = materialized(scored), 0
-        scored, loaded = member.predict_vectors(scored, output), loaded + member.nodes
 
+    def add_votes(scored: DataFrame, turn: slice) -> DataFrame:
+        models = _loaded(rows.sparkSession, ensemble.members[turn], ensemble.params)
+        for model, output in zip(models, outputs[turn], strict=True):
+            scored = model.predict_vectors(scored, output)
+        return scored if turn.stop is None else materialized(scored)
+
+    turns = _passes(ensemble.members, nodes_per_pass)
+    scored = reduce(add_votes, turns, rows.withColumn(VECTOR, feature_vector()))
     votes = F.col("member_predictions")
     deviations = F.transform(votes, lambda vote: (vote - F.col("prediction")) ** 2)
     return (

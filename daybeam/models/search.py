@@ -104,7 +104,7 @@ def search_params(
     pending = range(first_id, first_id + search.trials)
     finished: list[Trial] = []
 
-    with prepared_holdout(split_rows) as holdout:
+    with prepared_holdout(split_rows, search.base.tasks) as holdout:
         run_trial, deadline = partial(_run_trial, holdout, search), clock() + search.seconds
         while pending and clock() < deadline:
             ids, pending = pending[: search.parallel_trials], pending[search.parallel_trials :]

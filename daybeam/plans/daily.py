@@ -7,7 +7,9 @@ from daybeam.models.ensemble import EnsembleParams
 from daybeam.plans.appends import FORECAST_TARGET, WEATHER_TARGET, is_appended
 from daybeam.plans.forecast import forecast_generation
 from daybeam.plans.ingest import download_weather, ingest_weather, landed_responses
+from daybeam.plans.release import released_params
 from daybeam.plans.run import Run
+from daybeam.sources.site import METER_TABLES, STAMPS
 from daybeam.sources.weather_service import WeatherService
 
 log = logging.getLogger(__name__)
@@ -15,6 +17,19 @@ log = logging.getLogger(__name__)
 STAGES = (WEATHER_TARGET, FORECAST_TARGET)
 
 
+def _check_inputs(run: Run, stages: Collection[str], downloads: bool) -> None:
+    """Open every table that the stages read or append to, which stops on a missing column."""
+    inputs = {
+        WEATHER_TARGET: ("stations" if downloads else "weather_responses", "weather_history"),
+        FORECAST_TARGET: ("stations", "weather_history", *METER_TABLES, "published_forecasts"),
+    }
+    for name in sorted({name for stage in stages for name in inputs[stage]}):
+        if name in ("weather_history", "point_mains", "published_forecasts"):
+            run.site.source(name).read(run.lookback(STAMPS[name]))
+        else:
+            run.site.source(name).read()
+
+
 def _store_weather(run: Run, service: WeatherService | None) -> None:
     if service is None:
         responses = run.responses()
@@ -27,7 +42,7 @@ def _store_weather(run: Run, service: WeatherService | None) -> None:
 def run_daily(
     run: Run,
     stages: Collection[str] = STAGES,
-    params: EnsembleParams = EnsembleParams(),
+    params: EnsembleParams | None = None,
     service: WeatherService | None = None,
     keep_model: bool = False,
 ) -> list[str]:
@@ -35,9 +50,12 @@ def run_daily(
 
     The stages share nothing but the stored history. A run that stopped is therefore restarted by
     calling this again with the same instant; it neither downloads nor stores anything twice.
+    It stops before its first write if an input lacks a column, and publishes nothing if there are
+    hours to forecast but no labels to learn from.
 
     Args:
         stages: `weather` stores the day's responses; `forecast` fits, predicts and publishes.
+        params: the model's settings; by default those that were released last.
         service: where to download from. Without one, the site's `weather_responses` table stands
             for the downloads.
         keep_model: save the ensemble in the store, so that a restart fits only what is missing.
@@ -46,10 +64,13 @@ def run_daily(
         raise ValueError(f"unknown stage(s) {sorted(unknown)}; the stages are {STAGES}")
     work = {
         WEATHER_TARGET: lambda: _store_weather(run, service),
-        FORECAST_TARGET: lambda: forecast_generation(run, params, keep_model),
+        FORECAST_TARGET: lambda: forecast_generation(
+            run, params or released_params(run.site), keep_model
+        ),
     }
     asked = (stage for stage in STAGES if stage in stages)
     due = [stage for stage in asked if not is_appended(run.site, stage, run.name)]
+    _check_inputs(run, due, downloads=service is not None)
     for stage in due:
         log.info("%s: starting the %s stage", run.name, stage)
         work[stage]()

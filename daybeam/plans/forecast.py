@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybeam.models.ensemble import EnsembleParams, fit_bagged, score
+from daybeam.models.ensemble import Ensemble, EnsembleParams, fit_bagged, score
 from daybeam.operators.datasets import fitting_rows, select_features
 from daybeam.operators.joins import shuffled
 from daybeam.operators.limits import apply_limits, cap_lookback, hourly_caps, shape_output
@@ -26,8 +26,17 @@ def build_datasets(run: Run) -> tuple[DataFrame, DataFrame]:
     return train, scoring
 
 
+def limited_predictions(
+    run: Run, ensemble: Ensemble, train: DataFrame, scoring: DataFrame
+) -> DataFrame:
+    """Give every scoring row its `prediction`, `cap` and limited `value`."""
+    scored = score(ensemble, select_features(scoring))
+    caps = hourly_caps(cap_lookback(train, run.as_of, run.rules))
+    return apply_limits(scored, caps, rules=run.rules)
+
+
 def predict_horizon(run: Run, params: EnsembleParams, keep_model: bool = False) -> DataFrame:
-    """Fit the ensemble, and give every scoring row its `prediction`, `cap` and limited `value`.
+    """Prepare both sets, fit the ensemble, and return its `limited_predictions`.
 
     Args:
         keep_model: save the members to `run.model_folder` as they are fitted, where a restart of
@@ -35,9 +44,7 @@ def predict_horizon(run: Run, params: EnsembleParams, keep_model: bool = False)
     """
     train, scoring = build_datasets(run)
     ensemble = fit_bagged(fitting_rows(train), params, run.model_folder if keep_model else None)
-    scored = score(ensemble, select_features(scoring))
-    caps = hourly_caps(cap_lookback(train, run.as_of, run.rules))
-    return apply_limits(scored, caps, rules=run.rules)
+    return limited_predictions(run, ensemble, train, scoring)
 
 
 def forecast_generation(

@@ -11,10 +11,14 @@ from daybeam.operators.responses import route_responses, weather_rows
 from daybeam.plans.appends import append_weather
 from daybeam.plans.run import Run
 from daybeam.schemas import RESPONSES
+from daybeam.session import checkpointed
 from daybeam.sources.scans import Days
 from daybeam.sources.site import Site
 from daybeam.sources.weather_service import WeatherService, weather_fetch, weather_requests
 
+WAVE_SETTING = "spark.daybeam.weather.waveSize"
+DEFAULT_WAVE_SIZE = 500
+
 
 def planned_requests(run: Run) -> DataFrame:
     """The request of every forecast station for the run's horizon."""
@@ -33,14 +37,13 @@ def landed_responses(run: Run) -> DataFrame:
     return landed_answers(run).where(F.col("attempts") > 0).select(*RESPONSES.names)
 
 
-def download_weather(
-    run: Run, service: WeatherService, waves: int = 1, retry_failed: bool = False
-) -> DataFrame:
+def download_weather(run: Run, service: WeatherService, retry_failed: bool = False) -> DataFrame:
     """Ask for the stations that have nothing landed on the run's day, and land the raw answers.
 
+    They are asked for in waves of `spark.daybeam.weather.waveSize` stations. Each wave is landed
+    as it ends, so a stop costs the request quota of one wave at most.
+
     Args:
-        waves: stations are asked for in this many groups, each landed as it ends, so that a
-            stop costs the request quota of one group at most.
         retry_failed: also ask again for stations whose landed answers were all failures.
 
     Returns:
@@ -48,9 +51,11 @@ def download_weather(
     """
     landed = landed_answers(run)
     settled = landed.where("fetched") if retry_failed else landed
-    pending = planned_requests(run).join(settled, "gtp", "left_anti")
-    for wave in range(waves):
-        requests = pending.where(F.pmod(F.xxhash64("gtp"), F.lit(waves)) == wave)
+    pending = checkpointed(planned_requests(run).join(settled, "gtp", "left_anti"))
+    wave_size = int(run.site.spark.conf.get(WAVE_SETTING, str(DEFAULT_WAVE_SIZE)))
+    for _ in range(0, pending.count(), wave_size):
+        last = pending.orderBy("gtp").limit(wave_size).agg(F.max("gtp")).first()[0]
+        requests, pending = pending.where(F.col("gtp") <= last), pending.where(F.col("gtp") > last)
         answers = weather_fetch(requests, service).withColumn("run_date", F.lit(run.as_of.date()))
         run.site.downloads.append(answers, f"{run.name}-{uuid.uuid4().hex}")
     return landed_answers(run)

@@ -1,34 +1,57 @@
 """Queries that run the forecast job, in whole or in part, and look at its limits."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybeam.models.boosting import BoostingParams
+from daybeam.models.ensemble import EnsembleParams
 from daybeam.operators import dataset_quality, limits
 from daybeam.operators.series import union_batches
-from daybeam.plans import forecast
+from daybeam.plans import forecast, release
 from daybeam.plans.daily import run_daily
 from daybeam.plans.run import Run
-from daybeam.queries.snapshot import AS_OF, SMALL_ENSEMBLE, UNLIMITED_MODEL, open_run
+from daybeam.queries.snapshot import (
+    AS_OF,
+    BACKTEST_DATES,
+    SMALL_ENSEMBLE,
+    UNLIMITED_MODEL,
+    open_run,
+)
 from daybeam.schemas import PUBLISHED
 
+CANDIDATES = {
+    "default_share": EnsembleParams(2, BoostingParams(rounds=5, depth=8)),
+    "all_features": EnsembleParams(2, BoostingParams(rounds=5, depth=8, feature_share=1.0)),
+}
 
-def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+
+def daily_forecast_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = SMALL_ENSEMBLE,
+) -> DataFrame:
     """The rows that a whole daily run adds: store the weather, prepare, fit, limit, publish."""
     run = open_run(spark, data_dir, as_of)
-    run_daily(run, params=SMALL_ENSEMBLE)
+    run_daily(run, params=params)
     return run.site.published_forecasts.stored_rows().select(*PUBLISHED.names)
 
 
-def resume_daily_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def resume_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = SMALL_ENSEMBLE,
+) -> DataFrame:
     """Per station, what a run added that stopped after storing the weather and was restarted."""
     first_start = open_run(spark, data_dir, as_of)
     run_daily(first_start, stages=["weather"])
     site = replace(open_run(spark, data_dir).site, store=first_start.site.store)
-    run_daily(Run(site, as_of), params=SMALL_ENSEMBLE)
+    run_daily(Run(site, as_of), params=params)
     tables = (site.weather_history, site.published_forecasts)
     added = union_batches(*(table.stored_rows() for table in tables))
     return added.groupBy("gtp").agg(
@@ -39,19 +62,40 @@ def resume_daily_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     )
 
 
-def forecast_generation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def forecast_generation(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = SMALL_ENSEMBLE,
+) -> DataFrame:
     """The forecast published from the stored history, beside the ensemble's raw prediction."""
-    return forecast.forecast_generation(open_run(spark, data_dir, as_of), SMALL_ENSEMBLE)
+    return forecast.forecast_generation(open_run(spark, data_dir, as_of), params)
 
 
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = AS_OF,
-    run_dates: Sequence[date] = (date(2024, 3, 20), date(2024, 3, 27)),
+    run_dates: Sequence[date] = BACKTEST_DATES,
+    params: EnsembleParams = SMALL_ENSEMBLE,
 ) -> DataFrame:
     """The forecast job replayed on past days with what was known then, beside the later output."""
-    return forecast.backtest(open_run(spark, data_dir, as_of), run_dates, SMALL_ENSEMBLE)
+    return forecast.backtest(open_run(spark, data_dir, as_of), run_dates, params)
+
+
+def release_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    run_dates: Sequence[date] = BACKTEST_DATES,
+    candidates: Mapping[str, EnsembleParams] = CANDIDATES,
+) -> DataFrame:
+    """Candidate settings backtested against the published forecast, and whether one is released."""
+    tests = release.release_best(open_run(spark, data_dir, as_of), candidates, run_dates)
+    share = F.get_json_object("settings", "$.boosting.feature_share").cast("double")
+    return tests.select(
+        "candidate", share.alias("feature_share"), "n_hours", "mae", "published_mae", "released"
+    )
 
 
 def hourly_caps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -8,49 +8,103 @@ from pyspark.sql import functions as F
 
 from daybeam.functions.times import instant
 from daybeam.models import blending, boosting, station_models
+from daybeam.models.boosting import BoostingParams
 from daybeam.models.early_stopping import fit_early_stopping
 from daybeam.models.ensemble import Ensemble, EnsembleParams, fit_bagged, out_of_bag, score
+from daybeam.models.explanation import explain
 from daybeam.models.validation import cross_validate_stations
 from daybeam.operators import datasets
-from daybeam.queries.snapshot import AS_OF, SMALL_ENSEMBLE, SMALL_MODEL, in_test_week, open_run
+from daybeam.plans.release import fit_and_test
+from daybeam.queries.snapshot import (
+    AS_OF,
+    SMALL_ENSEMBLE,
+    SMALL_MODEL,
+    TEST_DAYS,
+    in_test_week,
+    open_run,
+)
 from daybeam.schemas import STATION_HOUR
-from daybeam.session import materialized
+from daybeam.session import materialized, temporary_folder
 
 
-def fit_boosted_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def fit_boosted_model(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = SMALL_MODEL,
+) -> DataFrame:
     """The last week's rows, predicted by one boosted model fitted on all stations' earlier rows."""
     rows = open_run(spark, data_dir, as_of).fitting_rows()
     tested = in_test_week("datetime_msc", as_of)
-    model = boosting.fit_boosted(rows.where(~tested), SMALL_MODEL)
+    model = boosting.fit_boosted(rows.where(~tested), params)
     return model.predict(rows.where(tested)).select(*STATION_HOUR, "fact", "prediction")
 
 
 def fit_bagged_ensemble(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, members: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = replace(SMALL_ENSEMBLE, members=3),
 ) -> DataFrame:
     """Each member's prediction of the horizon, their mean, and their spread as the uncertainty."""
     run = open_run(spark, data_dir, as_of)
-    ensemble = fit_bagged(run.fitting_rows(), replace(SMALL_ENSEMBLE, members=members))
+    ensemble = fit_bagged(run.fitting_rows(), params)
     return (
         score(ensemble, datasets.select_features(run.scoring_set()))
-        .withColumn("n_members", F.lit(members))
+        .withColumn("n_members", F.lit(params.members))
         .select(*STATION_HOUR, "n_members", "member_predictions", "prediction", "spread")
     )
 
 
+def fit_production_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = EnsembleParams(boosting=BoostingParams(rounds=2)),
+    folder: str | None = None,
+) -> DataFrame:
+    """The last week, predicted by all 50 members of a fit that was stopped and restarted."""
+    folder = folder or temporary_folder(spark)
+    for at_most in (params.members // 2, None):
+        tested = fit_and_test(open_run(spark, data_dir, as_of), params, folder, TEST_DAYS, at_most)
+    return tested.withColumn("n_rounds", F.lit(params.boosting.rounds)).select(
+        *STATION_HOUR, "fact", "published_value", "n_rounds", "member_predictions", "prediction"
+    )
+
+
+def explain_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = SMALL_ENSEMBLE,
+) -> DataFrame:
+    """Each prediction of the horizon, split into what the 19 inputs add to the mean output."""
+    run = open_run(spark, data_dir, as_of)
+    ensemble = fit_bagged(run.fitting_rows(), params, temporary_folder(spark))
+    return explain(ensemble, materialized(datasets.select_features(run.scoring_set())))
+
+
 def early_stopping_fit(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rounds: int = 20, patience: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = replace(SMALL_MODEL, rounds=20, depth=3),
+    patience: int = 3,
 ) -> DataFrame:
     """The learning curve of a fit that stops when validation stops improving; the best is saved."""
     run = open_run(spark, data_dir, as_of)
-    params = replace(SMALL_MODEL, rounds=rounds, depth=3)
     model, curve = fit_early_stopping(datasets.holdout_split(run.fitting_rows()), params, patience)
     kept = EnsembleParams(members=1, boosting=replace(params, rounds=curve.best_round))
     Ensemble(kept, (model,)).save(spark, f"{run.site.store}/model")
     return curve.to_frame(spark)
 
 
-def score_saved_ensemble(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def score_saved_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = SMALL_ENSEMBLE,
+) -> DataFrame:
     """Every station-hour of the year, predicted by an ensemble before saving and after loading."""
     run = open_run(spark, data_dir, as_of)
     actuals = run.actuals().where(F.col("dt") <= instant(as_of))
@@ -59,7 +113,7 @@ def score_saved_ensemble(spark: SparkSession, data_dir: str, as_of: datetime = A
         .transform(datasets.describe_hours, run.stations())
         .transform(datasets.select_features, "fact")
     )
-    ensemble = fit_bagged(datasets.drop_zero_labels(hours), SMALL_ENSEMBLE)
+    ensemble = fit_bagged(datasets.drop_zero_labels(hours), params)
     folder = f"{run.site.store}/model"
     ensemble.save(spark, folder)
 
@@ -71,26 +125,40 @@ def score_saved_ensemble(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 
 def out_of_bag_predictions(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, members: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = replace(SMALL_ENSEMBLE, members=10),
 ) -> DataFrame:
-    """Every fitting row, predicted by the members that never drew it: a test at no extra fit."""
+    """Every fitting row, predicted by the members that never drew it: a test at no extra fit.
+
+    A row that every member drew has no prediction; with ten members that is one in a hundred.
+    """
     rows = open_run(spark, data_dir, as_of).fitting_rows()
-    ensemble = fit_bagged(rows, replace(SMALL_ENSEMBLE, members=members))
+    ensemble = fit_bagged(rows, params)
     return out_of_bag(ensemble, rows).select(*STATION_HOUR, "fact", "n_members", "prediction")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = SMALL_MODEL,
+) -> DataFrame:
     """The 19 model inputs, ranked by their share in a fitted model's reduction of the error."""
     rows = open_run(spark, data_dir, as_of).fitting_rows()
-    return boosting.feature_importance(boosting.fit_boosted(rows, SMALL_MODEL), rows)
+    return boosting.feature_importance(boosting.fit_boosted(rows, params), rows)
 
 
 def unseen_station_validation(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = SMALL_MODEL,
 ) -> DataFrame:
     """Every fitting row, predicted by a model that never saw its station, as for a new one."""
     rows = open_run(spark, data_dir, as_of).fitting_rows()
-    predicted = cross_validate_stations(rows, SMALL_MODEL)
+    predicted = cross_validate_stations(rows, params)
     return predicted.select(*STATION_HOUR, "fold", "fact", "prediction")
 
 

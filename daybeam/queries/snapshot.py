@@ -1,6 +1,6 @@
 """What the named queries assume when they are given nothing but a folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, SparkSession
 
@@ -19,13 +19,16 @@ AS_OF = datetime(2024, 3, 30, 10, 0)
 # Queries that test what they learn hold out this many days before the run day.
 TEST_DAYS = 7
 
+# The run days that a backtest replays unless it is given others.
+BACKTEST_DATES = (date(2024, 3, 20), date(2024, 3, 27))
+
 # The outside model whose values are published without any physical limits.
 UNLIMITED_MODEL = "23"
 
 # Queries are interactive, so they fit small models. With few rounds, a tree cannot afford to
 # choose among a tenth of the features as the production model's trees do.
 SMALL_MODEL = BoostingParams(rounds=4, depth=8, feature_share=1.0)
-SMALL_ENSEMBLE = EnsembleParams(members=2, boosting=SMALL_MODEL, min_rows=0)
+SMALL_ENSEMBLE = EnsembleParams(members=2, boosting=SMALL_MODEL)
 
 
 def in_test_week(column: str, as_of: datetime) -> Column:

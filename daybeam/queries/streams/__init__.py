@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybeam.models.ensemble import Ensemble, fit_bagged
+from daybeam.models.ensemble import Ensemble, EnsembleParams, fit_bagged
 from daybeam.operators.meter_quality import silence_report
 from daybeam.queries.snapshot import AS_OF, SMALL_ENSEMBLE, open_run
 from daybeam.schemas import WEATHER
@@ -36,11 +36,16 @@ def stream_latest_weather(spark: SparkSession, data_dir: str, as_of: datetime =
     return weather.latest_weather_table(feed).read()
 
 
-def stream_score_weather(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_score_weather(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: EnsembleParams = SMALL_ENSEMBLE,
+) -> DataFrame:
     """Raw predictions of a saved ensemble, refreshed whenever a response brings newer weather."""
     feed = _open_feed(spark, data_dir, as_of)
     folder = f"{feed.run.site.store}/model"
-    fit_bagged(feed.run.fitting_rows(), SMALL_ENSEMBLE).save(spark, folder)
+    fit_bagged(feed.run.fitting_rows(), params, folder)
     start = partial(weather.start_scoring, ensemble=Ensemble.load(spark, folder))
     replay(feed, ["weather_responses"], start)
     predictions = weather.predictions_table(feed).read()

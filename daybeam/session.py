@@ -79,6 +79,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/daybeam-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A folder that is made here, in shared space, and removed when the application ends."""
+    folder = scratch_folder(spark)
+    file_system, made = locate(spark, folder)
+    file_system.mkdirs(made)
+    file_system.deleteOnExit(made)
+    return folder
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared space, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -89,13 +98,11 @@ def materialized(df: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet, for large results that are read several times.
 
     The copy is compressed, the planner knows its size, and readers fetch only their columns. It
-    lies in a folder made for it here, which is removed when the application ends.
+    lies in a `temporary_folder`.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark)
+    folder = f"{temporary_folder(spark)}/rows"
     df.write.parquet(folder)
-    file_system, made = locate(spark, folder)
-    file_system.deleteOnExit(made)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -62,7 +62,8 @@ def weather_requests(
 ) -> DataFrame:
     """One `request` path per station code, for hourly forecasts in metric units.
 
-    Where the registry lists a code more than once, usable coordinates are preferred.
+    Where the registry lists a code more than once, usable coordinates are preferred. Without any,
+    the request is null.
     """
     located = stations.select(
         "gtp", "lat", "lng", is_on_earth(F.col("lat"), F.col("lng")).alias("usable")
@@ -73,9 +74,8 @@ def weather_requests(
     query = urlencode(
         {"unitGroup": "metric", "include": "fcst,hours", "elements": ",".join(elements)}
     )
-    return keep_last(located, ["gtp"], ["usable"]).select(
-        "gtp", F.concat(place, F.lit(f"/{first_day}/{last_day}?{query}")).alias("request")
-    )
+    request = F.when(F.col("usable"), F.concat(place, F.lit(f"/{first_day}/{last_day}?{query}")))
+    return keep_last(located, ["gtp"], ["usable"]).select("gtp", request.alias("request"))
 
 
 def _ask_until_final(gtp: str, answers: Iterable[Answer]) -> Record:
@@ -138,8 +138,11 @@ class HttpService:
         return requests.repartition(self.connections, "gtp")
 
     def answers(self, rows: Iterator[Record]) -> Iterator[Answer]:
-        key = quote(self.access_key, safe="")
-        url = f"{self.base_url.rstrip('/')}/{next(rows)['request']}&key={key}"
+        request, key = next(rows)["request"], quote(self.access_key, safe="")
+        if request is None:
+            yield Answer(self.loadtime, body="not asked: the station has no usable coordinates")
+            return
+        url = f"{self.base_url.rstrip('/')}/{request}&key={key}"
         for attempt in range(self.max_attempts):
             if attempt:
                 time.sleep(self.pause_seconds)
@@ -155,11 +158,13 @@ class HttpService:
 
 
 def configured_service(spark: SparkSession, loadtime: datetime) -> HttpService | None:
-    """The service at `spark.daybeam.weather.url`, if set; its key is the setting `.secret`."""
+    """The service at `spark.daybeam.weather.url`, if set, with `.secret` and `.connections`."""
     base_url = spark.conf.get("spark.daybeam.weather.url", None)
     if base_url is None:
         return None
-    return HttpService(base_url, spark.conf.get("spark.daybeam.weather.secret"), loadtime)
+    secret = spark.conf.get("spark.daybeam.weather.secret")
+    connections = spark.conf.get("spark.daybeam.weather.connections", str(HttpService.connections))
+    return HttpService(base_url, secret, loadtime, int(connections))
 
 
 @dataclass(frozen=True)

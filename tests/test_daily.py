@@ -89,6 +89,31 @@ def test_a_missing_column_or_an_unknown_stage_stops_the_run_before_it_publishes(
     assert added_forecasts(run).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("table", "column"), [("point_mains", "val"), ("published_forecasts", "value")]
+)
+def test_one_file_without_a_column_stops_the_run_before_any_write(spark, tmp_path, table, column):
+    run = run_on(spark, tmp_path, **sunny_tables())
+    folder = tmp_path / "data" / f"{table}.parquet"
+    whole = pq.read_table(folder)
+    folder.unlink()
+    folder.mkdir()
+    for number, part in enumerate([whole, whole, whole.drop_columns(column), whole]):
+        pq.write_table(part, folder / f"{number}.parquet")
+    with pytest.raises(ValueError, match=f"lacks the column.* {column}"):
+        run_daily(run, params=TINY)
+    assert not (tmp_path / "store").exists()
+
+
+def test_a_horizon_without_any_label_is_not_published(spark, tmp_path):
+    run = run_on(spark, tmp_path, **sunny_tables() | {"point_mains": []})
+    with pytest.raises(ValueError, match="no rows to fit on"):
+        run_daily(run, params=TINY)
+    with pytest.raises(ValueError, match="no rows to fit on"):
+        forecast.forecast_generation(spark, run.site.data_dir)
+    assert added_forecasts(run).count() == 0
+
+
 def test_published_values_are_exactly_the_limited_predictions(spark, odd_dir):
     result = forecast.forecast_generation(spark, odd_dir).toArrow()
     database = connect(odd_dir)

@@ -20,6 +20,10 @@ BEATS_THE_MEAN = """
     SELECT avg((prediction - fact) ** 2) < var_pop(fact) FROM result WHERE prediction NOT NULL"""
 
 
+def sample(scale: str) -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 class Outcome:
     """A query's rows, as the table `result` beside the inputs and the named statements."""
 
@@ -88,18 +92,38 @@ def test_error_bands_keep_their_rank_error(outcome_of):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_intervals_from_earlier_weeks_hold_most_of_the_last_week(outcome_of, scale):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
-    assert outcome_of("forecast_intervals", data_dir=data_dir).holds("""
-        SELECT bool_and(low <= high), count(low) > 0.8 * count(*),
-               avg((fact BETWEEN low AND high)::INT) BETWEEN 0.75 AND 0.85
-        FROM result""")
+def test_intervals_from_earlier_weeks_hold_most_of_the_last_week_s_daylight(outcome_of, scale):
+    outcome = outcome_of("forecast_intervals", "station_capacities", data_dir=sample(scale))
+    assert outcome.holds("""
+        SELECT bool_and(0 <= low AND low <= high),
+               bool_and(high <= capacity_kw) FILTER (capacity_kw > 0),
+               avg((fact BETWEEN low AND high)::INT) FILTER (fact > 0) BETWEEN 0.75 AND 0.85
+        FROM result LEFT JOIN station_capacities USING (gtp)""")
 
 
-def test_a_handful_of_earlier_errors_gives_no_interval(outcome_of):
+def test_every_hour_gets_an_interval_however_few_errors_came_before(outcome_of):
     outcome = outcome_of("forecast_intervals", "day_ahead_errors")
     outcome.assert_covers("gtp, dt, id_foreca, value", "day_ahead_errors WHERE dt >= '2024-03-23'")
-    assert outcome.holds("SELECT low IS NULL, high IS NULL FROM result")
+    assert outcome.holds("SELECT low <= high, n > 0 OR low = 0 FROM result")
+
+
+def test_nearly_every_row_has_an_out_of_bag_prediction(outcome_of, sunny_dir):
+    outcome = outcome_of("out_of_bag_predictions", data_dir=sunny_dir)
+    assert outcome.holds("SELECT count(prediction) > 0.98 * count(*) FROM result")
+
+
+def test_contributions_add_up_follow_the_sun_and_ignore_constants(outcome_of, sunny_dir):
+    outcome = outcome_of("explain_predictions", "model_features", data_dir=sunny_dir)
+    assert outcome.holds("""
+        SELECT count(DISTINCT feature) = 19,
+               abs(base_value + sum(contribution) - prediction) < 1e-6
+        FROM result GROUP BY gtp, datetime_msc, base_value, prediction""")
+    assert outcome.holds("""
+        SELECT count(DISTINCT base_value) = 1,
+               abs(max(base_value) / (SELECT avg(fact) FROM model_features) - 1) < 0.1,
+               corr(contribution, feature_value) FILTER (feature = 'solarradiation') > 0.8,
+               bool_and(contribution = 0) FILTER (feature = 'visibility')
+        FROM result""")
 
 
 def test_history_size_is_within_five_percent(outcome_of):

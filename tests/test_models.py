@@ -1,6 +1,7 @@
 """The pooled models: held-out accuracy, and what may and may not influence a fit."""
 
 import json
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from daybeam.functions.metrics import r2_score
 from daybeam.functions.times import instant
 from daybeam.models.boosting import (
-    BoostedModel,
     BoostingParams,
+    SavedModel,
     feature_importance,
     fit_arranged,
     fit_boosted,
@@ -148,13 +149,27 @@ def test_a_fit_that_stopped_goes_on_with_the_missing_members(rows, ensemble, tmp
         fit_bagged(rows, replace(params, boosting=replace(TINY, depth=2)), folder)
 
 
-def test_production_refuses_to_fit_on_nothing(spark, rows, tmp_path):
+def test_a_model_of_no_rows_refuses_to_predict_any(spark, rows, tmp_path):
     nothing = rows.where("fact IS NULL")
-    with pytest.raises(ValueError, match="0 rows to fit on"):
-        fit_bagged(nothing)
-    fit_bagged(nothing, EnsembleParams(members=2, min_rows=0)).save(spark, str(tmp_path / "model"))
-    scored = score(Ensemble.load(spark, str(tmp_path / "model")), rows)
-    assert set(rows_of(scored, "prediction")) == {(0,)}
+    for folder in (None, str(tmp_path / "model")):
+        untrained = fit_bagged(nothing, EnsembleParams(2, TINY), folder)
+        assert score(untrained, nothing).count() == 0
+        with pytest.raises(ValueError, match="no rows to fit on"):
+            score(untrained, rows)
+
+
+def test_a_large_ensemble_holds_only_one_pass_of_members_in_memory(rows, ensemble, monkeypatch):
+    load, loaded, held = SavedModel.load, [], []
+
+    def watch(member, spark):
+        held.append(sum(reference() is not None for reference in loaded))
+        loaded.append(weakref.ref(model := load(member, spark)))
+        return model
+
+    monkeypatch.setattr("daybeam.models.ensemble.NODES_PER_PASS", 1)
+    monkeypatch.setattr(SavedModel, "load", watch)
+    scored = score(fit_bagged(rows, ensemble.params), rows, nodes_per_pass=1)
+    assert held == [0, 0, 0] and rows_of(scored) == rows_of(score(ensemble, rows))
 
 
 def test_importance_finds_the_sun_and_ignores_constants(rows):
@@ -185,8 +200,7 @@ def test_a_record_counts_only_while_patience_lasts(errors, best):
 def test_boosting_on_noise_stops_early_and_keeps_the_best_round(spark, rows, tmp_path):
     noise = holdout_split(rows.withColumn("fact", F.hash(*STATION_HOUR) / 1e6))
     best, curve = fit_early_stopping(noise, replace(TINY, rounds=1000), patience=2)
-    best.save(spark, str(tmp_path / "model"))
-    model = BoostedModel.load(spark, str(tmp_path / "model"))
+    model = best.save(spark, str(tmp_path / "model")).load(spark)
 
     assert len(curve.validation_mse) == curve.best_round + 2
     assert model.trees.getNumTrees == curve.best_round
@@ -194,6 +208,23 @@ def test_boosting_on_noise_stops_early_and_keeps_the_best_round(spark, rows, tmp
     assert (errors**2).mean() == pytest.approx(min(curve.validation_mse))
 
 
+@pytest.mark.parametrize(("loss", "rounds"), [("RMSE", 12), ("MAE", 3)])
+def test_early_stopping_fits_each_round_once_as_a_single_fit_would(rows, monkeypatch, loss, rounds):
+    split, fitted = holdout_split(rows), []
+    params = replace(TINY, rounds=rounds, depth=1, loss_function=loss)
+
+    def count_rounds(sample, own):
+        fitted.append(own.rounds)
+        return fit_arranged(sample, own)
+
+    monkeypatch.setattr("daybeam.models.early_stopping.fit_arranged", count_rounds)
+    _, curve = fit_early_stopping(split, params, patience=rounds)
+    at_once = fit_boosted(split.where("split = 'train'"), params)
+    assert sum(fitted) == rounds
+    expected = at_once.error_curve(split.where("split = 'validation'"))
+    assert list(curve.validation_mse) == pytest.approx(expected)
+
+
 def test_validation_rows_never_shape_a_tree(rows):
     split, params = holdout_split(rows), replace(TINY, depth=2)
     scaled = F.when(F.col("split") == "train", F.col("fact")).otherwise(F.col("fact") * 1.05)

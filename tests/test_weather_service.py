@@ -6,8 +6,10 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
-from daybeam.plans.ingest import download_weather, planned_requests
+from daybeam.plans.daily import run_daily
+from daybeam.plans.ingest import WAVE_SETTING, download_weather, planned_requests
 from daybeam.schemas import RESPONSES
 from daybeam.sources import weather_service
 from daybeam.sources.weather_service import HttpService, RecordedService, configured_service
@@ -82,11 +84,33 @@ def test_a_restart_asks_only_for_stations_not_yet_landed(spark, tmp_path):
     second = replace(grown, site=replace(grown.site, store=first.site.store))
 
     landed = [("GVIE0", 503), ("GVIE1", 200), ("GVIE2", 200)]
-    assert rows_of(download_weather(second, answering(200), waves=2), "gtp", "status") == landed
+    assert rows_of(download_weather(second, answering(200)), "gtp", "status") == landed
     retried = download_weather(second, answering(200), retry_failed=True)
     assert rows_of(retried, "gtp", "status") == [("GVIE0", 200), *landed]
 
 
+def test_a_daily_run_that_stops_asks_again_for_one_wave_at_most(spark, tmp_path):
+    def stop_at_the_sixth(url, timeout):
+        if "/5,0/" in url:
+            raise RuntimeError("the run is stopped")
+        return 200, "first start"
+
+    run = run_on(spark, tmp_path, stations=registry(*(f"GVIE{number}" for number in range(7))))
+    with spark_settings(spark, {WAVE_SETTING: 2}):
+        with pytest.raises(PySparkException, match="the run is stopped"):
+            run_daily(run, ["weather"], service=service(stop_at_the_sixth))
+        run_daily(run, ["weather"], service=service(lambda url, timeout: (200, "second start")))
+    answered_in = [text for _, text in rows_of(run.site.downloads.read(), "gtp", "body")]
+    assert answered_in == ["first start"] * 4 + ["second start"] * 3
+
+
+def test_a_station_without_a_usable_place_lands_a_failure_and_is_not_asked_for(spark, tmp_path):
+    places = [("1", "2"), ("54.13°", "2"), ("1", None), ("91", "2")]
+    run = run_on(spark, tmp_path, stations=[(f"GVIE{n}", *place) for n, place in enumerate(places)])
+    answers = download_weather(run, service(lambda url, timeout: (200, "asked")))
+    assert [status for _, status in rows_of(answers, "gtp", "status")] == [200, None, None, None]
+
+
 def test_a_recording_is_replayed_in_order_across_arrow_batches(spark, tmp_path):
     statuses = [202] * 7 + [200, 200]
     recorded = [
@@ -115,6 +139,7 @@ def test_an_error_status_is_an_answer_and_not_an_exception(monkeypatch):
 @pytest.mark.parametrize("configured", [False, True])
 def test_the_service_comes_from_the_session_settings(spark, configured):
     settings = {"spark.daybeam.weather.url": BASE_URL, "spark.daybeam.weather.secret": ACCESS_KEY}
+    settings["spark.daybeam.weather.connections"] = 3
     with spark_settings(spark, settings if configured else {}):
         found = configured_service(spark, NOW)
-    assert found == (HttpService(BASE_URL, ACCESS_KEY, NOW) if configured else None)
+    assert found == (HttpService(BASE_URL, ACCESS_KEY, NOW, 3) if configured else None)
