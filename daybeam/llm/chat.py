@@ -180,7 +180,7 @@ def format_turns(
         .select("conversation", F.inline(chain))
     )
 
-    path, place = F.col("path"), F.col("place")
+    path, place, said = F.col("path"), F.col("place"), F.col("said")
     return (
         keyed.agg(in_order("turn", "role", "text").alias("turns"))
         .join(entries, ["conversation", "stretch"])
@@ -190,7 +190,7 @@ def format_turns(
             "conversation.conv_id",
             (F.col("offset") + place).alias("position"),
             "said.role",
-            template.segments(path[place], F.col("said.role"), F.col("said.text")).alias("segments"),
+            template.segments(path[place], said["role"], said["text"]).alias("segments"),
             F.lit(template.states)[path[place + 1]].alias("state"),
         )
     )
@@ -230,6 +230,7 @@ def parse_turns(text: Column, template: Template = INSTRUCT) -> Column:
         role = unescape(F.regexp_extract(written, turn, 2))
         for name, marks in template.roles.items():
             role = F.when(written.startswith(marks.opening), name).otherwise(role)
-        return F.struct(role.alias("role"), unescape(F.regexp_extract(written, turn, 3)).alias("text"))
+        said = unescape(F.regexp_extract(written, turn, 3))
+        return F.struct(role.alias("role"), said.alias("text"))
 
     return F.transform(F.regexp_extract_all(text, F.lit(turn), 0), read)

@@ -13,7 +13,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    neighbours = _both_ways(edges).groupBy("node")
+    nodes = neighbours.agg(F.min("other").alias("least"), F.count("*").alias("n"))
     return nodes.where("least < node AND n > 1").count() == 0
 
 

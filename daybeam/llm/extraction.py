@@ -26,7 +26,9 @@ _BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template textarea
     title video""".split()
@@ -174,7 +176,8 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
             sizes = [len(piece.strip()) for piece, _ in pieces]
             linked = sum(size for size, (_, place) in zip(sizes, pieces) if place.linked)
-            self.blocks.append(_Block(text, linked / sum(sizes), pieces[sizes.index(max(sizes))][1]))
+            _, place = pieces[sizes.index(max(sizes))]
+            self.blocks.append(_Block(text, linked / sum(sizes), place))
 
 
 def _judge_alone(block: _Block, rules: BlockRules) -> str:
@@ -227,7 +230,8 @@ def _main_blocks(blocks: Sequence[_Block], rules: BlockRules) -> list[str]:
     content = [b for b in blocks if b.place.region is None or b.place.region.excused]
     labels = [_judge_alone(block, rules) for block in content]
     # A page that marks its article is taken at its word, and the marks count as good neighbours.
-    standing = max((b.place.standing for b, label in zip(content, labels) if label != BAD), default=0)
+    readable = (block for block, label in zip(content, labels) if label != BAD)
+    standing = max((block.place.standing for block in readable), default=0)
     chosen = [(b, label) for b, label in zip(content, labels) if b.place.standing >= standing]
     content, labels = [block for block, _ in chosen], [label for _, label in chosen]
     kept = _settle(content, labels, GOOD if standing else BAD)

@@ -75,7 +75,8 @@ def resemblance(left: Column, right: Column) -> Column:
 
 def to_hex(sketch: Column) -> Column:
     """A sketch as text, with 16 digits for each hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def with_fingerprints(

@@ -31,7 +31,9 @@ def spell(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams & ((1 << (8 * lengths)) - 1), owners
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
+) -> np.ndarray:
     if len(keys) == 0:
         return np.full(len(wanted), default)
     places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
@@ -53,11 +55,12 @@ class Level:
         grams, counts = grams[counts > 0], counts[counts > 0]
         histories, history, kinds = np.unique(grams >> 8, return_inverse=True, return_counts=True)
         totals = np.bincount(history, counts)
-        return cls(grams, (counts - discount) / totals[history], histories, discount * kinds / totals)
+        masses = (counts - discount) / totals[history]
+        return cls(grams, masses, histories, discount * kinds / totals)
 
     @classmethod
     def overriding(cls, grams: np.ndarray, wanted: np.ndarray, rest: np.ndarray) -> "Level":
-        """Give `grams` the `wanted` probabilities, and scale the rest so that all still sum to 1."""
+        """Give `grams` the `wanted` probabilities, and scale the rest so that all sum to 1."""
         histories, history = np.unique(grams >> 8, return_inverse=True)
         left = [np.maximum(1 - np.bincount(history, taken), 1e-12) for taken in (wanted, rest)]
         weights = left[0] / left[1]
@@ -84,7 +87,7 @@ def g_statistic(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
     """How much the rates of hits differ between the classes in the rows (Dunning, 1993)."""
 
     def fit(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-        return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits))
+        return sum(n * np.log(n.clip(min=1) / trials.clip(min=1)) for n in (hits, trials - hits))
 
     return 2 * (fit(hits, trials).sum(axis=0) - fit(hits.sum(axis=0), trials.sum(axis=0)))
 

@@ -66,7 +66,7 @@ class Vocabulary:
         """Each word's place in `symbols` and `counts`."""
         hashes = hashes_of(words).astype(np.int64)
         order = np.argsort(hashes)
-        first, after = (np.searchsorted(self.listed, hashes[order], end) for end in ("left", "right"))
+        first, after = (self.listed.searchsorted(hashes[order], end) for end in ("left", "right"))
         entries = len(self.listed) + _endings(words, len(self.counts) - len(self.listed))
         entries[order[first < after]] = first[first < after]
         return entries
@@ -107,7 +107,7 @@ def _count_words(texts: DataFrame, training: Training) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in map(split_words, in_blocks((batch[0] for batch in batches), 2**23)):
             uses = np.bincount(words.codes, minlength=len(words.distinct))
-            spelled = hashes_of(words.distinct).astype(np.int64), _endings(words.distinct, n_endings)
+            spelled = hashes_of(words.distinct).view(np.int64), _endings(words.distinct, n_endings)
             yield pa.record_batch([*spelled, uses], ["word", "ending", "uses"]).filter(uses > 0)
 
     counted = texts.mapInArrow(count, "word long, ending long, uses long")
@@ -118,7 +118,8 @@ def _count_words(texts: DataFrame, training: Training) -> Vocabulary:
     # Every ending also stands for one word that the corpus lacks.
     rest_uses = 1 - np.bincount(endings, uses, n_endings)
     rest_words = 1 - np.bincount(endings, minlength=n_endings)
-    for ending, n_uses, n_words in table.groupBy("ending").agg(F.sum("uses"), F.count("*")).collect():
+    by_ending = table.groupBy("ending").agg(F.sum("uses"), F.count("*"))
+    for ending, n_uses, n_words in by_ending.collect():
         rest_uses[ending] += n_uses
         rest_words[ending] += n_words
 
@@ -192,4 +193,5 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
         return map(shipped.value.score, blocks)
 
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return with_measures(docs, text_of(text), SCORES, measure).withColumn("pseudo_perplexity", perplexity)
+    scored = with_measures(docs, text_of(text), SCORES, measure)
+    return scored.withColumn("pseudo_perplexity", perplexity)

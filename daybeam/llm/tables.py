@@ -3,10 +3,12 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from daybeam.schemas import INT, LONG, TEXT, schema_of
-from daybeam.sources.scans import ParquetTable
+from daybeam.sources.absence import is_absent, with_marks
 
 SCHEMAS = {
     "documents": schema_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG),
@@ -17,8 +19,19 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of `<data_dir>/<name>.parquet`."""
-    return ParquetTable(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name]).read()
+    """The declared columns of `<data_dir>/<name>.parquet`.
+
+    A job stops when it needs a column that a file lacks. The scan itself checks that, since long
+    texts have no statistics and a search beforehand would have to read them all.
+    """
+    path = f"{data_dir}/{name}.parquet"
+
+    def present(field: StructField) -> Column:
+        fault = F.raise_error(F.lit(f"a file of {path} lacks the column {field.name}"))
+        return F.when(is_absent(field), fault).otherwise(F.col(field.name)).alias(field.name)
+
+    marked = spark.read.schema(with_marks(SCHEMAS[name])).parquet(path)
+    return marked.select(*map(present, SCHEMAS[name]))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

@@ -62,7 +62,7 @@ class ToxicityModel:
 
 
 def _count_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-grams of some texts: how often the texts' distinct words have each, and how many texts."""
+    """The n-grams, how often each text's distinct words have them, and how many texts do."""
     words = plain_words(texts)
     grams, owners = spell(words.distinct, order)
     grams, which = np.unique(grams, return_inverse=True)

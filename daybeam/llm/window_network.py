@@ -67,7 +67,7 @@ class WindowNetwork:
         places, steps = places[order], np.r_[-self.window : 0, 1 : self.window + 1]
         groups, members = np.divmod(symbols[places], self.branching)
         cuts = np.searchsorted(groups, np.arange(self.branching + 1)).tolist()
-        runs = [(node, slice(*cut)) for node, cut in enumerate(pairwise(cuts), 1) if cut[0] < cut[1]]
+        runs = [(node, slice(a, b)) for node, (a, b) in enumerate(pairwise(cuts), 1) if a < b]
 
         neighbours = symbols[places[:, None] + steps]
         inputs = embeddings.take(neighbours, axis=0).reshape(len(places), -1)

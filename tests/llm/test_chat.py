@@ -50,7 +50,7 @@ def test_the_first_forbidden_turn_is_reported(spark):
 def test_stretches_side_by_side_equal_one_pass_of_a_machine_with_memory(spark, stretch_turns):
     # A tool may speak only after an odd number of user turns, however long ago those were.
     template = Template(
-        {name: Marks(f"({name})", f"(/{name})", True, True) for name in ("user", "assistant", "tool")},
+        {name: Marks(f"({name})", f"(/{name})", True, True) for name in ROLES.values()},
         {
             "start": {"user": "odd"},
             "odd": {"user": "even", "assistant": "odd", "tool": "odd"},
@@ -106,7 +106,8 @@ def test_one_endless_conversation_is_formatted_by_many_tasks_without_python(spar
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         turns = format_turns(rows, stretch_turns=100)
         tallies = F.count("*"), F.count_if(F.col("state") == REJECTED), F.max("position")
-        _, sizes, faults, lasts = zip(*turns.groupBy(F.spark_partition_id()).agg(*tallies).collect())
+        by_task = turns.groupBy(F.spark_partition_id()).agg(*tallies)
+        _, sizes, faults, lasts = zip(*by_task.collect())
     assert (sum(sizes), sum(faults), max(lasts)) == (20_000, 0, 19_999) and max(sizes) < 6000
     assert "Python" not in plan_of(join_turns(turns))
 

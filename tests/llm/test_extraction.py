@@ -75,7 +75,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def extracted(spark):
-    pages = frame(spark, "name string, html string", [(name, case[0]) for name, case in CASES.items()])
+    pages = frame(spark, "name string, html string", [(name, CASES[name][0]) for name in CASES])
     return {row.name: row for row in extract_main_text(pages).collect()}
 
 
@@ -88,12 +88,14 @@ def test_blocks(extracted, name):
 def test_very_long_and_very_deep_pages_are_kept_whole(spark):
     sources = [f"<p>{LONG}" * 20_000, "<div>" * 50_000 + LONG + "</span>" * 50_000]
     pages = frame(spark, "doc_id long, html string", list(enumerate(sources)))
-    assert column_of(extract_main_text(pages), "n_chars") == [20_000 * (len(LONG) + 1) - 1, len(LONG)]
+    lengths = column_of(extract_main_text(pages), "n_chars")
+    assert lengths == [20_000 * (len(LONG) + 1) - 1, len(LONG)]
 
 
 def test_random_markup_never_fails_a_task(spark):
     rng = random.Random(21)
-    pieces = "< > </ <p> </p> <![ <!-- --> <? & &# &#x ; <a href> <br/> <svg/> <main> <h1> ' = a".split()
+    marks = "< > </ <p> </p> <![ <!-- --> <? & &# &#x ; <a href> <br/> <svg/> <main> <h1> ' = a"
+    pieces = marks.split()
     soup = ["".join(rng.choices([*pieces, " ", "\x00", "9" * 5000], k=30)) for _ in range(1500)]
     pages = frame(spark, "html string", [(source,) for source in soup])
     assert len(rows_of(extract_main_text(pages), "text")) == len(soup)

@@ -27,7 +27,8 @@ def counting(first, stop):
 def compare(spark, left, right, *measures, scale=Scale()):
     pair = frame(spark, "a string, b string", [(left, right)])
     sketches = pair.select(*(fingerprint(side, scale).alias(side) for side in "ab"))
-    return tuple(sketches.select(*(measure(F.col("a"), F.col("b")) for measure in measures)).first())
+    measured = sketches.select(*(measure(F.col("a"), F.col("b")) for measure in measures))
+    return tuple(measured.first())
 
 
 def test_a_full_sketch_has_one_hash_per_distinct_shingle(spark):
@@ -52,7 +53,8 @@ def test_a_passage_is_found_in_a_text_a_hundred_times_its_length(spark):
     book = counting(0, 200_000)
     inside, alike = compare(spark, counting(198_000, 200_000), book, containment, resemblance)
     assert inside == 1 and alike == pytest.approx(0.01, abs=0.003)
-    assert compare(spark, counting(198_000, 202_000), book, containment)[0] == pytest.approx(0.5, abs=0.07)
+    (half_inside,) = compare(spark, counting(198_000, 202_000), book, containment)
+    assert half_inside == pytest.approx(0.5, abs=0.07)
 
 
 def test_merged_sketches_are_the_sketch_of_the_whole(spark):

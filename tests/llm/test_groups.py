@@ -31,7 +31,8 @@ def test_a_group_with_most_of_the_rows_gets_its_figures_in_many_tasks(spark):
 def test_running_totals_carry_over_from_range_to_range(spark):
     rows = spark.range(3000).withColumns({"key": F.col("id") % 10 > 0, "turn": -F.col("id")})
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        totals = rows_of(with_running_totals(rows, {"total": F.col("id")}, ["turn"], ["key"]), "id", "total")
+        summed = with_running_totals(rows, {"total": F.col("id")}, ["turn"], ["key"])
+        totals = rows_of(summed, "id", "total")
     for key in (False, True):
         ids = [number for number in reversed(range(3000)) if (number % 10 > 0) == key]
         assert [totals[number][1] for number in ids] == list(accumulate(ids))

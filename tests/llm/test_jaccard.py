@@ -29,7 +29,7 @@ def true_classes(texts):
     classes, degrees = list(range(len(texts))), [0] * len(texts)
     for pair in true_links(texts):
         kept, merged = sorted(classes[end] for end in pair)
-        classes = [kept if label == merged else label for label in classes] if kept < merged else classes
+        classes = [kept if label == merged else label for label in classes]
         for end in pair:
             degrees[end] += 1
     return list(zip(range(len(texts)), classes, degrees))
@@ -61,7 +61,8 @@ def test_bands_collide_as_often_as_the_theory_says():
     rng, banding = random.Random(11), Banding(bands=31, rows=6)
     originals = [" ".join(str(rng.random()) for _ in range(104)) for _ in range(400)]
     shortened = [" ".join(text.split()[:84]) for text in originals]
-    one, other = (banding.hashes(*ngram_hashes(pa.array(side), 5)) for side in (originals, shortened))
+    sides = map(pa.array, (originals, shortened))
+    one, other = (banding.hashes(*ngram_hashes(side, 5)) for side in sides)
     assert np.mean(one == other) == pytest.approx(0.8**6, abs=0.015)
     assert (one == other).any(axis=1).all()
 
@@ -70,7 +71,8 @@ def test_classes_links_and_pairs_equal_brute_force(spark, texts):
     join = jaccard_join(numbered(spark, texts))
     assert rows_of(join.classes(), "doc_id", "class_id", "n_links") == true_classes(texts)
     first = {text or "": number for number, text in reversed(list(enumerate(texts)))}
-    between = {pair: value for pair, value in true_links(texts).items() if set(pair) <= {*first.values()}}
+    originals = set(first.values())
+    between = {pair: value for pair, value in true_links(texts).items() if set(pair) <= originals}
     assert rows_of(join.pairs()) == sorted((*pair, value) for pair, value in between.items())
 
 

@@ -38,7 +38,8 @@ def test_the_excess_of_small_sources_is_shared_out_again_and_again(spark):
     rows = [(at, name, "w " * 10) for name, size in sizes.items() for at in range(size // 10)]
     docs = frame(spark, DOCS, rows)
     report = mix_sources(docs, cyclic_weights(docs, [5, 2, 1])).report()
-    _, found, targets, taken = zip(*rows_of(report.groupBy("source", "source_size", "target").sum("taken")))
+    by_source = report.groupBy("source", "source_size", "target").sum("taken")
+    _, found, targets, taken = zip(*rows_of(by_source))
     assert found == tuple(sizes.values())
     assert targets == pytest.approx((20, 300, 1180 / 6, 5900 / 6))
     assert taken == pytest.approx(targets, abs=10) and sum(taken) == 1500

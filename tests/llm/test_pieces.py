@@ -43,7 +43,8 @@ def test_the_table_lists_each_shared_chunk_once(spark, model):
 def test_begin_and_end_ids_go_around_every_row(spark, model, add_bos, add_eos):
     texts = [None, "", "a b", "a b", None]
     docs = numbered(spark, texts).coalesce(1).withColumn("IDS", F.lit("old"))
-    expected = model.processor.encode([text or "" for text in texts], add_bos=add_bos, add_eos=add_eos)
+    filled = [text or "" for text in texts]
+    expected = model.processor.encode(filled, add_bos=add_bos, add_eos=add_eos)
     assert column_of(encode(docs, model, add_bos, add_eos), "ids") == expected
 
 

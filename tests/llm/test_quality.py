@@ -25,7 +25,8 @@ from tests.llm.corpus import AWKWARD_TEXTS, column_of, numbered, plan_of, prose
 def covered(words, width):
     windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
     counts = Counter(windows)
-    return {at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(width)}
+    starts = (start for start, window in enumerate(windows) if counts[window] > 1)
+    return {start + step for start in starts for step in range(width)}
 
 
 @settings(deadline=None)
