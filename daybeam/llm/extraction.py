@@ -6,57 +6,24 @@ neighbours. What the markup itself says about a block, as far as it says anythin
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daybeam.llm.blocks import with_measures
 from daybeam.llm.columns import text_of
+from daybeam.llm.page_blocks import Block, read_blocks
 from daybeam.llm.stop_words import STOP_WORDS
 from daybeam.schemas import LONG, TEXT, schema_of
 
-# HTML elements: those that end a block of text, have no content, or show no text to a reader.
-_BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
-    pre section summary table tbody td tfoot th thead tr ul""".split()
-)
-_VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
-_UNSEEN_TAGS = frozenset(
-    """audio button canvas datalist iframe noscript object script select style svg template textarea
-    title video""".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# Elements, ARIA roles, and words in classes or ids that announce something other than the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disclaimer foot footer header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-# Classes such as "has-sidebar" or "tag-cookies" describe an element without naming it.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LETTERS = re.compile(r"\w+")
-# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near-good", "short"
 
-EXTRACTED = schema_of(text=TEXT, n_chars=LONG, n_blocks=LONG, n_kept_blocks=LONG)
+EXTRACTED = schema_of(text=TEXT, n_chars=LONG, n_blocks=LONG)
 
 
 @dataclass(frozen=True)
@@ -69,189 +36,99 @@ class BlockRules:
     many_stop_words: float = 0.2
     max_links: float = 0.33
     max_links_in_article: float = 0.8
+    min_headed_share: float = 0.3
+    """The headline's element is taken for the article if it has this much of the page's prose."""
     stop_words: frozenset[str] = STOP_WORDS
 
 
-@dataclass
-class _Region:
-    """An element that announces furniture. It is excused if the article turns up inside it."""
-
-    outer: "_Region | None"
-    excused: bool = False
-
-
-@dataclass(frozen=True)
-class _Place:
-    """An open element, with what holds for the text inside it."""
-
-    tag: str = ""
-    unseen: bool = False
-    linked: bool = False
-    heading: bool = False
-    standing: int = 0
-    """2 inside an article, 1 inside the page's main part, else 0."""
-    region: _Region | None = None
-
-
-@dataclass(frozen=True)
-class _Block:
-    text: str
-    link_share: float
-    place: _Place
-
-
-def _announces_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    names = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return tag not in ("html", "body", "main") and (
-        tag in _FURNITURE_TAGS
-        or attributes.get("role") in _FURNITURE_ROLES
-        or any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
-    )
-
-
-class _BlockReader(HTMLParser):
-    """Cuts a page into blocks of text. Missing and stray end tags are tolerated."""
-
-    def __init__(self) -> None:
-        HTMLParser.__init__(self)
-        self.blocks: list[_Block] = []
-        self._open, self._open_tags = [_Place()], Counter()
-        self._pieces: list[tuple[str, _Place]] = []
-        self._after_break = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
-            self.end_block()
-        if tag in _BLOCK_TAGS or tag == "a":
-            self._close("a" if tag == "a" else "p")
-        if tag in ("li", "dd", "dt", "td", "th", "tr") and self._open[-1].tag == tag:
-            self._close(tag)
-        if tag == "br":
-            self.handle_data(" ")
-            self._after_break = True
-        if tag not in _VOID_TAGS:
-            self._open.append(self._place_in(tag, {name: value or "" for name, value in attrs}))
-            self._open_tags[tag] += 1
-
-    def _place_in(self, tag: str, attributes: dict[str, str]) -> _Place:
-        outer = self._open[-1]
-        is_main = "main" in (tag, attributes.get("role"))
-        standing = max(outer.standing, 2 if tag == "article" else int(is_main))
-        wrapper = outer.region if is_main or (tag == "h1" and standing) else None
-        while wrapper and not wrapper.excused:
-            wrapper.excused, wrapper = True, wrapper.outer
-        hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-        furniture = _announces_furniture(tag, attributes)
-        return _Place(
-            tag,
-            outer.unseen or hidden or tag in _UNSEEN_TAGS,
-            outer.linked or (tag == "a" and "href" in attributes),
-            outer.heading or tag in _HEADINGS,
-            standing,
-            _Region(outer.region) if furniture else outer.region,
-        )
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
-        self._close(tag)
-
-    def _close(self, tag: str) -> None:
-        remaining = self._open_tags[tag] - 1
-        while 0 <= remaining < self._open_tags[tag]:
-            self._open_tags[self._open.pop().tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append((data, self._open[-1]))
-            self._after_break &= data.isspace()
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip `<![...>` as browsers do; the base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(i)
-
-    def end_block(self) -> None:
-        """Make a block of the text since the last one. It lies where its longest piece does."""
-        pieces, self._pieces = self._pieces, []
-        if text := " ".join("".join(piece for piece, _ in pieces).split()):
-            sizes = [len(piece.strip()) for piece, _ in pieces]
-            linked = sum(size for size, (_, place) in zip(sizes, pieces) if place.linked)
-            _, place = pieces[sizes.index(max(sizes))]
-            self.blocks.append(_Block(text, linked / sum(sizes), place))
-
-
-def _judge_alone(block: _Block, rules: BlockRules) -> str:
-    """The first pass. Inside a marked article, a list or a formula needs no stop words."""
-    marked, length = block.place.standing > 0, len(block.text)
-    if block.link_share > (rules.max_links_in_article if marked else rules.max_links):
+def _judge_alone(block: Block, rules: BlockRules, in_article: bool) -> str:
+    """The first pass. Inside a known article, a list or a formula needs no stop words."""
+    if block.link_share > (rules.max_links_in_article if in_article else rules.max_links):
         return BAD
-    if length < rules.short:
-        return BAD if block.link_share and not marked else SHORT
+    if "©" in block.text and not in_article:
+        return BAD
+    if len(block.text) < rules.short:
+        return BAD if block.link_share and not in_article else SHORT
     words = _LETTERS.findall(block.text.lower())
     stop_share = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
-    if stop_share >= rules.many_stop_words and length >= rules.long:
+    if stop_share >= rules.many_stop_words and len(block.text) >= rules.long:
         return GOOD
-    return NEAR_GOOD if marked or stop_share >= rules.few_stop_words else BAD
+    return NEAR_GOOD if in_article or stop_share >= rules.few_stop_words else BAD
+
 
+def _neighbours(labels: Sequence[str]) -> Iterator[tuple[int | None, int | None]]:
+    """For each block the places of the nearest decided ones before and after it."""
 
-def _neighbours(labels: Sequence[str], edge: str) -> Iterator[tuple[str, str]]:
-    """For each block the nearest decided labels before and after it."""
+    def nearest(places: Sequence[int]) -> list[int | None]:
+        def latest(known: int | None, place: int) -> int | None:
+            return place if labels[place] in (GOOD, BAD) else known
 
-    def nearest(sequence: Sequence[str]) -> list[str]:
-        return list(accumulate(sequence, lambda a, b: b if b in (GOOD, BAD) else a, initial=edge))
+        return list(accumulate([None, *places], latest))[:-1]
 
-    return zip(nearest(labels)[:-1], reversed(nearest(labels[::-1])[:-1]))
+    places = range(len(labels))
+    return zip(nearest(places), reversed(nearest(places[::-1])))
 
 
-def _settle(blocks: Sequence[_Block], labels: Sequence[str], edge: str) -> list[bool]:
-    """The second pass: which blocks stay. `edge` is the label beyond both ends.
+def _settle(blocks: Sequence[Block], labels: Sequence[str], in_article: bool) -> list[bool]:
+    """The second pass: which blocks stay. The ends of a known article count as good neighbours.
 
-    A near-good block needs one good neighbour, or none on a page without any good block. A short
-    block then needs two, but one will do inside a marked article, and a heading needs the next.
+    A near-good block needs one good neighbour, or none on a page without any good block. After
+    that a short block needs two, or one from the same container, and a heading the next one.
     """
-    unrivalled = GOOD not in labels
-    labels = [
-        (GOOD if unrivalled or GOOD in (edge, *around) else BAD) if label == NEAR_GOOD else label
-        for label, around in zip(labels, _neighbours(labels, edge))
-    ]
 
-    def inherits(block: _Block, before: str, after: str) -> bool:
-        if block.place.heading:
-            return after == GOOD or before == edge == GOOD and block is blocks[0]
-        return GOOD in (before, after) if block.place.standing else before == after == GOOD
+    def is_good(place: int | None) -> bool:
+        return in_article if place is None else labels[place] == GOOD
+
+    def inherits(place: int, before: int | None, after: int | None) -> bool:
+        good = [neighbour for neighbour in (before, after) if is_good(neighbour)]
+        if blocks[place].heading:
+            return is_good(after) or (in_article and place == 0)
+        if in_article or len(good) != 1:
+            return bool(good)
+        return blocks[good[0]].container == blocks[place].container != 0
 
+    unrivalled = in_article or GOOD not in labels
+    labels = [
+        (GOOD if unrivalled or any(map(is_good, around)) else BAD) if label == NEAR_GOOD else label
+        for label, around in zip(labels, _neighbours(labels))
+    ]
     return [
-        inherits(block, *around) if label == SHORT else label == GOOD
-        for block, label, around in zip(blocks, labels, _neighbours(labels, edge))
+        inherits(place, *around) if labels[place] == SHORT else is_good(place)
+        for place, around in enumerate(_neighbours(labels))
     ]
 
 
-def _main_blocks(blocks: Sequence[_Block], rules: BlockRules) -> list[str]:
-    content = [b for b in blocks if b.place.region is None or b.place.region.excused]
-    labels = [_judge_alone(block, rules) for block in content]
-    # A page that marks its article is taken at its word, and the marks count as good neighbours.
-    readable = (block for block, label in zip(content, labels) if label != BAD)
-    standing = max((block.place.standing for block in readable), default=0)
-    chosen = [(b, label) for b, label in zip(content, labels) if b.place.standing >= standing]
-    content, labels = [block for block, _ in chosen], [label for _, label in chosen]
-    kept = _settle(content, labels, GOOD if standing else BAD)
-    return [block.text for block, stays in zip(content, kept) if stays]
-
-
-def _extract(html: str, rules: BlockRules) -> tuple[str, int, int, int]:
-    reader = _BlockReader()
-    # The added tag ends the last text. A tag or comment that is still open then is dropped.
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "<p>")
-    reader.end_block()
-    kept = _main_blocks(reader.blocks, rules)
+def _known_article(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """The blocks of the article, if marks or the headline show where it lies; else none."""
+
+    def prose(chosen: Sequence[Block]) -> float:
+        body = (block for block in chosen if not block.heading)
+        return sum(len(block.text) * (1 - block.link_share) for block in body)
+
+    readable = (block for block in blocks if block.link_share <= rules.max_links_in_article)
+    standing = max((block.standing for block in readable), default=0)
+    marked = [block for block in blocks if block.standing >= standing]
+    headed = [block for block in blocks if block.with_headline]
+    is_narrower = all(block.standing >= standing for block in headed)
+    if is_narrower and prose(headed) > rules.min_headed_share * prose(marked):
+        return headed
+    return marked if standing else []
+
+
+def _extract(html: str, rules: BlockRules) -> tuple[str, int, int]:
+    page = read_blocks(html)
+    article = _known_article(page, rules)
+    blocks, in_article = article or page, bool(article)
+    labels = [_judge_alone(block, rules, in_article) for block in blocks]
+    kept = [block.text for block in compress(blocks, _settle(blocks, labels, in_article))]
     text = "\n".join(kept)
-    return text, len(text), len(reader.blocks), len(kept)
+    return text, len(text), len(kept)
 
 
 def extract_main_text(
     pages: DataFrame, rules: BlockRules = BlockRules(), html: str = "html"
 ) -> DataFrame:
-    """Add each page's main `text`, its `n_chars`, and its `n_blocks` and `n_kept_blocks`.
+    """Add each page's main `text`, with its `n_chars` and `n_blocks`.
 
     Character references are decoded, white space inside a block becomes one space, and blocks
     are joined in page order by line feeds. Pages are read whole, however broken their markup. A

@@ -23,6 +23,22 @@ CASES = {
         f"{LINKS}<div>Today</div><p>{LONG}<p>So it goes.<p>{GERMAN}<div>Imprint</div>",
         [LONG, "So it goes.", GERMAN],
     ),
+    "a short block follows a good one in its own container": (
+        f"<div><p>Today</div><div><p>Lead.<p>{LONG}<ul><li>Item</ul></div><div><p>© {LONG}</div>",
+        ["Lead.", LONG, "Item"],
+    ),
+    "the headline's element is the article, whatever stands beside it": (
+        f"<div>{GERMAN}</div><div><h1>Title</h1><p>{LONG}<p>{KEYWORDS}</div><div>{GERMAN}</div>",
+        ["Title", LONG, KEYWORDS.strip()],
+    ),
+    "a wrapper of the headline alone is not the article": (
+        f"{LINKS}<div><h1>Title</h1><p>Today</div><div><p>{LONG}<p>{GERMAN}</div>",
+        ["Title", LONG, GERMAN],
+    ),
+    "of several articles the one with the headline stays": (
+        f"<article><h1>Title</h1><p>{LONG}</article><article><p>{MIDDLING}</article>",
+        ["Title", LONG],
+    ),
     "a heading follows the next decided block": (
         f"{LINKS}<h2>Cleaning</h2><p>{LONG}</p><h3>More</h3>{LINKS}",
         ["Cleaning", LONG],
