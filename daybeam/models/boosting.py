@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -67,7 +67,7 @@ class Labels(NamedTuple):
 
 def feature_vector() -> Column:
     """The 19 features, in their fixed order, as the vector MLlib expects."""
-    return array_to_vector(F.array(*FEATURES))
+    return array_to_vector(F.expr(f"array({', '.join(FEATURES)})"))
 
 
 @dataclass(frozen=True)
@@ -106,21 +106,26 @@ class BoostedModel:
         return [mse * self.unit**2 for mse in self.trees.evaluateEachIteration(examples, "squared")]
 
     @classmethod
-    def of_rounds(
-        cls, spark: SparkSession, rounds: Sequence["BoostedModel"]
+    def joined(
+        cls, spark: SparkSession, models: Sequence["BoostedModel"], rounds: int
     ) -> "BoostedModel":
-        """The sum of some models of one tree each.
+        """The sum of some models, cut after so many rounds in all.
 
         Only MLlib's Java API offers the constructor that takes trees and their weights.
         """
         gateway, java = spark.sparkContext._gateway, spark.sparkContext._jvm
         regression = java.org.apache.spark.ml.regression
-        trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(rounds))
-        weights = gateway.new_array(java.double, len(rounds))
-        for index, model in enumerate(rounds):
-            trees[index], weights[index] = model.trees._java_obj.trees()[0], float(model.unit)
-        joined = regression.GBTRegressionModel(rounds[0].trees.uid, trees, weights)
-        return cls(GBTRegressionModel(joined).setFeaturesCol(VECTOR))
+        trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+        weights = gateway.new_array(java.double, rounds)
+        weighted = (
+            (tree, weight * model.unit)
+            for model in models
+            for tree, weight in zip(model.trees._java_obj.trees(), model.trees.treeWeights)
+        )
+        for index, (tree, weight) in enumerate(islice(weighted, rounds)):
+            trees[index], weights[index] = tree, weight
+        whole = regression.GBTRegressionModel(models[0].trees.uid, trees, weights)
+        return cls(GBTRegressionModel(whole).setFeaturesCol(VECTOR))
 
     def load(self, spark: SparkSession) -> "BoostedModel":
         """The model itself, so that it can stand wherever a `SavedModel` can."""
@@ -181,14 +186,6 @@ def arranged(rows: DataFrame, tasks: int) -> Iterator[DataFrame]:
         yield laid_out
 
 
-def typical_error(rows: DataFrame) -> float:
-    """The unit of a fit under absolute loss.
-
-    That loss's gradient is a bare sign, so in kWh a round would move a prediction by less than 1.
-    """
-    return rows.agg(F.avg(F.abs("fact"))).first()[0] / 4 or 1.0
-
-
 def fit_arranged(
     rows: DataFrame, params: BoostingParams, weight: Column | None = None
 ) -> BoostedModel:
@@ -202,7 +199,9 @@ def fit_arranged(
         # MLlib's gradient of the squared loss is twice the residual.
         unit, step = 1.0, params.learning_rate / 2
     else:
-        unit, step = typical_error(rows), params.learning_rate
+        # The gradient of the absolute loss is a bare sign, so labels are brought to the scale
+        # of a typical error; in kWh each round would move a prediction by less than 1.
+        unit, step = rows.agg(F.avg(F.abs("fact"))).first()[0] / 4 or 1.0, params.learning_rate
 
     regressor = GBTRegressor(
         featuresCol=VECTOR,

@@ -8,19 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.models.boosting import (
-    BoostedModel,
-    BoostingParams,
-    Labels,
-    arranged,
-    fit_arranged,
-    typical_error,
-)
+from daybeam.models.boosting import BoostedModel, BoostingParams, Labels, arranged, fit_arranged
 from daybeam.schemas import BOOLEAN, DOUBLE, FEATURES, INT, schema_of
 from daybeam.session import checkpointed, small_frame
 
-_ROUNDS_PER_CHECKPOINT = 10
-_SIDES = ("train", "validation")
+# Every fit first bins all rows, which costs as much as several rounds.
+MIN_STRETCH = 20
 
 
 @dataclass(frozen=True)
@@ -76,26 +69,8 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best
 
 
-def _boost(holdout: Holdout, params: BoostingParams) -> Iterator[tuple[BoostedModel, float, float]]:
-    """Fit round after round; yields each tree, and the mean squared error left on either side.
-
-    MLlib can neither continue a fit nor wait out a bad round. So it fits one tree at a time,
-    on the gradient at what the earlier trees left of `fact`, by the same rule as within one fit.
-    """
-    absolute = params.loss_function == "MAE"
-    step = params.learning_rate * (typical_error(holdout.train) if absolute else 1)
-    left = [side.select(*FEATURES, "fact", "split") for side in (holdout.train, holdout.validation)]
-    for number in range(params.rounds):
-        if number and number % _ROUNDS_PER_CHECKPOINT == 0:
-            left = list(map(checkpointed, left))
-        gradient = F.expr("if(fact < 0, -1D, 1D)" if number and absolute else "fact")
-        single = replace(params, rounds=1, loss_function="RMSE", seed=params.seed + number)
-        fitted = fit_arranged(left[0].withColumn("fact", gradient), single)
-        tree = replace(fitted, unit=step if number else 1.0)
-        remaining = (*FEATURES, "fact - prediction AS fact", "split")
-        left = [tree.predict(side).selectExpr(*remaining) for side in left]
-        errors = (f"avg(if(split = '{side}', fact * fact, NULL))" for side in _SIDES)
-        yield tree, *left[0].union(left[1]).selectExpr(*errors).first()
+def _left_by(model: BoostedModel, rows: DataFrame) -> DataFrame:
+    return checkpointed(model.predict(rows).selectExpr(*FEATURES, "fact - prediction AS fact"))
 
 
 def boost_with_patience(
@@ -103,17 +78,24 @@ def boost_with_patience(
 ) -> tuple[BoostedModel, LearningCurve]:
     """Boost until patience or `params.rounds` runs out, and keep the trees up to the best round.
 
-    No round is fitted twice, and none after the stop.
+    MLlib cannot wait out a bad round. So it boosts in stretches of about `patience` rounds, each
+    on what the stretches before it left of `fact`, and no round is fitted twice. As in any MLlib
+    fit, the first tree of a stretch is not shrunk by the learning rate.
     """
-    rounds = []
-    for outcome in _boost(holdout, params):
-        rounds.append(outcome)
-        trees, train_mse, validation_mse = zip(*rounds)
+    train, validation = holdout.train, holdout.validation
+    stretches, train_mse, validation_mse = [], [], []
+    while True:
+        done = len(train_mse)
+        rounds = min(max(patience + 1, MIN_STRETCH), params.rounds - done)
+        model = fit_arranged(train, replace(params, rounds=rounds, seed=params.seed + done))
+        stretches.append(model)
+        train_mse += model.error_curve(train)
+        validation_mse += model.error_curve(validation)
         best = best_round(validation_mse, patience)
-        if len(rounds) - best >= patience:
-            break
-    model = BoostedModel.of_rounds(holdout.train.sparkSession, trees[:best])
-    return model, LearningCurve(train_mse, validation_mse, best)
+        if (end := min(best + patience, params.rounds)) <= done + rounds:
+            kept = BoostedModel.joined(train.sparkSession, stretches, best)
+            return kept, LearningCurve(train_mse[:end], validation_mse[:end], best)
+        train, validation = _left_by(model, train), _left_by(model, validation)
 
 
 def fit_early_stopping(

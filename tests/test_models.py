@@ -208,21 +208,21 @@ def test_boosting_on_noise_stops_early_and_keeps_the_best_round(spark, rows, tmp
     assert (errors**2).mean() == pytest.approx(min(curve.validation_mse))
 
 
-@pytest.mark.parametrize(("loss", "rounds"), [("RMSE", 12), ("MAE", 3)])
-def test_early_stopping_fits_each_round_once_as_a_single_fit_would(rows, monkeypatch, loss, rounds):
+@pytest.mark.parametrize("loss", ["RMSE", "MAE"])
+def test_early_stopping_goes_on_from_the_residuals_and_fits_no_round_twice(rows, monkeypatch, loss):
     split, fitted = holdout_split(rows), []
-    params = replace(TINY, rounds=rounds, depth=1, loss_function=loss)
 
     def count_rounds(sample, own):
         fitted.append(own.rounds)
         return fit_arranged(sample, own)
 
     monkeypatch.setattr("daybeam.models.early_stopping.fit_arranged", count_rounds)
-    _, curve = fit_early_stopping(split, params, patience=rounds)
-    at_once = fit_boosted(split.where("split = 'train'"), params)
-    assert sum(fitted) == rounds
-    expected = at_once.error_curve(split.where("split = 'validation'"))
-    assert list(curve.validation_mse) == pytest.approx(expected)
+    monkeypatch.setattr("daybeam.models.early_stopping.MIN_STRETCH", 1)
+    model, curve = fit_early_stopping(split, replace(TINY, rounds=5, loss_function=loss), 2)
+
+    assert fitted == [3, 2] and model.trees.getNumTrees == curve.best_round == 5
+    errors = model.predict(split.where("split = 'validation'")).toPandas().eval("prediction - fact")
+    assert (errors**2).mean() == pytest.approx(curve.validation_mse[-1])
 
 
 def test_validation_rows_never_shape_a_tree(rows):
