@@ -51,11 +51,11 @@ def download_weather(run: Run, service: WeatherService, retry_failed: bool = Fal
     """
     landed = landed_answers(run)
     settled = landed.where("fetched") if retry_failed else landed
-    pending = checkpointed(planned_requests(run).join(settled, "gtp", "left_anti"))
+    pending = wanted = checkpointed(planned_requests(run).join(settled, "gtp", "left_anti"))
     wave_size = int(run.site.spark.conf.get(WAVE_SETTING, str(DEFAULT_WAVE_SIZE)))
-    for _ in range(0, pending.count(), wave_size):
+    for _ in range(0, wanted.count(), wave_size):
         last = pending.orderBy("gtp").limit(wave_size).agg(F.max("gtp")).first()[0]
-        requests, pending = pending.where(F.col("gtp") <= last), pending.where(F.col("gtp") > last)
+        requests, pending = pending.where(F.col("gtp") <= last), wanted.where(F.col("gtp") > last)
         answers = weather_fetch(requests, service).withColumn("run_date", F.lit(run.as_of.date()))
         run.site.downloads.append(answers, f"{run.name}-{uuid.uuid4().hex}")
     return landed_answers(run)

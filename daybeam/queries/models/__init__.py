@@ -60,7 +60,7 @@ def fit_production_ensemble(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = AS_OF,
-    params: EnsembleParams = EnsembleParams(boosting=BoostingParams(rounds=2)),
+    params: EnsembleParams = EnsembleParams(boosting=BoostingParams(rounds=3)),
     folder: str | None = None,
 ) -> DataFrame:
     """The last week, predicted by all 50 members of a fit that was stopped and restarted."""
