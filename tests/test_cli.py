@@ -1,9 +1,11 @@
 """The command line, driven as an operator would drive it."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
-from daybeam.cli import build_parser, main
+from daybeam.cli import main
 from daybeam.models.ensemble import Ensemble
 from daybeam.queries.catalog import QUERIES
 from daybeam.queries.snapshot import STORE_SETTING
@@ -75,9 +77,25 @@ def test_a_download_needs_a_service(spark):
         main(["download", *SITE])
 
 
-def test_the_daily_run_defaults_to_the_production_model():
-    args = build_parser().parse_args(["daily", *SITE])
-    assert (args.members, args.rounds, args.depth, args.uplift) == (50, 1000, 10, 1.06)
+def test_the_daily_run_defaults_to_the_production_model(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr("daybeam.plans.daily.run_daily", lambda *arguments: calls.append(arguments))
+    main(["daily", *SITE])
+    ((run, _, params, *_),) = calls
+    size = params.members, params.boosting.rounds, params.boosting.depth
+    assert (*size, run.rules.uplift) == (50, 1000, 10, 1.06)
+
+
+def test_fits_and_releases_leave_a_record_of_their_tests(spark, sunny_dir, tmp_path):
+    site = site_options(sunny_dir, tmp_path)
+    model = [*site, "--members", "1", "--rounds", "1", "--depth", "1"]
+    main(["fit", str(tmp_path / "model"), *model, "--test-days", "7"])
+    main(["release", '{"deeper": {"depth": 2}}', "2024-03-25", *model])
+    main(["actuals", *site, "--out", str(tmp_path / "actuals")])
+
+    recorded = pq.read_table(tmp_path / "store" / "tables" / "model_tests")["settings"].to_pylist()
+    assert [json.loads(settings)["boosting"]["depth"] for settings in recorded] == [1, 2]
+    assert pq.read_table(tmp_path / "actuals").column_names == ["gtp", "dt", "fact"]
 
 
 def test_a_job_needs_its_run_instant(capsys):

@@ -52,7 +52,8 @@ def test_a_backfill_replaces_its_own_run_dates_and_no_others(spark, tmp_path):
 
     run = run_on(spark, tmp_path, weather_history=[load("A", 1.0), load("B", 1.0)])
     maintenance.backfill_scoring_sets(run, date(2024, 3, 1))
-    run.site.weather_history.rewrite(frame(spark, WEATHER, [load("A", 2.0)]), "corrected")
+    corrected = frame(spark, WEATHER, [load("A", 2.0)])
+    run.site.weather_history.rewrite(lambda old: corrected, "corrected")
     maintenance.backfill_scoring_sets(replace(run, as_of=at("2024-03-29 10:00")), date(2024, 3, 29))
 
     stored = rows_of(run.site.keyed("scoring_sets").read(), "run_date", "gtp", "temp")
