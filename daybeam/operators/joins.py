@@ -8,8 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from daybeam.schemas import TEXT
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 BROADCAST_SETTING = "spark.daybeam.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -18,13 +17,15 @@ SALTS = 32
 # What a row takes in a broadcast hash table, besides its texts.
 _BYTES_PER_ROW = 80
 _BYTES_PER_FIELD = 8
+_OF_ANY_SIZE = (ArrayType, BinaryType, StringType, StructType)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of flat columns, in one job, against `spark.daybeam.broadcastBytes`."""
+    """Measure a table, in one job, against `spark.daybeam.broadcastBytes`."""
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    unsized = (field.name for field in df.schema if isinstance(field.dataType, _OF_ANY_SIZE))
     row_bytes = sum(
-        (F.zeroifnull(F.octet_length(field.name)) for field in df.schema if field.dataType == TEXT),
+        (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in unsized),
         F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)),
     )
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
