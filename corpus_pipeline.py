@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,7 @@ from daybeam.llm.columns import text_of
 from daybeam.llm.jaccard import jaccard_join
 from daybeam.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, toxicity_model
 from daybeam.llm.tables import read_table, tokenizer_file
-from daybeam.session import materialized
+from daybeam.session import build_session, materialized
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialized(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    corpus_folder, new_folder = sys.argv[1:]
+    run(build_session(), corpus_folder).write.parquet(new_folder)
