@@ -110,7 +110,9 @@ def _known_article(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
     marked = [block for block in blocks if block.standing >= standing]
     headed = [block for block in blocks if block.with_headline]
     is_narrower = all(block.standing >= standing for block in headed)
-    if is_narrower and prose(headed) > rules.min_headed_share * prose(marked):
+    # An unmarked element that has menus before the headline wraps the whole page.
+    is_distinct = standing or any(block.heading for block in headed[:1])
+    if is_narrower and is_distinct and prose(headed) > rules.min_headed_share * prose(marked):
         return headed
     return marked if standing else []
 

@@ -35,6 +35,10 @@ CASES = {
         f"{LINKS}<div><h1>Title</h1><p>Today</div><div><p>{LONG}<p>{GERMAN}</div>",
         ["Title", LONG, GERMAN],
     ),
+    "nor is a wrapper of the whole page": (
+        f"<div>{LINKS}<p>Welcome{LINKS}<h1>Title</h1><p>{LONG}{LINKS}<p>{KEYWORDS}</div>",
+        ["Title", LONG],
+    ),
     "of several articles the one with the headline stays": (
         f"<article><h1>Title</h1><p>{LONG}</article><article><p>{MIDDLING}</article>",
         ["Title", LONG],
