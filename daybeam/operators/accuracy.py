@@ -4,7 +4,7 @@
 clock hour.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -197,34 +197,39 @@ def forecast_intervals(
     """Add `low` and `high`, between which output lies in about 80 percent of the daylight hours.
 
     Errors of the weeks just before, relative to capacity, are pooled per model and level of the
-    forecast: no output, or one of `levels` steps of the capacity. Nights thus never narrow the
-    bands of the day. `n` counts the errors behind a band; with none it spans all that is possible.
+    forecast: no output, or one of `levels` steps of the capacity. Nights, when none is forecast and
+    the station never had any, are pooled apart so that they cannot narrow the bands of the day.
+    `n` counts the errors behind a band; with none it spans all that is possible.
 
-    Both ends lie between 0 and the capacity. For a station without one, the most that any model
-    forecast for it stands in.
+    Both ends are rounded outwards to the hundreds in which output is metered, and lie between 0
+    and the capacity. For a station without one, the most that any model forecast for it stands in.
     """
     value, capacity = F.col("value"), F.col("capacity")
-    by_station = union_batches(forecasts, earlier_errors).groupBy("gtp")
-    highest = by_station.agg(F.max(value).alias("most"))
-    limits = highest.join(_rated(stations), "gtp", "left").select(
-        "gtp", F.coalesce("def_power", F.greatest("most", F.lit(0.0))).alias("capacity")
+    most = F.greatest(F.max("most").over(Window.partitionBy("gtp")), F.lit(0.0))
+    profiles = checkpointed(
+        union_batches(forecasts, earlier_errors.withColumn("lit", F.col("fact") > 0))
+        .groupBy("gtp", F.hour("dt").alias("hour"))
+        .agg(F.max(value).alias("most"), F.bool_or("lit").alias("lit"))
+        .join(_rated(stations), "gtp", "left")
+        .select("gtp", "hour", "lit", F.coalesce("def_power", most).alias("capacity"))
     )
-    limits, step = checkpointed(limits), F.ceil(levels * F.try_divide(value, capacity))
 
     def graded(rows: DataFrame) -> DataFrame:
-        level = F.least(F.greatest(step, F.lit(0)), F.lit(levels))
-        return look_up(rows, limits, ["gtp"]).withColumn("level", level)
+        step = F.greatest(F.ceil(levels * F.try_divide(value, capacity)), F.lit(0))
+        level = F.when((value > 0) | F.col("lit"), F.least(step, F.lit(levels))).otherwise(-1)
+        hourly = rows.withColumn("hour", F.hour("dt"))
+        return look_up(hourly, profiles, ["gtp", "hour"]).withColumn("level", level)
 
-    def end(point: int, unknown: Column) -> Column:
-        reach = F.coalesce(value - capacity * F.col("points")[point], unknown)
-        return F.least(F.greatest(reach, F.lit(0.0)), capacity)
+    def end(point: int, outwards: Callable[[Column], Column], unknown: Column) -> Column:
+        reach = 100 * outwards(F.round((value - capacity * F.col("points")[point]) / 100, 6))
+        return F.least(F.greatest(F.coalesce(reach, unknown), F.lit(0.0)), capacity)
 
     relative, band = F.try_divide("error", capacity), ["id_foreca", "level"]
     points = F.percentile_approx(relative, [0.1, 0.9]).alias("points")
     bands = graded(earlier_errors).groupBy(*band).agg(F.count(relative).alias("n"), points)
     return look_up(graded(forecasts), checkpointed(bands), band).select(
         *forecasts.columns,
-        end(1, F.lit(0.0)).alias("low"),
-        end(0, capacity).alias("high"),
+        end(1, F.floor, F.lit(0.0)).alias("low"),
+        end(0, F.ceil, capacity).alias("high"),
         F.zeroifnull("n").alias("n"),
     )

@@ -181,7 +181,7 @@ def test_intervals_come_from_errors_at_a_like_level_and_stay_physical(answer):
         point_mains=[(1, dt, fact) for dt, _, fact in hours],
         published_forecasts=[(A, dt, "18", EVE, value) for dt, value, _ in hours],
     )
-    assert found == [(0, 0, 0, 50), (150, 0, 0, 1), (500, 0, 1000, 0), (850, 450, 1000, 10)]
+    assert found == [(0, 0, 0, 30), (150, 0, 0, 1), (500, 0, 1000, 0), (850, 400, 1000, 10)]
 
 
 def test_best_trial(answer):

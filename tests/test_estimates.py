@@ -107,11 +107,6 @@ def test_every_hour_gets_an_interval_however_few_errors_came_before(outcome_of):
     assert outcome.holds("SELECT low <= high, n > 0 OR low = 0 FROM result")
 
 
-def test_nearly_every_row_has_an_out_of_bag_prediction(outcome_of, sunny_dir):
-    outcome = outcome_of("out_of_bag_predictions", data_dir=sunny_dir)
-    assert outcome.holds("SELECT count(prediction) > 0.98 * count(*) FROM result")
-
-
 def test_contributions_add_up_follow_the_sun_and_ignore_constants(outcome_of, sunny_dir):
     outcome = outcome_of("explain_predictions", "model_features", data_dir=sunny_dir)
     assert outcome.holds("""
@@ -198,10 +193,10 @@ def test_the_ensemble_covers_the_horizon(outcome_of):
     assert outcome.holds("SELECT len(member_predictions) = n_members, isfinite(spread) FROM result")
 
 
-def test_most_fitting_rows_are_out_of_some_bag_and_predicted_well(outcome_of):
+def test_nearly_all_fitting_rows_are_out_of_some_bag_and_predicted_well(outcome_of):
     outcome = outcome_of("out_of_bag_predictions", "model_features")
     outcome.assert_covers("gtp, datetime_msc, fact", "model_features WHERE dataset = 'train'")
-    assert outcome.holds("SELECT count(prediction) / count(*) BETWEEN 0.65 AND 0.85 FROM result")
+    assert outcome.holds("SELECT count(prediction) / count(*) > 0.98 FROM result")
     assert outcome.holds(BEATS_THE_MEAN)
 
 
