@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -55,20 +56,18 @@ def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each word's symbol and count: for the sorted hashes `listed`, then for each ending."""
+    """Each word's symbol and count: for the hashes `listed`, then for each ending."""
 
-    listed: np.ndarray
+    listed: pd.Index
     symbols: np.ndarray
     counts: np.ndarray
     symbol_counts: np.ndarray
 
     def entries(self, words: pa.Array) -> np.ndarray:
         """Each word's place in `symbols` and `counts`."""
-        hashes = hashes_of(words).astype(np.int64)
-        order = np.argsort(hashes)
-        first, after = (self.listed.searchsorted(hashes[order], end) for end in ("left", "right"))
-        entries = len(self.listed) + _endings(words, len(self.counts) - len(self.listed))
-        entries[order[first < after]] = first[first < after]
+        entries = self.listed.get_indexer(hashes_of(words).view(np.int64))
+        unlisted, n_endings = np.flatnonzero(entries < 0), len(self.counts) - len(self.listed)
+        entries[unlisted] = len(self.listed) + _endings(words.take(unlisted), n_endings)
         return entries
 
 
@@ -84,7 +83,8 @@ class LanguageModel:
         """The symbols of some texts with padding around each, the words' places, their counts."""
         entries, gap = self.vocabulary.entries(words.distinct), self.network.window
         places = np.arange(len(words.codes)) + gap * (words.owners + 1)
-        symbols = np.full(len(places) + gap * (len(words.sizes) + 1), self.network.n_symbols)
+        size, padding = len(places) + gap * (len(words.sizes) + 1), self.network.n_symbols
+        symbols = np.full(size, padding, np.min_scalar_type(padding))
         symbols[places] = self.vocabulary.symbols[entries][words.codes]
         return symbols, places, self.vocabulary.counts[entries][words.codes]
 
@@ -128,11 +128,8 @@ def _count_words(texts: DataFrame, training: Training) -> Vocabulary:
     totals = np.bincount(symbols, np.concatenate([uses, rest_uses]), n_symbols).clip(min=1e-3)
     # Numbered by frequency, symbols of like frequency share a group of the output layer.
     ranking = np.argsort(-totals, kind="stable")
-    entries = np.concatenate([np.argsort(hashes), len(hashes) + np.arange(n_endings)])
     counts = np.concatenate([uses, rest_uses / rest_words])
-    return Vocabulary(
-        np.sort(hashes), np.argsort(ranking)[symbols[entries]], counts[entries], totals[ranking]
-    )
+    return Vocabulary(pd.Index(hashes), np.argsort(ranking)[symbols], counts, totals[ranking])
 
 
 def _train_round(texts: DataFrame, shipped: Broadcast, training: Training, number: int) -> list:

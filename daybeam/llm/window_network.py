@@ -63,15 +63,16 @@ class WindowNetwork:
         A zeroed `gradient` receives the derivative of their negated sum by the weights.
         """
         embeddings, mixing, outputs = self._layers(weights)
-        order = np.argsort(symbols[places])
+        order = np.argsort(symbols[places], kind="stable")
         places, steps = places[order], np.r_[-self.window : 0, 1 : self.window + 1]
         groups, members = np.divmod(symbols[places], self.branching)
         cuts = np.searchsorted(groups, np.arange(self.branching + 1)).tolist()
         runs = [(node, slice(a, b)) for node, (a, b) in enumerate(pairwise(cuts), 1) if a < b]
 
-        neighbours = symbols[places[:, None] + steps]
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(places), -1)
-        hidden = np.tanh(inputs @ mixing)
+        neighbours = symbols[places + steps[:, None]].astype(np.intp)
+        inputs = embeddings.take(neighbours.T, axis=0).reshape(len(places), -1)
+        hidden = inputs @ mixing
+        np.tanh(hidden, out=hidden)
         hidden[:, 0] = 1
         scores = np.empty((2, self.branching, len(places)), weights.dtype)
         np.matmul(outputs[0], hidden.T, out=scores[0])
@@ -93,10 +94,12 @@ class WindowNetwork:
         for node, run in runs:
             by_outputs[node] = errors[1, :, run] @ hidden[run]
             by_hidden[run] += errors[1, :, run].T @ outputs[node]
-        by_hidden *= 1 - hidden * hidden
+        by_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         by_mixing[:] = inputs.T @ by_hidden
-        cells = neighbours.reshape(-1, 1) * self.embedding + np.arange(self.embedding)
-        np.add.at(by_embeddings.ravel(), cells.ravel(), (by_hidden @ mixing.T).ravel())
+        by_inputs = (mixing @ by_hidden.T).reshape(len(steps), self.embedding, -1)
+        for seen, by_neighbour in zip(neighbours, by_inputs):
+            for column, values in zip(by_embeddings.T, by_neighbour):
+                np.add.at(column, seen, values)
         return result
 
     def descend(
@@ -104,15 +107,21 @@ class WindowNetwork:
     ) -> tuple[np.ndarray, int]:
         """One step of Adam for each batch of symbols and places. Also counts the places."""
         weights, seen = weights.copy(), 0
-        mean, square = np.zeros_like(weights), np.zeros_like(weights)
+        gradient, mean, square = np.zeros((3, len(weights)), weights.dtype)
         for step, (symbols, places) in enumerate(batches, start=1):
-            gradient = np.zeros_like(weights)
+            gradient.fill(0)
             self.log_probabilities(weights, symbols, places, gradient)
             # This keeps the moments of unused weights out of the slow subnormal range.
             gradient += 1e-12
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            unbiased = rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= unbiased * mean / (np.sqrt(square) + 0.1)
+            # The moments are kept as decayed sums, so that every update happens in place.
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += np.square(gradient, out=gradient)
+            change = np.sqrt(square, out=gradient)
+            change += 1
+            np.divide(mean, change, out=change)
+            change *= rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            weights -= change
             seen += len(places)
         return weights, seen
