@@ -20,6 +20,8 @@ from daybeam.llm.columns import named
 # Bytes of text, or elements of lists, that are worked on at once. A longer value is never cut.
 BLOCK_SIZE = 2**21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Measure = Callable[[Iterator[pa.Array]], Iterator[Mapping[str, object]]]
 
 
@@ -48,6 +50,8 @@ def in_blocks(arrays: Iterable[pa.Array], limit: int = BLOCK_SIZE) -> Iterator[p
         size = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         for start, stop in bounds_of(size(values).to_numpy(), limit):
             yield values[start:stop]
+        # Arrow keeps freed memory to itself, beside the heap from which NumPy takes its own.
+        pa.default_memory_pool().release_unused()
 
 
 def with_measures(
@@ -56,8 +60,11 @@ def with_measures(
     """Add the columns of `schema`, replacing any of the same names, without a shuffle.
 
     `measure` gets a task's `values` block by block and yields those columns for each block. The
-    other columns stay in the JVM.
+    other columns stay in the JVM. A session that sets no size for Arrow batches is given one.
     """
+    # A batch is held three times outside the heap on its way to Python; the default is 64 MB.
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, "8m")
     layout = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)

@@ -29,6 +29,7 @@ from daybeam.session import materialized
 MARKER = "▁"
 
 _IDS = schema_of(ids=ArrayType(INT))
+_DECODED = schema_of(decoded=TEXT)
 _BLOCK_BYTES = 2**22
 _MAX_SHARED_BYTES = 32
 
@@ -114,16 +115,23 @@ def _join_ids(texts: pa.Array, model: PieceModel, table: pa.Table) -> tuple[np.n
     return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[edges]
 
 
+def _decoded(lists: pa.Array, processor: SentencePieceProcessor) -> dict[str, list[str]]:
+    rows = (row.values.drop_null().to_numpy().tolist() for row in lists)
+    return {"decoded": [processor.decode(row) if row else "" for row in rows]}
+
+
 def encode(
     docs: DataFrame,
     model: PieceModel,
     add_bos: bool = False,
     add_eos: bool = True,
+    and_decode: bool = False,
     table_rows: int = 2**18,
     text: str = "text",
 ) -> DataFrame:
     """Add the `ids` that the sentencepiece library gives for each whole text, without sampling.
 
+    `and_decode` also adds what `decode` would, which spares each task a second Python process.
     `table_rows` bounds the broadcast table and has no bearing on the ids. A null text is empty
     and gets only the begin and end ids. Every row stays, repeated ones too, an empty table stays
     empty, and a column named `ids` is replaced.
@@ -140,9 +148,11 @@ def encode(
                 ids, edges = np.insert(ids, edges[:-1], processor.bos_id()), edges + steps
             if add_eos:
                 ids, edges = np.insert(ids, edges[1:], processor.eos_id()), edges + steps
-            yield {"ids": pa.ListArray.from_arrays(edges, ids)}
+            lists = pa.ListArray.from_arrays(edges, ids)
+            yield {"ids": lists} | (_decoded(lists, processor) if and_decode else {})
 
-    return with_measures(docs, text_of(text), _IDS, measure, _BLOCK_BYTES)
+    schema = schema_of([*_IDS, *_DECODED]) if and_decode else _IDS
+    return with_measures(docs, text_of(text), schema, measure, _BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
@@ -153,9 +163,7 @@ def decode(encoded: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame
     shipped = ship(encoded.sparkSession, model.processor)
 
     def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, list[str]]]:
-        for lists in blocks:
-            rows = (row.values.drop_null().to_numpy().tolist() for row in lists)
-            yield {"decoded": [shipped.value.decode(row) if row else "" for row in rows]}
+        return (_decoded(lists, shipped.value) for lists in blocks)
 
     filled = F.coalesce(named(ids), F.array().cast("array<int>"))
-    return with_measures(encoded, filled, schema_of(decoded=TEXT), measure, limit=2**19)
+    return with_measures(encoded, filled, _DECODED, measure, limit=2**19)

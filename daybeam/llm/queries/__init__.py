@@ -90,8 +90,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = pieces.PieceModel.load(tokenizer_file(PIECE_MODEL))
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), model)
-    return pieces.decode(encoded, model).select(
+    return pieces.encode(read_table(spark, data_dir, "documents"), model, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         hex_digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -50,7 +50,7 @@ def test_begin_and_end_ids_go_around_every_row(spark, model, add_bos, add_eos):
 
 def test_a_very_long_text_comes_back_whole_and_is_never_shuffled(spark, model):
     docs = numbered(spark, [prose(random.Random(23), 800_000)])
-    round_trip = decode(encode(docs, model), model).select(F.col("decoded") == F.col("text"))
+    round_trip = encode(docs, model, and_decode=True).select(F.col("decoded") == F.col("text"))
     assert "Exchange" not in plan_of(round_trip) and rows_of(round_trip) == [(True,)]
 
 
