@@ -42,7 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row's text, null as empty, into ids, and say whether they decode to it again."""
     model = pieces.PieceModel.load(tokenizer_file(PIECE_MODEL))
-    return pieces.decode(pieces.encode(docs, model), model).select(
+    return pieces.encode(docs, model, and_decode=True).select(
         "doc_id",
         "source",
         "ids",
