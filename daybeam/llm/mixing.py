@@ -30,7 +30,8 @@ class Budget:
 
 def _identity() -> Column:
     """What tells documents apart. As a struct it joins even where its fields are null."""
-    return F.struct("doc_id", F.xxhash64("source", text_of("text")).alias("content")).alias("doc")
+    content = F.xxhash64("doc_id", "source", text_of("text"))
+    return F.struct("doc_id", content.alias("content")).alias("doc")
 
 
 def _queue() -> Column:
@@ -60,10 +61,11 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The rows of the mix, with their own columns, in training order."""
-        rows = self.docs.select(_identity(), F.struct("*").alias("row"))
-        # Dealing the rows out first spares the texts a second sort before the shuffle.
-        once = rows.repartition("doc").dropDuplicates(["doc"])
-        taken = once.join(self.schedule.select("doc", "before"), "doc")
+        key = F.zeroifnull("doc.doc_id").alias("id"), F.col("doc.content")
+        rows = self.docs.select(_identity(), F.struct("*").alias("row")).select(*key, "row")
+        # With plain keys, one shuffle of the texts serves both to drop repeats and to join.
+        once = rows.repartition("id", "content").dropDuplicates(["id", "content"])
+        taken = once.join(self.schedule.select(*key, "before"), ["id", "content"])
         return taken.orderBy("before").select("row.*")
 
     def targets(self) -> DataFrame:
