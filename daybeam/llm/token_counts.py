@@ -3,14 +3,16 @@
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeam.llm.blocks import ship, with_measures
+from daybeam.llm.blocks import in_blocks, offsets_of, ship, with_measures
 from daybeam.llm.columns import named, text_of
 from daybeam.llm.groups import beside_texts
 from daybeam.schemas import LONG, schema_of
@@ -31,20 +33,55 @@ def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ENTRY).parquet(*paths)
 
 
+def _stops_at_word_ends(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether no token depends on anything beyond the space that follows a word."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not any(token.rstrip or " " in token.content for token in added)
+    )
+
+
+def _lengths(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> np.ndarray:
+    # Encoding takes about a hundred times the memory of its text.
+    batches = (some.to_pylist() for some in in_blocks([texts], 2**14))
+    encoded = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
+    return np.fromiter(map(len, chain.from_iterable(encoded)), np.int64)
+
+
+def _lengths_by_word(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> np.ndarray:
+    """The same as `_lengths`, from encoding each distinct word with its leading space once."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    content, edges = b"".join(encoded), offsets_of(np.fromiter(map(len, encoded), np.int64))
+    data, opens = np.frombuffer(content, np.uint8), np.zeros(len(content) + 1, bool)
+    # Neither visible ASCII nor U+00C0 to U+07FF has any white space.
+    after_word = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | (
+        (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    )
+    opens[2:-1] = after_word & (data[2:] == 0x20)
+    opens[edges] = True
+    starts = np.flatnonzero(opens)
+    buffers = pa.py_buffer(starts), pa.py_buffer(content)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers).dictionary_encode()
+    so_far = offsets_of(_lengths(tokenizer, words.dictionary)[words.indices.to_numpy()])
+    return np.diff(so_far[np.searchsorted(starts, edges)])
+
+
 def _with_encoded_length(texts: DataFrame, definition: str) -> DataFrame:
     shipped = ship(texts.sparkSession, definition)
 
-    def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, list[int]]]:
+    def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, np.ndarray]]:
         # Spark has given the other cores to other tasks.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = tokenizers.Tokenizer.from_str(shipped.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for block in blocks:
-            encoded = tokenizer.encode_batch_fast(block.to_pylist(), add_special_tokens=False)
-            yield {"n_tokens": [len(tokens) for tokens in encoded]}
+        lengths = _lengths_by_word if _stops_at_word_ends(tokenizer) else _lengths
+        return ({"n_tokens": lengths(tokenizer, block)} for block in blocks)
 
-    return with_measures(texts, F.col("text"), schema_of(n_tokens=LONG), measure, limit=2**18)
+    return with_measures(texts, F.col("text"), schema_of(n_tokens=LONG), measure, limit=2**23)
 
 
 def count_tokens(
@@ -59,7 +96,8 @@ def count_tokens(
     so runs that stop midway or overlap at worst repeat an entry.
 
     Texts are normalised only in ways that no count depends on: null is empty and has 0 tokens,
-    and broken UTF-8 is repaired. Texts are encoded whole. Keys may be null or repeated, other
+    and broken UTF-8 is repaired. Texts of any length are encoded word by word where the
+    tokenizer's rules make that exact, and else at once. Keys may be null or repeated, other
     columns are ignored, and an empty table gives an empty result.
     """
     spark, definition = docs.sparkSession, Path(tokenizer).read_text(encoding="utf-8")
