@@ -6,6 +6,7 @@ classes together. A class keeps a count of its own only for n-grams on which the
 significantly (after Moore and Quirk, 2009); everything rare falls back on the shared model.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,9 +120,13 @@ class ClassModels:
         shared = _interpolate(self.shared, grams)
         return [level.over(grams, shared) for level in self.classes]
 
-    def log_likelihoods(self, words: pa.Array) -> list[np.ndarray]:
-        """For each class, the natural logarithm of each word's probability."""
+    def log_likelihoods(self, words: pa.Array, shares: Sequence[float]) -> list[np.ndarray]:
+        """The natural logarithm of each word's probability under some mixtures of the two classes.
+
+        Each of `shares`, above 0 and below 1, is the chance that the second class spells a word.
+        """
         grams, owners = spell(words, len(self.shared))
         distinct, which = np.unique(grams, return_inverse=True)
         logs = (np.log(row.clip(min=1e-30)) for row in self.probabilities(distinct))
-        return [np.bincount(owners, row[which], len(words)) for row in logs]
+        first, second = (np.bincount(owners, row[which], len(words)) for row in logs)
+        return [np.logaddexp(np.log1p(-share) + first, np.log(share) + second) for share in shares]

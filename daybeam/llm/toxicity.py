@@ -49,6 +49,12 @@ class ToxicityParams:
     """and this many toxic documents have it."""
     prior_words: int = 50
     """Neutral words added to every length, since a short text is little evidence."""
+    toxic_shares: tuple[float, float] = (0.02, 0.2)
+    """How many of an ordinary and of a toxic text's words follow the toxic spelling model.
+
+    Most words of a toxic text are harmless, so no word weighs much in a text's favour, and none
+    weighs more against it than the ratio of these shares.
+    """
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ class ToxicityModel:
     """Two language models, and the line that turns their difference into log-odds."""
 
     models: ClassModels
-    prior_words: int
+    params: ToxicityParams
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -130,13 +136,13 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _with_likelihoods(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    shipped, prior_words = ship(docs.sparkSession, model.models), model.prior_words
+    shipped, params = ship(docs.sparkSession, model.models), model.params
 
     def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, np.ndarray]]:
         for words in map(plain_words, blocks):
-            by_word = shipped.value.log_likelihoods(words.distinct)
+            by_word = shipped.value.log_likelihoods(words.distinct, params.toxic_shares)
             ordinary, toxic = (words.totals(row[words.codes]) for row in by_word)
-            margin = (toxic - ordinary) / np.maximum(words.sizes + prior_words, 1)
+            margin = (toxic - ordinary) / np.maximum(words.sizes + params.prior_words, 1)
             yield dict(zip(_LIKELIHOODS.names, (toxic, ordinary, margin)))
 
     return with_measures(docs, text_of(text), _LIKELIHOODS, measure)
@@ -174,7 +180,7 @@ def fit_toxicity(
     )
     frequent = greatest_rows(counts, "uses", "gram", params.max_ngrams).drop("uses").toArrow()
     documents = np.array(examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
-    model = ToxicityModel(_estimate(frequent, documents, params), params.prior_words)
+    model = ToxicityModel(_estimate(frequent, documents, params), params)
     if not documents.any():
         return replace(model, intercept=-1e-6)
 
