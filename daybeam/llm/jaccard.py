@@ -9,6 +9,10 @@
 
 So no bucket is capped and pairs never become rows. The work still follows the number of candidate
 pairs, as counting links must, but it is spread evenly over the tiles.
+
+Keeping one text of each class needs no counts. There the blocks of a large group are first compared
+along a tree, and texts that this connects are never compared again: the classes are the same, and
+a group of near copies costs work in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -29,6 +33,7 @@ from daybeam.schemas import LONG, schema_of
 from daybeam.session import materialized
 
 _COLUMNS_PER_PRODUCT = 4096
+_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -94,6 +99,12 @@ def _digest() -> Column:
     return F.unhex(F.sha2(text_of("text"), 256)).alias("digest")
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), _digest(), text_of("text").alias("text")
+    )
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """The candidates of a join, ready to be verified."""
@@ -101,7 +112,10 @@ class JaccardJoin:
     docs: DataFrame
     members: DataFrame
     """Per `doc_id` the least id with the same text, its `representative`, and their `copies`."""
-    tiles: DataFrame
+    candidates: DataFrame
+    """Each `band` that a representative shares with another."""
+    followers: DataFrame
+    """Those representatives, each with the least id that it meets in a band as its `leader`."""
     similarity: Similarity
 
     def pairs(self) -> DataFrame:
@@ -117,7 +131,7 @@ class JaccardJoin:
             return pa.table({"doc_id": lesser, "other_id": greater, "jaccard": values})
 
         schema = "doc_id long, other_id long, jaccard double"
-        return self.tiles.groupBy("low", "high").applyInArrow(links_of, schema)
+        return self.tiles().groupBy("low", "high").applyInArrow(links_of, schema)
 
     def classes(self) -> DataFrame:
         """One row per `doc_id`, with the least id that a chain of links leads to as `class_id`.
@@ -125,27 +139,7 @@ class JaccardJoin:
         `n_links` counts the other documents that it resembles, and `n_copies` those of them that
         have the same text.
         """
-        return self._classified().drop("digest")
-
-    def survivors(self) -> DataFrame:
-        """The row of each class's least id, with all its columns untouched."""
-        firsts = self._classified().where("doc_id = class_id").select("doc_id", "digest")
-        rows = self.docs.select("doc_id", _digest(), F.struct("*").alias("row"))
-        kept = rows.join(firsts.hint("shuffle_hash"), ["doc_id", "digest"], "left_semi")
-        return kept.dropDuplicates(["doc_id", "digest"]).select("row.*")
-
-    def _classified(self) -> DataFrame:
-        similarity = self.similarity
-
-        def summarise(tile: pa.Table) -> pa.Table:
-            texts, links, _ = _verify(tile, similarity)
-            ids, copies = texts["doc_id"].to_numpy(), texts["copies"].to_numpy()
-            linked = np.bincount(links.ravel(), copies[links[::-1].ravel()], len(ids)).astype(int)
-            anchors = ids[_least_reachable(links, len(ids))]
-            return pa.table({"node": ids, "anchor": anchors, "linked": linked}).filter(linked > 0)
-
-        schema = "node long, anchor long, linked long"
-        found = materialized(self.tiles.groupBy("low", "high").applyInArrow(summarise, schema))
+        found = self._verified(self.tiles())
         components = connected_components(found, "node", "anchor")
         # What is known of a representative joins its copies as one more row of their group.
         known = found.drop("anchor").unionByName(components, allowMissingColumns=True)
@@ -161,10 +155,88 @@ class JaccardJoin:
                 "coalesce(least, representative) AS class_id",
                 "near + copies - 1 AS n_links",
                 "copies - 1 AS n_copies",
-                "digest",
             )
         )
 
+    def survivors(self) -> DataFrame:
+        """The row of each class's least id, with all its columns untouched."""
+        families = self.families()
+        found = self._verified(self.tiles(families)).select("node", "anchor")
+        beaten = connected_components(found.union(families), "node", "anchor")
+        originals = self.members.where("doc_id = representative").select("doc_id", "digest")
+        firsts = originals.join(beaten, F.expr("doc_id = node"), "left_anti")
+        rows = self.docs.select("doc_id", _digest(), F.struct("*").alias("row"))
+        kept = rows.join(firsts.hint("shuffle_hash"), ["doc_id", "digest"], "left_semi")
+        return kept.dropDuplicates(["doc_id", "digest"]).select("row.*")
+
+    def families(self) -> DataFrame:
+        """Large sets of representatives that links connect: each `doc_id` and its `family`.
+
+        Where the followers of a leader fill several blocks, each block is compared with its
+        neighbours in a binary tree. A family is named by its least id. Sets that would leave
+        most of a block empty save no work; their texts stay ordinary candidates.
+        """
+        part = F.col("part")
+        tree = F.array(F.floor((part - 1) / 2), 2 * part + 1, 2 * part + 2)
+        near = F.filter(tree, lambda other: other.between(0, F.col("parts") - 1))
+        crowds = materialized(
+            _in_blocks(self.followers, ["leader"], self.similarity)
+            .where("parts > 1")
+            .withColumn("partners", F.transform(near, lambda other: F.xxhash64("leader", other)))
+        )
+        if crowds.isEmpty():
+            return crowds.selectExpr("doc_id", "leader AS family")
+        found = self._verified(self._with_texts(crowds))
+        components = connected_components(found, "node", "anchor")
+        joined = crowds.join(components, F.expr("doc_id = node"), "left").selectExpr(
+            "doc_id", "n_bytes", "coalesce(component, doc_id) AS family"
+        )
+        room = {"room": F.sum(_room(self.similarity))}
+        large = with_group_figures(joined, ["family"], room, "doc_id", F.col("room") > 0.5)
+        return materialized(large.select("doc_id", "family"))
+
+    def tiles(self, families: DataFrame | None = None) -> DataFrame:
+        """Each candidate's `text`, once for every pair of blocks `low` and `high` that needs it.
+
+        Each of `families` gets blocks of its own, which are not compared with one another.
+        """
+        if families is None:
+            known = self.followers.withColumn("family", F.lit(None).cast("long"))
+        else:
+            known = self.followers.join(families, "doc_id", "left")
+        kin = {"linked": F.isnotnull("family"), "kin": F.coalesce("family", "leader")}
+        placed = materialized(_in_blocks(known.withColumns(kin), list(kin), self.similarity))
+        bands = self.candidates.join(placed.select("doc_id", "block", "family"), "doc_id")
+        return self._with_texts(materialized(placed.join(_partners(bands), "doc_id")))
+
+    def _with_texts(self, planned: DataFrame) -> DataFrame:
+        """The rows of the tiles between each planned document's `block` and its `partners`."""
+        return (
+            _texts(self.docs)
+            .join(beside_texts(planned.select("doc_id")), "doc_id", "left_semi")
+            .join(planned.hint("shuffle_hash"), ["doc_id", "digest"])
+            .withColumn("partner", F.explode("partners"))
+            .select(
+                F.least("block", "partner").alias("low"),
+                F.greatest("block", "partner").alias("high"),
+                *("doc_id", "block", "copies", "text"),
+            )
+        )
+
+    def _verified(self, tiles: DataFrame) -> DataFrame:
+        """Per tile each `node` with links, the least `anchor` they lead to, how many `linked`."""
+        similarity = self.similarity
+
+        def summarise(tile: pa.Table) -> pa.Table:
+            texts, links, _ = _verify(tile, similarity)
+            ids, copies = texts["doc_id"].to_numpy(), texts["copies"].to_numpy()
+            linked = np.bincount(links.ravel(), copies[links[::-1].ravel()], len(ids)).astype(int)
+            anchors = ids[_least_reachable(links, len(ids))]
+            return pa.table({"node": ids, "anchor": anchors, "linked": linked}).filter(linked > 0)
+
+        schema = "node long, anchor long, linked long"
+        return materialized(tiles.groupBy("low", "high").applyInArrow(summarise, schema))
+
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     banding, words = similarity.banding, similarity.words
@@ -179,23 +251,39 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return banded.select("doc_id", "digest", F.octet_length("text").alias("n_bytes"), "bands")
 
 
-def _plan_tiles(candidates: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per candidate its `block`, and as `partners` all blocks with which it shares a band."""
-    followers = candidates.groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    room = F.greatest(F.lit(1 / similarity.block_texts), F.col("n_bytes") / similarity.block_bytes)
-    sized = with_group_figures(
-        followers.join(originals, "doc_id"), ["leader"], {"blocks": F.ceil(F.sum(room))}, "doc_id"
-    )
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    placed = materialized(sized.select("doc_id", "digest", "copies", block))
-    met = with_group_figures(
-        candidates.join(placed.select("doc_id", "block"), "doc_id"),
-        ["band"],
-        {"met": F.collect_set("block")},
-        "doc_id",
+def _room(similarity: Similarity) -> Column:
+    """The share of a block that a text takes."""
+    return F.greatest(F.lit(1 / similarity.block_texts), F.col("n_bytes") / similarity.block_bytes)
+
+
+def _in_blocks(rows: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
+    """Deal each group out over as many `parts` as it needs. Adds a row's `part` and its `block`."""
+    sized = with_group_figures(rows, keys, {"parts": F.ceil(F.sum(_room(similarity)))}, "doc_id")
+    dealt = sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return dealt.withColumn("block", F.xxhash64(*keys, "part"))
+
+
+def _partners(bands: DataFrame) -> DataFrame:
+    """Per `doc_id` the blocks with which it shares a `band`, but for those of its own `family`."""
+    # A band's rows are salted, and what they need to know is worked out once per family and salt.
+    salt = F.pmod(F.hash("doc_id"), F.lit(_SALTS)).alias("salt")
+    seated = bands.withColumn("seat", F.struct("family", salt))
+
+    def is_foreign(other: Column) -> Column:
+        return F.coalesce(other["family"] != F.col("seat.family"), F.lit(True))
+
+    offers = (
+        seated.groupBy("band")
+        .agg(
+            F.collect_set(F.struct("block", "family")).alias("present"),
+            F.collect_set("seat").alias("seats"),
+        )
+        .withColumn("seat", F.explode("seats"))
+        .select("band", "seat", F.filter("present", is_foreign)["block"].alias("met"))
     )
     partners = F.array_distinct(F.flatten(F.collect_list("met"))).alias("partners")
-    return materialized(placed.join(met.groupBy("doc_id").agg(partners), "doc_id"))
+    met = seated.join(offers.where("size(met) > 0"), ["band", "seat"])
+    return met.groupBy("doc_id").agg(partners)
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
@@ -206,10 +294,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     which has the text with the least digest. Rows without an id cannot be named in a link and are
     left out. Other columns may have any name, and an empty table gives empty results.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), _digest(), text_of("text").alias("text")
-    )
-    sketches = materialized(_sketch(texts, similarity))
+    sketches = materialized(_sketch(_texts(docs), similarity))
     documents = sketches.groupBy("doc_id").agg(F.min(F.struct("digest", "n_bytes")).alias("text"))
     copies = {"representative": F.min("doc_id"), "copies": F.count("*")}
     members = materialized(
@@ -224,16 +309,6 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     candidates = materialized(
         with_group_figures(bands, ["band"], ends, "doc_id", F.expr("leader < last")).drop("last")
     )
-
-    planned = _plan_tiles(candidates, originals, similarity)
-    tiles = (
-        texts.join(beside_texts(planned.select("doc_id")), "doc_id", "left_semi")
-        .join(planned.hint("shuffle_hash"), ["doc_id", "digest"])
-        .withColumn("partner", F.explode("partners"))
-        .select(
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            *("doc_id", "block", "copies", "text"),
-        )
-    )
-    return JaccardJoin(docs, members, tiles, similarity)
+    leaders = candidates.groupBy("doc_id").agg(F.min("leader").alias("leader"))
+    followers = materialized(leaders.join(originals.drop("representative"), "doc_id"))
+    return JaccardJoin(docs, members, candidates.drop("leader"), followers, similarity)

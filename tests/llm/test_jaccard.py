@@ -35,6 +35,10 @@ def true_classes(texts):
     return list(zip(range(len(texts)), classes, degrees))
 
 
+def true_survivors(texts):
+    return [(number,) for number, least, _ in true_classes(texts) if number == least]
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(10)
@@ -80,7 +84,31 @@ def test_classes_links_and_pairs_equal_brute_force(spark, texts):
 def test_a_large_group_is_split_into_small_tiles_and_loses_no_link(spark, texts):
     join = jaccard_join(numbered(spark, texts), Similarity(block_texts=8))
     assert rows_of(join.classes(), "doc_id", "class_id", "n_links") == true_classes(texts)
-    assert join.tiles.groupBy("low", "high").count().agg(F.max("count")).first()[0] < 35
+    assert join.tiles().groupBy("low", "high").count().agg(F.max("count")).first()[0] < 35
+    assert rows_of(join.survivors(), "doc_id") == true_survivors(texts)
+
+
+def test_a_flood_of_near_copies_is_reduced_without_comparing_all_its_pairs(spark):
+    rng = random.Random(14)
+    original = prose(rng, 200)
+    flood = numbered(spark, [edited(rng, original, 1) for _ in range(1500)])
+    join = jaccard_join(flood, Similarity(block_texts=32))
+    families = join.families()
+    assert rows_of(families) == [(number, 0) for number in range(1500)]
+    assert join.tiles(families).isEmpty()
+
+
+def test_a_single_link_between_two_floods_makes_them_one_class(spark):
+    words = [f"w{number}" for number in range(400)]
+
+    def window(start, ending=""):
+        return " ".join([*words[start : start + 204], ending])
+
+    # Windows link up to 22 words apart, or 21 if one of them has an ending of its own.
+    floods = [window(start, f"end{start}-{copy}") for start in (0, 22, 46) for copy in range(60)]
+    texts = [*floods, window(0), window(22)]
+    join = jaccard_join(numbered(spark, texts), Similarity(block_texts=8))
+    assert rows_of(join.survivors(), "doc_id") == true_survivors(texts) == [(0,), (120,)]
 
 
 def test_very_long_texts_are_compared_whole(spark):
