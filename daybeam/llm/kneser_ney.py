@@ -4,6 +4,9 @@ The unit is a byte of a word after the bytes before it, so inflected and newly c
 from their stems. All orders are interpolated (Chen and Goodman, 1999) from the counts of both
 classes together. A class keeps a count of its own only for n-grams on which the classes differ
 significantly (after Moore and Quirk, 2009); everything rare falls back on the shared model.
+
+Above any order n, a probability depends only on n-grams whose histories end in the same n bytes.
+Given the lowest levels, a model can therefore be estimated in parts, with the same result.
 """
 
 from collections.abc import Sequence
@@ -33,7 +36,7 @@ def spell(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _look_up(
-    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float | np.ndarray
 ) -> np.ndarray:
     if len(keys) == 0:
         return np.full(len(wanted), default)
@@ -93,6 +96,44 @@ def g_statistic(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
     return 2 * (fit(hits, trials).sum(axis=0) - fit(hits.sum(axis=0), trials.sum(axis=0)))
 
 
+def shared_levels(
+    grams: np.ndarray, counts: np.ndarray, order: int, discount: float, above: int = 0
+) -> tuple[Level, ...]:
+    """The levels of all orders `above` one, lowest first, from sorted n-grams and their counts."""
+    levels = [Level.discounting(grams, counts, discount)]
+    for length in range(order - 1, above, -1):
+        # Below the top, an n-gram counts once for each different byte seen before it.
+        grams, continuations = np.unique(_suffixes(grams, length), return_counts=True)
+        levels.insert(0, Level.discounting(grams, continuations, discount))
+    return tuple(levels)
+
+
+def _mixtures(
+    first: np.ndarray | float, second: np.ndarray, shares: Sequence[float]
+) -> list[np.ndarray]:
+    return [np.logaddexp(np.log1p(-share) + first, np.log(share) + second) for share in shares]
+
+
+@dataclass(frozen=True)
+class Contrast:
+    """All that tells the classes apart: in any other ratio of theirs the shared model cancels."""
+
+    grams: np.ndarray
+    """The n-grams that the classes count apart, sorted."""
+    ratios: np.ndarray
+    """For each, the logarithm of the second class's probability over the first's."""
+    other_ratios: np.ndarray
+    """For each, the same for any n-gram that has its history and is not among `grams`."""
+
+    def log_ratios(self, words: pa.Array, order: int, shares: Sequence[float]) -> list[np.ndarray]:
+        """Like `ClassModels.log_likelihoods`, less each word's under the first class alone."""
+        grams, owners = spell(words, order)
+        distinct, which = np.unique(grams, return_inverse=True)
+        others = _look_up(self.grams >> 8, self.other_ratios, distinct >> 8, 0.0)
+        ratios = _look_up(self.grams, self.ratios, distinct, others)
+        return _mixtures(0.0, np.bincount(owners, ratios[which], len(words)), shares)
+
+
 @dataclass(frozen=True)
 class ClassModels:
     """A shared model, lowest order first, and on top of it one level for each class."""
@@ -102,24 +143,41 @@ class ClassModels:
 
     @classmethod
     def estimate(
-        cls, grams: np.ndarray, counts: np.ndarray, own: np.ndarray, order: int, discount: float
+        cls,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        own: np.ndarray,
+        order: int,
+        discount: float,
+        lowest: tuple[Level, ...] = (),
     ) -> "ClassModels":
-        """From sorted n-grams, a row of counts per class, and a mask of the counts not to share."""
-        levels, longer = [Level.discounting(grams, counts.sum(axis=0), discount)], grams
-        for length in range(order - 1, 0, -1):
-            # Below the top, an n-gram counts once for each different byte seen before it.
-            longer, continuations = np.unique(_suffixes(longer, length), return_counts=True)
-            levels.insert(0, Level.discounting(longer, continuations, discount))
+        """From sorted n-grams, a row of counts per class, and a mask of the counts not to share.
+
+        A part of a model also needs the `lowest` levels of the whole.
+        """
+        levels = lowest + shared_levels(grams, counts.sum(axis=0), order, discount, len(lowest))
         marked = grams[own]
-        shared = _interpolate(tuple(levels), marked)
+        shared = _interpolate(levels, marked)
         wanted = (Level.discounting(grams, row, discount).over(marked, shared) for row in counts)
-        return cls(tuple(levels), tuple(Level.overriding(marked, row, shared) for row in wanted))
+        return cls(levels, tuple(Level.overriding(marked, row, shared) for row in wanted))
 
     def probabilities(self, grams: np.ndarray) -> list[np.ndarray]:
         """For each class, the probability of each n-gram's last byte after the others."""
         shared = _interpolate(self.shared, grams)
         return [level.over(grams, shared) for level in self.classes]
 
+    def log_probabilities(self, grams: np.ndarray) -> list[np.ndarray]:
+        """The natural logarithms of `probabilities`."""
+        return [np.log(row.clip(min=1e-30)) for row in self.probabilities(grams)]
+
+    def contrast(self) -> Contrast:
+        """Where, and by how much, the two classes differ."""
+        first, second = self.classes
+        logs = self.log_probabilities(first.grams)
+        history = np.searchsorted(first.histories, first.grams >> 8)
+        others = np.log(second.weights / first.weights)
+        return Contrast(first.grams, logs[1] - logs[0], others[history])
+
     def log_likelihoods(self, words: pa.Array, shares: Sequence[float]) -> list[np.ndarray]:
         """The natural logarithm of each word's probability under some mixtures of the two classes.
 
@@ -127,6 +185,6 @@ class ClassModels:
         """
         grams, owners = spell(words, len(self.shared))
         distinct, which = np.unique(grams, return_inverse=True)
-        logs = (np.log(row.clip(min=1e-30)) for row in self.probabilities(distinct))
+        logs = self.log_probabilities(distinct)
         first, second = (np.bincount(owners, row[which], len(words)) for row in logs)
-        return [np.logaddexp(np.log1p(-share) + first, np.log(share) + second) for share in shares]
+        return _mixtures(first, second, shares)

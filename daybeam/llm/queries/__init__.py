@@ -48,7 +48,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether its label was hidden from the model."""
     docs = read_table(spark, data_dir, "documents")
-    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir), likelihoods=False).select(
         "doc_id",
         _held_out().alias("held_out"),
         "score",

@@ -1,29 +1,43 @@
 """Toxicity, from how much better a model of toxic texts explains a text than one of ordinary texts.
 
-Spark counts n-grams over all labelled documents. Only a bounded table of those counts and a
-histogram of scores come back from the executors.
+Spark counts n-grams over all labelled documents, and tasks estimate the models from all those
+counts, part by part. A score needs only the n-grams on which the classes differ. They are broadcast
+if they are measured to be few enough; otherwise the texts' words are joined to the counts.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from daybeam.llm.blocks import in_blocks, nested, plain_words, ship, with_measures
+from daybeam.llm.blocks import hashes_of, in_blocks, nested, plain_words, ship, with_measures
 from daybeam.llm.columns import named, text_of
-from daybeam.llm.groups import beside_texts, greatest_rows
-from daybeam.llm.kneser_ney import ClassModels, g_statistic, spell
+from daybeam.llm.groups import beside_texts
+from daybeam.llm.kneser_ney import ClassModels, Contrast, Level, g_statistic, shared_levels, spell
 from daybeam.llm.minhash import Banding, ngram_hashes
+from daybeam.llm.word_sums import (
+    measure_texts,
+    uses_type,
+    with_text_figures,
+    with_word_sums,
+    word_uses,
+)
+from daybeam.operators.joins import fits_broadcast, shuffled
 from daybeam.schemas import DOUBLE, LONG, schema_of
 from daybeam.session import materialized
 
 _COUNTS = schema_of(gram=LONG, ordinary=LONG, toxic=LONG, ordinary_docs=LONG, toxic_docs=LONG)
-_LIKELIHOODS = schema_of(toxic_log_likelihood=DOUBLE, ordinary_log_likelihood=DOUBLE, margin=DOUBLE)
+_CONTRAST = schema_of(gram=LONG, ratio=DOUBLE, other_ratio=DOUBLE)
+_LOGS = schema_of(gram=LONG, ordinary=DOUBLE, toxic=DOUBLE)
+
+# All parts of a model share the levels up to this order, whose size the 256 bytes bound.
+_COMMON_ORDER = 2
 
 # Loose enough for nearly all copies of a text to meet, however many of them there are.
 _COPIES = Banding(bands=8, rows=3)
@@ -39,8 +53,6 @@ class ToxicityParams:
     order: int = 6
     """The bytes of an n-gram, 7 at most."""
     discount: float = 0.75
-    max_ngrams: int = 2**18
-    """The model has the most frequent n-grams, at under 200 bytes each. Others back off."""
     min_lift: float = 4.0
     """The classes count an n-gram apart only if toxic texts use it this many times as often,"""
     min_evidence: float = 15.0
@@ -57,11 +69,26 @@ class ToxicityParams:
     """
 
 
+@dataclass(frozen=True)
+class Background:
+    """What every part of the models needs to know about the whole."""
+
+    totals: np.ndarray
+    """For each class its uses of all n-grams."""
+    documents: np.ndarray
+    """For each class its number of documents."""
+    lowest: tuple[Level, ...]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Two language models, and the line that turns their difference into log-odds."""
 
-    models: ClassModels
+    counts: DataFrame
+    """Every n-gram's counts, stored until the application ends."""
+    background: Background
+    contrast: Contrast | None
+    """None if it is too large to broadcast."""
     params: ToxicityParams
     slope: float = 0.0
     intercept: float = 0.0
@@ -80,10 +107,29 @@ def _count_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray,
     return grams, np.bincount(gram, uses, len(grams)), np.bincount(gram, minlength=len(grams))
 
 
-def _estimate(counts: pa.Table, documents: np.ndarray, params: ToxicityParams) -> ClassModels:
+def _background(counts: DataFrame, examples: DataFrame, params: ToxicityParams) -> Background:
+    totals = counts.select(*(F.zeroifnull(F.sum(name)) for name in ("ordinary", "toxic"))).first()
+    documents = examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    lowest = ()
+    if order := min(_COMMON_ORDER, params.order - 1):
+        longer = counts.select((F.col("gram") % 256 ** (order + 1)).alias("gram")).distinct()
+        continued = longer.groupBy((F.col("gram") % 256**order).alias("gram")).count().toArrow()
+        columns = (column.to_numpy() for column in continued.sort_by("gram").columns)
+        lowest = shared_levels(*columns, order, params.discount)
+    return Background(np.array(totals), np.array(documents), lowest)
+
+
+def _in_parts(grams: DataFrame, background: Background) -> GroupedData:
+    """Group n-grams by the end of their history, which is all that the higher levels need."""
+    ending = F.shiftright("gram", 8) % 256 ** len(background.lowest)
+    return grams.withColumn("part", ending).groupBy("part")
+
+
+def _estimate(part: pa.Table, background: Background, params: ToxicityParams) -> ClassModels:
+    counts = part.select(_COUNTS.names)
     grams, *columns = (column.to_numpy() for column in counts.sort_by("gram").columns)
     in_words, in_documents = np.array(columns[:2]), np.array(columns[2:])
-    totals = in_words.sum(axis=1, keepdims=True)
+    totals, documents, lowest = background.totals[:, None], background.documents, background.lowest
     own = (
         (in_words[1] * 1.0 * totals[0] >= params.min_lift * (in_words[0] + 0.5) * totals[1])
         & (g_statistic(in_words, totals) >= params.min_evidence)
@@ -91,7 +137,20 @@ def _estimate(counts: pa.Table, documents: np.ndarray, params: ToxicityParams) -
         # Else a few long documents could make a whole language look toxic.
         & (g_statistic(in_documents, documents[:, None]) >= _MIN_DOCUMENT_EVIDENCE)
     )
-    return ClassModels.estimate(grams, in_words, own, params.order, params.discount)
+    return ClassModels.estimate(grams, in_words, own, params.order, params.discount, lowest)
+
+
+def _contrast(counts: DataFrame, background: Background, params: ToxicityParams) -> Contrast | None:
+    """Test every n-gram, and fetch all that pass unless they are too many to broadcast."""
+
+    def contrast_of(part: pa.Table) -> pa.Table:
+        found = _estimate(part, background, params).contrast()
+        return pa.table([found.grams, found.ratios, found.other_ratios], _CONTRAST.names)
+
+    marked = materialized(_in_parts(counts, background).applyInArrow(contrast_of, _CONTRAST))
+    if not fits_broadcast(marked):
+        return None
+    return Contrast(*(column.to_numpy() for column in marked.toArrow().sort_by("gram").columns))
 
 
 def _calibrate(margins: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -135,17 +194,67 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(beside_texts(firsts), "doc_id", "left_semi").select("text", "toxic")
 
 
-def _with_likelihoods(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    shipped, params = ship(docs.sparkSession, model.models), model.params
+def _word_likelihoods(words: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each of the distinct `words`, hashed, with its log-likelihood in either class of text."""
+    background, params = model.background, model.params
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batch[0] for batch in batches):
+            grams, owners = spell(block, params.order)
+            yield pa.record_batch({"word": hashes_of(block).view(np.int64)[owners], "gram": grams})
+
+    def logs_of(part: pa.Table, asked: pa.Table) -> pa.Table:
+        grams = asked["gram"].to_numpy()
+        logs = _estimate(part, background, params).log_probabilities(grams)
+        return pa.table([grams, *logs], _LOGS.names)
+
+    def mixture(share: float) -> Column:
+        first, second = F.sum("ordinary") + math.log1p(-share), F.sum("toxic") + math.log(share)
+        return F.greatest(first, second) + F.log1p(F.exp(-F.abs(first - second)))
+
+    spelled = materialized(words.mapInArrow(spell_out, "word long, gram long"))
+    asked = _in_parts(spelled.select("gram").distinct(), background)
+    logs = _in_parts(model.counts, background).cogroup(asked).applyInArrow(logs_of, _LOGS)
+    ordinary, toxic = map(mixture, params.toxic_shares)
+    return (
+        spelled.join(shuffled(logs), "gram")
+        .groupBy("word")
+        .agg(toxic.alias("toxic_log_likelihood"), ordinary.alias("ordinary_log_likelihood"))
+    )
+
+
+def _with_likelihoods(docs: DataFrame, model: ToxicityModel, text: str, *names: str) -> DataFrame:
+    """Add the log-likelihoods of these `names` and the `margin`, by a join of the texts' words."""
+
+    def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, object]]:
+        for words in map(plain_words, blocks):
+            keys = pa.array(hashes_of(words.distinct).view(np.int64))
+            yield {"n_words": words.sizes, "words": word_uses(words, keys)}
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in map(plain_words, in_blocks(batch[0] for batch in batches)):
+            yield pa.record_batch({"word": words.distinct})
+
+    words = docs.select(text_of(text).alias("text")).mapInArrow(list_words, "word string")
+    texts = measure_texts(docs, text, schema_of(n_words=LONG, words=uses_type(LONG)), measure)
+    sums = with_word_sums(texts, _word_likelihoods(words.distinct(), model))
+    length = F.greatest(F.col("n_words") + model.params.prior_words, F.lit(1))
+    margin = (F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / length
+    return with_text_figures(docs, text, sums.select("digest", *names, margin.alias("margin")))
+
+
+def _with_margins(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
+    if model.contrast is None:
+        return _with_likelihoods(docs, model, text)
+    shipped, params = ship(docs.sparkSession, model.contrast), model.params
 
     def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, np.ndarray]]:
         for words in map(plain_words, blocks):
-            by_word = shipped.value.log_likelihoods(words.distinct, params.toxic_shares)
+            by_word = shipped.value.log_ratios(words.distinct, params.order, params.toxic_shares)
             ordinary, toxic = (words.totals(row[words.codes]) for row in by_word)
-            margin = (toxic - ordinary) / np.maximum(words.sizes + params.prior_words, 1)
-            yield dict(zip(_LIKELIHOODS.names, (toxic, ordinary, margin)))
+            yield {"margin": (toxic - ordinary) / np.maximum(words.sizes + params.prior_words, 1)}
 
-    return with_measures(docs, text_of(text), _LIKELIHOODS, measure)
+    return with_measures(docs, text_of(text), schema_of(margin=DOUBLE), measure)
 
 
 def _evidence() -> Column:
@@ -176,28 +285,36 @@ def fit_toxicity(
         examples.mapInArrow(count, _COUNTS)
         .groupBy("gram")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS.names[1:]))
-        .withColumn("uses", F.col("ordinary") + F.col("toxic"))
     )
-    frequent = greatest_rows(counts, "uses", "gram", params.max_ngrams).drop("uses").toArrow()
-    documents = np.array(examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
-    model = ToxicityModel(_estimate(frequent, documents, params), params)
-    if not documents.any():
+    background = _background(counts, examples, params)
+    model = ToxicityModel(counts, background, _contrast(counts, background, params), params)
+    if not background.documents.any():
         return replace(model, intercept=-1e-6)
 
-    margins = _with_likelihoods(examples, model, "text")
+    margins = _with_margins(examples, model, "text")
     histogram = margins.groupBy(F.round(_evidence(), 2), "toxic").count().collect()
     slope, intercept = _calibrate(*np.array(sorted(histogram)).T)
     return replace(model, slope=slope, intercept=intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text: str = "text", likelihoods: bool = True
+) -> DataFrame:
     """Add both log-likelihoods, their `margin` per word, and the chance of toxicity as `score`.
 
-    Only the whole text enters a score. A null or empty text has the margin 0. Nothing is shuffled:
-    repeated rows stay, an empty table stays empty, and columns of these names are replaced.
+    The `likelihoods` cost a join of all words. Without them the margins and scores are the same,
+    and nothing is shuffled if the model's contrast can be broadcast.
+
+    Only the whole text enters a score. A null or empty text has the margin 0. Repeated rows stay,
+    an empty table stays empty, and columns of these names are replaced.
     """
+    if likelihoods:
+        names = "toxic_log_likelihood", "ordinary_log_likelihood"
+        measured = _with_likelihoods(docs, model, text, *names)
+    else:
+        measured = _with_margins(docs, model, text)
     log_odds = model.slope * _evidence() + model.intercept
-    return _with_likelihoods(docs, model, text).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    return measured.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def drop_toxic(
@@ -205,4 +322,5 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows that score below `threshold`, with all their columns untouched."""
     packed = docs.select(F.struct("*").alias("row"), named(text).alias("text"))
-    return score_toxicity(packed, model).where(F.col("score") < threshold).select("row.*")
+    scored = score_toxicity(packed, model, likelihoods=False)
+    return scored.where(F.col("score") < threshold).select("row.*")
