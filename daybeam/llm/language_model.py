@@ -3,13 +3,14 @@
 A window network predicts every word from its neighbours on both sides. Frequent words are symbols
 of their own. Any other word is predicted as the symbol of its last two characters, times its share
 of that symbol in the corpus, so the model is a distribution over all words that the corpus has.
+The counts of the most frequent words are broadcast, and the others are joined to the texts' words.
 
 Counts and training cover every document. In each round all tasks train on their part of a slice of
 the corpus, and Spark averages their weights (McDonald, Hall and Mann, 2010).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,15 +21,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybeam.llm.blocks import Tokens, hashes_of, in_blocks, ship, split_words, with_measures
 from daybeam.llm.columns import text_of
 from daybeam.llm.groups import greatest_rows
 from daybeam.llm.window_network import WindowNetwork
+from daybeam.llm.word_sums import (
+    measure_texts,
+    uses_type,
+    with_text_figures,
+    with_word_sums,
+    word_uses,
+)
 from daybeam.schemas import DOUBLE, LONG, schema_of
 from daybeam.session import materialized
 
 SCORES = schema_of(n_tokens=LONG, log_likelihood=DOUBLE, unigram_log_likelihood=DOUBLE)
+_MEASURES = StructType([*SCORES, *schema_of(words=uses_type(LONG))])
 
 # Weights are averaged in this many parts, each by its own task.
 _PARTS = 64
@@ -40,7 +50,7 @@ class Training:
 
     network: WindowNetwork = WindowNetwork()
     listed_words: int = 2**18
-    """So many words keep their own count, at 24 bytes each. Others get the mean of their ending."""
+    """So many counts are broadcast, at 24 bytes each, to spare a join. No score depends on it."""
     epochs: int = 1
     rounds: int = 4
     """How often weights are averaged in an epoch."""
@@ -56,16 +66,17 @@ def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each word's symbol and count: for the hashes `listed`, then for each ending."""
+    """Symbols and counts: for the hashes `listed`, then for a word seen once with each ending."""
 
     listed: pd.Index
     symbols: np.ndarray
     counts: np.ndarray
     symbol_counts: np.ndarray
 
-    def entries(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in `symbols` and `counts`."""
-        entries = self.listed.get_indexer(hashes_of(words).view(np.int64))
+    def entries(self, words: pa.Array, hashes: np.ndarray | None = None) -> np.ndarray:
+        """Each word's place in `symbols` and `counts`. Its hash may be given to save time."""
+        hashes = hashes_of(words).view(np.int64) if hashes is None else hashes
+        entries = self.listed.get_indexer(hashes)
         unlisted, n_endings = np.flatnonzero(entries < 0), len(self.counts) - len(self.listed)
         entries[unlisted] = len(self.listed) + _endings(words.take(unlisted), n_endings)
         return entries
@@ -78,29 +89,40 @@ class LanguageModel:
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
+    unlisted: DataFrame | None = None
+    """The `log_count` of each unlisted `word` seen more than once, if there is any such word.
 
-    def lay_out(self, words: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    The table is stored until the application ends.
+    """
+
+    def lay_out(
+        self, words: Tokens, entries: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols of some texts with padding around each, the words' places, their counts."""
-        entries, gap = self.vocabulary.entries(words.distinct), self.network.window
+        gap = self.network.window
         places = np.arange(len(words.codes)) + gap * (words.owners + 1)
         size, padding = len(places) + gap * (len(words.sizes) + 1), self.network.n_symbols
         symbols = np.full(size, padding, np.min_scalar_type(padding))
         symbols[places] = self.vocabulary.symbols[entries][words.codes]
         return symbols, places, self.vocabulary.counts[entries][words.codes]
 
-    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The columns of `SCORES` for a block of texts."""
+    def score(self, texts: pa.Array) -> dict[str, object]:
+        """A block's `SCORES` but for the `log_count`s of its unlisted `words`, and those words."""
         words, totals = split_words(texts), self.vocabulary.symbol_counts
-        symbols, places, counts = self.lay_out(words)
+        hashes = hashes_of(words.distinct).view(np.int64)
+        entries = self.vocabulary.entries(words.distinct, hashes)
+        symbols, places, counts = self.lay_out(words, entries)
         predicted = np.log(counts / totals[symbols[places]])
         for start in range(0, len(places), Training.batch):
             some = slice(start, start + Training.batch)
             predicted[some] += self.network.log_probabilities(self.weights, symbols, places[some])
         alone = np.log(counts / totals.sum())
-        return dict(zip(SCORES.names, (words.sizes, words.totals(predicted), words.totals(alone))))
+        unlisted = word_uses(words, pa.array(hashes, mask=entries < len(self.vocabulary.listed)))
+        columns = words.sizes, words.totals(predicted), words.totals(alone), unlisted
+        return dict(zip(_MEASURES.names, columns))
 
 
-def _count_words(texts: DataFrame, training: Training) -> Vocabulary:
+def _count_words(texts: DataFrame, training: Training) -> tuple[Vocabulary, DataFrame | None]:
     n_symbols = training.network.n_symbols
     n_endings = n_symbols // 4
 
@@ -112,24 +134,29 @@ def _count_words(texts: DataFrame, training: Training) -> Vocabulary:
 
     counted = texts.mapInArrow(count, "word long, ending long, uses long")
     table = materialized(counted.groupBy("word", "ending").agg(F.sum("uses").alias("uses")))
-    frequent = greatest_rows(table, "uses", "word", training.listed_words).toArrow()
+    n_listed = max(training.listed_words, n_symbols - n_endings)
+    frequent = greatest_rows(table, "uses", "word", n_listed).toArrow()
     hashes, endings, uses = (column.to_numpy() for column in frequent.columns)
 
     # Every ending also stands for one word that the corpus lacks.
     rest_uses = 1 - np.bincount(endings, uses, n_endings)
-    rest_words = 1 - np.bincount(endings, minlength=n_endings)
-    by_ending = table.groupBy("ending").agg(F.sum("uses"), F.count("*"))
-    for ending, n_uses, n_words in by_ending.collect():
+    for ending, n_uses in table.groupBy("ending").agg(F.sum("uses")).collect():
         rest_uses[ending] += n_uses
-        rest_words[ending] += n_words
 
     own = n_endings + np.arange(len(hashes))
     symbols = np.concatenate([np.where(own < n_symbols, own, endings), np.arange(n_endings)])
     totals = np.bincount(symbols, np.concatenate([uses, rest_uses]), n_symbols).clip(min=1e-3)
     # Numbered by frequency, symbols of like frequency share a group of the output layer.
     ranking = np.argsort(-totals, kind="stable")
-    counts = np.concatenate([uses, rest_uses / rest_words])
-    return Vocabulary(pd.Index(hashes), np.argsort(ranking)[symbols], counts, totals[ranking])
+    counts = np.concatenate([uses, np.ones(n_endings)])
+    vocabulary = Vocabulary(pd.Index(hashes), np.argsort(ranking)[symbols], counts, totals[ranking])
+    if len(hashes) < n_listed or uses[-1] == 1:
+        return vocabulary, None
+
+    # The list is ordered by uses, then by hash. A count of 1 has the logarithm 0 and needs no row.
+    after_list = f"uses < {uses[-1]} OR (uses = {uses[-1]} AND word > {hashes[-1]})"
+    unlisted = table.where(after_list).where("uses > 1")
+    return vocabulary, unlisted.select("word", F.log("uses").alias("log_count"))
 
 
 def _train_round(texts: DataFrame, shipped: Broadcast, training: Training, number: int) -> list:
@@ -138,7 +165,8 @@ def _train_round(texts: DataFrame, shipped: Broadcast, training: Training, numbe
     def minibatches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         random = np.random.default_rng([training.seed, number])
         for block in in_blocks(batch[0] for batch in batches):
-            symbols, places, _ = shipped.value.lay_out(split_words(block))
+            model, words = shipped.value, split_words(block)
+            symbols, places, _ = model.lay_out(words, model.vocabulary.entries(words.distinct))
             random.shuffle(places)
             for start in range(0, len(places), training.batch):
                 yield symbols, places[start : start + training.batch]
@@ -164,7 +192,7 @@ def fit_language_model(
     at its counts. Reruns over the same partitions agree up to rounding.
     """
     texts, network = docs.select(text_of(text).alias("text")), training.network
-    vocabulary = _count_words(texts, training)
+    vocabulary, unlisted = _count_words(texts, training)
     weights = network.initial_weights(vocabulary.symbol_counts, training.seed)
     for number in range(training.epochs * training.rounds):
         epoch, turn = divmod(number, training.rounds)
@@ -173,7 +201,7 @@ def fit_language_model(
         if parts := _train_round(texts.where(due), shipped, training, number):
             weights = np.concatenate(parts).astype(np.float32)
         shipped.unpersist()
-    return LanguageModel(vocabulary, network, weights)
+    return LanguageModel(vocabulary, network, weights, unlisted)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -181,14 +209,21 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
 
     `pseudo_perplexity` is that per word, and `unigram_log_likelihood` the sum by counts alone,
     which tells rare words from unlikely order. Logarithms are natural, and texts are scored whole.
-    A null or blank text has sums of 0 and no perplexity. Nothing is shuffled: repeated rows stay,
-    an empty table stays empty, and columns that bear one of these names are replaced.
+    Every word has its own count, and one that the corpus lacks counts as seen once.
+
+    A null or blank text has sums of 0 and no perplexity. Repeated rows stay, an empty table stays
+    empty, and columns that bear one of these names are replaced.
     """
-    shipped = ship(docs.sparkSession, model)
+    shipped = ship(docs.sparkSession, replace(model, unlisted=None))
 
-    def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, np.ndarray]]:
+    def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, object]]:
         return map(shipped.value.score, blocks)
 
+    if model.unlisted is None:
+        scored = with_measures(docs, text_of(text), SCORES, measure)
+    else:
+        sums = with_word_sums(measure_texts(docs, text, _MEASURES, measure), model.unlisted)
+        whole = ((F.col(name) + F.col("log_count")).alias(name) for name in SCORES.names[1:])
+        scored = with_text_figures(docs, text, sums.select("digest", "n_tokens", *whole))
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    scored = with_measures(docs, text_of(text), SCORES, measure)
     return scored.withColumn("pseudo_perplexity", perplexity)

@@ -1,6 +1,7 @@
 """The window network's arithmetic, and what a fitted model makes of held-out texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,25 @@ def test_every_word_of_the_corpus_is_counted_even_beyond_the_list(model):
     assert vocabulary.counts[entries].tolist() == [600 * 40, 1, 1]
 
 
+def test_unlisted_words_have_their_own_counts_so_the_list_changes_no_score(spark):
+    words = [f"w{number}ing" for number in range(60) for _ in range(1 + number // 4)]
+    random.Random(20).shuffle(words)
+    texts = [" ".join(words[at : at + 40]) for at in range(0, len(words), 40)]
+    asked = [*texts, texts[0], "w0ing", "w30ing w30ing", "unseening", "", None]
+    corpus, docs = numbered(spark, texts).coalesce(1), numbered(spark, asked)
+    short, full = (
+        score_texts(docs, fit_language_model(corpus, Training(TINY, listed_words=size, rounds=1)))
+        for size in (2, 100)
+    )
+    counts, total = Counter(words), len(words) + TINY.n_symbols // 4
+    shares = [[counts.get(word, 1) / total for word in (text or "").split()] for text in asked]
+    expected = [np.log(row).sum() for row in shares]
+    assert column_of(short, "unigram_log_likelihood") == pytest.approx(expected)
+    assert short.columns == full.columns
+    for name in ("n_tokens", "log_likelihood", "pseudo_perplexity"):
+        assert column_of(short, name) == pytest.approx(column_of(full, name))
+
+
 def test_held_out_words_are_predicted_from_the_left_and_from_the_right(spark, model):
     rng = random.Random(18)
     fluent = sentences(rng, 100)
