@@ -68,11 +68,29 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def resemblance(left: Column, right: Column) -> Column:
-    """The estimated Jaccard similarity. Equal sketches have 1, empty ones included."""
+    """The estimated Jaccard similarity. Equal sketches have 1, empty ones included.
+
+    Unrelated texts can both have an empty sketch; `compare_texts` tells them apart.
+    """
     common, either = F.array_intersect(left, right), F.array_union(left, right)
     return F.coalesce(F.try_divide(F.size(common), F.size(either)), F.lit(1.0))
 
 
+def compare_texts(
+    measure: Callable[[Column, Column], Column],
+    texts: tuple[Column, Column],
+    sketches: tuple[Column, Column],
+    scale: Scale = Scale(),
+) -> Column:
+    """The `resemblance` or `containment` of two texts, given their sketches at `scale`.
+
+    An empty sketch says nothing about its text, so such a pair is compared on all its shingles.
+    """
+    full = F.array(*(fingerprint(text, Scale(scale.words, one_in=1)) for text in texts))
+    exact = _given(full, lambda both: measure(both[0], both[1]))
+    return F.when(F.least(*map(F.size, sketches)) > 0, measure(*sketches)).otherwise(exact)
+
+
 def to_hex(sketch: Column) -> Column:
     """A sketch as text, with 16 digits for each hash."""
     digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))

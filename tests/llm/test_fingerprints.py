@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybeam.llm.fingerprints import (
     Scale,
     coarsen,
+    compare_texts,
     containment,
     fingerprint,
     merge,
@@ -70,6 +71,22 @@ def test_empty_sketches_are_alike_and_contained_in_nothing_known(spark):
     assert compare(spark, "a", "", resemblance, containment, scale=EVERYTHING) == (0, 0)
 
 
+def test_texts_with_empty_sketches_are_compared_on_all_their_shingles(spark):
+    scale = Scale(one_in=2**40)
+    docs = numbered(spark, [counting(0, 8), counting(2, 10), counting(20, 28), None])
+    texts = F.lit(counting(0, 8)), F.col("text")
+    sketches = tuple(fingerprint(text, scale) for text in texts)
+    compared = docs.select(
+        "doc_id",
+        merge(*sketches).alias("merged"),
+        compare_texts(resemblance, texts, sketches, scale).alias("alike"),
+        compare_texts(containment, texts, sketches, scale).alias("inside"),
+    )
+    assert column_of(compared, "merged") == [[]] * 4
+    assert column_of(compared, "alike") == pytest.approx([1, 1 / 3, 0, 0])
+    assert column_of(compared, "inside") == [1, 0.5, 0, 0]
+
+
 def test_hex_has_sixteen_digits_for_each_hash(spark):
     written = spark.range(1).select(to_hex(F.lit([-2, 171]).cast("array<long>"))).first()[0]
     assert written == "fffffffffffffffe00000000000000ab"
