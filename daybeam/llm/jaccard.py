@@ -158,11 +158,15 @@ class JaccardJoin:
             )
         )
 
-    def survivors(self) -> DataFrame:
-        """The row of each class's least id, with all its columns untouched."""
+    def components(self) -> DataFrame:
+        """Each representative `node` but the least of its class, with that least as `component`."""
         families = self.families()
         found = self._verified(self.tiles(families)).select("node", "anchor")
-        beaten = connected_components(found.union(families), "node", "anchor")
+        return connected_components(found.union(families), "node", "anchor")
+
+    def survivors(self) -> DataFrame:
+        """The row of each class's least id, with all its columns untouched."""
+        beaten = self.components()
         originals = self.members.where("doc_id = representative").select("doc_id", "digest")
         firsts = originals.join(beaten, F.expr("doc_id = node"), "left_anti")
         rows = self.docs.select("doc_id", _digest(), F.struct("*").alias("row"))

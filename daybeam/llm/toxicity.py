@@ -19,8 +19,8 @@ from pyspark.sql.types import ArrayType
 from daybeam.llm.blocks import hashes_of, in_blocks, nested, plain_words, ship, with_measures
 from daybeam.llm.columns import named, text_of
 from daybeam.llm.groups import beside_texts
+from daybeam.llm.jaccard import jaccard_join
 from daybeam.llm.kneser_ney import ClassModels, Contrast, Level, g_statistic, shared_levels, spell
-from daybeam.llm.minhash import Banding, ngram_hashes
 from daybeam.llm.word_sums import (
     measure_texts,
     uses_type,
@@ -38,9 +38,6 @@ _LOGS = schema_of(gram=LONG, ordinary=DOUBLE, toxic=DOUBLE)
 
 # All parts of a model share the levels up to this order, whose size the 256 bytes bound.
 _COMMON_ORDER = 2
-
-# Loose enough for nearly all copies of a text to meet, however many of them there are.
-_COPIES = Banding(bands=8, rows=3)
 _MIN_DOCUMENT_EVIDENCE = 2.0
 # Log-odds follow the margin linearly up to about this many nats a word, then logarithmically.
 _MARGIN_SCALE = 0.01
@@ -172,26 +169,22 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tu
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled texts, with one of each group of copies, which would pass for much evidence."""
-
-    def measure(blocks: Iterator[pa.Array]) -> Iterator[dict[str, pa.Array]]:
-        for texts in blocks:
-            bands = _COPIES.hashes(*ngram_hashes(texts, 5))
-            yield {"bands": nested(bands.ravel(), np.full(len(texts), _COPIES.bands))}
-
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select("doc_id", text_of("text").alias("text"))
-    labelled = materialized(texts.join(beside_texts(marks), "doc_id"))
+    # Different texts under one id are different examples.
+    example = F.xxhash64("doc_id", "text")
+    labelled = materialized(texts.join(beside_texts(marks), "doc_id").withColumn("id", example))
+    similar = jaccard_join(labelled.selectExpr("id AS doc_id", "text"))
     firsts = materialized(
-        with_measures(labelled, F.col("text"), schema_of(bands=ArrayType(LONG)), measure)
-        .withColumn("band", F.explode("bands"))
-        .groupBy("toxic", "band")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .count()
-        .where(F.col("count") >= _COPIES.bands)
-        .select("doc_id")
+        labelled.join(similar.members.selectExpr("doc_id AS id", "representative AS node"), "id")
+        .groupBy("toxic", "node")
+        .agg(F.min(F.struct("doc_id", "id")).alias("first"))
+        .join(similar.components(), "node", "left")
+        .groupBy("toxic", F.coalesce("component", "node"))
+        .agg(F.min("first")["id"].alias("id"))
+        .select("id")
     )
-    return labelled.join(beside_texts(firsts), "doc_id", "left_semi").select("text", "toxic")
+    return labelled.join(beside_texts(firsts), "id", "left_semi").select("text", "toxic")
 
 
 def _word_likelihoods(words: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -267,8 +260,9 @@ def fit_toxicity(
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     Other labels and null ids are ignored, and a document labelled both ways is toxic. Repeated
-    rows of one id count each time; other copies and near copies count once. Without any labelled
-    document the model gives every text a score just under 0.5.
+    rows of one id count each time. Other copies count once per label, as do near copies: texts
+    linked by a verified Jaccard similarity of 0.8 or more in five-word n-grams. Without any
+    labelled document the model gives every text a score just under 0.5.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
