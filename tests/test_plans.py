@@ -4,13 +4,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from daybeam.operators.joins import BROADCAST_SETTING
 from daybeam.queries.catalog import QUERIES
 from daybeam.schemas import READINGS, WEATHER
 from daybeam.sources.scans import Days, ParquetTable
-from tests.builders import at, frame, rows_of, run_on, spark_settings, weather
+from tests.builders import at, frame, rows_of, run_on, spark_settings, weather, write_tables
 
 REPORTS = [
     "model_features",
@@ -117,3 +118,26 @@ def test_an_input_that_is_partitioned_by_day_is_pruned(spark, tmp_path, plan_of)
     recent = ParquetTable(spark, folder, READINGS).read(Days("dt", date(2024, 3, 5)))
     assert re.search(r"PartitionFilters: .*dt_day#\d+ >= 2024-03-05", plan_of(recent))
     assert rows_of(recent) == [(1, at("2024-03-05 23:30"), 1)]
+
+
+@pytest.fixture
+def fresh_sessions(spark):
+    """Two sessions with Spark's own defaults. The shared one is made the active one again."""
+    yield spark.newSession(), spark.newSession()
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "current_published_forecast",
+    ],
+)
+def test_a_callers_session_gets_small_tasks_unless_it_chose_a_size(fresh_sessions, tmp_path, name):
+    split = "spark.sql.files.maxPartitionBytes"
+    shuffle = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    plain, tuned = fresh_sessions
+    tuned.conf.set(split, "64m")
+    for session, sizes in ((plain, ["16m", "16m"]), (tuned, ["64m", "16m"])):
+        QUERIES[name](session, write_tables(tmp_path))
+        assert [session.conf.get(setting) for setting in (split, shuffle)] == sizes
