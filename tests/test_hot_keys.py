@@ -69,6 +69,15 @@ def test_a_station_whose_weather_is_polled_all_day(spark, stations):
     assert largest_shuffle(datasets.daily_vintages(weather)) < FLOOD / 1000
 
 
+def test_downloads_are_counted_without_shuffling_a_row_for_each(spark):
+    hour = seconds_after("2024-03-31", "3600 * (id % 50)")
+    loaded = seconds_after("2024-03-30", "id DIV 100")
+    weather = flood(spark, WEATHER, gtp="'GVIE0100'", datetime_msc=hour, loadtime=loaded)
+    latest = datasets.latest_vintage_with_loads(weather)
+    assert largest_shuffle(latest) < FLOOD / 1000
+    assert [row.n_loads for row in latest.collect()] == [FLOOD // 100] * 50
+
+
 def test_an_hour_that_is_published_over_and_over(spark):
     times = {"dt": seconds_after("2024-03-31", "0"), "load_time": seconds_after("2024-03-01", "id")}
     runs = flood(spark, PUBLISHED, gtp="'GVIE0100'", id_foreca="'18'", value="id", **times)
