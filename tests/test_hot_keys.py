@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.operators import datasets, meter_quality, meters, published, registry
+from daybeam.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from daybeam.schemas import PUBLISHED, READINGS, STATIONS, WEATHER
 from tests.builders import NOW, frame, spark_settings
 
@@ -88,3 +89,13 @@ def test_an_hour_that_is_published_over_and_over(spark):
 def test_a_code_that_fills_the_registry(spark):
     listed = flood(spark, STATIONS, gtp="'GVIE0100'", def_power="id")
     assert largest_shuffle(registry.capacities(listed)) < 10
+
+
+def test_past_runs_share_one_shuffled_row_an_hour(spark, stations):
+    hour = seconds_after("2024-03-20", "3600 * (id % 24)")
+    loaded = seconds_after("2024-03-16", "id DIV 24")
+    weather = flood(spark, WEATHER, gtp="'GVIE0100'", datetime_msc=hour, loadtime=loaded)
+    with spark_settings(spark, {BROADCAST_SETTING: DEFAULT_BROADCAST_BYTES}):
+        sets = datasets.past_scoring_sets(weather, stations, NOW.date().replace(day=1), NOW)
+    assert largest_shuffle(sets) <= 24 * weather.rdd.getNumPartitions()
+    assert len(sets.collect()) == 49
