@@ -131,6 +131,7 @@ def fresh_sessions(spark):
     "name",
     [
         "current_published_forecast",
+        "weather_revisions",
     ],
 )
 def test_a_callers_session_gets_small_tasks_unless_it_chose_a_size(fresh_sessions, tmp_path, name):
