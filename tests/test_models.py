@@ -1,6 +1,7 @@
 """The pooled models: held-out accuracy, and what may and may not influence a fit."""
 
 import json
+import threading
 import weakref
 from dataclasses import replace
 
@@ -247,3 +248,17 @@ def test_a_fold_is_predicted_without_its_own_facts(rows):
 def test_a_lone_fold_has_no_predictions(rows):
     predicted = cross_validate_stations(rows.where("gtp = 'GVIE0100'"), replace(TINY, rounds=1))
     assert set(rows_of(predicted, "fold", "prediction")) == {(10100 % 3, None)}
+
+
+def test_members_of_a_large_set_are_fitted_in_turn_to_the_same_result(rows, ensemble, monkeypatch):
+    threads = set()
+
+    def note_thread(*arguments):
+        threads.add(threading.get_ident())
+        return fit_arranged(*arguments)
+
+    monkeypatch.setattr("daybeam.models.boosting._ROWS_PER_CORE", 1)
+    monkeypatch.setattr("daybeam.models.ensemble.fit_arranged", note_thread)
+    in_turn = fit_bagged(rows, ensemble.params)
+    assert len(threads) == 1
+    assert rows_of(score(in_turn, rows)) == rows_of(score(ensemble, rows))
