@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeam.functions.output import round_hundreds
-from daybeam.operators.joins import shuffled
+from daybeam.operators.joins import fits_broadcast, shuffled
 from daybeam.operators.meters import station_hours
 from daybeam.operators.series import keep_last, precedence
 from daybeam.session import cached
@@ -37,17 +37,34 @@ def merge_newest(
     if table.is_new():
         table.apply(complete(incoming), batch)
         return
-    rank = F.struct(*(precedence(rows.columns, table.keys, [stamp]) if break_ties else [stamp]))
-    stored_rank = F.col("stored_rank")
-    with cached(incoming):
-        stored = table.lookup(incoming).select(*table.keys, rank.alias("stored_rank"))
-        winners = (
-            incoming.join(shuffled(stored), list(table.keys), "left")
-            .where(stored_rank.isNull() | (rank > stored_rank))
-            .withColumn("action", F.when(stored_rank.isNull(), INSERTED).otherwise(UPDATED))
-            .drop("stored_rank")
+    stored_stamp, own_stamp = F.col("stored_stamp"), F.struct(stamp)
+    action = F.when(stored_stamp.isNull(), INSERTED).when(own_stamp > stored_stamp, UPDATED)
+    with cached(rows):
+        small = fits_broadcast(rows.select(*table.keys))
+        # Stamps settle nearly every key, so whole stored rows are fetched only for the ties.
+        stored = table.covering(rows, stamp, small=small)
+        stamps = stored.select(*table.keys, own_stamp.alias("stored_stamp"))
+        contenders = (
+            incoming.join(shuffled(stamps), list(table.keys), "left")
+            .where(stored_stamp.isNull() | (own_stamp >= stored_stamp))
+            .select(*rows.columns, action.alias("action"))
         )
-        table.apply(complete(winners), batch)
+        with cached(contenders):
+            winners = contenders.where(F.isnotnull("action"))
+            tied = contenders.where(F.isnull("action")).drop("action")
+            if break_ties and not tied.isEmpty():
+                winners = winners.unionByName(_above_stored(table, tied, stamp))
+            table.apply(complete(winners), batch, small)
+
+
+def _above_stored(table: KeyedTable, rows: DataFrame, stamp: str) -> DataFrame:
+    rank = F.struct(*precedence(rows.columns, table.keys, [stamp]))
+    stored = table.lookup(rows).select(*table.keys, rank.alias("stored_rank"))
+    return (
+        rows.join(shuffled(stored), list(table.keys))
+        .where(rank > F.col("stored_rank"))
+        .select(*rows.columns, F.lit(UPDATED).alias("action"))
+    )
 
 
 def merge_readings(table: KeyedTable, channels: DataFrame, readings: DataFrame, batch: str) -> None:
