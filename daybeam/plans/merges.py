@@ -87,14 +87,16 @@ def merge_readings(table: KeyedTable, channels: DataFrame, readings: DataFrame,
         .otherwise(UPDATED)
     )
     with cached(incoming):
-        stored = table.lookup(incoming).select(*table.keys, F.struct("fact", *sums).alias("before"))
+        small = fits_broadcast(incoming.select(*table.keys))
+        hours = table.covering(incoming, "fact", *sums, small=small)
+        stored = hours.select(*table.keys, F.struct("fact", *sums).alias("before"))
         merged = (
             incoming.join(shuffled(stored), list(table.keys), "left")
             .withColumns(sums)
             .withColumn("fact", round_hundreds(F.col("total")))
             .withColumn("action", action)
         )
-        table.apply(merged, batch)
+        table.apply(merged, batch, small)
 
 
 def differences(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,13 +4,18 @@ import pytest
 
 from daybeam.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from daybeam.plans.merges import merge_newest
-from daybeam.schemas import WEATHER
+from daybeam.schemas import PUBLISHED, WEATHER
 from daybeam.sources.keyed_table import KeyedTable
-from tests.builders import frame, rows_of, run_on, spark_settings, weather
+from tests.builders import at, frame, rows_of, run_on, spark_settings, weather
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
 
+def executed_plan(df):
+    with spark_settings(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        return df.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def site(spark, tmp_path):
     return run_on(spark, tmp_path).site
@@ -52,3 +57,15 @@ def test_whole_stored_rows_are_fetched_only_for_ties(spark, site, looked_up, bro
         ("newer", 1, "updated"),
         ("tied_above", 9, "updated"),
     ]
+
+
+def test_the_hours_of_wanted_days_are_shuffled_once(spark, site):
+    table, noon = site.keyed("day_ahead_forecasts"), at("2024-03-20 12:00")
+    for batch, value in (("first", 1.0), ("second", 2.0)):
+        runs = [(gtp, noon, "18", at("2024-03-19"), value) for gtp in "AB"]
+        table.apply(frame(spark, PUBLISHED, runs), batch)
+    found = table.lookup_days(frame(spark, "gtp string, day date", [("A", noon.date())]))
+
+    assert rows_of(found, "gtp", "value") == [("A", 2)]
+    # One shuffle for the stored hours, and one for the wanted days.
+    assert executed_plan(found).count("Exchange") == 2
