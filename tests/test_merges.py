@@ -7,6 +7,7 @@ from daybeam.plans.merges import merge_newest
 from daybeam.schemas import PUBLISHED, WEATHER
 from daybeam.sources.keyed_table import KeyedTable
 from tests.builders import at, frame, rows_of, run_on, spark_settings, weather
+from tests.test_hot_keys import largest_shuffle
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -69,3 +70,18 @@ def test_the_hours_of_wanted_days_are_shuffled_once(spark, site):
     assert rows_of(found, "gtp", "value") == [("A", 2)]
     # One shuffle for the stored hours, and one for the wanted days.
     assert executed_plan(found).count("Exchange") == 2
+
+
+def test_reading_after_a_large_merge_shuffles_only_the_days_that_it_touched(spark, site):
+    table = site.keyed("latest_weather")
+    hours = [f"2024-03-{day} {hour:02d}:00" for day in (10, 11) for hour in range(24)]
+    stored = [weather(gtp, hour, "2024-03-01") for gtp in "AB" for hour in [None, *hours]]
+    changed = [weather("A", hour, "2024-03-09", temp=1.0) for hour in hours[:20]]
+    for batch, rows in (("first", stored), ("second", changed)):
+        table.apply(frame(spark, WEATHER, rows), batch)
+    with spark_settings(spark, {BROADCAST_SETTING: 1000}):
+        by_days = table.read()
+
+    assert largest_shuffle(by_days) == 24
+    assert rows_of(by_days, "temp") == [(None,)] * 78 + [(1,)] * 20
+    assert rows_of(by_days) == rows_of(table.read())
