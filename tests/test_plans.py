@@ -133,6 +133,7 @@ def fresh_sessions(spark):
         "current_published_forecast",
         "weather_revisions",
         "worst_forecast_days",
+        "roll_training_set",
     ],
 )
 def test_a_callers_session_gets_small_tasks_unless_it_chose_a_size(fresh_sessions, tmp_path, name):
