@@ -1,6 +1,7 @@
 """Fits that stop and resume, tests against the published forecast, and releases."""
 
 import json
+import threading
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from daybeam.models.boosting import BoostingParams
-from daybeam.models.ensemble import EnsembleParams
+from daybeam.models.ensemble import EnsembleParams, fit_bagged
 from daybeam.plans import daily
 from daybeam.plans.release import fit_and_test, release_best, released_params
 from tests.builders import rows_of, run_on
@@ -46,6 +47,21 @@ def test_only_a_winning_candidate_is_released_to_the_daily_run(spark, tmp_path,
     assert used == [DEEP]
 
 
+def test_candidates_for_a_large_fleet_are_fitted_in_turn(spark, tmp_path, monkeypatch):
+    threads = []
+
+    def note_thread(rows, params):
+        threads.append(threading.get_ident())
+        return fit_bagged(rows, params)
+
+    monkeypatch.setattr("daybeam.models.boosting._ROWS_PER_CORE", 1)
+    monkeypatch.setattr("daybeam.plans.release.fit_bagged", note_thread)
+    run = run_on(spark, tmp_path, **sunny_tables())
+    tests = release_best(run, {"stump": STUMP, "twin": STUMP}, RUN_DATES)
+    assert rows_of(tests, "candidate") == [("stump",), ("twin",)]
+    assert len(threads) == 2 and len(set(threads)) == 1
+
+
 def test_without_hours_to_compare_nothing_is_released(spark, tmp_path):
     tests = release_best(run_on(spark, tmp_path), {"stump": STUMP}, RUN_DATES)
     assert rows_of(tests, "n_hours", "mae", "published_mae", "released") == [(0, None, None, False)]
