@@ -134,6 +134,7 @@ def fresh_sessions(spark):
         "weather_revisions",
         "worst_forecast_days",
         "roll_training_set",
+        "incremental_training_set",
     ],
 )
 def test_a_callers_session_gets_small_tasks_unless_it_chose_a_size(fresh_sessions, tmp_path, name):
