@@ -13,7 +13,8 @@ from daybeam.config import RULES, Rules
 from daybeam.functions.metrics import error_metrics, r2_score, rmse, sum_positive
 from daybeam.functions.stations import station_family
 from daybeam.functions.times import hours, lead_days, month_start
-from daybeam.operators.joins import look_up, shuffled
+from daybeam.operators.datasets import latest_vintage, narrowed_to
+from daybeam.operators.joins import fits_broadcast, look_up, shuffled
 from daybeam.operators.published import FORECAST_HOUR, issued_in_time, join_errors
 from daybeam.operators.registry import capacities
 from daybeam.operators.series import aggregate_each, keep_last, union_batches
@@ -143,16 +144,25 @@ def daily_errors(errors: DataFrame) -> DataFrame:
 
 
 def worst_days(
-    errors: DataFrame, latest_weather: DataFrame, count: int = 5, rules: Rules = RULES
+    errors: DataFrame, weather: DataFrame, count: int = 5, rules: Rules = RULES
 ) -> DataFrame:
-    """Our own model's worst days at each station, with the cloud and snow that were expected."""
+    """Our own model's worst days at each station, with the cloud and snow that were last expected.
+
+    `weather` may hold every vintage. The days are found first, so only their vintages are sorted.
+    """
     worst_first = Window.partitionBy("gtp").orderBy(F.desc("abs_error_kwh"), "market_date")
-    worst = (
+    worst = checkpointed(
         daily_errors(errors.where(F.col("id_foreca") == rules.model_id))
         .withColumn("day_rank", F.row_number().over(worst_first))
         .where(F.col("day_rank") <= count)
     )
-    skies = latest_weather.groupBy("gtp", F.to_date("datetime_msc").alias("market_date")).agg(
+    day = F.to_date("datetime_msc")
+    wanted = worst.select(F.col("gtp").alias("station"), "market_date")
+    if fits_broadcast(wanted):
+        on_worst_day = (F.col("gtp") == F.col("station")) & (day == F.col("market_date"))
+        weather = weather.join(F.broadcast(wanted), on_worst_day, "left_semi")
+    latest_weather = latest_vintage(narrowed_to(weather, "cloudcover", "snowdepth"))
+    skies = latest_weather.groupBy("gtp", day.alias("market_date")).agg(
         F.avg("cloudcover").alias("mean_cloudcover"), F.max("snowdepth").alias("max_snowdepth")
     )
     return worst.join(shuffled(skies), ["gtp", "market_date"], "left").select(

@@ -53,8 +53,7 @@ def fleet_imbalance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def worst_forecast_days(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each station's five worst forecast days, with the cloud and snow that were expected."""
     run = open_run(spark, data_dir, as_of)
-    skies = run.latest_weather("cloudcover", "snowdepth")
-    return accuracy.worst_days(run.day_ahead_errors(), skies)
+    return accuracy.worst_days(run.day_ahead_errors(), run.weather())
 
 
 def approx_error_bands(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
