@@ -1,13 +1,28 @@
 """What a task holds, and what a job moves per row, must not grow with the fleet."""
 
+import random
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 
 from daybeam import session
+from daybeam.operators import datasets
+from daybeam.operators.joins import BROADCAST_SETTING
+from daybeam.operators.series import keep_last
+from daybeam.plans.run import Run
 from daybeam.queries.catalog import QUERIES
-from tests.builders import at, meters_for, rows_of, run_on, spark_settings, weather, write_tables
+from daybeam.schemas import STATION_HOUR, WEATHER
+from tests.builders import (
+    at,
+    frame,
+    meters_for,
+    rows_of,
+    run_on,
+    spark_settings,
+    weather,
+    write_tables,
+)
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 CODE = "GVIE0100"
@@ -65,3 +80,47 @@ def test_only_the_weather_of_the_worst_days_is_sorted_and_shuffled(spark, tmp_pa
 
     assert rows_of(worst, "abs_error_kwh", "mean_cloudcover") == [(n + 1, n) for n in range(5, 10)]
     assert shuffled_with(worst, "dew") == 5 * 24
+
+
+@pytest.fixture
+def large_history(spark, monkeypatch):
+    """Treat any history as large, with a split for each of its files."""
+    monkeypatch.setattr(datasets, "_SMALL_HISTORY_BYTES", 0, raising=False)
+    with spark_settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        yield
+
+
+@pytest.fixture
+def daily_loads(spark, tmp_path, large_history) -> Run:
+    """A run on four overlapping downloads, stored apart, that cover six metered days."""
+    readings = [(1, MARCH + timedelta(days=1, hours=hour), 100.0) for hour in range(6 * 24)]
+    run = run_on(spark, tmp_path, **meters_for(CODE), point_mains=readings)
+    for day in range(4):
+        rows = frame(spark, WEATHER, download(CODE, day, temp=day)).coalesce(1)
+        run.site.weather_history.append(rows, f"day-{day}")
+    return run
+
+
+def test_a_training_set_shuffles_one_vintage_an_hour_however_they_are_split(daily_loads):
+    training = daily_loads.training_set()
+    assert rows_of(training, "temp") == [(min(hour // 24, 3),) for hour in range(6 * 24)]
+    assert shuffled_with(training, "dew") == 6 * 24
+
+
+@pytest.mark.usefixtures("large_history")
+def test_dropping_superseded_downloads_changes_no_newest_row(spark, tmp_path):
+    dice, rows = random.Random(0), []
+    for gtp in ("A", "B", None):
+        for day in (*range(-19_790, -19_780), *range(-12, -4), *range(52, 60), 55):
+            shift = dice.choice([timedelta(0)] * 5 + [timedelta(minutes=30), timedelta.resolution])
+            whole = download(gtp, day, temp=dice.random())
+            for row in dice.sample(whole, dice.choice([72, 72, 72, 70, 5])):
+                gaps = {name: None for name in ("loadtime", "datetime_msc") if dice.random() < 0.01}
+                rows.append(row | {"datetime_msc": row["datetime_msc"] + shift} | gaps)
+    history = run_on(spark, tmp_path, weather_history=rows).site.weather_history.read()
+    newest = rows_of(keep_last(history, STATION_HOUR, ["loadtime"]))
+
+    assert datasets.drop_superseded(history).count() < len(rows)
+    assert rows_of(datasets.latest_vintage(history)) == newest
+    with spark_settings(spark, {BROADCAST_SETTING: -1}):
+        assert rows_of(datasets.latest_vintage(history)) == newest
