@@ -7,7 +7,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybeam.operators.datasets import daily_vintages, past_scoring_sets
+from daybeam.operators.datasets import daily_vintages, drop_superseded, past_scoring_sets
 from daybeam.operators.series import sort_series
 from daybeam.plans.merges import differences, merge_newest
 from daybeam.plans.run import Run
@@ -65,12 +65,13 @@ def update_latest_weather(run: Run) -> KeyedTable:
     """Merge what the history has gained into the table of newest forecasts, and return that."""
     history, table = _stored_history(run), run.site.keyed("latest_weather")
     if table.is_new():
-        merge_newest(table, history.origin.read(run.lookback("loadtime")), "inherited", "loadtime")
+        inherited = history.origin.read(run.lookback("loadtime"))
+        merge_newest(table, drop_superseded(inherited), "inherited", "loadtime")
     # A merge is named after the last batch of the history that it took in.
     newest_first = sorted(history.labels().values(), reverse=True)
     if pending := list(takewhile(lambda label: not table.has(label), newest_first)):
         gained = history.stored_rows().where(F.col(BATCH_COLUMN) >= pending[-1]).drop(BATCH_COLUMN)
-        merge_newest(table, gained, pending[0], "loadtime")
+        merge_newest(table, drop_superseded(gained), pending[0], "loadtime")
     return table
 
 

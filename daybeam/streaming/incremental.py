@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from daybeam.operators import datasets
 from daybeam.plans.maintenance import update_latest_weather
 from daybeam.plans.run import Run
 from daybeam.sources.keyed_table import KeyedTable
@@ -28,6 +29,12 @@ class IncrementalRun(Run):
         hours = (replace(span, column="hour_start") for span in (self.lookback("dt"), *spans))
         return self.hourly_output.read(*hours).select("gtp", "dt", "fact")
 
+    def training_set(self) -> DataFrame:
+        # One row an hour leaves no ties, so the columns that only break them are not shuffled.
+        weather = self.weather(self.lookback("datetime_msc")).drop("datetime", "sunrise", "sunset")
+        actuals = self.actuals()
+        return datasets.training_set(weather, self.stations(), actuals, self.as_of, self.rules)
+
     def replay(self, as_of: datetime) -> Run:
         """An earlier run on the raw tables, since only those remember what was known when."""
         return Run(self.site, self.as_of, self.rules).replay(as_of)

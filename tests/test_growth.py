@@ -10,12 +10,17 @@ from daybeam import session
 from daybeam.operators import datasets
 from daybeam.operators.joins import BROADCAST_SETTING
 from daybeam.operators.series import keep_last
+from daybeam.plans.maintenance import update_latest_weather
 from daybeam.plans.run import Run
 from daybeam.queries.catalog import QUERIES
 from daybeam.schemas import STATION_HOUR, WEATHER
+from daybeam.sources.keyed_table import KeyedTable
+from daybeam.streaming.feed import Feed
+from daybeam.streaming.incremental import catch_up
 from tests.builders import (
     at,
     frame,
+    land,
     meters_for,
     rows_of,
     run_on,
@@ -124,3 +129,31 @@ def test_dropping_superseded_downloads_changes_no_newest_row(spark, tmp_path):
     assert rows_of(datasets.latest_vintage(history)) == newest
     with spark_settings(spark, {BROADCAST_SETTING: -1}):
         assert rows_of(datasets.latest_vintage(history)) == newest
+
+
+@pytest.mark.parametrize("inherited", [False, True])
+def test_the_table_of_newest_weather_is_filled_from_one_vintage_an_hour(
+    daily_loads, monkeypatch, inherited
+):
+    apply, merged = KeyedTable.apply, []
+
+    def watch(table, changes, *options):
+        if not changes.isEmpty():
+            merged.append(shuffled_with(changes, "dew"))
+            apply(table, changes, *options)
+
+    monkeypatch.setattr(KeyedTable, "apply", watch)
+    run = Run(daily_loads.site.scratch_copy(), daily_loads.as_of) if inherited else daily_loads
+    assert rows_of(update_latest_weather(run).read()) == rows_of(run.latest_weather())
+    assert merged == [6 * 24]
+
+
+def test_an_incremental_training_set_shuffles_no_column_just_to_break_ties(spark, tmp_path):
+    noon = at("2024-03-02 12:00")
+    tied = [weather(CODE, noon, MARCH, sunrise=f"0{hour}:00:00", temp=-hour) for hour in (6, 7)]
+    run = run_on(spark, tmp_path, **meters_for(CODE), weather_history=tied)
+    land(tmp_path / "landing", point_mains=[(1, noon, 100.0)])
+    training = catch_up(Feed(run, str(tmp_path / "landing"))).training_set()
+
+    assert rows_of(training, "temp", "fact") == [(-7, 100)]
+    assert [shuffled_with(training, column) for column in ("dew", "sunrise")] == [1, 0]
