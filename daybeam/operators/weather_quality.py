@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybeam.config import HOURS_PER_DOWNLOAD
 from daybeam.functions.times import lead_days, month_start
-from daybeam.operators.datasets import daily_vintages, narrowed_to
+from daybeam.operators.datasets import daily_vintages, settle_ties
 from daybeam.operators.responses import HTTP_OK
 from daybeam.operators.series import aggregate_each, union_batches
 from daybeam.schemas import MEASURES, STATION_HOUR
@@ -135,7 +135,7 @@ def revisions(
     day_before = F.max(F.when(lead == 1, F.struct(*measures))).over(same_hour)
     changes = (F.avg(F.abs(F.col(name) - final[name])).alias(f"{name}_change") for name in measures)
     return (
-        daily_vintages(narrowed_to(weather, *measures))
+        daily_vintages(settle_ties(weather, *measures))
         .withColumn("lead_days", lead_days(F.col("datetime_msc"), F.col("loadtime")))
         .withColumn("final", day_before)
         .where((lead >= 2) & final.isNotNull())

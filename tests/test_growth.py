@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from daybeam import session
-from daybeam.operators import datasets
+from daybeam.operators import datasets, weather_quality
 from daybeam.operators.joins import BROADCAST_SETTING
 from daybeam.operators.series import keep_last
 from daybeam.plans.maintenance import update_latest_weather
@@ -157,3 +157,17 @@ def test_an_incremental_training_set_shuffles_no_column_just_to_break_ties(spark
 
     assert rows_of(training, "temp", "fact") == [(-7, 100)]
     assert [shuffled_with(training, column) for column in ("dew", "sunrise")] == [1, 0]
+
+
+@pytest.mark.usefixtures("large_history")
+def test_revisions_sort_whole_rows_only_of_downloads_that_repeat_an_hour(spark, tmp_path):
+    rows = [row for day in range(4) for row in download(CODE, day, dew=0, cloudcover=day)]
+    # The greater dew point wins the tie, although its cloud cover is the smaller.
+    rows.append(rows[72] | {"dew": 1, "cloudcover": -73})
+    history = run_on(spark, tmp_path, weather_history=rows).site.weather_history.read()
+    revised = weather_quality.revisions(history)
+
+    assert rows_of(revised, "lead_days", "n_pairs", "cloudcover_change") == [(2, 72, 2), (3, 48, 2)]
+    assert shuffled_with(revised, "dew") == 72
+    with spark_settings(spark, {BROADCAST_SETTING: -1}):
+        assert rows_of(weather_quality.revisions(history)) == rows_of(revised)
