@@ -1,5 +1,7 @@
 """Hourly output from a database, which must send as little as it can."""
 
+import re
+from contextlib import closing
 from dataclasses import replace
 from datetime import date
 
@@ -7,7 +9,7 @@ import pytest
 
 from daybeam.config import Rules
 from daybeam.plans import run as run_module
-from daybeam.sources.database import DatabaseTable, embedded_database
+from daybeam.sources.database import _DERBY_BOOT_SETTINGS, DatabaseTable, embedded_database
 from daybeam.sources.meter_database import MeterDatabase
 from daybeam.sources.scans import Days
 from daybeam.sources.site import METER_TABLES, SOURCE_SCHEMAS
@@ -56,6 +58,20 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_by_table(spark, url, query):
+    """How often Derby goes through each table to answer `query`."""
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        statement = connection.createStatement()
+        statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        with closing(statement.executeQuery(query)) as answer:
+            answer.next()
+        report = statement.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        report.next()
+        plan = report.getString(1)
+    scans = re.findall(r"Scan ResultSet for (\w+).*\s+Number of opens = (\d+)", plan)
+    return {table.lower(): int(opens) for table, opens in scans}
+
+
 def test_a_database_with_all_meter_tables_sends_only_hourly_sums(spark, tmp_path, url):
     with in_database(spark, url, *METER_TABLES):
         run = run_on(spark, tmp_path)
@@ -79,6 +95,30 @@ def test_the_sums_equal_spark_s_however_the_read_is_divided(spark, tmp_path, url
         assert rows_of(sums, "gtp", "dt", "fact") == expected
 
 
+def test_tables_that_outgrow_the_database_s_memory_are_still_scanned_once(spark, monkeypatch):
+    monkeypatch.setitem(_DERBY_BOOT_SETTINGS, "derby.language.maxMemoryPerTable", 0)
+    connection = embedded_database(spark)
+    codes = {number: f"GROZ{number:04}" for number in range(40)}
+    hour = [at("2024-03-01 12:00"), at("2024-03-01 12:30")]
+    fleet = {
+        "meter_points": [(number, f"Генерация {{{code}}}") for number, code in codes.items()],
+        "point_params": [(number, number, 153) for number in codes],
+        "point_mains": [(number, time, 150) for number in codes for time in hour],
+    }
+    tables = {
+        name: DatabaseTable(spark, connection | {"dbtable": name}, SOURCE_SCHEMAS[name])
+        for name in METER_TABLES
+    }
+    for name, table in tables.items():
+        table.append(frame(spark, table.schema, fleet[name]), name)
+    database, march = MeterDatabase.holding(*tables.values()), Days("dt", date(2024, 3, 1))
+
+    sums = database.hourly_actuals(Rules(), march)
+    assert rows_of(sums) == [(code, hour[0], 300, 2) for code in codes.values()]
+    query = database.sums_query(Rules(), march.first, None)
+    assert scans_by_table(spark, connection["url"], query) == dict.fromkeys(METER_TABLES, 1)
+
+
 @pytest.mark.parametrize(
     ("limit", "pushed"), [(3, "In(id_pp, [1,2,3])"), (2, "LessThanOrEqual(id_pp,3)")]
 )
